@@ -52,17 +52,22 @@ def attach_row_count(prs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     return attach_totals(prs, per_pr(rows, **{name: F.count("*")}))
 
 
-def attach_churn(prs: DataFrame, commit_files: DataFrame) -> DataFrame:
-    """Add line totals, distinct files, their logarithms and the complexity score.
+def churn_per_pr(commit_files: DataFrame) -> DataFrame:
+    """Line totals, distinct files, their logarithms and the complexity score for each ``pr_id``.
 
     A commit's line counts are repeated on each of its files and count once per file.
     """
     sums = {total: F.sum(measure(source)) for total, source in LINE_TOTALS.items()}
-    sizes = attach_totals(prs, per_pr(commit_files, **sums, num_files=F.count_distinct("filename")))
+    sizes = per_pr(commit_files, **sums, num_files=F.count_distinct("filename"))
     logarithms = {name: F.log1p(source) for name, source in _LOGARITHMS.items()}
     return sizes.withColumns({**logarithms, "complexity_score": complexity("total_changes", "num_files")})
 
 
+def attach_churn(prs: DataFrame, commit_files: DataFrame) -> DataFrame:
+    """Add the columns of ``churn_per_pr``, all 0 for a pull request without files."""
+    return attach_totals(prs, churn_per_pr(commit_files))
+
+
 def attach_churn_per_commit(prs: DataFrame, commit_files: DataFrame) -> DataFrame:
     """Add line totals that count each commit once, and ``overcount``: how far summing per file exceeds them."""
     commits = (

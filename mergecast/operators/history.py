@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import or_zero
+from mergecast.operators.joins import join_lookup
 from mergecast.operators.ordering import with_lookback
 from mergecast.operators.pull_requests import CREATION_ORDER, LABEL
+from mergecast.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ HISTORY_FEATURES = {
 }
 
 
-def with_history(prs: DataFrame, features: Iterable[str], key: str = "repo_id", size: int = 3) -> DataFrame:
+def with_history(prs: DataFrame, features: Sequence[str], key: str = "repo_id", size: int = 3) -> DataFrame:
     """Add the named history features, all in one ordered pass. Rows with a null ``key`` form no group."""
     in_group = F.col(key).isNotNull()
 
@@ -50,3 +52,22 @@ def with_history(prs: DataFrame, features: Iterable[str], key: str = "repo_id",
         return {name: HISTORY_FEATURES[name].over(window, size, in_group) for name in features}
 
     return with_lookback(prs, [key], CREATION_ORDER, size, columns)
+
+
+def history_changes(
+    stored: DataFrame, arrived: DataFrame, features: Sequence[str], key: str = "repo_id", size: int = 3
+) -> DataFrame:
+    """The rows to upsert into a table with history features when pull requests arrive or change.
+
+    ``arrived`` has one row per id, with the stored columns other than ``features``, and should be
+    materialized. Only the groups that its rows enter or leave are computed again, and only rows that
+    differ from the stored ones are returned.
+    """
+    whole_row = F.struct(*stored.columns)
+    before = stored.select(*arrived.columns, whole_row.alias("_before"))
+    replacing = materialize(arrived.join(before.select("id", "_before"), "id", "left"))
+    touched = replacing.select(F.explode(F.array(key, f"_before.{key}")).alias(key)).dropna().distinct()
+    neighbours = join_lookup(before, materialize(touched), [key], "left_semi")
+    members = replacing.unionByName(neighbours.join(arrived, "id", "left_anti"))
+    recomputed = with_history(members, features, key, size)
+    return recomputed.where(~whole_row.eqNullSafe(F.col("_before"))).select(*stored.columns)

@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergecast.functions.numbers import flag, or_zero
+from mergecast.functions.numbers import or_zero
+from mergecast.operators.encoding import outcome_counts
 from mergecast.operators.ordering import SLICE, sliced
 from mergecast.operators.pull_requests import LABEL
 from mergecast.sources.storage import materialize, spread
@@ -28,8 +29,15 @@ def stacked(rows: DataFrame, keep: Sequence[str], name: str, values: Mapping[obj
     return rows.select(*keep, F.inline(F.array(*entries)))
 
 
-def _label_counts() -> list[Column]:
-    return [F.count_if(F.col(LABEL) == 1).alias("n_merged"), F.count_if(F.col(LABEL) == 0).alias("n_unmerged")]
+def _parts_per_score(counts: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """One part per group and score, with the pairs that it ``wins`` within itself: half of them."""
+    merged, unmerged = F.sum("n_merged"), F.sum("n_prs") - F.sum("n_merged")
+    return counts.groupBy(*by, score).agg(
+        merged.alias("n_merged"),
+        unmerged.alias("n_unmerged"),
+        F.lit(1).alias("n_distinct"),
+        (merged / 2 * unmerged).alias("wins"),
+    )
 
 
 def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -41,31 +49,28 @@ def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFram
     return parts.groupBy(*by).agg(*totals)
 
 
-def _tied_parts(counts: DataFrame) -> DataFrame:
-    """Label counts of single scores as parts: all their own pairs are ties."""
-    return counts.withColumns({"n_distinct": F.lit(1), "wins": F.col("n_merged") / 2 * F.col("n_unmerged")})
-
-
 def _with_auc(totals: DataFrame) -> DataFrame:
     pairs = F.col("n_merged").cast("double") * F.col("n_unmerged")
     return totals.withColumn("auc", F.try_divide("wins", pairs)).drop("wins")
 
 
-def _auc_of_few_scores(counts: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    return _with_auc(_merge_in_order(_tied_parts(counts), by, score))
-
-
 def exact_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_merged``, ``n_unmerged``, ``n_distinct`` scores and the exact ``auc`` of each group.
 
     Rows are reduced to counts per score, ranked within range slices, and the slices are then joined up,
     so no task sorts a whole group. Rows without a score are left out.
     """
-    counts = rows.groupBy(*by, score).agg(*_label_counts()).where(F.col(score).isNotNull())
-    per_slice = _merge_in_order(_tied_parts(sliced(counts, [*by, score])), [SLICE, *by], score)
+    counts = rows.select(*by, score, F.lit(1).alias("n_prs"), F.col(LABEL).alias("n_merged"))
+    parts = _parts_per_score(counts.where(F.col(score).isNotNull()), score, by)
+    per_slice = _merge_in_order(sliced(parts, [*by, score]), [SLICE, *by], score)
     return _with_auc(_merge_in_order(per_slice, by, SLICE))
 
 
+def auc_of_counts(counts: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """As ``exact_auc``, from rows of ``n_prs`` and ``n_merged`` with few distinct scores per group."""
+    return _with_auc(_merge_in_order(_parts_per_score(counts, score, by), by, score))
+
+
 def sketched_auc(rows: DataFrame, score: str, by: Sequence[str], points: int = 1000) -> DataFrame:
     """Exact label counts and an ``auc`` within 1.5 / ``points``, from one pass that shuffles only sketches.
 
@@ -74,25 +79,21 @@ def sketched_auc(rows: DataFrame, score: str, by: Sequence[str], points: int = 1
     """
     ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
     sketches = rows.groupBy(*by, LABEL).agg(
-        F.count(score).alias("size"), F.percentile_approx(score, ranks, 4 * points).alias("quantiles")
-    )
-    # Every quantile stands for 1 / points of its label's rows, so the counts are scaled back at the end.
-    counts = (
-        sketches.select(*by, LABEL, "size", F.explode("quantiles").alias(score))
-        .groupBy(*by, score)
-        .agg(
-            F.sum(F.col("size") * F.col(LABEL)).alias("n_merged"),
-            F.sum(F.col("size") * (1 - F.col(LABEL))).alias("n_unmerged"),
-        )
+        F.count(score).alias("n_prs"), F.percentile_approx(score, ranks, 4 * points).alias("quantiles")
     )
+    # Every quantile is given its label's whole count, which is scaled back at the end.
+    n_merged = (F.col("n_prs") * F.col(LABEL)).alias("n_merged")
+    counts = sketches.select(*by, "n_prs", n_merged, F.explode("quantiles").alias(score))
     sizes = (F.expr(f"{name} div {points}").alias(name) for name in ("n_merged", "n_unmerged"))
-    return _auc_of_few_scores(counts, by, score).select(*by, *sizes, "auc")
+    return auc_of_counts(counts, score, by).select(*by, *sizes, "auc")
 
 
-def _poisson_draw(*identity: Column | str) -> Column:
-    """A Poisson count with mean 1 that depends on the given values alone."""
-    uniform = F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(1 << 53)
-    return sum(flag(uniform >= step) for step in _POISSON_CDF)
+def _poisson_draw(uniform: Column) -> Column:
+    """A Poisson count with mean 1, from a number that is uniform from 0 to 1."""
+    draw = F.when(uniform < _POISSON_CDF[0], 0)
+    for count, step in enumerate(_POISSON_CDF[1:], 1):
+        draw = draw.when(uniform < step, count)
+    return draw.otherwise(len(_POISSON_CDF))
 
 
 def bootstrap_auc(
@@ -110,30 +111,27 @@ def bootstrap_auc(
     hash of the two, so all resamples come from one pass over the clusters' counts. The work grows with
     the number of distinct scores, so this is meant for coarse scores such as short rolling rates.
     """
-    cells = materialize(rows.groupBy(*by, cluster, score).agg(*_label_counts()))
+    cells = materialize(outcome_counts(rows, *by, cluster, score))
     clusters = cells.groupBy(*by).agg(F.count_distinct(cluster).alias("n_clusters"))
+    observed = auc_of_counts(cells, score, by).select(*by, "auc")
 
-    # Resample 0 is the data itself.
-    is_original = F.col("resample") == 0
-    draws = F.when(is_original, 1).otherwise(F.col("draws"))
-    counts = (
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), cluster, "resample"), 11) / float(1 << 53)
+    resampled = (
         spread(cells)
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draws", _poisson_draw(F.lit(seed), cluster, "resample"))
-        .groupBy(*by, "resample", score)
-        .agg(*(F.sum(F.col(name) * draws).alias(name) for name in ("n_merged", "n_unmerged")))
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("uniform", uniform)
+        .withColumn("draws", _poisson_draw(F.col("uniform")))
+        .withColumns({name: F.col(name) * F.col("draws") for name in ("n_prs", "n_merged")})
     )
-    resampled = F.when(~is_original, F.col("auc"))
     intervals = (
-        _auc_of_few_scores(counts, [*by, "resample"], score)
+        auc_of_counts(resampled, score, [*by, "resample"])
         .groupBy(*by)
         .agg(
-            F.max(F.when(is_original, F.col("auc"))).alias("auc"),
-            F.percentile(resampled, (1 - level) / 2).alias("ci_low"),
-            F.percentile(resampled, (1 + level) / 2).alias("ci_high"),
+            F.percentile("auc", (1 - level) / 2).alias("ci_low"),
+            F.percentile("auc", (1 + level) / 2).alias("ci_high"),
         )
     )
-    return clusters.join(intervals, list(by))
+    return clusters.join(observed, list(by)).join(intervals, list(by))
 
 
 def summarize_folds(fold_aucs: DataFrame, by: Sequence[str], n_folds: int) -> DataFrame:

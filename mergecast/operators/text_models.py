@@ -70,20 +70,25 @@ class WordWeightModel:
 
 
 class TransformerModel:
-    """A pretrained sequence classifier, exported to a folder as ``model.onnx`` and ``tokenizer.json``.
+    """A pretrained sequence classifier, given as the bytes of an ONNX network and of its tokenizer's JSON.
 
     The network takes ``input_ids`` and, if it declares them, ``attention_mask`` and ``token_type_ids``.
-    Its first output holds the three logits. Both files are broadcast, which the ONNX format bounds at
+    Its first output holds the three logits. It is broadcast once, and the ONNX format bounds it at
     2 GiB. Executors need the packages ``onnxruntime`` and ``tokenizers``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_tokens: int = 128, batch_size: int = 64):
-        self.name = str(folder)
+    def __init__(self, name: str, network: bytes, tokenizer: bytes, max_tokens: int = 128, batch_size: int = 64):
+        self.name = name
         self.max_tokens = max_tokens
         self.batch_size = batch_size
-        files = tuple(read_file(spark, folder, name) for name in ("model.onnx", "tokenizer.json"))
-        self.fingerprint = _digest(type(self).__name__, max_tokens, *files)
-        self._files = spark.sparkContext.broadcast(files)
+        self.fingerprint = _digest(type(self).__name__, max_tokens, network, tokenizer)
+        self._files = SparkSession.active().sparkContext.broadcast((network, tokenizer))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, max_tokens: int = 128, batch_size: int = 64) -> TransformerModel:
+        """The model exported to a folder as ``model.onnx`` and ``tokenizer.json``."""
+        network, tokenizer = (read_file(spark, folder, name) for name in ("model.onnx", "tokenizer.json"))
+        return cls(str(folder), network, tokenizer, max_tokens, batch_size)
 
     def logits(self, texts: DataFrame) -> DataFrame:
         files, max_tokens, batch_size = self._files, self.max_tokens, self.batch_size

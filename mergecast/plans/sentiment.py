@@ -6,6 +6,8 @@ else the word weights stored beside the raw tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from mergecast.sources.tables import COMMENT_TABLES, WEIGHTS_TABLE, Tables
 def configured_text_model(tables: Tables, settings: StudySettings) -> TextModel:
     """The text model that the settings ask for."""
     if settings.text_model_dir:
-        return TransformerModel(
+        return TransformerModel.load(
             tables.spark, settings.text_model_dir, settings.sentiment_max_tokens, settings.sentiment_batch_size
         )
     return WordWeightModel(tables[WEIGHTS_TABLE], settings.sentiment_max_tokens, WEIGHTS_TABLE)
@@ -72,8 +74,7 @@ def pretrained_model_sentiment(
     spark: SparkSession, input_dir: str, model_dir: str, settings: StudySettings = DEFAULTS
 ) -> DataFrame:
     """``comment_sentiment`` as judged by the transformer exported to ``model_dir``."""
-    model = TransformerModel(spark, model_dir, settings.sentiment_max_tokens, settings.sentiment_batch_size)
-    return comment_sentiment(spark, input_dir, text_model=model)
+    return comment_sentiment(spark, input_dir, replace(settings, text_model_dir=str(model_dir)))
 
 
 def bridged_comment_sentiment(

@@ -1,0 +1,72 @@
+"""A stand-in for a pretrained text model, to try out the transformer path without downloading one.
+
+It is a table of word weights as a small ONNX network with its tokenizer, and gives the same logits as
+``WordWeightModel``. The ``onnx`` package is not a dependency, so the few protocol buffer messages are
+encoded here, by the field numbers of its schema.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+_INT64, _DOUBLE = 7, 11
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            payload = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(payload)) + payload
+    return encoded
+
+
+def _tensor(name: str, values: np.ndarray, kind: int) -> bytes:
+    return _message(*((1, size) for size in values.shape), (2, kind), (8, name), (9, values.tobytes()))
+
+
+def _port(name: str, kind: int, *axes: str) -> bytes:
+    shape = _message(*((1, _message((2, axis))) for axis in axes))
+    return _message((1, name), (2, _message((1, _message((1, kind), (2, shape))))))
+
+
+def _node(operation: str, inputs: Sequence[str], output: str) -> bytes:
+    return _message(*((1, name) for name in inputs), (2, output), (4, operation))
+
+
+def stand_in_model_files(weights: Sequence[Sequence]) -> dict[str, bytes]:
+    """``model.onnx`` and ``tokenizer.json`` for rows of a token followed by its weights."""
+    vocabulary = {"<unk>": 0, "<pad>": 1, **{row[0]: number for number, row in enumerate(weights, 2)}}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="<unk>"))
+    letters_only = normalizers.Replace(Regex("[^A-Za-z]+"), " ")
+    tokenizer.normalizer = normalizers.Sequence([letters_only, normalizers.Lowercase()])
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    # The padding token has large weights, so any padding that is not masked shows in the result.
+    width = len(weights[0]) - 1 if weights else 3
+    table = np.array([np.zeros(width), 50.0 * np.arange(width), *(row[1:] for row in weights)], np.float64)
+    graph = _message(
+        (1, _node("Gather", ["table", "input_ids"], "embedded")),
+        (1, _node("Gather", ["switch", "attention_mask"], "mask")),
+        (1, _node("Mul", ["embedded", "mask"], "masked")),
+        (1, _node("ReduceSum", ["masked", "axis"], "summed")),
+        (1, _node("Squeeze", ["summed", "axis"], "logits")),
+        (2, "word_weights"),
+        (5, _tensor("table", table, _DOUBLE)),
+        (5, _tensor("switch", np.array([[0.0], [1.0]]), _DOUBLE)),
+        (5, _tensor("axis", np.array([1], np.int64), _INT64)),
+        (11, _port("input_ids", _INT64, "batch", "tokens")),
+        (11, _port("attention_mask", _INT64, "batch", "tokens")),
+        (12, _port("logits", _DOUBLE, "batch", "classes")),
+    )
+    network = _message((1, 8), (7, graph), (8, _message((2, 17))))
+    return {"model.onnx": network, "tokenizer.json": tokenizer.to_str().encode()}
