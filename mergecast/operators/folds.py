@@ -21,8 +21,9 @@ _COST_TOLERANCE = 1e-5
 
 _LARGE_GROUPS = 256
 _BUNDLES = 256
-_MAX_EXCHANGES = 500
 _GOOD_BALANCE = 0.001
+# Items times attempts: a few large groups are hard to pack well, but cheap to pack often.
+_PACKING_EFFORT = 5000
 
 
 def stratified_folds(rows: DataFrame, order: Sequence[str], n_folds: int = 5, name: str = "fold") -> DataFrame:
@@ -86,28 +87,38 @@ def stratified_group_folds(rows: DataFrame, group: str, n_folds: int = 5, name:
     return rows.join(folds, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")
 
 
-def _pack_evenly(shares: np.ndarray, n_folds: int) -> list[int]:
-    """Pack items with a share of each label into folds: largest first, then improve by moves and swaps."""
+def _pack_in_order(shares: np.ndarray, order: np.ndarray, n_folds: int) -> tuple[float, list[int]]:
+    """Put each item in the fold that needs it most, then swap while that helps. Returns imbalance and folds."""
     loads = np.zeros((n_folds, 2))
-    folds = np.zeros(len(shares), np.int64)
-    for item in np.argsort(-shares.sum(axis=1), kind="stable"):
+    # An empty item in every fold turns a move into one more swap.
+    folds = np.append(np.zeros(len(shares), np.int64), np.arange(n_folds))
+    for item in order:
         folds[item] = np.lexsort((loads.sum(axis=1), loads @ shares[item]))[0]
         loads[folds[item]] += shares[item]
 
-    # An empty item in every fold turns a move into one more swap.
     padded = np.vstack([shares, np.zeros((n_folds, 2))])
     gap = padded[:, None] - padded[None]
-    for _ in range(_MAX_EXCHANGES):
-        homes = np.concatenate([folds, np.arange(n_folds)])
-        change = (gap * (gap - loads[homes][:, None] + loads[homes][None])).sum(axis=2)
-        if change.min() > -1e-15 or np.abs(loads - loads.mean(axis=0)).max() < _GOOD_BALANCE:
+    while (imbalance := np.abs(loads - loads.mean(axis=0)).max()) > _GOOD_BALANCE:
+        change = (gap * (gap - loads[folds][:, None] + loads[folds][None])).sum(axis=2)
+        if change.min() > -(_GOOD_BALANCE**2):
+            break
+        pair = list(np.unravel_index(change.argmin(), change.shape))
+        loads[folds[pair]] += padded[pair[::-1]] - padded[pair]
+        folds[pair] = folds[pair[::-1]]
+        folds[len(shares) :] = np.arange(n_folds)
+    return imbalance, folds[: len(shares)].tolist()
+
+
+def _pack_evenly(shares: np.ndarray, n_folds: int) -> list[int]:
+    """Pack items, each with a share of both labels, into folds: largest first, then in shaken orders."""
+    unavoidable = max(shares.max(initial=0) - 1 / n_folds, 0)
+    sizes, shake = shares.sum(axis=1), np.random.default_rng(0)
+    best = _pack_in_order(shares, np.argsort(-sizes, kind="stable"), n_folds)
+    for _ in range(_PACKING_EFFORT // max(len(shares), 1)):
+        if best[0] <= unavoidable + 5 * _GOOD_BALANCE:
             break
-        first, second = np.unravel_index(change.argmin(), change.shape)
-        loads[homes[first]] -= gap[first, second]
-        loads[homes[second]] += gap[first, second]
-        homes[[first, second]] = homes[[second, first]]
-        folds = homes[: len(shares)]
-    return folds.tolist()
+        best = min(best, _pack_in_order(shares, np.argsort(-sizes * shake.random(len(sizes))), n_folds))
+    return best[1]
 
 
 def balanced_group_folds(rows: DataFrame, group: str, n_folds: int = 5, name: str = "fold") -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from mergecast.functions.numbers import or_zero
+from mergecast.sources.storage import small_table
 
 BROADCAST_LIMIT_SETTING = "spark.mergecast.broadcastLimitBytes"
 
@@ -51,6 +52,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return _salted_join(facts, lookup, list(keys), how)
 
 
+def row_for_each(report: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """A small report with exactly one row per name, all null where it had none."""
+    wanted = small_table(report.sparkSession, [(name,) for name in names], f"{column} string")
+    return wanted.join(report, column, "left")
+
+
 def attach_totals(prs: DataFrame, totals: DataFrame) -> DataFrame:
     """Give each pull request the columns of a table with one row per ``pr_id``, 0 where it has none."""
     filled = {name: or_zero(name) for name in totals.columns if name != "pr_id"}

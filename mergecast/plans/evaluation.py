@@ -16,6 +16,7 @@ from mergecast.functions.times import utc_month
 from mergecast.operators import logistic, trees
 from mergecast.operators.encoding import outcome_counts
 from mergecast.operators.feature_sets import FEATURE_SETS, LEARNERS, SET_D, FeatureSet
+from mergecast.operators.joins import row_for_each
 from mergecast.operators.metrics import exact_auc, stacked, summarize_folds
 from mergecast.operators.pull_requests import LABEL
 from mergecast.operators.trees import Ensemble
@@ -178,9 +179,9 @@ def write_baseline_comparison(rows: DataFrame, folder: str, n_folds: int) -> Dat
     }
     scored = stacked(rows.withColumn("fold", fold), ["fold", LABEL], "model", scores)
     summary = summarize_folds(exact_auc(scored, "value", ["model", "fold"]), ["model"], n_folds)
-    names = small_table(spark, [(name,) for name in BASELINES], "model string")
-    report = names.join(summary, "model", "left").select("model", "auc_mean", "auc_std")
-    return write_report(report, folder, "baseline_comparison", [F.array_position(F.lit(list(BASELINES)), F.col("model"))])
+    report = row_for_each(summary, "model", BASELINES).select("model", "auc_mean", "auc_std")
+    as_listed = F.array_position(F.lit(list(BASELINES)), F.col("model"))
+    return write_report(report, folder, "baseline_comparison", [as_listed])
 
 
 def baseline_comparison(

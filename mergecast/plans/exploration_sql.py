@@ -2,7 +2,7 @@
 
 from mergecast.plans import shared_sql as sql
 from mergecast.plans.shared_sql import aucs, query
-from mergecast.plans.training_sql import INPUTS
+from mergecast.plans.training_sql import INPUT_NAMES, INPUTS
 
 _VALUES = (
     *INPUTS,
@@ -54,13 +54,17 @@ FROM feature_values GROUP BY feature, is_merged""",
 )
 
 FEATURE_CORRELATION = query(
-    """SELECT a.feature AS feature_a, b.feature AS feature_b,
-    CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
-        THEN round(corr(a.value, b.value), 9) END AS correlation
-FROM variables a JOIN variables b ON a.id = b.id AND a.feature < b.feature
-GROUP BY a.feature, b.feature""",
+    """SELECT x.name AS feature_a, y.name AS feature_b, correlation
+FROM names x JOIN names y ON x.name < y.name
+LEFT JOIN (
+    SELECT a.feature AS name_a, b.feature AS name_b, round(corr(a.value, b.value), 9) AS correlation
+    FROM variables a JOIN variables b ON a.id = b.id AND a.feature < b.feature
+    GROUP BY a.feature, b.feature
+    HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+) ON name_a = x.name AND name_b = y.name""",
     _VALUES,
     (
+        f"names AS (SELECT unnest({INPUT_NAMES} || ['is_merged']) AS name)",
         """variables AS (
     SELECT id, feature, coalesce(value, 0) AS value FROM feature_values
     UNION ALL SELECT id, 'is_merged', is_merged FROM prs)""",

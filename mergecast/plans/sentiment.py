@@ -80,9 +80,16 @@ def pretrained_model_sentiment(
 def bridged_comment_sentiment(
     spark: SparkSession, input_dir: str, settings: StudySettings = DEFAULTS, text_model: TextModel | None = None
 ) -> DataFrame:
-    """``comment_sentiment`` after inline comments without a ``pr_id`` were traced through their review."""
+    """``comment_sentiment`` after inline comments without a ``pr_id`` were traced through their review.
+
+    This also recovers an export whose inline comments have no ``pr_id`` column at all.
+    """
     tables = Tables(spark, input_dir)
-    comments = read_comments(tables, "pr_id", "pull_request_review_id")
+    sources = {name: tables.unchecked(name) for name in COMMENT_TABLES}
+    for name, rows in sources.items():
+        if "pr_id" not in rows.columns:
+            sources[name] = rows.withColumn("pr_id", F.lit(None).cast("bigint"))
+    comments = sentiment.union_comments(sources, "pull_request_review_id").drop("source_table")
     scored = sentiment.score_comments(comments, text_model or configured_text_model(tables, settings))
     return per_pr(
         sentiment.bridge_through_reviews(scored.drop("text_key"), tables.with_columns("pr_reviews", "id")),

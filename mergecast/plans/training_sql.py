@@ -12,6 +12,7 @@ _WIDEST = """
     approved_count has_approval reviewer_count was_revised pr_comment_count
 """.split()
 _FLAG_NAMES = "(SELECT list_sort(list(DISTINCT 'task_' || task_type)) FROM tasks)"
+INPUT_NAMES = f"list_concat({_WIDEST}, {_FLAG_NAMES})"
 
 # ``inputs``: each pull request's values of set G, nulls included, and their names.
 INPUTS = (
@@ -19,7 +20,7 @@ INPUTS = (
     *sql.SENTIMENT_HISTORY,
     f"""inputs AS (
     SELECT id, agent, is_merged, [{", ".join(_WIDEST)}]::DOUBLE[] || task_flags::DOUBLE[] AS features,
-        {_WIDEST} || {_FLAG_NAMES} AS names
+        {INPUT_NAMES} AS names
     FROM features JOIN sentiment_history USING (id))""",
 )
 
@@ -33,7 +34,7 @@ FROM (VALUES
     ('D_real_churn_time', list_concat({_WIDEST[:11]}, {_FLAG_NAMES})),
     ('E_agent_repo_agst', list_concat({_WIDEST[:15]}, {_FLAG_NAMES})),
     ('F_context_user_agst', list_concat({_WIDEST[:28]}, {_FLAG_NAMES})),
-    ('G_oracle_agst', list_concat({_WIDEST}, {_FLAG_NAMES}))) sets(model, names)""",
+    ('G_oracle_agst', {INPUT_NAMES})) sets(model, names)""",
     sql.TASKS,
 )
 

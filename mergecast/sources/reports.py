@@ -36,7 +36,7 @@ def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[Column
     ordered = rows.repartition(1).sortWithinPartitions(*order)
     ordered.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
     # With a null marker that no value has, a quoted empty text stays text and only a bare gap is null.
-    reader = rows.sparkSession.read.options(**_CSV_FORMAT, multiLine=True, nullValue="￿")
+    reader = rows.sparkSession.read.options(**_CSV_FORMAT, multiLine=True, nullValue="\uffff")
     return reader.schema(rows.schema).csv(path)
 
 

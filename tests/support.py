@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -114,10 +116,30 @@ def column_by(rows: DataFrame, key: str, column: str) -> dict:
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
     """The AUC by its definition: for each merged row, count the unmerged rows that it beats or ties."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)
-    merged, unmerged = scores[labels == 1], scores[labels == 0]
+    merged, unmerged = scores[labels == 1], np.sort(scores[labels == 0])
     if not len(merged) or not len(unmerged):
         return None
-    return float(np.mean([np.mean(score > unmerged) + np.mean(score == unmerged) / 2 for score in merged]))
+    beaten, beaten_or_tied = (np.searchsorted(unmerged, merged, side) for side in ("left", "right"))
+    return float(np.mean(beaten + beaten_or_tied) / 2 / len(unmerged))
+
+
+def only_part(folder: Path) -> Path:
+    """The single data file of a report."""
+    [part] = folder.glob("part-*")
+    return part
+
+
+def csv_rows(folder: Path) -> list[list[str]]:
+    """A CSV report's lines, header included, as read by the standard library."""
+    with only_part(folder).open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
 
 
 @contextmanager
