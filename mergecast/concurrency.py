@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -22,3 +22,8 @@ def map_concurrently(
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run named actions side by side, and return their results under the same names."""
+    return dict(zip(actions, map_concurrently(spark, lambda action: action(), actions.values())))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # White space is the Unicode White_Space property plus the separators U+001C to U+001F.
 _NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
-# The pictograph blocks that count as emoji.
+# The pictograph blocks that count as emoji, and the two bytes with which all of them begin in UTF-8.
 _EMOJI = r"[\x{1F300}-\x{1FAFF}]"
+_EMOJI_LEAD_BYTES = b"\xf0\x9f"
 
 
 def text_length(text: Column) -> Column:
@@ -28,7 +29,8 @@ def has_content(text: Column) -> Column:
 
 def contains_emoji(text: Column) -> Column:
     """True if the text holds a code point from U+1F300 to U+1FAFF."""
-    return text.rlike(_EMOJI)
+    # The byte search rules out most texts without decoding them.
+    return F.contains(text.cast("binary"), F.lit(_EMOJI_LEAD_BYTES)) & text.rlike(_EMOJI)
 
 
 def ascii_words(text: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import complexity, flag, measure
-from mergecast.operators.joins import attach_totals
 
 # The review states and the timeline event that are counted, matched as exact text.
 APPROVED = "APPROVED"
@@ -47,9 +46,9 @@ def per_pr(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return known.groupBy("pr_id").agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def attach_row_count(prs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """Add the number of child rows, repeats included."""
-    return attach_totals(prs, per_pr(rows, **{name: F.count("*")}))
+def rows_per_pr(rows: DataFrame, name: str) -> DataFrame:
+    """The number of child rows, repeats included."""
+    return per_pr(rows, **{name: F.count("*")})
 
 
 def churn_per_pr(commit_files: DataFrame) -> DataFrame:
@@ -63,35 +62,30 @@ def churn_per_pr(commit_files: DataFrame) -> DataFrame:
     return sizes.withColumns({**logarithms, "complexity_score": complexity("total_changes", "num_files")})
 
 
-def attach_churn(prs: DataFrame, commit_files: DataFrame) -> DataFrame:
-    """Add the columns of ``churn_per_pr``, all 0 for a pull request without files."""
-    return attach_totals(prs, churn_per_pr(commit_files))
+def commit_churn_per_pr(commit_files: DataFrame) -> DataFrame:
+    """Commits, line totals and complexity with each commit counted once.
 
-
-def attach_churn_per_commit(prs: DataFrame, commit_files: DataFrame) -> DataFrame:
-    """Add line totals that count each commit once, and ``overcount``: how far summing per file exceeds them."""
+    ``changes_per_file`` is what ``churn_per_pr`` would have given as the total.
+    """
     commits = (
         commit_files.where(F.col("pr_id").isNotNull())
         .groupBy("pr_id", "sha")
         .agg(
             *(F.max(measure(source)).alias(total) for total, source in LINE_TOTALS.items()),
-            F.sum(measure("commit_stats_total")).alias("_per_file"),
+            F.sum(measure("commit_stats_total")).alias("changes_per_file"),
         )
     )
-    sums = {name: F.sum(name) for name in (*LINE_TOTALS, "_per_file")}
-    sizes = attach_totals(prs, per_pr(commits, n_commits=F.count("sha"), **sums))
+    sums = {name: F.sum(name) for name in (*LINE_TOTALS, "changes_per_file")}
     return (
-        attach_totals(sizes, per_pr(commit_files, num_files=F.count_distinct("filename")))
+        per_pr(commits, n_commits=F.count("sha"), **sums)
+        .join(per_pr(commit_files, num_files=F.count_distinct("filename")), "pr_id")
         .withColumn("complexity_score", complexity("total_changes", "num_files"))
-        .withColumn("overcount", F.try_divide("_per_file", "total_changes"))
-        .drop("_per_file")
     )
 
 
-def attach_linked_issues(prs: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the number of links to issues, and whether there is one."""
-    counted = attach_row_count(prs, links, "linked_issue_count")
-    return counted.withColumn("has_linked_issue", flag(F.col("linked_issue_count") > 0))
+def issues_per_pr(links: DataFrame) -> DataFrame:
+    """The number of links to issues, and that there is one."""
+    return per_pr(links, linked_issue_count=F.count("*"), has_linked_issue=F.lit(1))
 
 
 def review_requests(timeline: DataFrame) -> DataFrame:
@@ -99,17 +93,24 @@ def review_requests(timeline: DataFrame) -> DataFrame:
     return timeline.where(F.col("event") == REVIEW_REQUESTED)
 
 
-def attach_reviews(prs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add how many people reviewed, and how many reviews approved or asked for changes."""
-    totals = per_pr(
+def review_requests_per_pr(timeline: DataFrame) -> DataFrame:
+    """How often a review was requested. Withdrawn requests are not subtracted."""
+    return rows_per_pr(review_requests(timeline), "event_review_requested_current")
+
+
+def reviews_in_state(state: str) -> Column:
+    """The aggregate that counts reviews, not people, with exactly this state."""
+    return F.count_if(F.col("state") == state)
+
+
+def reviews_per_pr(reviews: DataFrame) -> DataFrame:
+    """How many people reviewed, and how many reviews approved or asked for changes."""
+    approvals, objections = reviews_in_state(APPROVED), reviews_in_state(CHANGES_REQUESTED)
+    return per_pr(
         reviews,
         reviewer_count=F.count_distinct("user_login"),
-        approved_count=F.count_if(F.col("state") == APPROVED),
-        changes_requested_count=F.count_if(F.col("state") == CHANGES_REQUESTED),
-    )
-    return attach_totals(prs, totals).withColumns(
-        {
-            "has_approval": flag(F.col("approved_count") > 0),
-            "was_revised": flag(F.col("changes_requested_count") > 0),
-        }
+        approved_count=approvals,
+        changes_requested_count=objections,
+        has_approval=flag(approvals > 0),
+        was_revised=flag(objections > 0),
     )

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import nine_decimals
+from mergecast.operators.arrays import as_matrix
 from mergecast.operators.histograms import (
     MAX_BLOCK_ROWS,
     NO_SPLIT,
@@ -42,7 +43,7 @@ from mergecast.operators.histograms import (
 from mergecast.operators.ordering import with_running_totals
 from mergecast.operators.pull_requests import LABEL
 from mergecast.operators.sampling import random_rank
-from mergecast.operators.trees import LEAF, Ensemble, as_matrix
+from mergecast.operators.trees import LEAF, Ensemble
 from mergecast.settings import BoostingSettings
 
 SHARD_ROWS_SETTING = "spark.mergecast.boosting.minShardRows"
@@ -52,9 +53,7 @@ _DEFAULT_MIN_SHARD_ROWS = 25_000
 _MAX_SHARD_ROWS = 2_000_000
 # No task merges the histograms of more than this many others.
 _FAN_IN = 32
-# Cached log-odds take in the finished trees every so many passes; in between, tasks reapply them.
-_SETTLE_EVERY = 16
-_CHECKPOINT_EVERY = 4 * _SETTLE_EVERY
+_PASSES_PER_CHECKPOINT = 64
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,8 @@ def fit_ensembles(
     min_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_MIN_SHARD_ROWS)))
     n_shards = max(min(math.ceil(n_rows / min_rows), cores), math.ceil(n_rows / _MAX_SHARD_ROWS))
     teams = _form_teams(growers, max(1, min(len(growers), cores // n_shards)))
-    _grow(_blocks(table, edges, teams, n_shards), growers, n_shards, cores)
+    settle_every = _settle_interval(n_rows / n_shards * len(growers) / len(teams))
+    _grow(_blocks(table, edges, teams, n_shards), growers, n_shards, settle_every)
     return [grower.ensemble() for grower in growers]
 
 
@@ -256,6 +256,15 @@ def _blocks(table: DataFrame, edges: Sequence[np.ndarray], teams: Sequence[dict]
     return (placed.partitionBy(n_shards * n_teams, int) if n_teams > 1 else placed).values()
 
 
+def _settle_interval(scores_per_task: float) -> int:
+    """After how many passes the cached log-odds take in the finished trees.
+
+    In between, every pass reapplies those trees, which costs in proportion to the data. Settling costs
+    a mostly fixed amount, so the best interval shrinks with the square root of a task's load.
+    """
+    return min(max(round(3000 / math.sqrt(scores_per_task)), 3), 20)
+
+
 def _settle(trees: dict[int, tuple], block: tuple) -> tuple:
     """The block with finished trees added to its log-odds, and without the models that are done."""
     bins, marks, draws, log_odds = block
@@ -265,6 +274,9 @@ def _settle(trees: dict[int, tuple], block: tuple) -> tuple:
 
 def _sum_histograms(requests: dict[int, dict], blocks: Iterable[tuple]) -> Iterable[tuple[int, np.ndarray]]:
     """Each model's histogram over one partition, with the levels of its growing trees stacked."""
+    # Freeing one large, untouched array makes the C allocator keep smaller ones for reuse from then on.
+    # Otherwise a third of the time goes to page faults on temporaries.
+    np.empty(30 << 20, np.uint8)
     totals: dict[int, np.ndarray] = {}
     for bins, marks, draws, log_odds in blocks:
         for model in log_odds.keys() & requests.keys():
@@ -287,7 +299,7 @@ def _choose_splits(requests: dict[int, dict], entry: tuple[int, np.ndarray]) ->
     return model, best_splits(sums, requests[model]["bundles"], *requests[model]["rule"])
 
 
-def _merge_by_model(histograms: RDD, n_shards: int, n_models: int, cores: int) -> RDD:
+def _merge_by_model(histograms: RDD, n_shards: int, n_models: int) -> RDD:
     """Add up each model's histograms across the shards, in several steps when there are very many."""
 
     def assign(n_groups: int, partition: int, entries: Iterable[tuple]) -> Iterator[tuple]:
@@ -296,7 +308,8 @@ def _merge_by_model(histograms: RDD, n_shards: int, n_models: int, cores: int) -
     while n_shards > 1:
         n_shards = math.ceil(n_shards / _FAN_IN)
         keyed = histograms.mapPartitionsWithIndex(partial(assign, n_shards))
-        merged = keyed.reduceByKey(add, min(n_models * n_shards, cores), partial(_slot, n_shards))
+        n_tasks = min(n_models * n_shards, keyed.context.defaultParallelism)
+        merged = keyed.reduceByKey(add, n_tasks, partial(_slot, n_shards))
         histograms = merged.map(lambda entry: (entry[0][0], entry[1]))
     return histograms
 
@@ -306,7 +319,7 @@ def _slot(n_groups: int, key: tuple[int, int]) -> int:
     return model * n_groups + group
 
 
-def _grow(blocks: RDD, growers: Sequence[_Grower], n_shards: int, cores: int) -> None:
+def _grow(blocks: RDD, growers: Sequence[_Grower], n_shards: int, settle_every: int) -> None:
     """Run all passes. A lost block is rebuilt from the last checkpoint in shared storage."""
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     blocks.checkpoint()
@@ -314,16 +327,16 @@ def _grow(blocks: RDD, growers: Sequence[_Grower], n_shards: int, cores: int) ->
     try:
         for step in range(max(grower.n_passes for grower in growers)):
             active = {model: grower for model, grower in enumerate(growers) if step < grower.n_passes}
-            if step - settled_step == _SETTLE_EVERY:
+            if step - settled_step == settle_every:
                 trees = {model: grower.finished_between(settled_step, step) for model, grower in active.items()}
                 cached.append(cached[-1].map(partial(_settle, trees)).persist(StorageLevel.MEMORY_AND_DISK))
-                if step % _CHECKPOINT_EVERY == 0:
+                if step % _PASSES_PER_CHECKPOINT < settle_every:
                     cached[-1].checkpoint()
                 settled_step = step
 
             requests = {model: grower.request(settled_step, step) for model, grower in active.items()}
             histograms = cached[-1].mapPartitions(partial(_sum_histograms, requests))
-            merged = _merge_by_model(histograms, n_shards, len(active), cores)
+            merged = _merge_by_model(histograms, n_shards, len(active))
             for model, splits in merged.map(partial(_choose_splits, requests)).collect():
                 growers[model].record(step, *splits)
             while len(cached) > 1:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergecast.functions.numbers import flag
+from mergecast.functions.numbers import or_zero
 from mergecast.operators.joins import join_lookup
 from mergecast.operators.pull_requests import LABEL
 from mergecast.sources.storage import materialize
@@ -31,7 +31,11 @@ def categories(rows: DataFrame, column: str) -> tuple:
 
 def one_hot(column: str, values: Sequence[str]) -> Column:
     """An array with a 0/1 flag for each of the values; all 0 for any other value."""
-    return F.array(*(flag(F.col(column) == value) for value in values)).cast("array<int>")
+    # Every such array is a stretch of one constant array, so the code stays short for any number of values.
+    width = len(values)
+    ruler = F.expr(f"concat(array_repeat(0, {width - 1}), array(1), array_repeat(0, {width}))")
+    place = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column))
+    return F.slice(ruler, (width + 1 - or_zero(place)).cast("int"), width)
 
 
 def outcome_counts(prs: DataFrame, *keys: Column | str) -> DataFrame:
@@ -48,19 +52,17 @@ def _total(name: str, *keys: str) -> Column:
     return F.sum(name).over(Window.partitionBy(*keys))
 
 
-def with_agent_rates(prs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the merge rate of the pull request's agent, and of its agent and task type together.
+def agent_rates(prs: DataFrame) -> DataFrame:
+    """For each agent and task type that occur together, the agent's merge rate overall and on that type.
 
-    ``counts`` holds the materialized ``outcome_counts`` of these same pull requests by agent and task
-    type, so each row's own label enters its rates. Without an agent both rates are null.
+    Joined back to the same pull requests, these rates include each row's own label.
     """
-    rates = counts.select(
+    return outcome_counts(prs, "agent", "task_type").select(
         "agent",
         "task_type",
         (_total("n_merged", "agent") / _total("n_prs", "agent")).alias("agent_global_rate"),
         (F.col("n_merged") / F.col("n_prs")).alias("agent_task_rate"),
     )
-    return join_lookup(prs, rates, ["agent", "task_type"])
 
 
 def with_out_of_fold_agent_rates(prs: DataFrame, fold: str = "fold") -> DataFrame:

@@ -31,7 +31,7 @@ def nodes_reached(bins: np.ndarray, columns: np.ndarray, cuts: np.ndarray, depth
     place = np.arange(1 << depth, dtype=np.min_scalar_type((1 << depth) - 1))[:, None]
     for level in reversed(range(depth)):
         nodes = slice((1 << level) - 1, (2 << level) - 1)
-        goes_right = (bins[columns[nodes]] > cuts[nodes, None]).view(np.uint8)
+        goes_right = (bins.take(columns[nodes], axis=0) > cuts[nodes, None]).view(np.uint8)
         place = place[0::2] + (place[1::2] - place[0::2]) * goes_right
     return place[0]
 
@@ -72,13 +72,14 @@ def histogram(
     sizes = [math.prod(width for _, width in bundle) for bundle in bundles]
     stride = max(sizes)
     node_starts, statistics = nodes * stride, statistics.ravel()
-    parts = []
+    cells, parts = np.empty_like(node_starts), []
     for bundle, size in zip(bundles, sizes):
         joint_bin = 0
         for column, width in bundle:
             joint_bin = joint_bin * width + bins[column]
         sums = np.zeros((n_nodes, stride), np.complex128)
-        np.add.at(sums.ravel(), (node_starts + joint_bin.astype(np.intp)).ravel(), statistics)
+        np.add(node_starts, joint_bin.astype(np.intp), out=cells)
+        np.add.at(sums.ravel(), cells.ravel(), statistics)
         rest = sums[:, :size]
         for _, width in bundle[:-1]:
             rest = rest.reshape(n_nodes, width, -1)

@@ -58,7 +58,11 @@ def row_for_each(report: DataFrame, column: str, names: Iterable[str]) -> DataFr
     return wanted.join(report, column, "left")
 
 
-def attach_totals(prs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give each pull request the columns of a table with one row per ``pr_id``, 0 where it has none."""
-    filled = {name: or_zero(name) for name in totals.columns if name != "pr_id"}
-    return prs.join(totals.withColumnRenamed("pr_id", "id"), "id", "left").withColumns(filled)
+def attach_totals(prs: DataFrame, *totals: DataFrame) -> DataFrame:
+    """Give each pull request the columns of tables with one row per ``pr_id``, 0 where it has none.
+
+    All these joins are on ``id``, so the pull requests are shuffled once for all of them.
+    """
+    for table in totals:
+        prs = prs.join(table.withColumnRenamed("pr_id", "id"), "id", "left")
+    return prs.fillna(0, [name for table in totals for name in table.columns if name != "pr_id"])

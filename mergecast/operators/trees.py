@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergecast.operators.arrays import as_matrix, as_vectors, sum_over_batches
+
 LEAF = -1
 
 _NODE_TYPES = {
@@ -99,18 +101,6 @@ class Ensemble:
         return self.staged_log_odds(inputs, [len(self.roots)])[:, 0]
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix with one row each."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def as_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def log_odds(model: Ensemble, features: Column) -> Column:
     """The model's log-odds for an array of inputs."""
 
@@ -147,19 +137,14 @@ def held_out_log_odds(models: Mapping[int, Ensemble], part: Column, features: Co
 
 def with_counted_covers(model: Ensemble, rows: DataFrame, features: Column) -> Ensemble:
     """The model with each node's cover set to the number of these rows that reach it."""
-    n_nodes = len(model.feature)
-
-    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_nodes, np.int64)
-        for batch in batches:
-            for leaf in model.leaves(as_matrix(batch.column(0))):
-                np.add.at(counts, leaf, 1)
-        yield pa.record_batch({"node": np.arange(n_nodes), "n_rows": counts})
-
-    partial = rows.select(features.alias("features")).mapInArrow(count_leaves, "node bigint, n_rows bigint")
-    cover = np.zeros(n_nodes)
-    for node, n_rows in partial.groupBy("node").sum("n_rows").collect():
-        cover[node] = n_rows
+
+    def count_leaves(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(model.feature.shape)
+        for leaf in model.leaves(as_matrix(batch["features"])):
+            np.add.at(counts, leaf, 1.0)
+        return counts
+
+    cover = sum_over_batches(rows.select(features.alias("features")), count_leaves, model.feature.shape)
 
     def add_up(node: int) -> float:
         if model.feature[node] != LEAF:

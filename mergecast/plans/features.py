@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergecast.concurrency import run_concurrently
 from mergecast.operators import activity, encoding, pull_requests
 from mergecast.operators.activity import CHURN_COLUMNS, ISSUE_COLUMNS, REVIEW_COLUMNS
 from mergecast.operators.encoding import RATE_COLUMNS, TASK_FLAG_PREFIX
 from mergecast.operators.history import HISTORY_FEATURES, with_history
-from mergecast.operators.joins import attach_totals
+from mergecast.operators.joins import attach_totals, join_lookup
 from mergecast.operators.ordering import with_group_position, with_position
 from mergecast.operators.pull_requests import (
     AUTHOR_COLUMNS,
@@ -60,6 +61,16 @@ FEATURE_TABLE_COLUMNS = (
     "pr_comment_count",
 )
 
+# Features that sum up a child table: their columns, the table, and how it is reduced to one row per ``pr_id``.
+_CHILD_TOTALS = (
+    (CHURN_COLUMNS, "pr_commit_details", activity.churn_per_pr),
+    (("commit_count",), "pr_commits", partial(activity.rows_per_pr, name="commit_count")),
+    (ISSUE_COLUMNS, "related_issue", activity.issues_per_pr),
+    (REVIEW_COLUMNS, "pr_reviews", activity.reviews_per_pr),
+    (("event_review_requested_current",), "pr_timeline", activity.review_requests_per_pr),
+    (("pr_comment_count",), "pr_comments", partial(activity.rows_per_pr, name="pr_comment_count")),
+)
+
 
 class Features:
     """Any selection of features for all pull requests of an export.
@@ -72,6 +83,7 @@ class Features:
         self.tables = tables
         self.settings = settings
         self._sentiment = sentiment
+        self._prs = pull_requests.labelled(tables["pull_request"])
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str, settings: StudySettings = DEFAULTS) -> Features:
@@ -79,18 +91,14 @@ class Features:
         return cls(Tables(spark, input_dir), settings)
 
     @cached_property
-    def _prs(self) -> DataFrame:
-        return pull_requests.labelled(self.tables["pull_request"])
-
-    @cached_property
-    def _outcomes_by_task(self) -> DataFrame:
+    def _agent_rates(self) -> DataFrame:
         prs = pull_requests.attach_task_type(self._prs, self.tables["pr_task_type"])
-        return materialize(encoding.outcome_counts(prs, "agent", "task_type"))
+        return materialize(encoding.agent_rates(prs))
 
     @cached_property
     def task_types(self) -> tuple[str, ...]:
         """The task types that occur, in the order of their flags."""
-        return encoding.categories(self._outcomes_by_task, "task_type")
+        return encoding.categories(self._agent_rates, "task_type")
 
     @cached_property
     def sentiment(self) -> DataFrame:
@@ -110,46 +118,46 @@ class Features:
         return with_history(prs, history, key, size).select(*columns)
 
     def _own_features(self, columns: Sequence[str]) -> DataFrame:
-        """The features that need no order. Joins on ``id`` stand together so that they share one shuffle."""
-        tables = self.tables
-
-        def wanted(*names: str) -> bool:
-            return any(name in columns for name in names)
-
-        # Texts are reduced to numbers before the first shuffle.
-        prs = pull_requests.with_calendar_features(pull_requests.with_text_features(self._prs))
-        join_keys = ("id", "repo_id", "user_id", "agent")
-        prs = prs.select(*(name for name in prs.columns if name in join_keys or wanted(name)))
-
-        if wanted(*REPOSITORY_COLUMNS):
-            prs = pull_requests.attach_repository(prs, tables["repository"])
-        if wanted(*AUTHOR_COLUMNS):
-            prs = pull_requests.attach_author(prs, tables["user_account"])
-
-        if wanted("task_type", "task_flags", *RATE_COLUMNS):
-            prs = pull_requests.attach_task_type(prs, tables["pr_task_type"])
-        if wanted(*CHURN_COLUMNS):
-            prs = activity.attach_churn(prs, tables["pr_commit_details"])
-        if wanted("commit_count"):
-            prs = activity.attach_row_count(prs, tables["pr_commits"], "commit_count")
-        if wanted(*ISSUE_COLUMNS):
-            prs = activity.attach_linked_issues(prs, tables["related_issue"])
-        if wanted(*REVIEW_COLUMNS):
-            prs = activity.attach_reviews(prs, tables["pr_reviews"])
-        if wanted("event_review_requested_current"):
-            requests = activity.review_requests(tables["pr_timeline"])
-            prs = activity.attach_row_count(prs, requests, "event_review_requested_current")
-        if wanted("pr_comment_count"):
-            prs = activity.attach_row_count(prs, tables["pr_comments"], "pr_comment_count")
-        if wanted("sent_rb", "n_comments"):
-            prs = attach_totals(prs, self.sentiment)
-
-        if wanted(*RATE_COLUMNS):
-            prs = encoding.with_agent_rates(prs, self._outcomes_by_task)
-        if wanted("task_flags"):
+        """The features that need no order. Their independent parts are prepared side by side."""
+        wanted = set(columns)
+        parts = {"prs": partial(self._described_prs, wanted)}
+        for names, table, summarize in _CHILD_TOTALS:
+            if wanted.intersection(names):
+                parts[table] = partial(self._child_totals, table, summarize)
+        if wanted & {"sent_rb", "n_comments"}:
+            parts["sentiment"] = lambda: self.sentiment
+        if wanted.intersection(RATE_COLUMNS):
+            parts["rates"] = lambda: self._agent_rates
+        ready = run_concurrently(self.tables.spark, parts)
+
+        prs, rates = ready.pop("prs"), ready.pop("rates", None)
+        prs = attach_totals(prs, *ready.values())
+        if rates is not None:
+            prs = join_lookup(prs, rates, ["agent", "task_type"])
+        if "task_flags" in wanted:
             prs = prs.withColumn("task_flags", encoding.one_hot("task_type", self.task_types))
         return prs.select(*columns)
 
+    def _child_totals(self, table: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return summarize(self.tables[table])
+
+    def _described_prs(self, wanted: set[str]) -> DataFrame:
+        """The pull requests with what their own rows and the lookup tables say. No text gets past this step."""
+        prs = self._prs
+        if wanted.intersection(TEXT_COLUMNS):
+            prs = pull_requests.with_text_features(prs)
+        if wanted.intersection(CALENDAR_COLUMNS):
+            prs = pull_requests.with_calendar_features(prs)
+        prs = prs.select(*(name for name in prs.columns if name in wanted | {"id", "repo_id", "user_id", "agent"}))
+
+        if wanted.intersection(REPOSITORY_COLUMNS):
+            prs = pull_requests.attach_repository(prs, self.tables["repository"])
+        if wanted.intersection(AUTHOR_COLUMNS):
+            prs = pull_requests.attach_author(prs, self.tables["user_account"])
+        if wanted & {"task_type", "task_flags", *RATE_COLUMNS}:
+            prs = pull_requests.attach_task_type(prs, self.tables["pr_task_type"])
+        return prs
+
 
 def merge_label(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parsed times of each pull request, and whether it was merged."""
@@ -165,8 +173,9 @@ def churn_once_per_commit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Size with every commit counted once, and the factor by which ``churn`` overstates it."""
     tables = Tables(spark, input_dir)
     commit_files = tables.with_columns("pr_commit_details", "sha")
-    sizes = activity.attach_churn_per_commit(tables["pull_request"].select("id"), commit_files)
-    return sizes.select("id", "n_commits", *activity.LINE_TOTALS, "complexity_score", "overcount")
+    sizes = attach_totals(tables["pull_request"].select("id"), activity.commit_churn_per_pr(commit_files))
+    overcount = F.try_divide("changes_per_file", "total_changes").alias("overcount")
+    return sizes.select("id", "n_commits", *activity.LINE_TOTALS, "complexity_score", overcount)
 
 
 def activity_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mergecast.operators import activity, pull_requests
 from mergecast.operators.history import history_changes
 from mergecast.operators.integrity import require_unique_ids
-from mergecast.operators.joins import join_lookup
+from mergecast.operators.joins import attach_totals, join_lookup
 from mergecast.operators.pull_requests import LABEL
 from mergecast.settings import DEFAULTS, StudySettings
 from mergecast.sources.keyed_table import KeyedTable
@@ -39,7 +39,7 @@ def apply_delivery(
 
     needed = commit_files.select("pr_id", "filename", *activity.LINE_TOTALS.values())
     needed = join_lookup(needed, prs.select(F.col("id").alias("pr_id")), ["pr_id"], "left_semi")
-    arrived = materialize(activity.attach_churn(prs, needed).select(*prs.columns, "complexity_score"))
+    arrived = materialize(attach_totals(prs, activity.churn_per_pr(needed).select("pr_id", "complexity_score")))
     changes = materialize(history_changes(stored, arrived, _HISTORY, size=settings.rolling_window))
     if not changes.isEmpty():
         table.upsert(changes)

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
