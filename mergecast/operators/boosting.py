@@ -274,8 +274,8 @@ def _settle(trees: dict[int, tuple], block: tuple) -> tuple:
 
 def _sum_histograms(requests: dict[int, dict], blocks: Iterable[tuple]) -> Iterable[tuple[int, np.ndarray]]:
     """Each model's histogram over one partition, with the levels of its growing trees stacked."""
-    # Freeing one large, untouched array makes the C allocator keep smaller ones for reuse from then on.
-    # Otherwise a third of the time goes to page faults on temporaries.
+    # Freeing one large, untouched array makes the C allocator keep smaller ones for reuse from then on,
+    # which spares every temporary below its page faults.
     np.empty(30 << 20, np.uint8)
     totals: dict[int, np.ndarray] = {}
     for bins, marks, draws, log_odds in blocks:

@@ -32,9 +32,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     key_hash = F.xxhash64(*keys)
     hot_hashes = facts.select(key_hash.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1).cast("bigint")
-    # The partition number also separates rows that are exact copies of each other.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), n_salts))
+    n_salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    # Salting by input partition separates even exact copies of a row, and a retried task salts the same way.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,7 +1,7 @@
 """From comments to the sentiment of a pull request.
 
-Each distinct text is scored once. After that, texts are represented by their digests, so a body is
-shuffled only once however long or common it is.
+Each distinct text is scored once. Comments find their scores by digest, so only distinct bodies are
+ever shuffled, however long or common they are.
 """
 
 from __future__ import annotations

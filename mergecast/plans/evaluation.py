@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergecast.concurrency import map_concurrently
-from mergecast.functions.numbers import log_loss, nine_decimals, or_zero, sigmoid
+from mergecast.functions.numbers import flag, log_loss, nine_decimals, or_zero, sigmoid
 from mergecast.functions.times import utc_month
 from mergecast.operators import logistic, trees
 from mergecast.operators.encoding import outcome_counts
@@ -114,23 +114,24 @@ class CrossValidation:
         return trees.held_out_log_odds(self.models[trial], fold, self.data.vector(trial.feature_set))
 
     def fold_aucs(self) -> DataFrame:
-        """Sizes and AUC of every trial and fold, from one scoring pass."""
+        """Sizes and AUC of every ``trial``, numbered from 0, and fold, from one scoring pass."""
         scores = {
             number: F.struct(F.col(fold_column(trial.cv_type)).alias("fold"), self.log_odds(trial).alias("score"))
             for number, trial in enumerate(self.trials)
         }
         scored = stacked(spread(self.data.rows), [LABEL], "trial", scores).select("trial", LABEL, "value.*")
-        aucs = {(row.trial, row.fold): row.auc for row in exact_auc(scored, "score", ["trial", "fold"]).collect()}
-        rows = [
-            (feature_set.name, cv_type, learner, s.part, s.n_train, s.n_test, s.n_test_merged, aucs.get((n, s.part)))
-            for n, (feature_set, learner, cv_type) in enumerate(self.trials)
-            for s in self.splits[cv_type]
-        ]
-        schema = (
-            "model string, cv_type string, learner string, fold int, "
-            "n_train bigint, n_test bigint, n_test_merged bigint, auc double"
+        aucs = exact_auc(scored, "score", ["trial", "fold"])
+        sizes = small_table(
+            self.data.rows.sparkSession,
+            [
+                (number, feature_set.name, cv_type, learner, s.part, s.n_train, s.n_test, s.n_test_merged)
+                for number, (feature_set, learner, cv_type) in enumerate(self.trials)
+                for s in self.splits[cv_type]
+            ],
+            "trial int, model string, cv_type string, learner string, fold int, "
+            "n_train bigint, n_test bigint, n_test_merged bigint",
         )
-        return small_table(self.data.rows.sparkSession, rows, schema)
+        return materialize(sizes.join(aucs, ["trial", "fold"], "left").select(*sizes.columns, "auc"))
 
 
 def study_data(features: Features) -> TrainingData:
@@ -140,7 +141,8 @@ def study_data(features: Features) -> TrainingData:
 
 def cross_validate(spark: SparkSession, input_dir: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """The held-out AUC of every feature set, learner and fold."""
-    return CrossValidation(study_data(Features.read(spark, input_dir, settings)), STUDY_TRIALS).fold_aucs()
+    data = study_data(Features.read(spark, input_dir, settings))
+    return CrossValidation(data, STUDY_TRIALS).fold_aucs().drop("trial")
 
 
 def write_metrics_table(fold_aucs: DataFrame, folder: str, n_folds: int) -> DataFrame:
@@ -285,20 +287,19 @@ def boosting_curve(
     curves = trees.staged_log_odds(model, data.vector(SET_D), stages).alias("curve")
     scored = materialize(spread(data.rows).select(held_out, LABEL, curves))
     points = scored.select("held_out", LABEL, F.posexplode("curve").alias("stage", "log_odds"))
+    points = points.withColumn("n_trees", F.get(F.lit(stages), "stage"))
 
     loss, is_test = log_loss(F.col("log_odds"), F.col(LABEL)), F.col("held_out")
-    losses = points.groupBy("stage").agg(
-        F.count_if(~is_test), F.count_if(is_test), F.avg(F.when(~is_test, loss)), F.avg(F.when(is_test, loss))
-    )
-    aucs = exact_auc(points.where(is_test), "log_odds", ["stage"]).select("stage", "auc")
-    rows = sorted(losses.join(aucs, "stage", "left").collect())
-    best = min(rows, key=lambda row: row[4], default=None)
-    return small_table(
-        spark,
-        [(stages[row.stage], *row[1:], int(row is best)) for row in rows],
-        "n_trees int, n_train bigint, n_test bigint, train_log_loss double, test_log_loss double, "
-        "test_auc double, is_best int",
+    losses = points.groupBy("n_trees").agg(
+        F.count_if(~is_test).alias("n_train"),
+        F.count_if(is_test).alias("n_test"),
+        F.avg(F.when(~is_test, loss)).alias("train_log_loss"),
+        F.avg(F.when(is_test, loss)).alias("test_log_loss"),
     )
+    aucs = exact_auc(points.where(is_test), "log_odds", ["n_trees"]).select("n_trees", F.col("auc").alias("test_auc"))
+    curve = materialize(losses.join(aucs, "n_trees", "left"))
+    best = [row.n_trees for row in curve.orderBy("test_log_loss", "n_trees").take(1)]
+    return curve.withColumn("is_best", flag(F.col("n_trees").isin(best)))
 
 
 def _run_fingerprint(data: TrainingData, trial: Trial) -> str:

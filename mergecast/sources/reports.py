@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from mergecast.sources.storage import child, small_table
+from mergecast.sources.storage import child, replacing, small_table
 
 # RFC 4180 quoting with nothing trimmed, so that any name survives being written and read.
 _CSV_FORMAT = {
@@ -26,7 +26,7 @@ _CSV_FORMAT = {
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a result of any size as ``<name>.parquet``."""
     path = child(folder, f"{name}.parquet")
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -34,7 +34,7 @@ def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[Column
     """Write an aggregated report as ``<name>.csv``: one sorted part file with a header."""
     path = child(folder, f"{name}.csv")
     ordered = rows.repartition(1).sortWithinPartitions(*order)
-    ordered.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
+    replacing(ordered).options(**_CSV_FORMAT).csv(path)
     # With a null marker that no value has, a quoted empty text stays text and only a bare gap is null.
     reader = rows.sparkSession.read.options(**_CSV_FORMAT, multiLine=True, nullValue="\uffff")
     return reader.schema(rows.schema).csv(path)
@@ -44,7 +44,7 @@ def write_document(spark: SparkSession, document: Mapping, folder: str, name: st
     """Write one JSON object as ``<name>.json``, in UTF-8 and with its nulls kept."""
     text = json.dumps(document, ensure_ascii=False)
     line = small_table(spark, [(text,)], "value string").coalesce(1)
-    line.write.mode("overwrite").text(child(folder, f"{name}.json"))
+    replacing(line).text(child(folder, f"{name}.json"))
 
 
 def read_document(spark: SparkSession, folder: str, name: str) -> dict:

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,8 +79,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole target and marks it complete, whatever the cluster's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder ran to its end."""
+    """Whether a write into the folder ran to its end."""
     return exists(spark, child(folder, "_SUCCESS"))
 
 

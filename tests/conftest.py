@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from mergecast.operators.joins import BROADCAST_LIMIT_SETTING
 from mergecast.session import build_session
 from tests.exports import odd_tables, planted_tables
-from tests.support import configured, write_export
+from tests.support import LIKE_A_CLUSTER, configured, write_export
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,13 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small data take the paths of large data: many tiny slices, and shuffles instead of broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        BROADCAST_LIMIT_SETTING: -1,
-    }
-    with configured(spark, settings):
+    with configured(spark, LIKE_A_CLUSTER):
         yield
 
 

@@ -64,6 +64,7 @@ def odd_tables(seed: int = 7, n_prs: int = 90) -> dict[str, list]:
     states = ["APPROVED", "CHANGES_REQUESTED", "COMMENTED", "approved", "APPROVED ", None]
     events = ["review_requested", "review_requested", "Review_Requested", "labeled", None]
     issues = ["12", " 012 ", "12.0", "1.2e+1", "12.5", "-1", "#12", "", None, "9007199254740993", "1e30"]
+    logins = ["u", "U", None]
     files = ["a.py", "A.py", "a.py ", "b.py", "", None]
     return {
         "pull_request": [
@@ -82,7 +83,7 @@ def odd_tables(seed: int = 7, n_prs: int = 90) -> dict[str, list]:
         "user_account": [(user_id, count(), count()) for user_id in (1, 2, 3, 4)],
         "pr_commits": rows(150, lambda: (pr(), pick("abcd"))),
         "pr_commit_details": rows(300, lambda: (pr(), count(), count(), count(), pick(files), pick("abcd"))),
-        "pr_reviews": rows(300, lambda: (rng.randrange(200), pr(), pick(["u", "U", None]), pick(states), maybe_moment())),
+        "pr_reviews": rows(300, lambda: (rng.randrange(200), pr(), pick(logins), pick(states), maybe_moment())),
         "pr_comments": rows(150, lambda: (rng.randrange(99), pr(), pick(BODIES), maybe_moment())),
         "pr_review_comments_v2": rows(
             150, lambda: (rng.randrange(99), pick([pr(), None]), pick(BODIES), maybe_moment(), pick([None, *range(9)]))

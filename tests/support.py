@@ -16,6 +16,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from mergecast.operators.joins import BROADCAST_LIMIT_SETTING
+
+# Settings that make small data take the paths of large data: many slices, and shuffles instead of broadcasts.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    BROADCAST_LIMIT_SETTING: -1,
+}
+
 _KEY, _TEXT, _COUNT, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us", "UTC")
 _COMMENT = {"id": _KEY, "pr_id": _KEY, "body": _TEXT, "created_at": _TIME}
 
@@ -95,7 +104,7 @@ def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame, tolerance: float = 2e-9) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 2e-9) -> None:
     """Both have the same columns, types and rows, in any row order."""
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
     got, wanted = ([(field.name, _kind(field.type)) for field in table.schema] for table in tables)

@@ -24,7 +24,8 @@ SHORT = BoostingSettings(n_trees=20, max_depth=3)
 def make_data(n_rows, seed=0):
     """Two informative features that interact, two flags and a constant."""
     rng = np.random.default_rng(seed)
-    inputs = np.column_stack([*rng.integers(-9, 10, (2, n_rows)) / 4, *rng.integers(2, size=(2, n_rows)), np.ones(n_rows)])
+    graded, flags = rng.integers(-9, 10, (2, n_rows)) / 4, rng.integers(2, size=(2, n_rows))
+    inputs = np.column_stack([*graded, *flags, np.ones(n_rows)])
     log_odds = inputs[:, 0] + inputs[:, 0] * inputs[:, 1] + inputs[:, 2]
     return inputs, (rng.logistic(size=n_rows) < log_odds).astype(int)
 

@@ -19,8 +19,9 @@ ORDER = ["time", "id"]
 def rows(spark, like_a_cluster, request):
     n_slices, n_rows = request.param
     rng = random.Random(n_slices)
+    keys = ["hot", "hot", "hot", "a", "b", None]
     made = [
-        (n, rng.choice(["hot", "hot", "hot", "a", "b", None, f"lone{n}"]), rng.choice([1, 2, 3, None]), rng.randrange(9))
+        (n, rng.choice([*keys, f"lone{n}"]), rng.choice([1, 2, 3, None]), rng.randrange(9))
         for n in rng.sample(range(1000), n_rows)
     ]
     with configured(spark, {"spark.sql.shuffle.partitions": n_slices}):

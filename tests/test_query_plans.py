@@ -47,7 +47,8 @@ def test_all_history_features_share_one_window(spark, small_export):
 
 def test_scans_are_pruned_and_filtered(plans_of):
     plan = plans_of(features.activity_counts)
-    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {"id:bigint", "pr_id:bigint", "pr_id:bigint,event:string"}
+    scanned = set(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    assert scanned == {"id:bigint", "pr_id:bigint", "pr_id:bigint,event:string"}
     assert "EqualTo(event,review_requested)" in plan
 
 

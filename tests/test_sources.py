@@ -51,7 +51,8 @@ def test_repeated_ids_fail_the_audit(spark, tmp_path):
 
 def test_the_quarantine_holds_whole_rows_and_is_replaced(spark, tmp_path):
     commits = [(1, "kept"), (2, "lost"), (2, "lost"), (None, "blank")]
-    export = write_export(tmp_path / "export", pull_request=[(1, 5, 6)], repository=[(5,)], user_account=[(6,)], pr_commits=commits)
+    targets = {"pull_request": [(1, 5, 6)], "repository": [(5,)], "user_account": [(6,)]}
+    export = write_export(tmp_path / "export", pr_commits=commits, **targets)
     for _ in range(2):
         quality.validate_references(spark, export, tmp_path / "out")
     rows = spark.read.parquet(str(tmp_path / "out" / "quarantine.parquet")).orderBy("reason").collect()
@@ -72,7 +73,8 @@ def test_the_feature_table_is_stored_with_its_flag_names(spark, odd_export, plan
 
 def test_reports_keep_any_name(spark, tmp_path):
     # Made-up names that tend to break CSV files.
-    names = ["", " ", " pad ", "a,b", 'say "hi"', '""', "back\\slash", "two\nlines", "cr\r\nlf", "#hash", "null", "é🚀", "name"]
+    names = ["", " ", " pad ", "a,b", 'say "hi"', '""', "back\\slash", "two\nlines", "cr\r\nlf"]
+    names += ["#hash", "null", "é🚀", "name"]
     rows = small_table(spark, [(name, None) for name in names] + [(None, 0.1 + 0.2)], "name string, value double")
     assert set(write_report(rows, tmp_path, "names", ["name"]).collect()) == set(rows.collect())
     assert [line[0] for line in csv_rows(tmp_path / "names.csv")] == ["name", "", *sorted(names)]

@@ -63,7 +63,8 @@ def test_full_size_models_keep_up_with_their_best_single_feature(spark, large_ex
             auc = np.mean([pairwise_auc(labels[fold == number], values[fold == number]) for number in range(5)])
             strengths[cv_type, name] = max(auc, 1 - auc)
 
-    means = {line[0]: [float(auc) for auc in line[2::2] if auc] for line in csv_rows(tmp_path / "metrics_table4.csv")[1:]}
+    _, *lines = csv_rows(tmp_path / "metrics_table4.csv")
+    means = {line[0]: [float(auc) for auc in line[2::2] if auc] for line in lines}
     for feature_set in FEATURE_SETS:
         best_alone = max(strengths[feature_set.cv_type, name] for name in feature_set.columns)
         assert min(means[feature_set.name]) > best_alone - 0.02
