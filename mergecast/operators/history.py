@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import or_zero
@@ -54,20 +54,35 @@ def with_history(prs: DataFrame, features: Sequence[str], key: str = "repo_id",
     return with_lookback(prs, [key], CREATION_ORDER, size, columns)
 
 
+def _time_rank(created_at: str) -> Column:
+    """A number that rises with the creation order, and is highest for an unknown time."""
+    return F.coalesce(F.unix_micros(created_at), F.lit(2**63 - 1))
+
+
 def history_changes(
     stored: DataFrame, arrived: DataFrame, features: Sequence[str], key: str = "repo_id", size: int = 3
 ) -> DataFrame:
     """The rows to upsert into a table with history features when pull requests arrive or change.
 
     ``arrived`` has one row per id, with the stored columns other than ``features``, and should be
-    materialized. Only the groups that its rows enter or leave are computed again, and only rows that
-    differ from the stored ones are returned.
+    materialized. A group is computed again only from the earliest time at which a row enters or leaves
+    it, and only rows that differ from the stored ones are returned.
     """
     whole_row = F.struct(*stored.columns)
     before = stored.select(*arrived.columns, whole_row.alias("_before"))
-    replacing = materialize(arrived.join(before.select("id", "_before"), "id", "left"))
-    touched = replacing.select(F.explode(F.array(key, f"_before.{key}")).alias(key)).dropna().distinct()
-    neighbours = join_lookup(before, materialize(touched), [key], "left_semi")
-    members = replacing.unionByName(neighbours.join(arrived, "id", "left_anti"))
-    recomputed = with_history(members, features, key, size)
+    replaced = before.join(arrived, "id", "left_semi").select("id", "_before")
+    replacing = materialize(arrived.join(replaced, "id", "left"))
+    places = replacing.select(key, "created_at").union(replacing.select(f"_before.{key}", "_before.created_at"))
+    touched = places.dropna(subset=key).groupBy(key).agg(F.min(_time_rank("created_at")).alias("_since"))
+
+    neighbours = join_lookup(before, materialize(touched), [key], "inner")
+    neighbours = neighbours.withColumn("_settled", _time_rank("created_at") < F.col("_since")).drop("_since")
+    affected = neighbours.where("NOT _settled").join(arrived, "id", "left_anti")
+    # Spark applies this limit before the shuffle, so each task sends only its own last few rows of a group.
+    latest_first = Window.partitionBy(key).orderBy(*map(F.desc, CREATION_ORDER))
+    lead_in = neighbours.where("_settled").withColumn("_age", F.row_number().over(latest_first))
+    lead_in = lead_in.where(F.col("_age") <= size).drop("_age")
+
+    members = replacing.withColumn("_settled", F.lit(False)).unionByName(affected).unionByName(lead_in)
+    recomputed = with_history(members, features, key, size).where("NOT _settled")
     return recomputed.where(~whole_row.eqNullSafe(F.col("_before"))).select(*stored.columns)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from mergecast.functions.numbers import or_zero
-from mergecast.sources.storage import small_table
+from mergecast.sources.storage import materialize, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.mergecast.broadcastLimitBytes"
+SAMPLE_RATE_SETTING = "spark.mergecast.hotKeySampleRate"
 
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
-# A key is hot from this share of the rows, so there are at most 500 hot keys.
-_HOT_SHARE = 0.002
+_DEFAULT_SAMPLE_RATE = 0.01
+# A hot key is cut into pieces so small that this many make up an average partition.
+_PIECES_PER_PARTITION = 4
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -27,15 +29,27 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(or_zero(F.sum(size))).first()[0]
 
 
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The hashes of the keys that a sample shows to be larger than one piece, and their numbers of pieces.
+
+    There are fewer of them than pieces in all, so the result is bounded by the number of partitions.
+    """
+    conf = facts.sparkSession.conf
+    sample = facts.select(*keys).sample(float(conf.get(SAMPLE_RATE_SETTING, str(_DEFAULT_SAMPLE_RATE))), seed=0)
+    counts = materialize(sample.groupBy(F.xxhash64(*keys).alias("_hash")).count())
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    all_pieces = _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    return counts.select("_hash", F.ceil(F.col("count") / total * all_pieces).alias("_pieces")).where("_pieces > 1")
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread the facts of hot keys over all partitions, and repeat only those keys' lookup rows."""
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = facts.select(key_hash.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    """Cut the facts of hot keys into pieces, and repeat only those keys' lookup rows, once per piece."""
+    hot = F.broadcast(_hot_keys(facts, keys))
+    facts, lookup = (side.join(hot, F.xxhash64(*keys) == F.col("_hash"), "left") for side in (facts, lookup))
+    pieces = F.coalesce("_pieces", F.lit(1))
     # Salting by input partition separates even exact copies of a row, and a retried task salts the same way.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % pieces).drop(*hot.columns)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop(*hot.columns)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -164,8 +164,8 @@ def metrics_table(
     return write_metrics_table(cross_validate(spark, input_dir, settings), folder, settings.n_folds)
 
 
-def write_baseline_comparison(rows: DataFrame, folder: str, n_folds: int) -> DataFrame:
-    """Cross-validate the baselines on the ``time`` folds of study rows and write ``baseline_comparison``."""
+def cross_validate_baselines(rows: DataFrame, n_folds: int) -> DataFrame:
+    """Each baseline's mean AUC and its spread over the ``time`` folds of study rows."""
     spark, fold = rows.sparkSession, F.col(fold_column("time"))
 
     def train(run: tuple[str, int]) -> logistic.LogisticModel:
@@ -181,7 +181,11 @@ def write_baseline_comparison(rows: DataFrame, folder: str, n_folds: int) -> Dat
     }
     scored = stacked(rows.withColumn("fold", fold), ["fold", LABEL], "model", scores)
     summary = summarize_folds(exact_auc(scored, "value", ["model", "fold"]), ["model"], n_folds)
-    report = row_for_each(summary, "model", BASELINES).select("model", "auc_mean", "auc_std")
+    return materialize(row_for_each(summary, "model", BASELINES).select("model", "auc_mean", "auc_std"))
+
+
+def write_baseline_comparison(report: DataFrame, folder: str) -> DataFrame:
+    """Write ``baseline_comparison``, simplest model first."""
     as_listed = F.array_position(F.lit(list(BASELINES)), F.col("model"))
     return write_report(report, folder, "baseline_comparison", [as_listed])
 
@@ -191,7 +195,8 @@ def baseline_comparison(
 ) -> DataFrame:
     """Cross-validated AUC of a majority guess and two logistic models, to hold the boosted ones against."""
     rows = study_rows(Features.read(spark, input_dir, settings), SIZE_AND_HISTORY_FEATURES, ["time"])
-    return write_baseline_comparison(rows, output_folder(spark, output_dir, "reports"), settings.n_folds)
+    report = cross_validate_baselines(rows, settings.n_folds)
+    return write_baseline_comparison(report, output_folder(spark, output_dir, "reports"))
 
 
 def _agent_outcomes(prs: DataFrame) -> DataFrame:

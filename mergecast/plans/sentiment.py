@@ -71,10 +71,10 @@ def comment_sentiment(
 
 
 def pretrained_model_sentiment(
-    spark: SparkSession, input_dir: str, model_dir: str, settings: StudySettings = DEFAULTS
+    spark: SparkSession, input_dir: str, text_model_dir: str, settings: StudySettings = DEFAULTS
 ) -> DataFrame:
-    """``comment_sentiment`` as judged by the transformer exported to ``model_dir``."""
-    return comment_sentiment(spark, input_dir, replace(settings, text_model_dir=str(model_dir)))
+    """``comment_sentiment`` as judged by the transformer exported to ``text_model_dir``."""
+    return comment_sentiment(spark, input_dir, replace(settings, text_model_dir=str(text_model_dir)))
 
 
 def bridged_comment_sentiment(
@@ -116,7 +116,7 @@ def frequent_comment_texts(
 def refresh_text_scores(
     spark: SparkSession,
     input_dir: str,
-    store_dir: str | None = None,
+    output_dir: str | None = None,
     settings: StudySettings = DEFAULTS,
     text_model: TextModel | None = None,
     created_before: str | None = None,
@@ -130,14 +130,14 @@ def refresh_text_scores(
     if created_before:
         comments = comments.where(F.col("created_at") < parse_instant(F.lit(created_before)))
     model = text_model or configured_text_model(tables, settings)
-    store = sentiment.update_score_store(comments, model, output_folder(spark, store_dir, "text-scores"))
+    store = sentiment.update_score_store(comments, model, output_folder(spark, output_dir, "text-scores"))
     return store.select("body", "scored_in_run", "polarity")
 
 
 def text_score_cache(
     spark: SparkSession,
     input_dir: str,
-    store_dir: str | None = None,
+    output_dir: str | None = None,
     settings: StudySettings = DEFAULTS,
     text_model: TextModel | None = None,
     cutoffs: tuple[str | None, ...] = ("2025-06-01T00:00:00Z", None, None),
@@ -146,7 +146,7 @@ def text_score_cache(
 
     By default a backfill up to June 2025 is followed by two full runs, the second of which scores nothing.
     """
-    store_dir = output_folder(spark, store_dir, "text-scores")
+    output_dir = output_folder(spark, output_dir, "text-scores")
     model = text_model or configured_text_model(Tables(spark, input_dir), settings)
-    stores = [refresh_text_scores(spark, input_dir, store_dir, settings, model, cutoff) for cutoff in cutoffs]
+    stores = [refresh_text_scores(spark, input_dir, output_dir, settings, model, cutoff) for cutoff in cutoffs]
     return stores[-1]

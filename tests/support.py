@@ -16,13 +16,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from mergecast.operators.joins import BROADCAST_LIMIT_SETTING
+from mergecast.operators.joins import BROADCAST_LIMIT_SETTING, SAMPLE_RATE_SETTING
 
 # Settings that make small data take the paths of large data: many slices, and shuffles instead of broadcasts.
 LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": -1,
     BROADCAST_LIMIT_SETTING: -1,
+    SAMPLE_RATE_SETTING: 1,
 }
 
 _KEY, _TEXT, _COUNT, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us", "UTC")

@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from mergecast.operators.history import history_changes
 from mergecast.plans.features import Features
 from mergecast.plans.incremental import apply_delivery
 from mergecast.sources.tables import InputError, Tables
 from tests.exports import odd_tables
-from tests.support import arrow_table, assert_same_table, column_by, write_export
+from tests.support import arrow_table, assert_same_table, column_by, physical_plan, write_export
 
 MERGED = "2025-07-01T00:00:00Z"
 
@@ -48,6 +50,14 @@ def test_only_affected_rows_are_written_and_repeats_write_nothing(spark, deliver
     assert sorted(row.id for row in spark.read.parquet(str(changes)).collect()) == [2, 3, 4, 5]
 
 
+def test_settled_history_is_cut_short_before_it_is_shuffled(spark, deliver):
+    stored = deliver(1, [(n, 1, 1, "a", f"2025-01-{n + 1:02d}T00:00:00Z") for n in range(20)])
+    arrived = stored.where("id = 18").drop("prev_is_merged").withColumn("is_merged", F.lit(1))
+    changes = history_changes(stored, arrived, ["prev_is_merged"])
+    assert "row_number(), 3, Partial" in physical_plan(changes)
+    assert column_by(changes, "id", "prev_is_merged") == {18: 0, 19: 1}
+
+
 def test_a_delivery_may_hold_an_id_only_once(deliver):
     with pytest.raises(InputError, match="repeated ids"):
         deliver(1, [(1, 10), (1, 11)])

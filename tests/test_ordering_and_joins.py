@@ -1,6 +1,7 @@
 """Sliced windows and salted joins give the results of plain ones, and really do split a hot key."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -93,7 +94,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, like_a_cluster):
 
     def is_broadcast(text_length):
         lookup = facts.withColumn("text", F.repeat(F.lit("x"), text_length))
-        return "BroadcastHashJoin" in physical_plan(join_lookup(facts, lookup, ["key"]))
+        return re.search(r"BroadcastExchange\nInput.*text#", physical_plan(join_lookup(facts, lookup, ["key"])))
 
     with configured(spark, {BROADCAST_LIMIT_SETTING: 5000}):
         assert is_broadcast(10)

@@ -50,6 +50,19 @@ def test_the_command_line_reports_bad_input_plainly(spark, tmp_path, capsys):
     assert "table repository is missing" in capsys.readouterr().err
 
 
+def test_the_command_line_runs_any_job_and_stores_its_result(spark, odd_export, tmp_path):
+    folders = ["--input-dir", odd_export, "--output-dir", str(tmp_path)]
+    command_line.main(["merge_rate_by_history", *folders, "--rolling-window", "1"])
+    stored = spark.read.parquet(str(tmp_path / "merge_rate_by_history.parquet"))
+    assert sorted(row[:2] for row in stored.collect()) == [(0, 0), (1, 0), (1, 1)]
+
+
+def test_the_command_line_refuses_options_that_a_job_would_ignore(odd_export, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        command_line.main(["churn", "--input-dir", odd_export, "--output-dir", str(tmp_path), "--seed", "1"])
+    assert "churn takes no --seed" in capsys.readouterr().err
+
+
 def test_full_size_models_keep_up_with_their_best_single_feature(spark, large_export, tmp_path):
     command_line.main(["--input-dir", large_export, "--output-dir", str(tmp_path), "--shap-sample", "100"])
     assert len(csv_rows(tmp_path / "F_context_user_agst_summary.csv")) == 1 + 100 * 20
