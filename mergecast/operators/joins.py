@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from mergecast.functions.numbers import or_zero
+from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import materialize, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.mergecast.broadcastLimitBytes"
@@ -34,11 +35,11 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
     There are fewer of them than pieces in all, so the result is bounded by the number of partitions.
     """
-    conf = facts.sparkSession.conf
-    sample = facts.select(*keys).sample(float(conf.get(SAMPLE_RATE_SETTING, str(_DEFAULT_SAMPLE_RATE))), seed=0)
+    spark = facts.sparkSession
+    sample = facts.select(*keys).sample(float(spark.conf.get(SAMPLE_RATE_SETTING, str(_DEFAULT_SAMPLE_RATE))), seed=0)
     counts = materialize(sample.groupBy(F.xxhash64(*keys).alias("_hash")).count())
     total = counts.agg(F.sum("count")).first()[0] or 1
-    all_pieces = _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     return counts.select("_hash", F.ceil(F.col("count") / total * all_pieces).alias("_pieces")).where("_pieces > 1")
 
 

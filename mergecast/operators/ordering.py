@@ -3,7 +3,8 @@
 A plain window gives each group to one task, which fails once a repository or agent holds a large
 share of the table. Here the rows are first cut into *slices*, ranges of about equal size in the order
 of group and sort columns, so a large group spans many slices. Windows run inside a slice, and only
-the little that crosses a slice boundary is handed on.
+the little that crosses a slice boundary is handed on. Each slice is sent to a task of its own by number,
+so that shuffle moves whole slices and cannot pile several of them onto one task.
 
 All orders are ascending with nulls last. The sort columns must tell the rows of a group apart.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import or_zero
+from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import materialize, small_table
 
 SLICE = "_slice"
@@ -54,9 +56,12 @@ def with_lookback(
     its last ``reach`` rows to the ``reach`` slices after it. That is enough even for slices of a single
     row, and no slice before the last is empty because every range boundary is itself a row.
     """
+    # Finding the range boundaries takes a pass of its own, which should not repeat the work behind the rows.
+    rows = materialize(rows)
+    n_slices = min(max(rows.rdd.getNumPartitions(), 2), shuffle_partitions(rows.sparkSession))
     sort_columns = [*keys, *order]
     marked = (
-        rows.repartitionByRange(*ascending(sort_columns))
+        rows.repartitionByRange(n_slices, *ascending(sort_columns))
         .sortWithinPartitions(*(F.desc_nulls_first(column) for column in sort_columns))
         .withColumns({"_home": F.spark_partition_id(), "_from_end": _index_in_partition()})
     )
@@ -64,7 +69,8 @@ def with_lookback(
     copies = marked.withColumn(SLICE, F.explode(F.sequence("_home", last_borrower)))
     window = Window.partitionBy(SLICE, *keys).orderBy(*ascending(order))
     return (
-        copies.withColumns(dict(columns(window)))
+        copies.repartitionById(n_slices, SLICE)
+        .withColumns(dict(columns(window)))
         .where(F.col(SLICE) == F.col("_home"))
         .drop(SLICE, "_home", "_from_end")
     )
@@ -85,10 +91,10 @@ def with_running_totals(
         *(F.sum(f"_sum_{name}").over(earlier).alias(f"_carry_{name}") for name in amounts),
     ).dropna(subset=[f"_carry_{name}" for name in amounts])
 
-    so_far = (
-        Window.partitionBy(SLICE, *keys).orderBy(*ascending(order)).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    local = slices.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*ascending(order))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_slice = slices.repartitionById(max(slices.rdd.getNumPartitions(), 2), SLICE)
+    local = by_slice.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     same_place = [F.col(column).eqNullSafe(F.col(f"_at_{column}")) for column in (SLICE, *keys)]
     # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mergecast.functions.numbers import or_zero
 from mergecast.functions.text import ascii_words
 from mergecast.operators.joins import join_lookup
+from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import read_file
 
 LOGITS = ("logit_negative", "logit_neutral", "logit_positive")
@@ -133,6 +134,5 @@ class TransformerModel:
                 yield pd.DataFrame(scores, columns=LOGITS)
 
         # Inference costs far more per byte than Spark assumes when it merges small partitions.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = texts.repartition(max(partitions, spark.sparkContext.defaultParallelism), "text_key")
+        spread = texts.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), "text_key")
         return spread.select("text_key", classify("body").alias("logits")).select("text_key", "logits.*")

@@ -1,6 +1,7 @@
 """A feature table that is kept current equals one that is built afresh."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from mergecast.plans.features import Features
 from mergecast.plans.incremental import apply_delivery
 from mergecast.sources.tables import InputError, Tables
 from tests.exports import odd_tables
-from tests.support import arrow_table, assert_same_table, column_by, physical_plan, write_export
+from tests.support import all_plans, arrow_table, assert_same_table, column_by, write_export
 
 MERGED = "2025-07-01T00:00:00Z"
 
@@ -53,9 +54,9 @@ def test_only_affected_rows_are_written_and_repeats_write_nothing(spark, deliver
 def test_settled_history_is_cut_short_before_it_is_shuffled(spark, deliver):
     stored = deliver(1, [(n, 1, 1, "a", f"2025-01-{n + 1:02d}T00:00:00Z") for n in range(20)])
     arrived = stored.where("id = 18").drop("prev_is_merged").withColumn("is_merged", F.lit(1))
-    changes = history_changes(stored, arrived, ["prev_is_merged"])
-    assert "row_number(), 3, Partial" in physical_plan(changes)
-    assert column_by(changes, "id", "prev_is_merged") == {18: 0, 19: 1}
+    changes = partial(history_changes, stored, arrived, ["prev_is_merged"])
+    assert "row_number(), 3, Partial" in all_plans(changes)
+    assert column_by(changes(), "id", "prev_is_merged") == {18: 0, 19: 1}
 
 
 def test_a_delivery_may_hold_an_id_only_once(deliver):

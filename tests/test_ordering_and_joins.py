@@ -26,7 +26,7 @@ def rows(spark, like_a_cluster, request):
         for n in rng.sample(range(1000), n_rows)
     ]
     with configured(spark, {"spark.sql.shuffle.partitions": n_slices}):
-        yield small_table(spark, made, "id bigint, key string, time int, x bigint")
+        yield small_table(spark, made, "id bigint, key string, time int, x bigint").repartition(n_slices, "id")
 
 
 def plain_window():

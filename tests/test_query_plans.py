@@ -5,21 +5,12 @@ import re
 import pytest
 
 from mergecast.plans import evaluation, exploration, features, leakage, sentiment, training
-from tests.support import physical_plan
+from tests.support import all_plans, physical_plan
 
 
 @pytest.fixture
-def plans_of(spark, small_export, like_a_cluster, monkeypatch):
-    """The plan of a job's result together with those of everything it materializes."""
-    frame_type, plans = type(spark.range(1)), []
-    checkpoint = frame_type.checkpoint
-
-    def watched(rows):
-        plans.append(physical_plan(rows))
-        return checkpoint(rows)
-
-    monkeypatch.setattr(frame_type, "checkpoint", watched)
-    return lambda job: "\n".join([physical_plan(job(spark, small_export)), *plans])
+def plans_of(spark, small_export, like_a_cluster):
+    return lambda job: all_plans(lambda: job(spark, small_export))
 
 
 @pytest.mark.parametrize(
@@ -40,9 +31,10 @@ def test_no_python_no_cross_join_and_no_single_partition(plans_of, job):
     assert not re.findall(r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plans_of(job))
 
 
-def test_all_history_features_share_one_window(spark, small_export):
+def test_all_history_features_share_one_window_and_two_shuffles(spark, small_export):
     plan = physical_plan(features.Features.read(spark, small_export).select(*features.HISTORY_FEATURES))
     assert len(re.findall(r"^\(\d+\) Window", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
 def test_scans_are_pruned_and_filtered(plans_of):
@@ -52,7 +44,7 @@ def test_scans_are_pruned_and_filtered(plans_of):
     assert "EqualTo(event,review_requested)" in plan
 
 
-def test_titles_and_descriptions_are_never_shuffled(spark, small_export, like_a_cluster):
-    shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(training.design_matrix(spark, small_export)))
+def test_titles_and_descriptions_are_never_shuffled(plans_of):
+    shuffled = re.findall(r"\) Exchange\nInput.*", plans_of(training.design_matrix))
     assert shuffled
     assert not [inputs for inputs in shuffled if re.search(r"\b(title|body)#", inputs)]
