@@ -75,6 +75,7 @@ def fit_ensembles(
     """
     conditions = list(dict.fromkeys(fit.where for fit in fits))
     trains = [F.coalesce(F.expr(condition), F.lit(False)) for condition in conditions]
+    # A row's marks are its label, followed by whether each condition takes it for training.
     table = rows.select(
         features.alias("features"),
         F.array(F.col(LABEL) == 1, *trains).alias("marks"),
@@ -95,12 +96,9 @@ def fit_ensembles(
         condition = conditions.index(fit.where)
         growers.append(_Grower(fit, edges, condition + 1, _prior_log_odds(*counts[condition]), seed))
 
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    min_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_MIN_SHARD_ROWS)))
-    n_shards = max(min(math.ceil(n_rows / min_rows), cores), math.ceil(n_rows / _MAX_SHARD_ROWS))
-    teams = _form_teams(growers, max(1, min(len(growers), cores // n_shards)))
-    settle_every = _settle_interval(n_rows / n_shards * len(growers) / len(teams))
+    n_shards, n_teams = _layout(rows.sparkSession, n_rows, len(growers))
+    teams = _form_teams(growers, n_teams)
+    settle_every = _settle_interval(n_rows / n_shards * len(growers) / n_teams)
     _grow(_blocks(table, edges, teams, n_shards), growers, n_shards, settle_every)
     return [grower.ensemble() for grower in growers]
 
@@ -218,11 +216,22 @@ class _Grower:
         return Ensemble.from_columns(self.base, number[:, 0], {name: v[kept] for name, v in nodes.items()})
 
 
-def _form_teams(growers: Sequence[_Grower], n_teams: int) -> list[dict[int, float]]:
-    """Share the models out evenly, for when the rows alone are too few to occupy every core.
+def _layout(spark: SparkSession, n_rows: int, n_models: int) -> tuple[int, int]:
+    """Into how many shards the rows and into how many teams the models are divided; each pair is one task.
 
-    A team maps the numbers of its models to their starting log-odds.
+    Every further shard adds a histogram per model to each pass's shuffle, so cores that the rows alone do
+    not justify are filled with teams. A large table has one team.
     """
+    cores = spark.sparkContext.defaultParallelism
+    min_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_MIN_SHARD_ROWS)))
+    worthwhile = math.ceil(n_rows / min_rows)
+    n_shards = max(min(worthwhile, cores), math.ceil(n_rows / _MAX_SHARD_ROWS))
+    n_teams = max(cores // n_shards, 1)
+    return (n_shards, n_models) if n_models < n_teams else (max(n_shards, cores // n_teams), n_teams)
+
+
+def _form_teams(growers: Sequence[_Grower], n_teams: int) -> list[dict[int, float]]:
+    """Share the models out evenly. A team maps the numbers of its models to their starting log-odds."""
     costs = [(len(grower.bundles) + 2) * grower.depth * grower.n_passes for grower in growers]
     teams: list[dict[int, float]] = [{} for _ in range(n_teams)]
     for model in sorted(range(len(growers)), key=lambda model: (-growers[model].n_passes, -costs[model])):
@@ -337,8 +346,11 @@ def _grow(blocks: RDD, growers: Sequence[_Grower], n_shards: int, settle_every:
             requests = {model: grower.request(settled_step, step) for model, grower in active.items()}
             histograms = cached[-1].mapPartitions(partial(_sum_histograms, requests))
             merged = _merge_by_model(histograms, n_shards, len(active))
-            for model, splits in merged.map(partial(_choose_splits, requests)).collect():
+            chosen = merged.map(partial(_choose_splits, requests))
+            for model, splits in chosen.collect():
                 growers[model].record(step, *splits)
+            if n_shards > 1:
+                chosen.cleanShuffleDependencies()
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:

@@ -63,10 +63,13 @@ class WordWeightModel:
         return _digest(type(self).__name__, self.max_tokens, *self.weights.agg(checksum).first())
 
     def logits(self, texts: DataFrame) -> DataFrame:
-        words = F.slice(ascii_words(F.col("body")), 1, self.max_tokens)
-        tokens = texts.select("text_key", F.explode_outer(words).alias("token"))
-        weighted = join_lookup(tokens.withColumn("token", F.lower("token")), self.weights, ["token"])
-        sums = (or_zero(F.sum(weight)).alias(logit) for weight, logit in zip(_WEIGHTS, LOGITS))
+        first_words = F.slice(ascii_words(F.col("body")), 1, self.max_tokens)
+        words = texts.select("text_key", F.explode_outer(first_words).alias("word")).withColumn("word", F.lower("word"))
+        # Spark looks up a number much faster than a text. Comparing the texts afterwards keeps it exact.
+        weights = self.weights.withColumn("hash", F.xxhash64("token"))
+        weighted = join_lookup(words.withColumn("hash", F.xxhash64("word")), weights, ["hash"])
+        is_known = F.col("word") == F.col("token")
+        sums = (or_zero(F.sum(F.when(is_known, F.col(weight)))).alias(name) for weight, name in zip(_WEIGHTS, LOGITS))
         return weighted.groupBy("text_key").agg(*sums)
 
 

@@ -30,6 +30,7 @@ def apply_delivery(
     history features of the stored pull requests that follow it in its repository are corrected. Applying
     a delivery again changes nothing.
     """
+    settings.require_repository_history()
     table = KeyedTable(raw_prs.sparkSession, table_dir, ["id"], _SCHEMA)
     stored = table.read()
     prs = pull_requests.labelled(raw_prs).select("id", "repo_id", "created_at", LABEL)

@@ -69,17 +69,20 @@ class StudySettings:
     sentiment_batch_size: int = 64
 
     def __post_init__(self) -> None:
-        _require(self.rolling_window >= 1, "rolling_window must be at least 1")
+        for name in ("rolling_window", "shap_sample", "top_features", "sentiment_max_tokens", "sentiment_batch_size"):
+            _require(getattr(self, name) >= 1, f"{name} must be at least 1")
         _require(self.n_folds >= 2, "n_folds must be at least 2")
-        _require(self.shap_sample >= 1, "shap_sample must be at least 1")
         _require(2 <= self.max_bins <= 255, "max_bins must be from 2 to 255")
         _require(self.trainer in ("shared_passes", "mllib"), "trainer must be 'shared_passes' or 'mllib'")
-        _require(self.sentiment_max_tokens >= 1, "sentiment_max_tokens must be at least 1")
 
     def learner(self, name: str) -> BoostingSettings:
         """The settings of learner ``gb`` or ``xgb``."""
         _require(name in ("gb", "xgb"), f"unknown learner {name!r}; choose 'gb' or 'xgb'")
         return getattr(self, name)
 
+    def require_repository_history(self) -> None:
+        """Fail unless history is per repository, which is all that the tables kept current can hold."""
+        _require(self.history_key == "repo_id", "stored history needs history_key 'repo_id'")
+
 
 DEFAULTS = StudySettings()
