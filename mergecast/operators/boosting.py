@@ -16,7 +16,7 @@ than a pass over a small table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -55,6 +55,9 @@ _MAX_SHARD_ROWS = 2_000_000
 _FAN_IN = 32
 _PASSES_PER_CHECKPOINT = 64
 
+# Something for each model, by the model's number, grouped by the mark that picks its training rows.
+ByMark = dict[int, dict[int, object]]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -160,7 +163,6 @@ class _Grower:
         """What tasks need to know about this model in one pass."""
         settings = self.settings
         return {
-            "mark": self.mark,
             "bundles": self.bundles,
             "n_nodes": self.columns.shape[1],
             "unsettled": self.finished_between(settled_step, step),
@@ -230,17 +232,19 @@ def _layout(spark: SparkSession, n_rows: int, n_models: int) -> tuple[int, int]:
     return (n_shards, n_models) if n_models < n_teams else (max(n_shards, cores // n_teams), n_teams)
 
 
-def _form_teams(growers: Sequence[_Grower], n_teams: int) -> list[dict[int, float]]:
-    """Share the models out evenly. A team maps the numbers of its models to their starting log-odds."""
+def _form_teams(growers: Sequence[_Grower], n_teams: int) -> list[ByMark]:
+    """Share the models out evenly. A team holds the starting log-odds of its models."""
     costs = [(len(grower.bundles) + 2) * grower.depth * grower.n_passes for grower in growers]
-    teams: list[dict[int, float]] = [{} for _ in range(n_teams)]
+    teams, loads = [{} for _ in range(n_teams)], [0] * n_teams
     for model in sorted(range(len(growers)), key=lambda model: (-growers[model].n_passes, -costs[model])):
-        min(teams, key=lambda team: sum(costs[member] for member in team))[model] = growers[model].base
+        lightest = loads.index(min(loads))
+        teams[lightest].setdefault(growers[model].mark, {})[model] = growers[model].base
+        loads[lightest] += costs[model]
     return teams
 
 
-def _blocks(table: DataFrame, edges: Sequence[np.ndarray], teams: Sequence[dict], n_shards: int) -> RDD:
-    """Blocks of (bins, marks, draws, log-odds by model), in one partition per shard of rows and team."""
+def _blocks(table: DataFrame, edges: Sequence[np.ndarray], teams: Sequence[ByMark], n_shards: int) -> RDD:
+    """Blocks of (bins, marks, draws, log-odds of training rows), in one partition per shard and team."""
     n_columns, n_teams = len(edges), len(teams)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +261,10 @@ def _blocks(table: DataFrame, edges: Sequence[np.ndarray], teams: Sequence[dict]
             bins = np.frombuffer(row.bins, np.uint8).reshape(n_columns, -1)
             marks = np.frombuffer(row.marks, np.bool_).reshape(-1, len(draws))
             for number, team in enumerate(teams):
-                log_odds = {model: np.full(len(draws), base) for model, base in team.items()}
+                log_odds = {
+                    mark: {model: np.full(marks[mark].sum(), base) for model, base in bases.items()}
+                    for mark, bases in team.items()
+                }
                 yield shard * n_teams + number, (bins, marks, draws, log_odds)
 
     packed = table.repartition(n_shards, "draw").mapInArrow(pack, "bins binary, marks binary, draws binary")
@@ -274,11 +281,24 @@ def _settle_interval(scores_per_task: float) -> int:
     return min(max(round(3000 / math.sqrt(scores_per_task)), 3), 20)
 
 
+def _training_rows(block: tuple, models: Collection[int]) -> Iterator[tuple]:
+    """For each of these models in the block: its mark and number, and its rows' log-odds, bins, labels and draws."""
+    bins, marks, draws, log_odds = block
+    for mark, by_model in log_odds.items():
+        own = bins, marks[0], draws
+        wanted = [model for model in by_model if model in models]
+        if wanted and not marks[mark].all():
+            own = [array.compress(marks[mark], axis=-1) for array in own]
+        for model in wanted:
+            yield mark, model, by_model[model], *own
+
+
 def _settle(trees: dict[int, tuple], block: tuple) -> tuple:
     """The block with finished trees added to its log-odds, and without the models that are done."""
-    bins, marks, draws, log_odds = block
-    updated = {model: add_trees(log_odds[model], bins, trees[model]) for model in log_odds.keys() & trees.keys()}
-    return bins, marks, draws, updated
+    settled: ByMark = {}
+    for mark, model, log_odds, bins, _, _ in _training_rows(block, trees):
+        settled.setdefault(mark, {})[model] = add_trees(log_odds, bins, trees[model])
+    return *block[:-1], settled
 
 
 def _sum_histograms(requests: dict[int, dict], blocks: Iterable[tuple]) -> Iterable[tuple[int, np.ndarray]]:
@@ -287,18 +307,16 @@ def _sum_histograms(requests: dict[int, dict], blocks: Iterable[tuple]) -> Itera
     # which spares every temporary below its page faults.
     np.empty(30 << 20, np.uint8)
     totals: dict[int, np.ndarray] = {}
-    for bins, marks, draws, log_odds in blocks:
-        for model in log_odds.keys() & requests.keys():
+    for block in blocks:
+        for _, model, log_odds, bins, labels, draws in _training_rows(block, requests):
             request = requests[model]
-            statistics = row_statistics(add_trees(log_odds[model], bins, request["unsettled"]), marks[0])
-            nodes = np.empty((len(request["growing"]), len(draws)), np.intp)
-            sampled = np.empty(nodes.shape, np.bool_)
-            for line, (level, columns, cuts, multiplier) in enumerate(request["growing"]):
-                nodes[line] = nodes_reached(bins, columns, cuts, level)
-                nodes[line] += (1 << level) - 1
-                sampled[line] = draws * multiplier <= request["highest_draw"]
-            sampled &= marks[request["mark"]]
-            sums = histogram(bins, request["bundles"], nodes, statistics * sampled, request["n_nodes"])
+            statistics = row_statistics(add_trees(log_odds, bins, request["unsettled"]), labels)
+            nodes = np.empty((len(request["growing"]), len(draws)), np.uint16)
+            for line, (level, columns, cuts, multiplier) in zip(nodes, request["growing"]):
+                line[:] = nodes_reached(bins, columns, cuts, level)
+                line += 1 << level
+                line *= draws * multiplier <= request["highest_draw"]
+            sums = histogram(bins, request["bundles"], nodes, statistics, request["n_nodes"])
             totals[model] = totals[model] + sums if model in totals else sums
     return totals.items()
 

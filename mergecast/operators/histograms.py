@@ -67,20 +67,21 @@ def histogram(
 ) -> np.ndarray:
     """Sums of residual, hessian and count by node and bin, with the columns' bins side by side.
 
-    ``nodes`` and ``statistics`` have one line per growing tree and one entry per row.
+    ``nodes`` has one line per growing tree, with each row's node counted from 1, or 0 to leave it out.
     """
     sizes = [math.prod(width for _, width in bundle) for bundle in bundles]
     stride = max(sizes)
-    node_starts, statistics = nodes * stride, statistics.ravel()
-    cells, parts = np.empty_like(node_starts), []
+    n_cells = (n_nodes + 1) * stride
+    node_starts = nodes.astype(np.min_scalar_type(n_cells)) * stride
+    parts = []
     for bundle, size in zip(bundles, sizes):
         joint_bin = 0
         for column, width in bundle:
             joint_bin = joint_bin * width + bins[column]
-        sums = np.zeros((n_nodes, stride), np.complex128)
-        np.add(node_starts, joint_bin.astype(np.intp), out=cells)
-        np.add.at(sums.ravel(), cells.ravel(), statistics)
-        rest = sums[:, :size]
+        sums = np.zeros(n_cells, np.complex128)
+        for cells in node_starts + joint_bin.astype(node_starts.dtype):
+            np.add.at(sums, cells.astype(np.intp), statistics)
+        rest = sums.reshape(-1, stride)[1:, :size]
         for _, width in bundle[:-1]:
             rest = rest.reshape(n_nodes, width, -1)
             parts.append(rest.sum(axis=2))
