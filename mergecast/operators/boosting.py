@@ -23,7 +23,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +101,7 @@ def fit_ensembles(
 
     n_shards, n_teams = _layout(rows.sparkSession, n_rows, len(growers))
     teams = _form_teams(growers, n_teams)
-    settle_every = _settle_interval(n_rows / n_shards * len(growers) / n_teams)
+    settle_every = _settle_interval(n_rows / n_shards, len(growers) / n_teams)
     _grow(_blocks(table, edges, teams, n_shards), growers, n_shards, settle_every)
     return [grower.ensemble() for grower in growers]
 
@@ -272,13 +272,13 @@ def _blocks(table: DataFrame, edges: Sequence[np.ndarray], teams: Sequence[ByMar
     return (placed.partitionBy(n_shards * n_teams, int) if n_teams > 1 else placed).values()
 
 
-def _settle_interval(scores_per_task: float) -> int:
+def _settle_interval(rows_per_task: float, models_per_task: float) -> int:
     """After how many passes the cached log-odds take in the finished trees.
 
-    In between, every pass reapplies those trees, which costs in proportion to the data. Settling costs
-    a mostly fixed amount, so the best interval shrinks with the square root of a task's load.
+    In between, every pass reapplies those trees, each at the cost of its rows plus a few thousand more.
+    Settling costs a mostly fixed amount, so the best interval shrinks with the square root of that load.
     """
-    return min(max(round(3000 / math.sqrt(scores_per_task)), 3), 20)
+    return min(max(round(3000 / math.sqrt((rows_per_task + 8000) * models_per_task)), 3), 20)
 
 
 def _training_rows(block: tuple, models: Collection[int]) -> Iterator[tuple]:
@@ -293,11 +293,11 @@ def _training_rows(block: tuple, models: Collection[int]) -> Iterator[tuple]:
             yield mark, model, by_model[model], *own
 
 
-def _settle(trees: dict[int, tuple], block: tuple) -> tuple:
+def _settle(trees: Broadcast, block: tuple) -> tuple:
     """The block with finished trees added to its log-odds, and without the models that are done."""
     settled: ByMark = {}
-    for mark, model, log_odds, bins, _, _ in _training_rows(block, trees):
-        settled.setdefault(mark, {})[model] = add_trees(log_odds, bins, trees[model])
+    for mark, model, log_odds, bins, _, _ in _training_rows(block, trees.value):
+        settled.setdefault(mark, {})[model] = add_trees(log_odds, bins, trees.value[model])
     return *block[:-1], settled
 
 
@@ -346,31 +346,40 @@ def _slot(n_groups: int, key: tuple[int, int]) -> int:
     return model * n_groups + group
 
 
+def _run_pass(blocks: RDD, requests: dict[int, dict], n_shards: int) -> list[tuple[int, tuple]]:
+    """One Spark job: sum the histograms, merge them by model and collect each model's best splits."""
+    histograms = blocks.mapPartitions(partial(_sum_histograms, requests))
+    chosen = _merge_by_model(histograms, n_shards, len(requests)).map(partial(_choose_splits, requests))
+    splits = chosen.collect()
+    if n_shards > 1:
+        chosen.cleanShuffleDependencies()
+    return splits
+
+
 def _grow(blocks: RDD, growers: Sequence[_Grower], n_shards: int, settle_every: int) -> None:
     """Run all passes. A lost block is rebuilt from the last checkpoint in shared storage."""
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     blocks.checkpoint()
-    settled_step = 0
+    settled_step, settled_trees = 0, []
     try:
         for step in range(max(grower.n_passes for grower in growers)):
             active = {model: grower for model, grower in enumerate(growers) if step < grower.n_passes}
             if step - settled_step == settle_every:
                 trees = {model: grower.finished_between(settled_step, step) for model, grower in active.items()}
-                cached.append(cached[-1].map(partial(_settle, trees)).persist(StorageLevel.MEMORY_AND_DISK))
+                settled_trees.append(blocks.context.broadcast(trees))
+                settled = cached[-1].map(partial(_settle, settled_trees[-1]))
+                cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK))
                 if step % _PASSES_PER_CHECKPOINT < settle_every:
-                    cached[-1].checkpoint()
+                    settled.checkpoint()
                 settled_step = step
 
             requests = {model: grower.request(settled_step, step) for model, grower in active.items()}
-            histograms = cached[-1].mapPartitions(partial(_sum_histograms, requests))
-            merged = _merge_by_model(histograms, n_shards, len(active))
-            chosen = merged.map(partial(_choose_splits, requests))
-            for model, splits in chosen.collect():
+            for model, splits in _run_pass(cached[-1], requests, n_shards):
                 growers[model].record(step, *splits)
-            if n_shards > 1:
-                chosen.cleanShuffleDependencies()
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
         for state in cached:
             state.unpersist()
+        for broadcast in settled_trees:
+            broadcast.destroy()

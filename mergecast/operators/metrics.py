@@ -61,8 +61,9 @@ def exact_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     so no task sorts a whole group. Rows without a score are left out.
     """
     counts = rows.select(*by, score, F.lit(1).alias("n_prs"), F.col(LABEL).alias("n_merged"))
-    parts = _parts_per_score(counts.where(F.col(score).isNotNull()), score, by)
-    per_slice = _merge_in_order(sliced(parts, [*by, score]), [SLICE, *by], score)
+    # Nulls are dropped only after slicing. Spark would push an earlier filter down and compute the score twice.
+    parts = sliced(_parts_per_score(counts, score, by), [*by, score]).where(F.col(score).isNotNull())
+    per_slice = _merge_in_order(parts, [SLICE, *by], score)
     return _with_auc(_merge_in_order(per_slice, by, SLICE))
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +19,18 @@ from mergecast.operators.joins import row_for_each
 from mergecast.operators.metrics import exact_auc, stacked, summarize_folds
 from mergecast.operators.pull_requests import LABEL
 from mergecast.operators.trees import Ensemble
-from mergecast.plans.features import Features
-from mergecast.plans.training import (
-    SIZE_AND_HISTORY_FEATURES,
-    SIZE_FEATURES,
+from mergecast.plans.experiments import (
+    CrossValidation,
+    Holdout,
     ModelSpec,
     TrainingData,
+    Trial,
     fold_column,
     study_rows,
+    without_fold,
 )
+from mergecast.plans.features import Features
+from mergecast.plans.training import SIZE_AND_HISTORY_FEATURES, SIZE_FEATURES
 from mergecast.settings import DEFAULTS, StudySettings
 from mergecast.sources.keyed_table import KeyedTable
 from mergecast.sources.reports import write_report, write_table
@@ -41,99 +43,9 @@ BASELINES = {
     "logistic_with_roll_merge_rate": SIZE_AND_HISTORY_FEATURES,
 }
 
-
-class Split(NamedTuple):
-    """The sizes of a held-out part of the rows and of the training rows that go with it."""
-
-    part: int
-    n_train: int
-    n_train_merged: int
-    n_test: int
-    n_test_merged: int
-
-    @property
-    def is_usable(self) -> bool:
-        """Whether there is something to test, and both labels to learn from."""
-        return self.n_test > 0 and 0 < self.n_train_merged < self.n_train
-
-
-def fold_splits(rows: DataFrame, cv_type: str, n_folds: int) -> list[Split]:
-    """The split for each fold of a protocol."""
-    counts = {fold: (size, merged) for fold, size, merged in outcome_counts(rows, fold_column(cv_type)).collect()}
-    sizes = [counts.get(fold, (0, 0)) for fold in range(n_folds)]
-    total, merged = map(sum, zip(*sizes))
-    return [Split(fold, total - size, merged - hits, size, hits) for fold, (size, hits) in enumerate(sizes)]
-
-
-def without_fold(feature_set: FeatureSet, learner: str, cv_type: str, fold: int) -> ModelSpec:
-    """The model that trains on all folds but one."""
-    return ModelSpec(feature_set, learner, f"{fold_column(cv_type)} <> {fold}")
-
-
-class Trial(NamedTuple):
-    """A feature set and learner, to be tested under a fold protocol."""
-
-    feature_set: FeatureSet
-    learner: str
-    cv_type: str
-
-
 STUDY_TRIALS = tuple(Trial(s, learner, s.cv_type) for s in FEATURE_SETS for learner in LEARNERS[s.cv_type])
 
 
-class CrossValidation:
-    """One model per trial and fold, each trained without its fold.
-
-    ``also`` names further models to train in the same passes; they end up in ``other_models``.
-    """
-
-    def __init__(
-        self,
-        data: TrainingData,
-        trials: Sequence[Trial],
-        folds: Iterable[int] | None = None,
-        also: Sequence[ModelSpec] = (),
-    ):
-        self.data, self.trials = data, trials
-        n_folds = data.settings.n_folds
-        wanted = set(range(n_folds) if folds is None else folds)
-        self.splits = {
-            cv_type: [split for split in fold_splits(data.rows, cv_type, n_folds) if split.part in wanted]
-            for cv_type in {trial.cv_type for trial in trials}
-        }
-        runs = [(trial, split.part) for trial in trials for split in self.splits[trial.cv_type] if split.is_usable]
-        fitted = data.fit(*(without_fold(*trial, fold) for trial, fold in runs), *also)
-        self.models: dict[Trial, dict[int, Ensemble]] = {trial: {} for trial in trials}
-        for (trial, fold), model in zip(runs, fitted):
-            self.models[trial][fold] = model
-        self.other_models = fitted[len(runs) :]
-
-    def log_odds(self, trial: Trial) -> Column:
-        """Each row's log-odds by the model that did not train on it; null where none could be trained."""
-        fold = F.col(fold_column(trial.cv_type))
-        return trees.held_out_log_odds(self.models[trial], fold, self.data.vector(trial.feature_set))
-
-    def fold_aucs(self) -> DataFrame:
-        """Sizes and AUC of every ``trial``, numbered from 0, and fold, from one scoring pass."""
-        scores = {
-            number: F.struct(F.col(fold_column(trial.cv_type)).alias("fold"), self.log_odds(trial).alias("score"))
-            for number, trial in enumerate(self.trials)
-        }
-        scored = stacked(spread(self.data.rows), [LABEL], "trial", scores).select("trial", LABEL, "value.*")
-        aucs = exact_auc(scored, "score", ["trial", "fold"])
-        sizes = small_table(
-            self.data.rows.sparkSession,
-            [
-                (number, feature_set.name, cv_type, learner, s.part, s.n_train, s.n_test, s.n_test_merged)
-                for number, (feature_set, learner, cv_type) in enumerate(self.trials)
-                for s in self.splits[cv_type]
-            ],
-            "trial int, model string, cv_type string, learner string, fold int, "
-            "n_train bigint, n_test bigint, n_test_merged bigint",
-        )
-        return materialize(sizes.join(aucs, ["trial", "fold"], "left").select(*sizes.columns, "auc"))
-
-
 def study_data(features: Features) -> TrainingData:
     """The inputs of all seven sets, with the folds of both protocols."""
     return TrainingData(features, FEATURE_SETS, LEARNERS)
@@ -259,21 +171,22 @@ def out_of_fold_predictions(
 def forward_validation(spark: SparkSession, input_dir: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Test set D in true time order: each UTC month is scored by a model of all earlier months."""
     data = TrainingData(Features.read(spark, input_dir, settings), [SET_D])
-    data.rows = data.rows.withColumn("month", F.unix_date(utc_month(F.col("created_at")))).dropna(subset="month")
+    dated = data.rows.dropna(subset="created_at")
+    data = data.with_rows(dated.withColumn("month", F.unix_date(utc_month(F.col("created_at")))))
 
-    splits, n_before, merged_before = [], 0, 0
+    holdouts, n_before, merged_before = [], 0, 0
     for month, size, merged in sorted(outcome_counts(data.rows, "month").collect()):
         if n_before:
-            splits.append(Split(month, n_before, merged_before, size, merged))
+            holdouts.append(Holdout(month, n_before, merged_before, size, merged))
         n_before, merged_before = n_before + size, merged_before + merged
 
-    months = [split.part for split in splits if split.is_usable]
+    months = [holdout.part for holdout in holdouts if holdout.is_usable]
     models = dict(zip(months, data.fit(*(ModelSpec(SET_D, where=f"month < {month}") for month in months))))
     score = trees.held_out_log_odds(models, F.col("month"), data.vector(SET_D))
     aucs = exact_auc(spread(data.rows).withColumn("score", score), "score", ["month"])
     sizes = small_table(
         spark,
-        [(split.part, split.n_train, split.n_test, split.n_test_merged / split.n_test) for split in splits],
+        [(h.part, h.n_train, h.n_test, h.n_test_merged / h.n_test) for h in holdouts],
         "month int, n_train bigint, n_test bigint, test_merge_rate double",
     )
     return sizes.join(aucs, "month", "left").select(

@@ -1,10 +1,12 @@
 """The physical plans keep the properties that matter on a cluster."""
 
 import re
+from functools import partial
 
 import pytest
 
-from mergecast.plans import evaluation, exploration, features, leakage, sentiment, training
+from mergecast.plans import evaluation, explanation, exploration, features, leakage, sentiment, training
+from tests.exports import FEW_TREES
 from tests.support import all_plans, physical_plan
 
 
@@ -48,3 +50,9 @@ def test_titles_and_descriptions_are_never_shuffled(plans_of):
     shuffled = re.findall(r"\) Exchange\nInput.*", plans_of(training.design_matrix))
     assert shuffled
     assert not [inputs for inputs in shuffled if re.search(r"\b(title|body)#", inputs)]
+
+
+@pytest.mark.parametrize("job", [evaluation.forward_validation, explanation.tree_shap], ids=lambda job: job.__name__)
+def test_rows_go_through_python_once_for_scoring(plans_of, job):
+    plans = plans_of(partial(job, settings=FEW_TREES))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plans, re.MULTILINE)) == 1
