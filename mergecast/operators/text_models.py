@@ -136,6 +136,8 @@ class TransformerModel:
                     scores[members] = output
                 yield pd.DataFrame(scores, columns=LOGITS)
 
-        # Inference costs far more per byte than Spark assumes when it merges small partitions.
-        spread = texts.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), "text_key")
+        # Inference costs far more per byte than Spark assumes when it merges small partitions. The texts
+        # arrive partitioned by their key, so only a different expression makes Spark spread them again.
+        partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        spread = texts.repartition(partitions, F.xxhash64("text_key"))
         return spread.select("text_key", classify("body").alias("logits")).select("text_key", "logits.*")

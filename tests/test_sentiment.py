@@ -3,7 +3,8 @@
 import pyarrow as pa
 import pytest
 
-from mergecast.operators.text_models import WordWeightModel
+from mergecast.operators.sentiment import distinct_texts
+from mergecast.operators.text_models import TransformerModel, WordWeightModel
 from mergecast.plans import sentiment, sentiment_sql
 from mergecast.settings import StudySettings
 from mergecast.sources.tables import InputError, Tables
@@ -90,6 +91,12 @@ def test_an_exported_model_is_truncated_padded_and_masked_rightly(spark, odd_exp
     assert_same_table(result, run_sql(sentiment_sql.COMMENT_SENTIMENT, odd_export))
 
 
+def test_inference_is_spread_over_all_cores_even_for_little_text(spark, small_export, tmp_path):
+    texts = distinct_texts(sentiment.read_comments(Tables(spark, small_export)))
+    logits = TransformerModel.load(spark, export_model(tmp_path, WEIGHTS)).logits(texts)
+    assert logits.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_an_exported_model_must_have_three_classes(spark, odd_export, tmp_path):
     with pytest.raises(Exception, match="three logits per text"):
         sentiment.pretrained_model_sentiment(spark, odd_export, export_model(tmp_path, [("good", 0.0, 1.0)]))
