@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -41,6 +42,18 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return str(output_dir) if output_dir else child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """Make a new folder in shared storage, and remove it when the block ends."""
+    folder = output_folder(spark, None, job)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
