@@ -21,6 +21,8 @@ from mergecast.llm.html_tree import BREAK, CONTAINERS, HEADINGS, TEXT, Node, par
 
 # A further part of the content needs this share of the best density sum, which a lone notice does not have.
 _LEAST_SHARE = 0.3
+# An article with less than this share of the page's text is taken for a teaser.
+_LEAST_ARTICLE = 0.05
 # A box inside the content with more than this share of its characters in links is a list of links.
 _MOST_LINKS = 0.7
 
@@ -67,26 +69,31 @@ class _Page:
             path.append(self.nodes[path[-1]].parent)
         return path
 
-    def densest(self, candidates: list[int]) -> int:
-        """The candidate with the largest density sum; of equals the later, which is the inner one if they nest."""
-        return max(candidates, key=lambda index: (self.density_sum[index], index))
+    def _candidates(self) -> list[int]:
+        """The containers that may be content: those of the article with the page's title, if that is no mere teaser."""
+        titles = (index for index, node in enumerate(self.nodes) if node.tag == "h1" and self.chars[index])
+        for index in self.path_to(next(titles, 0)):
+            if self.nodes[index].tag == "article" and self.chars[index] >= _LEAST_ARTICLE * self.chars[0]:
+                return [inner for inner in self.containers if index <= inner < self.nodes[index].end]
+        return self.containers
 
     def content_roots(self) -> list[int]:
         """The subtrees that make up the content. Where the page marks its article, that sets their bounds."""
-        best = self.densest(self.containers)
-        path, least_sum = self.path_to(best), _LEAST_SHARE * self.density_sum[best]
+        candidates = self._candidates()
+        # Of equal sums the later wins, which is the inner one if they nest.
+        best = max(candidates, key=lambda index: (self.density_sum[index], index))
+        path = self.path_to(best)
+        for index in path:
+            if self.nodes[index].tag == "article":
+                return [index]
+
         threshold = min(self.density[index] for index in path)
         reached = [True] * len(self.nodes)
         for index, node in enumerate(self.nodes):
             reached[index] = reached[node.parent] and self.density[index] >= threshold
-        around = set(path)
-        strong = [index for index in self.containers if index not in around and self.density_sum[index] >= least_sum]
-
-        enclosing = [index for index in path if self.nodes[index].tag == "article"]
-        enclosed = [index for index in strong if self.nodes[index].tag == "article" and best < index < self.nodes[best].end]
-        if enclosing or len(enclosed) == 1:
-            return (enclosing or enclosed)[:1]
-        roots = sorted([best, *(index for index in strong if reached[index])])
+        least_sum = _LEAST_SHARE * self.density_sum[best]
+        further = {index for index in candidates if reached[index] and self.density_sum[index] >= least_sum}
+        roots = sorted({best} | further.difference(path))
         return self._heading_before(roots[0]) + roots
 
     def _heading_before(self, root: int) -> list[int]:

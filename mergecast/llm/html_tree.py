@@ -135,7 +135,7 @@ def parse(html: str) -> list[Node]:
     Nothing is recursive, so any depth of nesting is fine.
     """
     builder = _Builder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     nodes = builder.finish()
 
     n_chars, holds_title = [0] * len(nodes), [node.tag in ("h1", "main") for node in nodes]

@@ -109,8 +109,8 @@ def mix_sources(
 ) -> DataFrame:
     """Schedule the documents of each ``source``, shuffled and in blocks of ``block_size``, at the target weights.
 
-    Without ``n_slots`` the mix ends when the first source has no block left. With it the mix has that length,
-    and a source that runs out starts over in its next ``epoch``.
+    Without ``n_slots`` the mix is the longest in which no source's share exceeds its blocks. With it the mix has
+    that length, and a source that runs out starts over in its next ``epoch``.
 
     Returns a row for each use of a document: ``doc_id``, ``source``, ``target_weight``, ``selected``, ``epoch``,
     ``block`` (counted within the source), ``release``, ``deadline`` and ``slot``. A document that is not used has
@@ -132,8 +132,7 @@ def mix_sources(
     period, schedule = sum(quotas), schedule_period(quotas)
     supplies = [-(-stream.n_docs // block_size) for stream in streams]
     if n_slots is None:
-        first_missing = (n // len(turns) * period + turns[n % len(turns)][0] for n, turns in zip(supplies, schedule))
-        n_slots = min(first_missing, default=0)
+        n_slots = min((supply * period // quota for supply, quota in zip(supplies, quotas)), default=0)
     demands = [n_slots // period * len(turns) + bisect_left(turns, (n_slots % period,)) for turns in schedule]
 
     # Both tables have at most one row per slot of the period.

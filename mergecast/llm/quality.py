@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergecast.functions.numbers import flag, or_zero, sigmoid
 from mergecast.llm.batches import small_batches, unpack
 from mergecast.llm.corpus import identified, labelled_sample, whole_text
 from mergecast.llm.ordinal import OrdinalModel, Sparse, fit_ordinal
@@ -130,10 +131,17 @@ def site_of(url: str = "url") -> tuple[Column, Column]:
     return F.lower(F.regexp_extract(url, pattern, 1)), F.regexp_extract(url, pattern, 2)
 
 
-def _spread(paths: DataFrame) -> Spread:
-    """Method-of-moments estimates for the nested random-effects model, from each path's count and sums."""
+def path_sums(scored: DataFrame) -> DataFrame:
+    """For each ``host`` and ``path`` the number, sum and sum of squares of its non-null ``text_quality`` values."""
+    quality = or_zero("text_quality")
+    sums = [F.sum(quality).alias("total"), F.sum(quality**2).alias("squares")]
+    return scored.groupBy(*_SITE).agg(F.count("text_quality").cast("double").alias("n"), *sums)
+
+
+def site_spread(paths: DataFrame) -> Spread:
+    """Method-of-moments estimates for the nested random-effects model, from ``path_sums``."""
     n, total = F.col("n"), F.col("total")
-    hosts = paths.groupBy("host").agg(
+    hosts = paths.where(n > 0).groupBy("host").agg(
         F.count("*").alias("n_paths"),
         F.sum("squares").alias("squares"),
         F.sum(total**2 / n).alias("by_path"),
@@ -170,13 +178,11 @@ def _spread(paths: DataFrame) -> Spread:
 def with_site_priors(scored: DataFrame) -> DataFrame:
     """Add ``host_quality`` and ``path_quality``: posterior means of ``text_quality`` given all other rows.
 
-    ``scored`` is a stored table with non-null ``host``, ``path`` and ``text_quality``. Only sums per path and
-    host are shuffled, so one site may hold any share of the rows.
+    ``scored`` is a stored table with non-null ``host`` and ``path``. A null quality is no evidence. Only sums per
+    path and host are shuffled, so one site may hold any share of the rows.
     """
-    quality = F.col("text_quality")
-    sums = [F.sum(F.lit(1.0)).alias("n"), F.sum(quality).alias("total"), F.sum(quality**2).alias("squares")]
-    paths = materialize(scored.groupBy(*_SITE).agg(*sums))
-    spread = _spread(paths)
+    paths = materialize(path_sums(scored))
+    spread = site_spread(paths)
 
     def testimony(n: Column, total: Column) -> tuple[Column, Column]:
         """What a path says about its host: its worth in independent documents, and their excess over the mean."""
@@ -187,7 +193,8 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     hosts = materialize(paths.groupBy("host").agg(F.sum(worth).alias("worth"), F.sum(excess).alias("excess")))
     sites = materialize(join_lookup(paths.drop("squares"), hosts, ["host"]))
 
-    n_others, others_total = F.col("n") - 1, F.col("total") - quality
+    n_others = F.col("n") - flag(F.col("text_quality").isNotNull())
+    others_total = F.col("total") - or_zero("text_quality")
     others_worth, others_excess = testimony(n_others, others_total)
     host_worth, host_excess = F.col("worth") - worth + others_worth, F.col("excess") - excess + others_excess
     host = spread.mean + spread.hosts * host_excess / (1 + spread.hosts * host_worth)
@@ -196,30 +203,27 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     return join_lookup(scored, sites, _SITE).select(*scored.columns, *priors)
 
 
-def _sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def rate_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, min_score: float = 0.5) -> DataFrame:
     """Rate the whole ``text`` of every row in the light of its ``host`` and of its ``path`` within that host.
 
     Returns ``doc_id``, ``kept`` (whether the score reaches ``min_score``), ``quality_score`` (the probability of
     good text), and what it is made of: ``text_quality``, ``host``, ``host_quality``, ``path``, ``path_quality``.
-    A null or blank text scores 0. A null host or path is the empty name. A repeated row is a further document.
+    A null or blank text scores 0, has no ``text_quality`` and says nothing about its site. A null host or path is
+    the empty name. A repeated row is a further document.
     """
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             has_words = pc.match_substring_regex(batch["text"], r"[^\s\v\pZ]").to_numpy(zero_copy_only=False)
-            log_odds = np.where(has_words, model.log_odds(batch["text"]), -np.inf)
-            yield batch.drop_columns("text").append_column("log_odds", pa.array(log_odds))
+            log_odds = pa.array(model.log_odds(batch["text"]), mask=~has_words)
+            yield batch.drop_columns("text").append_column("log_odds", log_odds)
 
     site = [F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in zip(_SITE, (host, path))]
     rows = identified(docs, "doc_id", *site, whole_text().alias("text"))
     scored = materialize(rows.mapInArrow(classify, "doc_id bigint, host string, path string, log_odds double"))
     prior = F.greatest(F.lit(1 - _SUREST_PRIOR), F.least("path_quality", F.lit(_SUREST_PRIOR)))
-    score = _sigmoid(F.col("log_odds") - model.base_log_odds + F.log(prior / (1 - prior)))
-    return with_site_priors(scored.withColumn("text_quality", _sigmoid(F.col("log_odds")))).select(
+    score = or_zero(sigmoid(F.col("log_odds") - model.base_log_odds + F.log(prior / (1 - prior))))
+    return with_site_priors(scored.withColumn("text_quality", sigmoid(F.col("log_odds")))).select(
         "doc_id",
         (score >= min_score).alias("kept"),
         score.alias("quality_score"),

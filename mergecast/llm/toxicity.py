@@ -1,15 +1,16 @@
-"""Grading how toxic documents are, by ordinal regression on their hashed words."""
+"""Grading how toxic documents are, by ordinal regression on their hashed words and stems."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergecast.llm.batches import offsets_of, ranges, small_batches
@@ -19,7 +20,8 @@ from mergecast.sources.storage import materialize
 
 N_FEATURES = 1 << 24
 
-# A word is evidence only as far as its lean towards toxic examples exceeds this many standard errors.
+_STEM_LENGTH = 5
+# A term is evidence only as far as its lean towards toxic examples exceeds this many standard errors.
 _DOUBT = 1.5
 
 
@@ -30,55 +32,60 @@ class ToxicitySettings:
     Labels that only say yes or no are refined into ``toxic_grades`` grades above 0.
     """
 
-    max_examples: int = 30_000
+    max_examples: int = 20_000
     toxic_grades: int = 3
-    penalty: float = 0.01
+    penalty: float = 0.001
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the words that count, and the regression with one weight for each."""
+    """The sorted hashes of the terms that count, and the regression with one weight for each."""
 
-    words: np.ndarray
+    terms: np.ndarray
     regression: OrdinalModel
 
 
-def word_features(texts: pa.Array) -> Sparse:
-    """One row per text, with ln(1 + count) / sqrt(number of words) at the hash of each of its words.
+def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
+    encoded = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, encoded, repeat(seed)), np.int64, len(terms)) % N_FEATURES
 
-    Words are lower-cased runs of letters, marks and digits. Each distinct spelling is split and hashed once.
+
+def term_features(texts: pa.Array, terms: np.ndarray | None = None) -> Sparse:
+    """One row per text, with ln(1 + count) / sqrt(number of words) for each of its terms.
+
+    The terms are words, which are lower-cased runs of letters, marks and digits, and the words' first five
+    characters as stems. A term's column is its hash, or its place among the sorted hashes ``terms`` if only
+    those are wanted. Each distinct spelling is split and hashed once.
     """
     chunks = pc.ascii_split_whitespace(texts)
     coded = chunks.flatten().dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+")
-    is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
-    words = parts.flatten().filter(is_word).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % N_FEATURES
-    per_chunk = np.bincount(pc.list_parent_indices(parts).filter(is_word).to_numpy(), minlength=len(parts))
-
-    used = coded.indices.to_numpy()
-    owners = np.arange(len(texts)).repeat(chunks.value_lengths().to_numpy()).repeat(per_chunk[used])
-    found = hashes[ranges(offsets_of(per_chunk)[used], per_chunk[used])]
-    cells, counts = np.unique(owners * N_FEATURES + found, return_counts=True)
+    words, spelling = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    lengths = pc.utf8_length(words).to_numpy()
+    stems = pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH)
+    hashes = np.column_stack([_hashes(words, seed=0), _hashes(stems, seed=1)])
+    counted = lengths[:, None] >= (1, _STEM_LENGTH)
+    if terms is not None:
+        counted &= np.isin(hashes, terms, kind="table")
+    columns = hashes[counted] if terms is None else np.searchsorted(terms, hashes[counted])
+    n_terms = np.bincount(spelling[np.nonzero(counted)[0]], minlength=len(parts))
+    n_words = np.bincount(spelling[lengths > 0], minlength=len(parts))
+
+    used, owners = coded.indices.to_numpy(), np.arange(len(texts)).repeat(chunks.value_lengths().to_numpy())
+    found = columns[ranges(offsets_of(n_terms)[used], n_terms[used])]
+    cells, counts = np.unique(owners.repeat(n_terms[used]) * N_FEATURES + found, return_counts=True)
     rows, columns = np.divmod(cells, N_FEATURES)
-    return Sparse(rows, columns, np.log1p(counts) / np.sqrt(np.bincount(owners))[rows], (len(texts), N_FEATURES))
-
-
-def _restricted(features: Sparse, words: np.ndarray) -> Sparse:
-    """Only the columns of these sorted hashes, renumbered from 0."""
-    counted = np.isin(features.columns, words, kind="table")
-    columns = np.searchsorted(words, features.columns[counted])
-    return Sparse(features.rows[counted], columns, features.values[counted], (features.shape[0], len(words)))
+    values = np.log1p(counts) / np.sqrt(np.bincount(owners, n_words[used]))[rows]
+    return Sparse(rows, columns, values, (len(texts), N_FEATURES if terms is None else len(terms)))
 
 
-def _examples(sample: DataFrame, words: np.ndarray | None = None) -> DataFrame:
-    """``doc_id`` and ``label`` with the arrays ``columns`` and ``values``, of all words or of the given ones."""
+def _examples(sample: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
+    """``doc_id`` and ``label`` with the arrays ``columns`` and ``values``, of all terms or of the given ones."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            features = word_features(batch["text"])
-            features = features if words is None else _restricted(features, words)
+            features = term_features(batch["text"], terms)
             offsets = pa.array(offsets_of(np.bincount(features.rows, minlength=len(batch))), pa.int32())
             arrays = [pa.ListArray.from_arrays(offsets, part) for part in (features.columns, features.values)]
             yield pa.record_batch([batch["doc_id"], batch["label"], *arrays], ["doc_id", "label", "columns", "values"])
@@ -86,17 +93,24 @@ def _examples(sample: DataFrame, words: np.ndarray | None = None) -> DataFrame:
     return sample.mapInArrow(describe, "doc_id bigint, label int, columns array<bigint>, values array<double>")
 
 
-def _telling_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that lean towards toxic examples, and by how much: a cautious log ratio of their frequencies."""
-    uses = _examples(sample).select((F.col("label") > 0).alias("toxic"), F.explode("columns").alias("word"))
-    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+def _telling_terms(sample: DataFrame) -> list[np.ndarray]:
+    """The hashes that lean towards toxic examples, and by how much: a cautious log ratio of their frequencies.
+
+    The third array is the lean without one of the toxic examples. At most ``N_FEATURES`` rows are collected.
+    """
+    uses = _examples(sample).select((F.col("label") > 0).alias("toxic"), F.explode("columns").alias("term"))
+    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
     counts = materialize(counts)
     all_bad, all_good = (total or 1 for total in counts.agg(F.sum("bad"), F.sum("good")).first())
     share = all_bad / (all_bad + all_good)
-    bad, good = F.col("bad") + share, F.col("good") + (1 - share)
-    lean = F.log(bad / good * (all_good / all_bad)) - _DOUBT * F.sqrt(1 / bad + 1 / good)
-    found = counts.where("bad > 1").select("word", lean.alias("lean")).where("lean > 0").toArrow().sort_by("word")
-    return found["word"].to_numpy(), found["lean"].to_numpy()
+
+    def lean(n_bad: Column) -> Column:
+        bad, good = n_bad + share, F.col("good") + (1 - share)
+        cautious = F.log(bad / good * (all_good / all_bad)) - _DOUBT * F.sqrt(1 / bad + 1 / good)
+        return F.greatest(F.when(n_bad > 1, cautious), F.lit(0.0))
+
+    found = counts.select("term", lean(F.col("bad")).alias("lean"), lean(F.col("bad") - 1).alias("lean_of_others"))
+    return [column.to_numpy() for column in found.where("lean > 0").toArrow().sort_by("term").columns]
 
 
 def _graded(labels: np.ndarray, evidence: np.ndarray, toxic_grades: int) -> np.ndarray:
@@ -110,39 +124,41 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn severity from ``labels``, whose ``column`` holds a grade per ``doc_id``: 0 for clean, higher for worse.
 
-    Words are scaled by how far they lean towards the toxic examples (after Wang and Manning, 2012), which
+    Terms are scaled by how far they lean towards the toxic examples (after Wang and Manning, 2012), which
     leaves most of them out. Null and negative grades are ignored, and of repeated labels the highest counts.
     Without a toxic example the model finds nothing toxic.
     """
     usable = labels.where(F.col(column).cast("int") >= 0)
     sample = materialize(labelled_sample(docs, usable, column, settings.max_examples, settings.seed))
-    words, lean = _telling_words(sample)
-    examples = _examples(sample, words).toArrow().sort_by("doc_id")
+    terms, lean, lean_of_others = _telling_terms(sample)
+    examples = _examples(sample, terms).toArrow().sort_by("doc_id")
     grades = examples["label"].to_numpy().astype(np.int64)
     if not grades.any():
-        return ToxicityModel(words, OrdinalModel(np.zeros(len(words)), np.full(settings.toxic_grades, np.inf)))
+        return ToxicityModel(terms, OrdinalModel(np.zeros(len(terms)), np.full(settings.toxic_grades, np.inf)))
 
     columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
     rows = np.arange(len(examples)).repeat(pc.list_value_length(examples["columns"]).to_numpy())
-    features = Sparse(rows, columns, values * lean[columns], (len(examples), len(words)))
+    # A toxic example may not vouch for its own terms, or it would look plainer than any new text will.
+    scales = np.where(grades[rows] > 0, lean_of_others[columns], lean[columns])
+    features = Sparse(rows, columns, values * scales, (len(examples), len(terms)))
     n_grades = grades.max() + 1
     if n_grades == 2:
         grades, n_grades = _graded(grades, features.times(lean), settings.toxic_grades), 1 + settings.toxic_grades
     fitted = fit_ordinal(features, grades, n_grades, settings.penalty)
-    return ToxicityModel(words, OrdinalModel(fitted.weights * lean, fitted.thresholds))
+    return ToxicityModel(terms, OrdinalModel(fitted.weights * lean, fitted.thresholds))
 
 
 def grade_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Grade the whole ``text`` of every row, repeated ones too, without a shuffle.
 
     Returns ``doc_id``, ``toxic`` (whether a grade above 0 is more likely than not), ``expected_severity``,
-    ``toxic_probability``, ``grade`` (the median) and ``grade_probabilities``. A text without telling words,
+    ``toxic_probability``, ``grade`` (the median) and ``grade_probabilities``. A text without telling terms,
     such as an empty one, is graded by the thresholds alone.
     """
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            above = model.regression.exceedance(_restricted(word_features(batch["text"]), model.words))
+            above = model.regression.exceedance(term_features(batch["text"], model.terms))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
