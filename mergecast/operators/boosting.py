@@ -1,13 +1,12 @@
 """Training many gradient-boosted tree models in shared passes over one partitioned table.
 
 The study needs dozens of models that differ only in their rows, columns and settings. Fitted one by
-one, each takes a Spark job per level of every tree, about 100,000 jobs in all. Here a single job
-advances every model: tasks sum gradient histograms over their rows, Spark merges them by model, and only
-the chosen splits are collected. Each model also has one tree under way at every level, so a pass
-finishes a tree and the whole study takes about 400 passes.
+one, each takes a Spark job per level of every tree, about 100,000 jobs in all. Here a single job adds a
+level to every model: tasks sum gradient histograms over their rows, Spark merges them by model, and only
+the chosen splits are collected. Rows that fit into one shard leave nothing to merge, so each task then runs
+all passes of its models at once. The models come out the same either way.
 
-A tree's upper splits are thus chosen a few trees early. Its last splits, leaf values, covers and gains
-always come from the residuals left by all trees before it.
+A model sees nothing but its own training rows, which also set the thresholds that it may split at.
 
 The passes run on an RDD of NumPy blocks, because planning a DataFrame query costs several times more
 than a pass over a small table.
@@ -16,15 +15,17 @@ than a pass over a small table.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import nine_decimals
@@ -49,14 +50,18 @@ from mergecast.settings import BoostingSettings
 SHARD_ROWS_SETTING = "spark.mergecast.boosting.minShardRows"
 
 # Below this many rows per task, merging histograms costs more than sharing the rows saves.
-_DEFAULT_MIN_SHARD_ROWS = 25_000
+_DEFAULT_MIN_SHARD_ROWS = 250_000
 _MAX_SHARD_ROWS = 2_000_000
 # No task merges the histograms of more than this many others.
 _FAN_IN = 32
-_PASSES_PER_CHECKPOINT = 64
+# Finished trees are reapplied in every pass until they are settled into the cached log-odds.
+_PASSES_PER_SETTLING = 20
+_PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_SETTLING
 
-# Something for each model, by the model's number, grouped by the mark that picks its training rows.
-ByMark = dict[int, dict[int, object]]
+# Some rows of the table: for each training condition, the bins, labels and draws of those that meet it.
+Block = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+# For each model, the log-odds of its training rows in one block.
+LogOdds = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,49 +83,59 @@ def fit_ensembles(
     """
     conditions = list(dict.fromkeys(fit.where for fit in fits))
     trains = [F.coalesce(F.expr(condition), F.lit(False)) for condition in conditions]
-    # A row's marks are its label, followed by whether each condition takes it for training.
     table = rows.select(
         features.alias("features"),
-        F.array(F.col(LABEL) == 1, *trains).alias("marks"),
+        F.array(*trains).alias("trains"),
+        (F.col(LABEL) == 1).alias("merged"),
         random_rank(seed, "subsample").alias("draw"),
     )
-    merged = F.col("marks")[0]
     label_counts = (
-        F.array(F.count_if(F.col("marks")[mark] & merged), F.count_if(F.col("marks")[mark] & ~merged))
-        for mark in range(1, len(conditions) + 1)
+        F.array(*(F.count_if(F.col("trains")[number] & side) for side in (F.col("merged"), ~F.col("merged"))))
+        for number in range(len(conditions))
     )
-    n_rows, *counts = table.agg(F.count("*"), *label_counts).first()
+    n_rows, n_columns, *counts = table.agg(F.count("*"), F.max(F.size("features")), *label_counts).first()
     if not n_rows or not fits:
         return [Ensemble.from_splits([0.0] * fit.settings.n_trees, []) for fit in fits]
 
-    edges = bin_edges(table, n_rows, max_bins)
-    growers = []
-    for fit in fits:
+    edges = _bin_edges(table, list(map(sum, counts)), n_columns, max_bins)
+    growers = {}
+    for model, fit in enumerate(fits):
         condition = conditions.index(fit.where)
-        growers.append(_Grower(fit, edges, condition + 1, _prior_log_odds(*counts[condition]), seed))
+        growers[model] = _Grower(fit, edges[condition], condition, _prior_log_odds(*counts[condition]), seed)
 
     n_shards, n_teams = _layout(rows.sparkSession, n_rows, len(growers))
     teams = _form_teams(growers, n_teams)
-    settle_every = _settle_interval(n_rows / n_shards, len(growers) / n_teams)
-    _grow(_blocks(table, edges, teams, n_shards), growers, n_shards, settle_every)
-    return [grower.ensemble() for grower in growers]
+    blocks = _blocks(table, edges, teams, n_shards)
+    if n_shards == 1:
+        growers = blocks.mapPartitionsWithIndex(partial(_grow_in_task, growers, teams)).collectAsMap()
+    else:
+        _grow_across_shards(growers, teams, blocks, n_shards)
+    return [growers[model].ensemble() for model in range(len(fits))]
 
 
-def bin_edges(table: DataFrame, n_rows: int, max_bins: int) -> list[np.ndarray]:
-    """For each entry of ``features``, the thresholds between at most ``max_bins`` equally filled bins.
+def _bin_edges(table: DataFrame, sizes: Sequence[int], n_columns: int, max_bins: int) -> list[list[np.ndarray]]:
+    """For each condition and feature, the thresholds between at most ``max_bins`` bins that its rows fill equally.
 
     The quantiles are exact, and a threshold lies halfway between the values on either side of it.
     """
+    names = [f"n_{condition}" for condition in range(len(sizes))]
     counts = (
-        table.select(F.posexplode("features").alias("column", "value"))
+        table.select("trains", F.posexplode("features").alias("column", "value"))
         .groupBy("column", nine_decimals(F.col("value")).alias("value"))
-        .count()
+        .agg(*(F.count_if(F.col("trains")[condition]).alias(name) for condition, name in enumerate(names)))
     )
-    ranked = with_running_totals(counts, ["column"], ["value"], {"rank": F.col("count")})
-    middle = (F.col("rank") - F.col("count") / 2) / n_rows
-    bins = ranked.groupBy("column", F.floor(middle * max_bins)).agg(F.min("value"), F.max("value"))
-    column, _, low, high = np.array(sorted(bins.collect())).T
-    return [(high[column == c][:-1] + low[column == c][1:]) / 2 for c in np.unique(column)]
+    ranked = with_running_totals(counts, ["column"], ["value"], {f"up_to_{name}": F.col(name) for name in names})
+    own_bins = (
+        F.when(F.col(name) > 0, F.floor((F.col(f"up_to_{name}") - F.col(name) / 2) / max(size, 1) * max_bins))
+        for name, size in zip(names, sizes)
+    )
+    placed = ranked.select("column", "value", F.posexplode(F.array(*own_bins)).alias("condition", "bin")).dropna()
+    bins = placed.groupBy("condition", "column", "bin").agg(F.min("value"), F.max("value"))
+    edges = [[np.empty(0)] * n_columns for _ in sizes]
+    for (condition, column), own in groupby(sorted(bins.collect()), lambda row: row[:2]):
+        *_, low, high = np.array(list(own)).T
+        edges[condition][column] = (high[:-1] + low[1:]) / 2
+    return edges
 
 
 def _prior_log_odds(merged: int, unmerged: int) -> float:
@@ -131,59 +146,48 @@ def _prior_log_odds(merged: int, unmerged: int) -> float:
 class _Grower:
     """One model's trees while they grow, as heap-ordered arrays with one line per tree."""
 
-    def __init__(self, fit: Fit, edges: Sequence[np.ndarray], mark: int, base: float, seed: int):
-        self.fit, self.edges, self.mark, self.base = fit, edges, mark, base
+    def __init__(self, fit: Fit, edges: Sequence[np.ndarray], condition: int, base: float, seed: int):
+        self.fit, self.edges, self.condition, self.base = fit, edges, condition, base
         settings = self.settings = fit.settings
         self.bundles = bundle_columns(fit.columns, [len(thresholds) + 1 for thresholds in edges])
         self.depth, n_trees = settings.max_depth, settings.n_trees
-        self.stride = 1 if settings.overlap else self.depth
-        self.n_passes = (n_trees - 1) * self.stride + self.depth
+        self.n_passes = n_trees * self.depth
 
         n_leaves = 1 << self.depth
-        self.columns = np.zeros((n_trees, n_leaves - 1), np.int16)
+        self.columns = np.zeros((n_trees, n_leaves - 1), np.int32)
         self.cuts = np.full((n_trees, n_leaves - 1), NO_SPLIT, np.uint8)
         self.leaf_sums = np.zeros((n_trees, 3, n_leaves))
         self.values = np.zeros((n_trees, n_leaves))
         # A row is in a tree's subsample if its draw times the tree's odd multiplier wraps to a low number.
         self.multipliers = np.random.default_rng(seed % 2**64).integers(2**64, size=n_trees, dtype=np.uint64) | 1
 
-    def _n_finished(self, step: int) -> int:
-        return min(max((step - self.depth) // self.stride + 1, 0), self.settings.n_trees)
-
-    def _growing(self, step: int) -> list[tuple[int, int]]:
-        """The trees that gain a level in this pass, each with that level."""
-        started = min(step // self.stride + 1, self.settings.n_trees)
-        return [(tree, step - tree * self.stride) for tree in range(self._n_finished(step), started)]
-
-    def finished_between(self, first_step: int, step: int) -> tuple[np.ndarray, ...]:
-        trees = slice(self._n_finished(first_step), self._n_finished(step))
-        return self.columns[trees], self.cuts[trees], self.values[trees]
+    def finished_between(self, first_step: int, step: int) -> tuple[int, tuple[np.ndarray, ...]]:
+        """The model's condition, and the trees that were completed in these passes."""
+        trees = slice(first_step // self.depth, step // self.depth)
+        return self.condition, (self.columns[trees], self.cuts[trees], self.values[trees])
 
     def request(self, settled_step: int, step: int) -> dict:
         """What tasks need to know about this model in one pass."""
-        settings = self.settings
+        settings, (tree, level) = self.settings, divmod(step, self.depth)
         return {
             "bundles": self.bundles,
-            "n_nodes": self.columns.shape[1],
             "unsettled": self.finished_between(settled_step, step),
-            "growing": [
-                (level, self.columns[tree], self.cuts[tree], int(self.multipliers[tree]))
-                for tree, level in self._growing(step)
-            ],
+            "growing": (self.columns[tree], self.cuts[tree], level),
+            "multiplier": int(self.multipliers[tree]),
             "highest_draw": min(int(settings.subsample * 2**64), 2**64 - 1),
             "rule": (settings.criterion == "newton", settings.l2, settings.min_leaf_rows, settings.min_leaf_weight),
         }
 
     def record(self, step: int, columns: np.ndarray, cuts: np.ndarray, children: np.ndarray) -> None:
         """Take in the splits of one pass, and give a tree that is now complete its leaf values."""
-        for tree, level in self._growing(step):
-            nodes = slice((1 << level) - 1, (2 << level) - 1)
-            self.columns[tree, nodes], self.cuts[tree, nodes] = columns[nodes], cuts[nodes]
-            if level == self.depth - 1:
-                self.leaf_sums[tree] = children[:, 2 * nodes.start :] / [[UNIT], [UNIT], [1]]
-                residual, hessian, _ = self.leaf_sums[tree]
-                newton_step = residual / np.maximum(hessian + self.settings.l2, 1 / UNIT)
-                self.values[tree] = self.settings.learning_rate * newton_step
+        tree, level = divmod(step, self.depth)
+        nodes = slice((1 << level) - 1, (2 << level) - 1)
+        self.columns[tree, nodes], self.cuts[tree, nodes] = columns, cuts
+        if level == self.depth - 1:
+            self.leaf_sums[tree] = children / [[UNIT], [UNIT], [1]]
+            residual, hessian, _ = self.leaf_sums[tree]
+            newton_step = residual / np.maximum(hessian + self.settings.l2, 1 / UNIT)
+            self.values[tree] = self.settings.learning_rate * newton_step
 
     def ensemble(self) -> Ensemble:
         """The finished model, without the nodes that split nothing or that no row can reach."""
@@ -232,91 +236,77 @@ def _layout(spark: SparkSession, n_rows: int, n_models: int) -> tuple[int, int]:
     return (n_shards, n_models) if n_models < n_teams else (max(n_shards, cores // n_teams), n_teams)
 
 
-def _form_teams(growers: Sequence[_Grower], n_teams: int) -> list[ByMark]:
-    """Share the models out evenly. A team holds the starting log-odds of its models."""
-    costs = [(len(grower.bundles) + 2) * grower.depth * grower.n_passes for grower in growers]
+def _form_teams(growers: dict[int, _Grower], n_teams: int) -> list[dict[int, tuple[int, float]]]:
+    """Share the models out evenly. A team holds the condition and the starting log-odds of each of its models."""
+    costs = {model: (len(grower.bundles) + 6) * grower.n_passes for model, grower in growers.items()}
     teams, loads = [{} for _ in range(n_teams)], [0] * n_teams
-    for model in sorted(range(len(growers)), key=lambda model: (-growers[model].n_passes, -costs[model])):
+    for model in sorted(growers, key=costs.get, reverse=True):
         lightest = loads.index(min(loads))
-        teams[lightest].setdefault(growers[model].mark, {})[model] = growers[model].base
+        teams[lightest][model] = growers[model].condition, growers[model].base
         loads[lightest] += costs[model]
     return teams
 
 
-def _blocks(table: DataFrame, edges: Sequence[np.ndarray], teams: Sequence[ByMark], n_shards: int) -> RDD:
-    """Blocks of (bins, marks, draws, log-odds of training rows), in one partition per shard and team."""
-    n_columns, n_teams = len(edges), len(teams)
+def _blocks(table: DataFrame, edges: Sequence[Sequence[np.ndarray]], teams: Sequence[dict], n_shards: int) -> RDD:
+    """The rows as blocks, in one partition per shard and team."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), MAX_BLOCK_ROWS):
-                features, marks, draws = batch.slice(start, MAX_BLOCK_ROWS).columns
-                bins = np.array([np.searchsorted(*pair) for pair in zip(edges, as_matrix(features).T)], np.uint8)
-                arrays = {"bins": bins, "marks": as_matrix(marks).T, "draws": draws.to_numpy()}
-                yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+                rows, parts = batch.slice(start, MAX_BLOCK_ROWS), []
+                for own_edges, trains in zip(edges, as_matrix(rows["trains"]).T):
+                    features, _, *others = rows.filter(trains).columns
+                    bins = np.array([np.searchsorted(*pair) for pair in zip(own_edges, as_matrix(features).T)], np.uint8)
+                    parts.append([bins.tobytes(), *(part.to_numpy(zero_copy_only=False).tobytes() for part in others)])
+                yield pa.record_batch({"parts": [parts]})
+
+    def unpack(bins: bytes, labels: bytes, draws: bytes) -> tuple[np.ndarray, ...]:
+        bins = np.frombuffer(bins, np.uint8).reshape(len(edges[0]), len(labels))
+        return bins, np.frombuffer(labels, np.bool_), np.frombuffer(draws, np.uint64)
 
     def hand_out(shard: int, packed: Iterable) -> Iterator[tuple]:
         for row in packed:
-            draws = np.frombuffer(row.draws, np.uint64)
-            bins = np.frombuffer(row.bins, np.uint8).reshape(n_columns, -1)
-            marks = np.frombuffer(row.marks, np.bool_).reshape(-1, len(draws))
             for number, team in enumerate(teams):
-                log_odds = {
-                    mark: {model: np.full(marks[mark].sum(), base) for model, base in bases.items()}
-                    for mark, bases in team.items()
-                }
-                yield shard * n_teams + number, (bins, marks, draws, log_odds)
+                block = {condition: unpack(*row.parts[condition]) for condition, _ in team.values()}
+                yield shard * len(teams) + number, block
 
-    packed = table.repartition(n_shards, "draw").mapInArrow(pack, "bins binary, marks binary, draws binary")
+    packed = table.repartition(n_shards, "draw").mapInArrow(pack, "parts array<array<binary>>")
     placed = packed.rdd.mapPartitionsWithIndex(hand_out)
-    return (placed.partitionBy(n_shards * n_teams, int) if n_teams > 1 else placed).values()
-
+    return (placed.partitionBy(n_shards * len(teams), int) if len(teams) > 1 else placed).values()
 
-def _settle_interval(rows_per_task: float, models_per_task: float) -> int:
-    """After how many passes the cached log-odds take in the finished trees.
 
-    In between, every pass reapplies those trees, each at the cost of its rows plus a few thousand more.
-    Settling costs a mostly fixed amount, so the best interval shrinks with the square root of that load.
-    """
-    return min(max(round(3000 / math.sqrt((rows_per_task + 8000) * models_per_task)), 3), 20)
-
-
-def _training_rows(block: tuple, models: Collection[int]) -> Iterator[tuple]:
-    """For each of these models in the block: its mark and number, and its rows' log-odds, bins, labels and draws."""
-    bins, marks, draws, log_odds = block
-    for mark, by_model in log_odds.items():
-        own = bins, marks[0], draws
-        wanted = [model for model in by_model if model in models]
-        if wanted and not marks[mark].all():
-            own = [array.compress(marks[mark], axis=-1) for array in own]
-        for model in wanted:
-            yield mark, model, by_model[model], *own
+def _starting_log_odds(teams: Sequence[dict], partition: int, blocks: Iterable[Block]) -> Iterator[LogOdds]:
+    team = teams[partition % len(teams)]
+    for block in blocks:
+        yield {model: np.full(len(block[condition][1]), base) for model, (condition, base) in team.items()}
 
 
-def _settle(trees: Broadcast, block: tuple) -> tuple:
-    """The block with finished trees added to its log-odds, and without the models that are done."""
-    settled: ByMark = {}
-    for mark, model, log_odds, bins, _, _ in _training_rows(block, trees.value):
-        settled.setdefault(mark, {})[model] = add_trees(log_odds, bins, trees.value[model])
-    return *block[:-1], settled
+def _settle(finished: dict[int, tuple], block: Block, log_odds: LogOdds) -> LogOdds:
+    """The log-odds with finished trees added, and without the models that are done."""
+    return {
+        model: add_trees(log_odds[model], block[condition][0], trees)
+        for model, (condition, trees) in finished.items()
+        if model in log_odds
+    }
 
 
-def _sum_histograms(requests: dict[int, dict], blocks: Iterable[tuple]) -> Iterable[tuple[int, np.ndarray]]:
-    """Each model's histogram over one partition, with the levels of its growing trees stacked."""
+def _sum_histograms(
+    requests: dict[int, dict], blocks: Iterable[tuple[Block, LogOdds]]
+) -> Iterable[tuple[int, np.ndarray]]:
+    """Each model's histogram over one partition, for the level that its tree gains next."""
     # Freeing one large, untouched array makes the C allocator keep smaller ones for reuse from then on,
     # which spares every temporary below its page faults.
     np.empty(30 << 20, np.uint8)
     totals: dict[int, np.ndarray] = {}
-    for block in blocks:
-        for _, model, log_odds, bins, labels, draws in _training_rows(block, requests):
+    for block, log_odds in blocks:
+        for model in requests.keys() & log_odds.keys():
             request = requests[model]
-            statistics = row_statistics(add_trees(log_odds, bins, request["unsettled"]), labels)
-            nodes = np.empty((len(request["growing"]), len(draws)), np.uint16)
-            for line, (level, columns, cuts, multiplier) in zip(nodes, request["growing"]):
-                line[:] = nodes_reached(bins, columns, cuts, level)
-                line += 1 << level
-                line *= draws * multiplier <= request["highest_draw"]
-            sums = histogram(bins, request["bundles"], nodes, statistics, request["n_nodes"])
+            condition, unsettled = request["unsettled"]
+            bins, labels, draws = block[condition]
+            statistics = row_statistics(add_trees(log_odds[model], bins, unsettled), labels)
+            nodes = nodes_reached(bins, *request["growing"]) + np.uint16(1)
+            nodes *= draws * request["multiplier"] <= request["highest_draw"]
+            sums = histogram(bins, request["bundles"], nodes, statistics, 1 << request["growing"][-1])
             totals[model] = totals[model] + sums if model in totals else sums
     return totals.items()
 
@@ -351,35 +341,61 @@ def _run_pass(blocks: RDD, requests: dict[int, dict], n_shards: int) -> list[tup
     histograms = blocks.mapPartitions(partial(_sum_histograms, requests))
     chosen = _merge_by_model(histograms, n_shards, len(requests)).map(partial(_choose_splits, requests))
     splits = chosen.collect()
-    if n_shards > 1:
-        chosen.cleanShuffleDependencies()
+    chosen.cleanShuffleDependencies()
     return splits
 
 
-def _grow(blocks: RDD, growers: Sequence[_Grower], n_shards: int, settle_every: int) -> None:
-    """Run all passes. A lost block is rebuilt from the last checkpoint in shared storage."""
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    blocks.checkpoint()
-    settled_step, settled_trees = 0, []
+def _grow_in_task(
+    growers: dict[int, _Grower], teams: Sequence[dict], team: int, blocks: Iterable[Block]
+) -> Iterator[tuple[int, _Grower]]:
+    """Run all passes for one team's models over the only shard."""
+    blocks = list(blocks)
+    start = list(zip(blocks, _starting_log_odds(teams, team, blocks)))
+    for model in teams[team]:
+        grower, state = growers[model], start
+        for step in range(grower.n_passes):
+            requests = {model: grower.request(step, step)}
+            [sums] = _sum_histograms(requests, state)
+            grower.record(step, *_choose_splits(requests, sums)[1])
+            finished = {model: grower.finished_between(step, step + 1)}
+            state = [(block, _settle(finished, block, log_odds)) for block, log_odds in state]
+        yield model, grower
+
+
+def _cached(items: RDD, checkpointed: bool) -> RDD:
+    """Compute and cache the items one by one, so that two such RDDs can be zipped without recoding either."""
+    items = items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpointed:
+        items.checkpoint()
+    items.count()
+    return items
+
+
+def _grow_across_shards(growers: dict[int, _Grower], teams: Sequence[dict], blocks: RDD, n_shards: int) -> None:
+    """Run all passes as Spark jobs. Whatever is lost is rebuilt from the last checkpoint in shared storage."""
+    blocks = _cached(blocks, checkpointed=True)
+    log_odds = _cached(blocks.mapPartitionsWithIndex(partial(_starting_log_odds, teams)), checkpointed=False)
+    settled_step, shipped = 0, []
+
+    def settle(finished: Broadcast, pair: tuple[Block, LogOdds]) -> LogOdds:
+        return _settle(finished.value, *pair)
+
     try:
-        for step in range(max(grower.n_passes for grower in growers)):
-            active = {model: grower for model, grower in enumerate(growers) if step < grower.n_passes}
-            if step - settled_step == settle_every:
-                trees = {model: grower.finished_between(settled_step, step) for model, grower in active.items()}
-                settled_trees.append(blocks.context.broadcast(trees))
-                settled = cached[-1].map(partial(_settle, settled_trees[-1]))
-                cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK))
-                if step % _PASSES_PER_CHECKPOINT < settle_every:
-                    settled.checkpoint()
+        for step in range(max(grower.n_passes for grower in growers.values())):
+            active = {model: grower for model, grower in growers.items() if step < grower.n_passes}
+            if step - settled_step == _PASSES_PER_SETTLING:
+                finished = {model: grower.finished_between(settled_step, step) for model, grower in active.items()}
+                shipped.append(blocks.context.broadcast(finished))
+                settled = blocks.zip(log_odds).map(partial(settle, shipped[-1]))
+                outdated, log_odds = log_odds, _cached(settled, step % _PASSES_PER_CHECKPOINT == 0)
+                outdated.unpersist()
                 settled_step = step
 
             requests = {model: grower.request(settled_step, step) for model, grower in active.items()}
-            for model, splits in _run_pass(cached[-1], requests, n_shards):
+            for model, splits in _run_pass(blocks.zip(log_odds), requests, n_shards):
                 growers[model].record(step, *splits)
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
     finally:
-        for state in cached:
-            state.unpersist()
-        for broadcast in settled_trees:
+        blocks.unpersist()
+        log_odds.unpersist()
+        for broadcast in shipped:
             broadcast.destroy()

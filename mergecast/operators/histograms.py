@@ -67,7 +67,7 @@ def histogram(
 ) -> np.ndarray:
     """Sums of residual, hessian and count by node and bin, with the columns' bins side by side.
 
-    ``nodes`` has one line per growing tree, with each row's node counted from 1, or 0 to leave it out.
+    ``nodes`` holds each row's node counted from 1, or 0 to leave it out.
     """
     sizes = [math.prod(width for _, width in bundle) for bundle in bundles]
     stride = max(sizes)
@@ -79,8 +79,7 @@ def histogram(
         for column, width in bundle:
             joint_bin = joint_bin * width + bins[column]
         sums = np.zeros(n_cells, np.complex128)
-        for cells in node_starts + joint_bin.astype(node_starts.dtype):
-            np.add.at(sums, cells.astype(np.intp), statistics)
+        np.add.at(sums, (node_starts + joint_bin.astype(node_starts.dtype)).astype(np.intp), statistics)
         rest = sums.reshape(-1, stride)[1:, :size]
         for _, width in bundle[:-1]:
             rest = rest.reshape(n_nodes, width, -1)

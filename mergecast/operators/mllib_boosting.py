@@ -55,7 +55,7 @@ def fit_ensembles(
 ) -> list[Ensemble]:
     """Fit each model with its own ``GBTClassifier``, several at a time.
 
-    MLlib has no counterpart of ``criterion``, ``l2``, ``min_leaf_weight`` and ``overlap``.
+    MLlib has no counterpart of ``criterion``, ``l2`` and ``min_leaf_weight``.
     """
     spark = rows.sparkSession
     shared_folder(spark)

@@ -17,8 +17,6 @@ class BoostingSettings:
 
     ``criterion`` picks splits by the drop in residual variance or by the second-order drop in log
     loss. ``min_leaf_weight`` is the least sum of p(1-p) in a leaf, and ``l2`` shrinks leaf values.
-    With ``overlap`` a tree is started while the ones before it are still growing, which takes one
-    pass over the data per tree instead of one per level.
     """
 
     n_trees: int = 300
@@ -29,7 +27,6 @@ class BoostingSettings:
     min_leaf_weight: float = 0.0
     l2: float = 0.0
     criterion: Literal["variance", "newton"] = "variance"
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         _require(self.n_trees >= 1, "n_trees must be at least 1")

@@ -68,14 +68,14 @@ def textbook_log_odds(inputs, labels, settings):
 
 
 @pytest.mark.parametrize("learner", ["gb", "xgb"])
-def test_without_overlap_it_is_textbook_boosting(spark, learner):
+def test_it_is_textbook_boosting(spark, learner):
     inputs, labels = make_data(600)
-    settings = replace(DEFAULTS.learner(learner), n_trees=8, max_depth=3, subsample=1.0, overlap=False)
+    settings = replace(DEFAULTS.learner(learner), n_trees=8, max_depth=3, subsample=1.0)
     [model] = fit(as_rows(spark, inputs, labels), Fit(ALL, settings))
     assert model.log_odds(inputs) == pytest.approx(textbook_log_odds(inputs, labels, settings), abs=1e-5)
 
 
-def test_overlapping_trees_are_still_fitted_to_the_latest_residuals(spark):
+def test_every_tree_is_fitted_to_the_latest_residuals(spark):
     inputs, labels = make_data(600)
     [model] = fit(as_rows(spark, inputs, labels), Fit(ALL, replace(SHORT, n_trees=40, subsample=1.0)))
     total = np.full(len(labels), model.base)
@@ -97,14 +97,14 @@ def test_settings_shape_the_trees(spark):
     assert trees.impurity_importance(model, 5)[4] == 0
 
 
-def test_held_out_accuracy_matches_mllib_and_sequential_growth(spark):
+def test_held_out_accuracy_matches_mllib(spark):
     rows, (inputs, labels) = as_rows(spark, *make_data(3000)), make_data(3000, seed=1)
     settings = BoostingSettings(n_trees=30, max_depth=4, learning_rate=0.1)
-    models = fit(rows, Fit(ALL, settings), Fit(ALL, replace(settings, overlap=False)))
+    models = fit(rows, Fit(ALL, settings))
     models += mllib_boosting.fit_ensembles(rows.coalesce(1), F.col("features"), [Fit(ALL, settings)])
-    overlapping, *others = (pairwise_auc(labels, model.log_odds(inputs)) for model in models)
-    assert overlapping > 0.83
-    assert overlapping > max(others) - 0.005
+    ours, of_mllib = (pairwise_auc(labels, model.log_odds(inputs)) for model in models)
+    assert ours > 0.83
+    assert ours > of_mllib - 0.005
 
 
 def test_models_do_not_depend_on_layout_or_company(spark, monkeypatch):
@@ -126,19 +126,32 @@ def test_held_out_labels_never_reach_a_model(spark):
     assert same_model(first, second)
 
 
+def test_held_out_features_never_reach_a_model(spark):
+    inputs, labels = make_data(4000)
+    inputs[:, 0] += np.random.default_rng(0).random(4000)
+    changed = np.where(np.arange(4000)[:, None] < 300, inputs, 1000 + 7 * inputs)
+    [without_them] = fit(as_rows(spark, inputs[:300], labels[:300]), Fit(ALL, SHORT))
+    for features in (inputs, changed):
+        model, _ = fit(as_rows(spark, features, labels), Fit(ALL, SHORT, "id < 300"), Fit(ALL, SHORT))
+        assert same_model(model, without_them)
+
+
 def test_training_survives_losing_all_cached_blocks(spark, monkeypatch):
-    rows, long_run = as_rows(spark, *make_data(300)), Fit(ALL, replace(SHORT, n_trees=90))
+    rows, long_run = as_rows(spark, *make_data(300)), Fit(ALL, replace(SHORT, n_trees=8))
     [undisturbed] = fit(rows, long_run)
     record = boosting._Grower.record
 
     def record_and_lose_blocks(grower, step, *splits):
         record(grower, step, *splits)
-        if step in (5, 40, 85):
+        if step in (2, 9, 21):
             for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
                 spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
 
     monkeypatch.setattr(boosting._Grower, "record", record_and_lose_blocks)
-    assert same_model(undisturbed, fit(rows, long_run)[0])
+    monkeypatch.setattr(boosting, "_PASSES_PER_SETTLING", 4)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 12)
+    with configured(spark, {SHARD_ROWS_SETTING: 150, "spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        assert same_model(undisturbed, fit(rows, long_run)[0])
 
 
 def test_rows_that_teach_nothing(spark):

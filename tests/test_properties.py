@@ -33,7 +33,7 @@ def test_packed_and_bundled_histograms_equal_plain_sums(rng, widths, n_rows, spr
     log_odds, labels = spread * rng.normal(size=n_rows), rng.random(n_rows) < 0.5
     bundles = histograms.bundle_columns(range(len(widths)), widths)
     statistics = histograms.row_statistics(log_odds, labels)
-    sums = histograms.histogram(bins, bundles, np.ones((1, n_rows), np.uint16), statistics, 1)[:, 0]
+    sums = histograms.histogram(bins, bundles, np.ones(n_rows, np.uint16), statistics, 1)[:, 0]
 
     chance = np.exp(-np.logaddexp(0, -log_odds))
     per_row = ((labels - chance) * histograms.UNIT, chance * (1 - chance) * histograms.UNIT, np.ones(n_rows))
