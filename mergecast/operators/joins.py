@@ -19,6 +19,7 @@ _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _DEFAULT_SAMPLE_RATE = 0.01
 # A hot key is cut into pieces so small that this many make up an average partition.
 _PIECES_PER_PARTITION = 4
+_FILTER_WORDS = 1 << 21
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -43,9 +44,25 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.select("_hash", F.ceil(F.col("count") / total * all_pieces).alias("_pieces")).where("_pieces > 1")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _possible_matches(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """The facts that pass a Bloom filter of the lookup's keys: all that match, and few of the others.
+
+    A key sets three bits in one of a fixed number of 64-bit words, which bounds what is broadcast.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    bits = F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = bits.bitwiseAND(F.col("_bits")) == bits
+    return facts.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, keys_from: DataFrame) -> DataFrame:
     """Cut the facts of hot keys into pieces, and repeat only those keys' lookup rows, once per piece."""
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(_hot_keys(keys_from, keys))
     facts, lookup = (side.join(hot, F.xxhash64(*keys) == F.col("_hash"), "left") for side in (facts, lookup))
     pieces = F.coalesce("_pieces", F.lit(1))
     # Salting by input partition separates even exact copies of a row, and a retried task salts the same way.
@@ -54,17 +71,33 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join each fact to the one lookup row with its keys. Null keys match nothing.
 
     The lookup is measured first, so pass a plain scan or a materialized table. Up to
-    ``spark.mergecast.broadcastLimitBytes`` (64 MiB) it is broadcast; beyond that the join is a shuffle
-    with the hot keys salted.
+    ``spark.mergecast.broadcastLimitBytes`` (64 MiB) it is broadcast. Beyond that the join is a shuffle with the
+    hot keys salted, which facts that it would drop mostly do not enter. Hot keys are looked for in ``keys_from``
+    if that is given: a table with the facts' keys that is cheaper to read. Both sides' keys must be of one type.
     """
+    keys = list(keys)
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     if _measured_bytes(lookup) <= limit:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how)
+        return facts.join(F.broadcast(lookup), keys, how)
+    shuffled = _possible_matches(facts, lookup, keys) if how in ("inner", "left_semi") else facts
+    return _salted_join(shuffled, lookup, keys, how, facts if keys_from is None else keys_from)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the values of a materialized one-column table, in the column of that name.
+
+    The range of the values goes to the scan, which can then skip the row groups outside of it.
+    """
+    [key] = keys.columns
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return join_lookup(in_range, keys, [key], "left_semi").select(*rows.columns)
 
 
 def row_for_each(report: DataFrame, column: str, names: Iterable[str]) -> DataFrame:

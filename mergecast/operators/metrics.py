@@ -17,6 +17,7 @@ from mergecast.functions.numbers import or_zero
 from mergecast.operators.encoding import outcome_counts
 from mergecast.operators.ordering import SLICE, sliced
 from mergecast.operators.pull_requests import LABEL
+from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import materialize, spread
 
 # P(X <= k) of a Poisson variable with mean 1, as far as a double can tell it from 1.
@@ -63,6 +64,7 @@ def exact_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     counts = rows.select(*by, score, F.lit(1).alias("n_prs"), F.col(LABEL).alias("n_merged"))
     # Nulls are dropped only after slicing. Spark would push an earlier filter down and compute the score twice.
     parts = sliced(_parts_per_score(counts, score, by), [*by, score]).where(F.col(score).isNotNull())
+    parts = parts.repartitionById(max(shuffle_partitions(rows.sparkSession), 2), SLICE)
     per_slice = _merge_in_order(parts, [SLICE, *by], score)
     return _with_auc(_merge_in_order(per_slice, by, SLICE))
 
