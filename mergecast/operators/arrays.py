@@ -36,6 +36,6 @@ def sum_over_batches(
         yield pa.record_batch({"entry": entries, "value": total[entries]})
 
     result = np.zeros(math.prod(shape))
-    for entry, value in rows.mapInArrow(add_up, "entry bigint, value double").groupBy("entry").sum("value").collect():
-        result[entry] = value
+    entries, values = rows.mapInArrow(add_up, "entry bigint, value double").groupBy("entry").sum("value").toArrow()
+    result[entries.to_numpy()] = values.to_numpy()
     return result.reshape(shape)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,18 +16,10 @@ from mergecast.sources.storage import materialize
 RATE_COLUMNS = ("agent_global_rate", "agent_task_rate")
 TASK_FLAG_PREFIX = "task_"
 
-_MAX_CATEGORIES = 10_000
-
 
 def categories(rows: DataFrame, column: str) -> tuple:
-    """The column's distinct non-null values in ascending order, texts by code point.
-
-    Each value becomes a feature of every row, so a column with over 10,000 of them is refused.
-    """
-    values = rows.select(column).dropna().distinct().orderBy(column).limit(_MAX_CATEGORIES + 1).collect()
-    if len(values) > _MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {_MAX_CATEGORIES} values, too many for a category")
-    return tuple(value for (value,) in values)
+    """The column's distinct non-null values, which become the names of features, in code point order."""
+    return tuple(sorted(rows.select(column).dropna().distinct().toArrow()[column].to_pylist()))
 
 
 def one_hot(column: str, values: Sequence[str]) -> Column:
@@ -34,7 +27,7 @@ def one_hot(column: str, values: Sequence[str]) -> Column:
     # Every such array is a stretch of one constant array, so the code stays short for any number of values.
     width = len(values)
     ruler = F.expr(f"concat(array_repeat(0, {width - 1}), array(1), array_repeat(0, {width}))")
-    place = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column))
+    place = F.array_position(F.from_json(F.lit(json.dumps(list(values))), "array<string>"), F.col(column))
     return F.slice(ruler, (width + 1 - or_zero(place)).cast("int"), width)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import accumulate, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import flag
 from mergecast.operators.encoding import outcome_counts
+from mergecast.operators.joins import join_lookup
 from mergecast.operators.ordering import ascending, with_position
 from mergecast.operators.pull_requests import LABEL
 from mergecast.sources.storage import materialize, small_table
 
-_MAX_GREEDY_GROUPS = 200_000
+_GROUPS_AT_ONCE = 100_000
 # Folds whose costs are this close, relative to the lowest, count as equally good.
 _COST_TOLERANCE = 1e-5
 
@@ -52,39 +54,38 @@ def _label_matrix(counts: Sequence) -> np.ndarray:
     return np.array([(row.n_prs - row.n_merged, row.n_merged) for row in counts], np.int64).reshape(-1, 2)
 
 
-def _place_by_least_spread(sizes: np.ndarray, n_folds: int) -> list[int]:
-    """Put each group in turn where the labels' shares end up least spread across the folds."""
-    sizes = sizes[:, sizes.any(axis=0)]
-    totals = sizes.sum(axis=0)
-    loads = np.zeros((n_folds, len(totals)), np.int64)
-    into_each_fold = np.eye(n_folds, dtype=np.int64)[:, :, None]
-    folds = []
+def _place_by_least_spread(sizes: np.ndarray, totals: np.ndarray, loads: np.ndarray) -> Iterator[int]:
+    """Add each group in turn to the ``loads`` of the fold where the labels' shares end up least spread."""
+    into_each_fold = np.eye(len(loads), dtype=np.int64)[:, :, None]
     for size in sizes:
-        costs = ((loads + into_each_fold * size).std(axis=1) / totals).mean(axis=1)
+        costs = (loads + into_each_fold * size).std(axis=1) @ (1 / np.maximum(totals, 1))
         cheapest = np.flatnonzero(costs <= costs.min() * (1 + _COST_TOLERANCE))
-        folds.append(int(cheapest[loads[cheapest].sum(axis=1).argmin()]))
-        loads[folds[-1]] += size
-    return folds
+        fold = int(cheapest[loads[cheapest].sum(axis=1).argmin()])
+        loads[fold] += size
+        yield fold
 
 
 def stratified_group_folds(rows: DataFrame, group: str, n_folds: int = 5, name: str = "fold") -> DataFrame:
-    """Keep each of a few groups in one fold while balancing the labels. Null is one more group.
+    """Keep each group in one fold while balancing the labels. Null is one more group.
 
-    The most lopsided groups are placed first. That is sequential and works on the collected counts per
-    group, so for groups that multiply with the data use ``balanced_group_folds``.
+    The most lopsided groups are placed first. That rule is sequential, so the sorted counts per group are
+    streamed through it in chunks. For groups that multiply with the data ``balanced_group_folds`` is faster.
     """
     lopsidedness = F.abs(2 * F.col("n_merged") - F.col("n_prs"))
-    in_turn = outcome_counts(rows, group).orderBy(lopsidedness.desc(), F.asc_nulls_last(group))
-    groups = in_turn.take(_MAX_GREEDY_GROUPS + 1)
-    if len(groups) < n_folds:
-        raise ValueError(f"{n_folds} folds need as many groups, but {group} forms only {len(groups)}")
-    if len(groups) > _MAX_GREEDY_GROUPS:
-        raise ValueError(f"{group} forms over {_MAX_GREEDY_GROUPS} groups; use balanced_group_folds")
-
-    placed = zip((row[group] for row in groups), _place_by_least_spread(_label_matrix(groups), n_folds))
-    schema = f"_group {rows.schema[group].dataType.simpleString()}, {name} int"
-    folds = F.broadcast(small_table(rows.sparkSession, placed, schema))
-    return rows.join(folds, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")
+    in_turn = materialize(outcome_counts(rows, group).orderBy(lopsidedness.desc(), F.asc_nulls_last(group)))
+    overall = in_turn.agg(F.count("*"), *(F.sum(column).alias(column) for column in ("n_prs", "n_merged"))).first()
+    if overall[0] < n_folds:
+        raise ValueError(f"{n_folds} folds need as many groups, but {group} forms only {overall[0]}")
+
+    [totals], loads = _label_matrix([overall]), np.zeros((n_folds, 2), np.int64)
+    schema = f"{group} {rows.schema[group].dataType.simpleString()}, {name} int"
+    groups, parts, fold_of_null = in_turn.toLocalIterator(), [], 0
+    while chunk := list(islice(groups, _GROUPS_AT_ONCE)):
+        placed = dict(zip((row[group] for row in chunk), _place_by_least_spread(_label_matrix(chunk), totals, loads)))
+        fold_of_null = placed.pop(None, fold_of_null)
+        parts.append(materialize(small_table(rows.sparkSession, placed.items(), schema).coalesce(1)))
+    joined = join_lookup(rows, reduce(DataFrame.union, parts), [group])
+    return joined.fillna(fold_of_null, [name]).select(*rows.columns, name)
 
 
 def _pack_in_order(shares: np.ndarray, order: np.ndarray, n_folds: int) -> tuple[float, list[int]]:

@@ -112,3 +112,8 @@ def test_permutation_uses_every_value_once(spark):
     moved = column_by(sampling.with_permuted(spark.range(300), "id", "other", 42), "id", "other")
     assert sorted(moved) == sorted(moved.values()) == list(range(300))
     assert sum(own == other for own, other in moved.items()) < 10
+
+
+def test_group_folds_take_any_number_of_groups(spark):
+    rows = spark.range(200_005).select("id", F.col("id").alias("grp"), F.lit(1).alias("is_merged"))
+    assert folds.stratified_group_folds(rows, "grp").where("fold = id % 5").count() == 200_005
