@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MINUTE})\z"
+_READABLE = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.(\d+))?(Z|[+-]{_HOUR_MINUTE})?)?\z"
 _SECONDS_PER_DAY = 86_400
 _SATURDAY = 5
 
@@ -26,13 +27,25 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), parsed)
 
 
-def coerce_instant(value: Column, data_type: DataType) -> Column:
+def parse_instant_leniently(text: Column) -> Column:
+    """As ``parse_instant``, but also a date alone, a space for the ``T``, and a fraction of a second.
+
+    Fractions are cut to microseconds, and a time without a zone is UTC.
+    """
+    fraction, zone = (F.regexp_extract(text, _READABLE, group) for group in (1, 2))
+    clock = F.when(F.length(text) > 10, F.substring(text, 12, 8)).otherwise("00:00:00")
+    strict = F.concat(F.substring(text, 1, 10), F.lit("T"), clock, F.when(zone == "", "Z").otherwise(zone))
+    micros = F.unix_micros(parse_instant(strict)) + F.rpad(fraction, 6, "0").try_cast("int")
+    return F.when(text.rlike(_READABLE), F.timestamp_micros(micros))
+
+
+def coerce_instant(value: Column, data_type: DataType, lenient: bool = False) -> Column:
     """An instant from a column of any type. Times stored without a zone are taken as UTC."""
     if isinstance(data_type, TimestampType):
         return value
     if isinstance(data_type, TimestampNTZType):
         return _as_utc(value.cast("string"))
-    return parse_instant(value.cast("string"))
+    return (parse_instant_leniently if lenient else parse_instant)(value.cast("string"))
 
 
 def utc_date(instant: Column) -> Column:

@@ -23,10 +23,10 @@ AUTHOR_COLUMNS = ("user_followers", "user_following", "follower_ratio")
 _TIME_COLUMNS = ("created_at", "closed_at", "merged_at", "submitted_at")
 
 
-def with_instants(rows: DataFrame) -> DataFrame:
+def with_instants(rows: DataFrame, lenient: bool = False) -> DataFrame:
     """Replace a raw table's time columns by the instants they name, null where they name none."""
     times = [field for field in rows.schema if field.name in _TIME_COLUMNS]
-    return rows.withColumns({time.name: coerce_instant(F.col(time.name), time.dataType) for time in times})
+    return rows.withColumns({time.name: coerce_instant(F.col(time.name), time.dataType, lenient) for time in times})
 
 
 def labelled(raw_prs: DataFrame) -> DataFrame:
@@ -82,12 +82,15 @@ def attach_repository(prs: DataFrame, repositories: DataFrame) -> DataFrame:
     return join_lookup(prs, popularity, ["repo_id"]).fillna(0.0, REPOSITORY_COLUMNS)
 
 
-def attach_author(prs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the author's followers, the accounts they follow, and the ratio. Unknown counts are 0."""
+def attach_author(prs: DataFrame, accounts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add the author's followers, the accounts they follow, and the ratio. Unknown counts are 0.
+
+    ``keys_from`` is the scan behind ``prs``, in which busy authors can be found without repeating earlier joins.
+    """
     reach = accounts.select(
         F.col("id").alias("user_id"),
         measure("followers").alias("user_followers"),
         measure("following").alias("user_following"),
         (measure("followers") / (measure("following") + 1)).alias("follower_ratio"),
     )
-    return join_lookup(prs, reach, ["user_id"]).fillna(0.0, AUTHOR_COLUMNS)
+    return join_lookup(prs, reach, ["user_id"], keys_from=keys_from).fillna(0.0, AUTHOR_COLUMNS)

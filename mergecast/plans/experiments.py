@@ -28,17 +28,21 @@ def fold_column(cv_type: str) -> str:
 
 
 def study_rows(features: Features, columns: Iterable[str], protocols: Iterable[str] = ()) -> DataFrame:
-    """Materialize id, repository, agent, creation time, label, the columns and each protocol's fold."""
-    settings, protocols = features.settings, set(protocols)
+    """Materialize id, repository, agent, creation time, label, the columns and each protocol's fold.
+
+    The folds are worked out on a few narrow columns, so they add no shuffle of the features.
+    """
+    settings, protocols = features.settings, sorted(set(protocols))
     order = (settings.history_key, *CREATION_ORDER)
-    rows = features.select(*dict.fromkeys(["id", "repo_id", "agent", *order, LABEL, *columns]))
+    basics = list(dict.fromkeys(["id", "repo_id", "agent", *order, LABEL]))
+    placed = features.select(*basics)
     if "time" in protocols:
-        rows = folds.stratified_folds(rows, order, settings.n_folds, fold_column("time"))
-    else:
-        rows = materialize(rows)
+        placed = folds.stratified_folds(placed, order, settings.n_folds, fold_column("time"))
     if "agst" in protocols:
-        rows = folds.stratified_group_folds(rows, "agent", settings.n_folds, fold_column("agst"))
-    return materialize(rows) if protocols else rows
+        placed = folds.stratified_group_folds(placed, "agent", settings.n_folds, fold_column("agst"))
+    fold_columns = list(map(fold_column, protocols))
+    extras = [placed.select("id", *fold_columns)] if protocols else []
+    return materialize(features.select(*dict.fromkeys([*basics, *columns]), *fold_columns, extras=extras))
 
 
 class ModelSpec(NamedTuple):

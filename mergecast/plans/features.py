@@ -31,12 +31,9 @@ from mergecast.sources.tables import RAW_TABLES, Tables
 
 MERGE_HISTORY_COLUMNS = ("prev_is_merged", "roll_merge_rate")
 
+_GIVEN_COLUMNS = ("id", "repo_id", "user_id", "agent", "created_at")
 FEATURE_TABLE_COLUMNS = (
-    "id",
-    "repo_id",
-    "user_id",
-    "agent",
-    "created_at",
+    *_GIVEN_COLUMNS,
     LABEL,
     *CHURN_COLUMNS,
     "delta_complexity",
@@ -107,17 +104,20 @@ class Features:
             return self._sentiment
         return sentiment_per_pr(self.tables, configured_text_model(self.tables, self.settings))
 
-    def select(self, *columns: str) -> DataFrame:
-        """One row per pull request with the named features and columns of ``pull_request``."""
+    def select(self, *columns: str, extras: Sequence[DataFrame] = ()) -> DataFrame:
+        """One row per pull request with the named features and columns of ``pull_request``.
+
+        Columns may also come from ``extras``, tables with one row per ``id`` that share the features' own shuffle.
+        """
         key, size = self.settings.history_key, self.settings.rolling_window
         history = [name for name in columns if name in HISTORY_FEATURES]
         if not history:
-            return self._own_features(columns)
+            return self._own_features(columns, extras)
         sources = [HISTORY_FEATURES[name].source if name in history else name for name in columns]
-        prs = self._own_features(list(dict.fromkeys([key, *CREATION_ORDER, *sources])))
+        prs = self._own_features(list(dict.fromkeys([key, *CREATION_ORDER, *sources])), extras)
         return with_history(prs, history, key, size).select(*columns)
 
-    def _own_features(self, columns: Sequence[str]) -> DataFrame:
+    def _own_features(self, columns: Sequence[str], extras: Sequence[DataFrame]) -> DataFrame:
         """The features that need no order. Their independent parts are prepared side by side."""
         wanted = set(columns)
         parts = {"prs": partial(self._described_prs, wanted)}
@@ -132,6 +132,8 @@ class Features:
 
         prs, rates = ready.pop("prs"), ready.pop("rates", None)
         prs = attach_totals(prs, *ready.values())
+        for extra in extras:
+            prs = prs.join(extra, "id", "left")
         if rates is not None:
             prs = join_lookup(prs, rates, ["agent", "task_type"])
         if "task_flags" in wanted:
@@ -153,7 +155,7 @@ class Features:
         if wanted.intersection(REPOSITORY_COLUMNS):
             prs = pull_requests.attach_repository(prs, self.tables["repository"])
         if wanted.intersection(AUTHOR_COLUMNS):
-            prs = pull_requests.attach_author(prs, self.tables["user_account"])
+            prs = pull_requests.attach_author(prs, self.tables["user_account"], keys_from=self._prs)
         if wanted & {"task_type", "task_flags", *RATE_COLUMNS}:
             prs = pull_requests.attach_task_type(prs, self.tables["pr_task_type"])
         return prs
@@ -249,17 +251,46 @@ def sentiment_features(spark: SparkSession, input_dir: str, settings: StudySetti
     return features.select("id", "repo_id", "sent_rb", "prev_sentiment", "roll_sentiment")
 
 
-def feature_frame(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULTS
+def _with_export_columns(feature_table: DataFrame, raw_prs: DataFrame) -> DataFrame:
+    """Add the export's own columns. They can be wide, so they join last and take part in one shuffle only."""
+    others, taken = [], {name.lower() for name in (*raw_prs.columns, *FEATURE_TABLE_COLUMNS)}
+    for name in raw_prs.drop(*_GIVEN_COLUMNS).columns:
+        stored_name = name
+        while name.lower() in FEATURE_TABLE_COLUMNS and stored_name.lower() in taken:
+            stored_name = f"export_{stored_name}"
+        others.append(F.col("raw")[name].alias(stored_name))
+    joined = feature_table.join(raw_prs.select("id", F.struct("*").alias("raw")), "id")
+    return joined.select(*FEATURE_TABLE_COLUMNS, *others)
+
+
+def store_feature_table(
+    tables: Tables, folder: str, settings: StudySettings = DEFAULTS, foreign: bool = False
 ) -> DataFrame:
-    """Build and store the feature table: the label and every feature but sentiment.
+    """Write ``feature_frame.parquet``, and ``task_flags.parquet`` with the name of each flag position.
 
-    Writes ``feature_frame.parquet``, and ``task_flags.parquet`` with the name of each flag position.
+    A ``foreign`` export has its times read leniently, and all other columns of its pull requests are stored too,
+    unchanged. One that is named like a feature gets the prefix ``export_``.
     """
-    tables = Tables(spark, input_dir).check(name for name in RAW_TABLES if name != "pr_review_comments_v2")
-    features = Features(tables, settings)
-    folder = output_folder(spark, output_dir, "features")
-    stored = write_table(features.select(*FEATURE_TABLE_COLUMNS), folder, "feature_frame")
+    raw_prs = tables.check(name for name in RAW_TABLES if name != "pr_review_comments_v2")["pull_request"]
+    features = Features(tables.replacing(pull_request=pull_requests.with_instants(raw_prs, foreign)), settings)
+    rows = features.select(*FEATURE_TABLE_COLUMNS)
+    stored = write_table(_with_export_columns(rows, raw_prs) if foreign else rows, folder, "feature_frame")
     flags = [(position, TASK_FLAG_PREFIX + task) for position, task in enumerate(features.task_types, 1)]
-    write_table(small_table(spark, flags, "flag_position int, flag_name string").coalesce(1), folder, "task_flags")
+    names = small_table(tables.spark, flags, "flag_position int, flag_name string")
+    write_table(names.coalesce(1), folder, "task_flags")
     return stored
+
+
+def feature_frame(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULTS
+) -> DataFrame:
+    """Build and store the feature table: the label and every feature but sentiment."""
+    return store_feature_table(Tables(spark, input_dir), output_folder(spark, output_dir, "features"), settings)
+
+
+def import_foreign_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULTS
+) -> DataFrame:
+    """Store the feature table of an export that spells times in other ways, with all its own columns kept."""
+    folder = output_folder(spark, output_dir, "features")
+    return store_feature_table(Tables(spark, input_dir), folder, settings, foreign=True)

@@ -7,6 +7,7 @@ returns what it wrote as read back from storage.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +24,15 @@ _CSV_FORMAT = {
 }
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a result of any size as ``<name>.parquet``."""
     path = child(folder, f"{name}.parquet")
     replacing(rows).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(_quoted, rows.columns))
 
 
 def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[Column | str]) -> DataFrame:
@@ -36,7 +41,7 @@ def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[Column
     ordered = rows.repartition(1).sortWithinPartitions(*order)
     replacing(ordered).options(**_CSV_FORMAT).csv(path)
     # With a null marker that no value has, a quoted empty text stays text and only a bare gap is null.
-    reader = rows.sparkSession.read.options(**_CSV_FORMAT, multiLine=True, nullValue="\uffff")
+    reader = rows.sparkSession.read.options(**_CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(rows.schema).csv(path)
 
 

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -84,6 +84,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same file or folder, however they are written."""
+    located = (_locate(spark, str(path)) for path in (first, second))
+    ours, theirs = (file_system.makeQualified(location) for file_system, location in located)
+    return ours.equals(theirs)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -106,3 +113,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def read_file(spark: SparkSession, folder: str, name: str) -> bytes:
     """The content of one file. Spark refuses files of 2 GiB or more."""
     return bytes(spark.read.format("binaryFile").load(child(folder, name)).first().content)
+
+
+def write_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create one file. It gets its name only once it is whole, so no reader sees a part of it."""
+    file_system, location = _locate(spark, child(folder, name))
+    _, unfinished = _locate(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(content)
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(child(folder, name))
+
+
+def read_small_file(spark: SparkSession, folder: str, name: str) -> bytes:
+    """The content of a file of at most a few megabytes, without a Spark job."""
+    file_system, location = _locate(spark, child(folder, name))
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())

@@ -99,6 +99,23 @@ class Tables(Mapping[str, DataFrame]):
             self._opened[name] = normalize(self.spark.read.parquet(self.path(name)))
         return self._opened[name]
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same export with some tables exchanged for DataFrames."""
+        changed = Tables(self.spark, self.folder)
+        changed._opened = {**self._opened, **{name: normalize(rows) for name, rows in tables.items()}}
+        return changed
+
+    def checksums(self) -> list[tuple]:
+        """For each table opened so far, its name, size and a checksum of the values that features are made from."""
+
+        def checksum(name: str) -> tuple:
+            rows = self._opened[name]
+            columns = sorted({*REQUIRED_COLUMNS[name], "pr_id", "body"}.intersection(rows.columns))
+            row_hash = F.xxhash64(F.lit(name), *columns, *(F.col(column).isNull() for column in columns))
+            return name, *rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+
+        return map_concurrently(self.spark, checksum, sorted(self._opened))
+
     def path(self, name: str) -> str:
         """Where a table is stored. Some exports call the account table ``user``."""
         for stem in (name, "user") if name == "user_account" else (name,):
