@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import complexity, flag, measure
+from mergecast.operators.joins import rows_with_keys
 
 # The review states and the timeline event that are counted, matched as exact text.
 APPROVED = "APPROVED"
@@ -62,6 +63,12 @@ def churn_per_pr(commit_files: DataFrame) -> DataFrame:
     return sizes.withColumns({**logarithms, "complexity_score": complexity("total_changes", "num_files")})
 
 
+def churn_of(prs: DataFrame, commit_files: DataFrame) -> DataFrame:
+    """``churn_per_pr`` for some materialized pull requests only. No other commit files are shuffled."""
+    needed = commit_files.select("pr_id", "filename", *LINE_TOTALS.values())
+    return churn_per_pr(rows_with_keys(needed, prs.select(F.col("id").alias("pr_id"))))
+
+
 def commit_churn_per_pr(commit_files: DataFrame) -> DataFrame:
     """Commits, line totals and complexity with each commit counted once.
 

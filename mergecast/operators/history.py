@@ -13,6 +13,7 @@ from mergecast.functions.numbers import or_zero
 from mergecast.operators.joins import join_lookup
 from mergecast.operators.ordering import with_lookback
 from mergecast.operators.pull_requests import CREATION_ORDER, LABEL
+from mergecast.sources.keyed_table import KeyedTable
 from mergecast.sources.storage import materialize
 
 
@@ -59,23 +60,22 @@ def _time_rank(created_at: str) -> Column:
     return F.coalesce(F.unix_micros(created_at), F.lit(2**63 - 1))
 
 
-def history_changes(
-    stored: DataFrame, arrived: DataFrame, features: Sequence[str], key: str = "repo_id", size: int = 3
-) -> DataFrame:
+def history_changes(table: KeyedTable, arrived: DataFrame, features: Sequence[str], size: int = 3) -> DataFrame:
     """The rows to upsert into a table with history features when pull requests arrive or change.
 
-    ``arrived`` has one row per id, with the stored columns other than ``features``, and should be
-    materialized. A group is computed again only from the earliest time at which a row enters or leaves
-    it, and only rows that differ from the stored ones are returned.
+    The table is keyed by ``id`` and can also be looked up by the group. ``arrived`` has one row per id, with the
+    stored columns other than ``features``, and should be materialized. Only the touched groups are read. Each is
+    computed again from the earliest time at which a row enters or leaves it, and only rows that differ from the
+    stored ones are returned.
     """
-    whole_row = F.struct(*stored.columns)
-    before = stored.select(*arrived.columns, whole_row.alias("_before"))
-    replaced = before.join(arrived, "id", "left_semi").select("id", "_before")
+    key, whole_row = table.also_by, F.struct(*table.schema.names)
+    replaced = table.lookup(arrived.select("id")).select("id", whole_row.alias("_before"))
     replacing = materialize(arrived.join(replaced, "id", "left"))
     places = replacing.select(key, "created_at").union(replacing.select(f"_before.{key}", "_before.created_at"))
-    touched = places.dropna(subset=key).groupBy(key).agg(F.min(_time_rank("created_at")).alias("_since"))
+    touched = materialize(places.dropna(subset=key).groupBy(key).agg(F.min(_time_rank("created_at")).alias("_since")))
 
-    neighbours = join_lookup(before, materialize(touched), [key], "inner")
+    before = materialize(table.lookup(touched.select(key))).select(*arrived.columns, whole_row.alias("_before"))
+    neighbours = join_lookup(before, touched, [key])
     neighbours = neighbours.withColumn("_settled", _time_rank("created_at") < F.col("_since")).drop("_since")
     affected = neighbours.where("NOT _settled").join(arrived, "id", "left_anti")
     # Spark applies this limit before the shuffle, so each task sends only its own last few rows of a group.
@@ -85,4 +85,4 @@ def history_changes(
 
     members = replacing.withColumn("_settled", F.lit(False)).unionByName(affected).unionByName(lead_in)
     recomputed = with_history(members, features, key, size).where("NOT _settled")
-    return recomputed.where(~whole_row.eqNullSafe(F.col("_before"))).select(*stored.columns)
+    return recomputed.where(~whole_row.eqNullSafe(F.col("_before"))).select(*table.schema.names)

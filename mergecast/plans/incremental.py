@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergecast.operators import activity, pull_requests
 from mergecast.operators.history import history_changes
 from mergecast.operators.integrity import require_unique_ids
-from mergecast.operators.joins import attach_totals, join_lookup
+from mergecast.operators.joins import attach_totals
 from mergecast.operators.pull_requests import LABEL
 from mergecast.settings import DEFAULTS, StudySettings
 from mergecast.sources.keyed_table import KeyedTable
@@ -21,6 +21,11 @@ _SCHEMA = """
 """
 
 
+def feature_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored table, which can be looked up by ``id`` and by ``repo_id``."""
+    return KeyedTable(spark, table_dir, ["id"], _SCHEMA, also_by="repo_id")
+
+
 def apply_delivery(
     raw_prs: DataFrame, commit_files: DataFrame, delivery: int, table_dir: str, settings: StudySettings = DEFAULTS
 ) -> DataFrame:
@@ -31,17 +36,14 @@ def apply_delivery(
     a delivery again changes nothing.
     """
     settings.require_repository_history()
-    table = KeyedTable(raw_prs.sparkSession, table_dir, ["id"], _SCHEMA)
-    stored = table.read()
-    prs = pull_requests.labelled(raw_prs).select("id", "repo_id", "created_at", LABEL)
-    superseded = stored.where(F.col("last_delivery") > delivery)
-    prs = materialize(prs.join(superseded, "id", "left_anti").withColumn("last_delivery", F.lit(delivery)))
+    table = feature_table(raw_prs.sparkSession, table_dir)
+    prs = materialize(pull_requests.labelled(raw_prs).select("id", "repo_id", "created_at", LABEL))
     require_unique_ids({"pull_request": prs}, ["pull_request"])
+    superseded = table.lookup(prs.select("id")).where(F.col("last_delivery") > delivery)
+    prs = materialize(prs.join(superseded, "id", "left_anti").withColumn("last_delivery", F.lit(delivery)))
 
-    needed = commit_files.select("pr_id", "filename", *activity.LINE_TOTALS.values())
-    needed = join_lookup(needed, prs.select(F.col("id").alias("pr_id")), ["pr_id"], "left_semi")
-    arrived = materialize(attach_totals(prs, activity.churn_per_pr(needed).select("pr_id", "complexity_score")))
-    changes = materialize(history_changes(stored, arrived, _HISTORY, size=settings.rolling_window))
+    arrived = materialize(attach_totals(prs, activity.churn_of(prs, commit_files).select("pr_id", "complexity_score")))
+    changes = materialize(history_changes(table, arrived, _HISTORY, settings.rolling_window))
     if not changes.isEmpty():
         table.upsert(changes)
     return table.read()

@@ -5,27 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from mergecast.sources.keyed_table import KeyedTable
 from mergecast.sources.storage import child
 
-
-def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
-    """Process everything that has arrived, then stop."""
-    query = writer.option("checkpointLocation", child(folder, f"{name}.progress")).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_all(rows: DataFrame, folder: str, name: str) -> str:
-    """Append each row exactly once to the Parquet table ``name``, and return its path."""
-    path = child(folder, name)
-    _catch_up(rows.writeStream.format("parquet").option("path", path), folder, name)
-    return path
+# No late row is dropped, so state grows with the input and belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def upsert_all(
@@ -33,23 +26,33 @@ def upsert_all(
     folder: str,
     name: str,
     keys: Sequence[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    merge: Callable[[KeyedTable, DataFrame], DataFrame] | None = None,
     schema: StructType | str | None = None,
+    also_by: str | None = None,
 ) -> DataFrame:
-    """Upsert each micro-batch into the keyed table ``name``, and return the table.
+    """Upsert everything that has arrived, batch by batch, into the keyed table ``name``, and return the table.
 
     ``merge`` turns the stored table and a batch into the rows to upsert, which have ``schema``; without it
     the batch itself is upserted. The batch number is the table version, so a batch that Spark replays
-    after a stop is recognised and stored only once.
+    after a stop is recognised and stored only once. Unless the session says otherwise, it is set to keep
+    stream state in RocksDB.
     """
-    table = KeyedTable(rows.sparkSession, child(folder, name), keys, schema or rows.schema)
+    spark = rows.sparkSession
+    for setting, value in _STATE_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    table = KeyedTable(spark, child(folder, name), keys, schema or rows.schema, also_by)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.version() > batch_id:
             # Spark's own state advances only if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(merge(table.read(), batch) if merge else batch, version=batch_id + 1)
+            table.upsert(merge(table, batch) if merge else batch, version=batch_id + 1)
 
-    _catch_up(rows.writeStream.outputMode("update").foreachBatch(store), folder, name)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", child(folder, f"{name}.progress")).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return table.read()

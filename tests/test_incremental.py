@@ -1,6 +1,7 @@
 """A feature table that is kept current equals one that is built afresh."""
 
 import random
+import re
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mergecast.operators.history import history_changes
 from mergecast.plans.features import Features
-from mergecast.plans.incremental import apply_delivery
+from mergecast.plans.incremental import apply_delivery, feature_table
 from mergecast.sources.tables import InputError, Tables
 from tests.exports import odd_tables
 from tests.support import all_plans, arrow_table, assert_same_table, column_by, write_export
@@ -47,15 +48,19 @@ def test_only_affected_rows_are_written_and_repeats_write_nothing(spark, deliver
     deliver(1, unmerged)
     for number, rows in ((2, [(*unmerged[2], MERGED)]), (2, [(*unmerged[2], MERGED)]), (1, unmerged)):
         assert column_by(deliver(number, rows), "id", "is_merged")[2] == 1
-    _, changes = sorted((tmp_path / "table").iterdir())
-    assert sorted(row.id for row in spark.read.parquet(str(changes)).collect()) == [2, 3, 4, 5]
-
-
-def test_settled_history_is_cut_short_before_it_is_shuffled(spark, deliver):
-    stored = deliver(1, [(n, 1, 1, "a", f"2025-01-{n + 1:02d}T00:00:00Z") for n in range(20)])
-    arrived = stored.where("id = 18").drop("prev_is_merged").withColumn("is_merged", F.lit(1))
-    changes = partial(history_changes, stored, arrived, ["prev_is_merged"])
-    assert "row_number(), 3, Partial" in all_plans(changes)
+    assert feature_table(spark, tmp_path / "table").version() == 2
+    assert {row.id for row in spark.read.parquet(str(tmp_path / "table" / "0000000002")).collect()} == {2, 3, 4, 5}
+
+
+def test_one_arrival_reads_two_buckets_and_cuts_settled_history_short(spark, deliver, tmp_path):
+    stored = deliver(1, [(n, n // 20, 1, "a", f"2025-01-{n % 20 + 1:02d}T00:00:00Z") for n in range(400)])
+    arrived = stored.where("id = 18").drop("prev_is_merged").withColumn("is_merged", F.lit(1)).checkpoint()
+    changes = partial(history_changes, feature_table(spark, tmp_path / "table"), arrived, ["prev_is_merged"])
+    plans = all_plans(changes)
+    assert "row_number(), 3, Partial" in plans
+    assert len(re.findall(r"Location: .*bucket=\d+\]", plans)) == plans.count("Location:") == 2
+    pushed = " ".join(re.findall("PushedFilters: .*", plans))
+    assert "(id,18)" in pushed and "(repo_id,0)" in pushed
     assert column_by(changes(), "id", "prev_is_merged") == {18: 0, 19: 1}
 
 

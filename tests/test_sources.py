@@ -71,10 +71,17 @@ def test_the_feature_table_is_stored_with_its_flag_names(spark, odd_export, plan
     assert column_by(flags, "flag_position", "flag_name") == {1: "task_feat", 2: "task_fix", 3: "task_unknown"}
 
 
+def test_any_number_of_task_types_get_flags(spark, tmp_path):
+    ids = range(10_001)
+    export = write_export(tmp_path, pull_request=[(n,) for n in ids], pr_task_type=[(n, f"{n:05d}") for n in ids])
+    flags = features.task_one_hot(spark, export)
+    assert flags.where("size(task_flags) = 10001 AND array_position(task_flags, 1) = id + 1").count() == len(ids)
+
+
 def test_reports_keep_any_name(spark, tmp_path):
     # Made-up names that tend to break CSV files.
     names = ["", " ", " pad ", "a,b", 'say "hi"', '""', "back\\slash", "two\nlines", "cr\r\nlf"]
-    names += ["#hash", "null", "é🚀", "name"]
+    names += ["#hash", "null", "é🚀", "name", "\uffff"]
     rows = small_table(spark, [(name, None) for name in names] + [(None, 0.1 + 0.2)], "name string, value double")
     assert set(write_report(rows, tmp_path, "names", ["name"]).collect()) == set(rows.collect())
     assert [line[0] for line in csv_rows(tmp_path / "names.csv")] == ["name", "", *sorted(names)]
@@ -96,20 +103,34 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, tmp_path / "table", ["id"], self.SCHEMA, snapshot_every=3)
+        return KeyedTable(spark, tmp_path / "table", ["id"], self.SCHEMA, also_by="value", n_buckets=4, max_layers=2)
 
     def put(self, table, values, version=None):
         return table.upsert(small_table(table.spark, values.items(), self.SCHEMA), version)
 
-    def test_later_rows_win_across_snapshots(self, table):
+    def test_later_rows_win_across_compactions(self, table):
         assert table.read().isEmpty()
         expected = {}
-        for number in range(8):
-            changes = {number % 3: f"v{number}", 10 + number: None} if number != 5 else {}
+        for number in range(6):
+            changes = {number % 3: f"v{number}", 10 + number: None} if number != 4 else {}
             self.put(table, changes)
             expected.update(changes)
             assert sorted(table.read().collect()) == sorted(expected.items())
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4 * 2
+        by_value = table.lookup(small_table(table.spark, [(f"v{number}",) for number in range(6)], "value string"))
+        assert sorted(by_value.collect()) == [(0, "v3"), (1, "v1"), (2, "v5")]
+
+    def test_one_key_reads_and_compacts_only_its_own_bucket(self, spark, tmp_path):
+        table = KeyedTable(spark, tmp_path, ["id"], self.SCHEMA, n_buckets=8, max_layers=2)
+        self.put(table, dict.fromkeys(range(200), "old"))
+        for value in ("new", "newest"):
+            self.put(table, {7: value})
+        [compacted] = tmp_path.glob("0000000003/bucket=*")
+        found = table.lookup(small_table(spark, [(7,)], "id bigint"))
+        assert found.collect() == [(7, "newest")]
+        assert {Path(file).parts[-3:-1] for file in found.inputFiles()} == {compacted.parts[-2:]}
+        assert table.superseded() == [f"{tmp_path}/000000000{version}/{compacted.name}" for version in (1, 2)]
+        assert dict(table.read().collect()) == {**dict.fromkeys(range(200), "old"), 7: "newest"}
 
     def test_a_version_is_stored_once(self, table):
         assert self.put(table, {1: "first"}, version=1)
@@ -119,7 +140,7 @@ class TestKeyedTable:
     def test_an_unfinished_write_is_ignored_and_redone(self, table):
         self.put(table, {1: "kept"})
         self.put(table, {1: "torn", 2: "torn"})
-        Path(table.path, "0000000002-changes", "_SUCCESS").unlink()
+        Path(table.path, "0000000002.json").unlink()
         assert (table.version(), table.read().collect()) == (1, [(1, "kept")])
         self.put(table, {1: "redone"})
         assert table.read().collect() == [(1, "redone")]
