@@ -48,8 +48,7 @@ def union_comments(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 
 def distinct_texts(comments: DataFrame) -> DataFrame:
     """One row per distinct body, with its ``text_key`` and ``n_comments``."""
-    by_text = comments.groupBy(text_key(F.col("body")).alias("text_key"))
-    return by_text.agg(F.first("body").alias("body"), F.count("*").alias("n_comments"))
+    return comments.groupBy(text_key(F.col("body")).alias("text_key"), "body").agg(F.count("*").alias("n_comments"))
 
 
 def text_scores(texts: DataFrame, model: TextModel) -> DataFrame:
@@ -113,10 +112,14 @@ def frequent_texts(comments: DataFrame, one_in: int) -> DataFrame:
 def update_score_store(comments: DataFrame, model: TextModel, store_dir: str) -> DataFrame:
     """Score the texts that the store lacks, add them as the next run, and return the whole store.
 
-    Every model has its own table in ``store_dir``, named by its fingerprint.
+    Every model has its own table in ``store_dir``, named by its fingerprint. Digests are compared first, so only
+    the bodies that must be scored are shuffled.
     """
     path = child(store_dir, f"model-{model.fingerprint}")
     store = KeyedTable(comments.sparkSession, path, ["text_key"], _STORE_SCHEMA)
-    unseen = distinct_texts(comments).join(store.read().select("text_key"), "text_key", "left_anti")
+    keyed = comments.select(text_key(F.col("body")).alias("text_key"), "body")
+    digests = materialize(keyed.select("text_key").distinct())
+    missing = materialize(digests.join(store.lookup(digests), "text_key", "left_anti"))
+    unseen = distinct_texts(join_lookup(keyed, missing, ["text_key"], "left_semi"))
     store.upsert(with_text_scores(unseen, model).withColumn("scored_in_run", F.lit(store.version() + 1)))
     return store.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from functools import cached_property
 from typing import Protocol
 
@@ -17,6 +16,7 @@ from mergecast.functions.text import ascii_words
 from mergecast.operators.joins import join_lookup
 from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import read_file
+from mergecast.workers import per_worker
 
 LOGITS = ("logit_negative", "logit_neutral", "logit_positive")
 
@@ -73,12 +73,51 @@ class WordWeightModel:
         return weighted.groupBy("text_key").agg(*sums)
 
 
+class _Classifier:
+    """A loaded network with its tokenizer. Special tokens count towards ``max_tokens``."""
+
+    def __init__(self, network: bytes, tokenizer: bytes, max_tokens: int, threads: int):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = threads
+        providers = [name for name in _PROVIDERS if name in onnxruntime.get_available_providers()]
+        self._network = onnxruntime.InferenceSession(network, options, providers)
+        self._fields = {port.name: _ENCODING_FIELDS[port.name] for port in self._network.get_inputs()}
+
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
+        self._pad_id = (self._tokenizer.padding or {}).get("pad_id", self._tokenizer.token_to_id("<pad>") or 0)
+        self._tokenizer.no_padding()
+        self._tokenizer.enable_truncation(max_tokens)
+
+    def logits(self, texts: list[str], batch_size: int) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch(texts)
+        # Texts of similar length share a batch, so that little of it is padding.
+        by_length = np.argsort([len(encoding) for encoding in encodings], kind="stable")
+        scores = np.empty((len(texts), len(LOGITS)))
+        for start in range(0, len(texts), batch_size):
+            members = by_length[start : start + batch_size]
+            batch = [encodings[member] for member in members]
+            for encoding in batch:
+                encoding.pad(max(len(batch[-1]), 1), pad_id=self._pad_id)
+            feed = {
+                port: np.array([getattr(encoding, field) for encoding in batch], np.int64)
+                for port, field in self._fields.items()
+            }
+            output = self._network.run(None, feed)[0]
+            if output.shape != (len(batch), len(LOGITS)):
+                raise ValueError(f"the text model must give three logits per text: {output.shape}")
+            scores[members] = output
+        return scores
+
+
 class TransformerModel:
     """A pretrained sequence classifier, given as the bytes of an ONNX network and of its tokenizer's JSON.
 
     The network takes ``input_ids`` and, if it declares them, ``attention_mask`` and ``token_type_ids``.
-    Its first output holds the three logits. It is broadcast once, and the ONNX format bounds it at
-    2 GiB. Executors need the packages ``onnxruntime`` and ``tokenizers``.
+    Its first output holds the three logits. It is broadcast once and loaded once per worker, and the ONNX format
+    bounds it at 2 GiB. Executors need the packages ``onnxruntime`` and ``tokenizers``.
     """
 
     def __init__(self, name: str, network: bytes, tokenizer: bytes, max_tokens: int = 128, batch_size: int = 64):
@@ -86,7 +125,9 @@ class TransformerModel:
         self.max_tokens = max_tokens
         self.batch_size = batch_size
         self.fingerprint = _digest(type(self).__name__, max_tokens, network, tokenizer)
-        self._files = SparkSession.active().sparkContext.broadcast((network, tokenizer))
+        spark = SparkSession.active()
+        threads = int(spark.conf.get("spark.task.cpus", "1"))
+        self._classifier = per_worker(spark, _Classifier, network, tokenizer, max_tokens, threads)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, max_tokens: int = 128, batch_size: int = 64) -> TransformerModel:
@@ -95,49 +136,13 @@ class TransformerModel:
         return cls(str(folder), network, tokenizer, max_tokens, batch_size)
 
     def logits(self, texts: DataFrame) -> DataFrame:
-        files, max_tokens, batch_size = self._files, self.max_tokens, self.batch_size
-        spark = texts.sparkSession
-        threads = int(spark.conf.get("spark.task.cpus", "1"))
+        classifier, batch_size, spark = self._classifier, self.batch_size, texts.sparkSession
 
         @F.pandas_udf(", ".join(f"{name} double" for name in LOGITS))
-        def classify(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            import onnxruntime
-            from tokenizers import Tokenizer
-
-            network_file, tokenizer_file = files.value
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = threads
-            providers = [name for name in _PROVIDERS if name in onnxruntime.get_available_providers()]
-            network = onnxruntime.InferenceSession(network_file, options, providers)
-            fields = {port.name: _ENCODING_FIELDS[port.name] for port in network.get_inputs()}
-
-            tokenizer = Tokenizer.from_buffer(tokenizer_file)
-            pad_id = (tokenizer.padding or {}).get("pad_id", tokenizer.token_to_id("<pad>") or 0)
-            tokenizer.no_padding()
-            tokenizer.enable_truncation(max_tokens)
-
-            for chunk in chunks:
-                encodings = tokenizer.encode_batch(chunk.tolist())
-                # Texts of similar length share a batch, so that little of it is padding.
-                by_length = np.argsort([len(encoding) for encoding in encodings], kind="stable")
-                scores = np.empty((len(chunk), len(LOGITS)))
-                for start in range(0, len(chunk), batch_size):
-                    members = by_length[start : start + batch_size]
-                    batch = [encodings[member] for member in members]
-                    for encoding in batch:
-                        encoding.pad(max(len(batch[-1]), 1), pad_id=pad_id)
-                    feed = {
-                        port: np.array([getattr(encoding, field) for encoding in batch], np.int64)
-                        for port, field in fields.items()
-                    }
-                    output = network.run(None, feed)[0]
-                    if output.shape != (len(batch), len(LOGITS)):
-                        raise ValueError(f"the text model must give three logits per text: {output.shape}")
-                    scores[members] = output
-                yield pd.DataFrame(scores, columns=LOGITS)
-
-        # Inference costs far more per byte than Spark assumes when it merges small partitions. The texts
-        # arrive partitioned by their key, so only a different expression makes Spark spread them again.
+        def classify(bodies: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame(classifier().logits(bodies.tolist(), batch_size), columns=LOGITS)
+
+        # Inference costs far more per byte than Spark assumes when it merges small partitions.
         partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         spread = texts.repartition(partitions, F.xxhash64("text_key"))
         return spread.select("text_key", classify("body").alias("logits")).select("text_key", "logits.*")

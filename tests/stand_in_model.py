@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
-_INT64, _DOUBLE = 7, 11
+_FLOAT, _INT64, _DOUBLE = 1, 7, 11
 
 
 def _varint(number: int) -> bytes:
@@ -43,30 +43,45 @@ def _node(operation: str, inputs: Sequence[str], output: str) -> bytes:
     return _message(*((1, name) for name in inputs), (2, output), (4, operation))
 
 
-def stand_in_model_files(weights: Sequence[Sequence]) -> dict[str, bytes]:
-    """``model.onnx`` and ``tokenizer.json`` for rows of a token followed by its weights."""
+def stand_in_model_files(weights: Sequence[Sequence], framed: bool = False) -> dict[str, bytes]:
+    """``model.onnx`` and ``tokenizer.json`` for rows of a token followed by its weights.
+
+    A ``framed`` model has the traits of real exports: texts are put between the tokens ``<s>`` and ``</s>``, which
+    need weights too, the last of them has a token type that doubles it, and the logits have single precision.
+    """
+    kind, precision = (_FLOAT, np.float32) if framed else (_DOUBLE, np.float64)
     vocabulary = {"<unk>": 0, "<pad>": 1, **{row[0]: number for number, row in enumerate(weights, 2)}}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="<unk>"))
     letters_only = normalizers.Replace(Regex("[^A-Za-z]+"), " ")
     tokenizer.normalizer = normalizers.Sequence([letters_only, normalizers.Lowercase()])
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    if framed:
+        markers = [(token, vocabulary[token]) for token in ("<s>", "</s>")]
+        tokenizer.post_processor = processors.TemplateProcessing("<s> $A </s>:1", special_tokens=markers)
 
     # The padding token has large weights, so any padding that is not masked shows in the result.
     width = len(weights[0]) - 1 if weights else 3
-    table = np.array([np.zeros(width), 50.0 * np.arange(width), *(row[1:] for row in weights)], np.float64)
+    table = np.array([np.zeros(width), 50.0 * np.arange(width), *(row[1:] for row in weights)], precision)
+    by_type = (
+        (1, _node("Gather", ["factor", "token_type_ids"], "emphasis")),
+        (1, _node("Mul", ["masked", "emphasis"], "typed")),
+        (5, _tensor("factor", np.array([[1], [2]], precision), kind)),
+        (11, _port("token_type_ids", _INT64, "batch", "tokens")),
+    )
     graph = _message(
         (1, _node("Gather", ["table", "input_ids"], "embedded")),
         (1, _node("Gather", ["switch", "attention_mask"], "mask")),
         (1, _node("Mul", ["embedded", "mask"], "masked")),
-        (1, _node("ReduceSum", ["masked", "axis"], "summed")),
+        *(by_type if framed else ()),
+        (1, _node("ReduceSum", ["typed" if framed else "masked", "axis"], "summed")),
         (1, _node("Squeeze", ["summed", "axis"], "logits")),
         (2, "word_weights"),
-        (5, _tensor("table", table, _DOUBLE)),
-        (5, _tensor("switch", np.array([[0.0], [1.0]]), _DOUBLE)),
+        (5, _tensor("table", table, kind)),
+        (5, _tensor("switch", np.array([[0], [1]], precision), kind)),
         (5, _tensor("axis", np.array([1], np.int64), _INT64)),
         (11, _port("input_ids", _INT64, "batch", "tokens")),
         (11, _port("attention_mask", _INT64, "batch", "tokens")),
-        (12, _port("logits", _DOUBLE, "batch", "classes")),
+        (12, _port("logits", kind, "batch", "classes")),
     )
     network = _message((1, 8), (7, graph), (8, _message((2, 17))))
     return {"model.onnx": network, "tokenizer.json": tokenizer.to_str().encode()}

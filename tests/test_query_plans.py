@@ -5,7 +5,11 @@ from functools import partial
 
 import pytest
 
+from mergecast.operators import integrity
+from mergecast.operators.feature_sets import SET_B
 from mergecast.plans import evaluation, explanation, exploration, features, leakage, sentiment, training
+from mergecast.plans.experiments import study_rows
+from mergecast.sources.tables import Tables
 from tests.exports import FEW_TREES
 from tests.support import all_plans, physical_plan
 
@@ -47,12 +51,45 @@ def test_scans_are_pruned_and_filtered(plans_of):
 
 
 def test_titles_and_descriptions_are_never_shuffled(plans_of):
-    shuffled = re.findall(r"\) Exchange\nInput.*", plans_of(training.design_matrix))
-    assert shuffled
-    assert not [inputs for inputs in shuffled if re.search(r"\b(title|body)#", inputs)]
+    plans = plans_of(training.design_matrix)
+    shuffled, texts = re.findall(r"\) Exchange\nInput.*", plans), re.findall(r"(title#\d+), (body#\d+)", plans)
+    assert shuffled and texts
+    assert not [inputs for inputs in shuffled for title, body in texts if title in inputs or body in inputs]
 
 
 @pytest.mark.parametrize("job", [evaluation.forward_validation, explanation.tree_shap], ids=lambda job: job.__name__)
 def test_rows_go_through_python_once_for_scoring(plans_of, job):
     plans = plans_of(partial(job, settings=FEW_TREES))
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plans, re.MULTILINE)) == 1
+
+
+def test_folds_add_no_shuffle_of_the_features(plans_of):
+    def wide_shuffles(protocols):
+        plans = plans_of(lambda *export: study_rows(features.Features.read(*export), SET_B.columns, protocols))
+        return len(re.findall(r"\) Exchange\nInput.*complexity_score", plans))
+
+    assert wide_shuffles(["time", "agst"]) == wide_shuffles([]) == 2
+
+
+def test_each_slice_of_an_auc_has_its_own_task(plans_of):
+    assert re.search(r"shufflepartitionidpassthrough\(.*_slice", plans_of(evaluation.roc_auc))
+    assert "hashpartitioning(_slice" not in plans_of(evaluation.roc_auc)
+
+
+def test_only_bodies_that_passed_the_filter_of_missing_digests_are_shuffled(plans_of):
+    plans = plans_of(sentiment.refresh_text_scores)
+    assert "SortAggregate" not in plans
+    for plan in plans.split("== Physical Plan =="):
+        if "pr_comments" in plan and re.search(r"\) Exchange\nInput.*body#", plan):
+            assert "bit_or" in plan
+
+
+def test_rows_are_filtered_before_they_are_shuffled_to_their_orphans(spark, small_export, like_a_cluster):
+    link = integrity.Link("pr_comments", "pr_id", "pull_request")
+    plan = physical_plan(integrity.audit_links(Tables(spark, small_export), [link]).broken_rows)
+    assert re.search(r"Join condition: .*_bits#", plan).start() < re.search(r"\) Exchange\nInput.*record#", plan).start()
+
+
+def test_busy_authors_are_found_without_the_repository_join(plans_of):
+    samples = [plan for plan in plans_of(features.repo_author_context).split("== Physical Plan ==") if "Sample" in plan]
+    assert len(samples) == 2 and not any("Join" in plan for plan in samples)

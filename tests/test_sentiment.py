@@ -1,5 +1,8 @@
 """Text models, and scoring each text once. All comments are made up."""
 
+import os
+import uuid
+
 import pyarrow as pa
 import pytest
 
@@ -8,8 +11,9 @@ from mergecast.operators.text_models import TransformerModel, WordWeightModel
 from mergecast.plans import sentiment, sentiment_sql
 from mergecast.settings import StudySettings
 from mergecast.sources.tables import InputError, Tables
-from mergecast.testing import stand_in_model_files
+from mergecast.workers import per_worker
 from tests.exports import WEIGHTS
+from tests.stand_in_model import stand_in_model_files
 from tests.support import assert_same_table, column_by, run_sql, write_export
 
 
@@ -30,8 +34,8 @@ def export_of(folder, *bodies, weights=WEIGHTS, **tables):
     return write_export(folder, **{"pr_comments": comments, "sentiment_weights": weights, **tables})
 
 
-def export_model(folder, weights):
-    for name, content in stand_in_model_files(weights).items():
+def export_model(folder, weights, framed=False):
+    for name, content in stand_in_model_files(weights, framed).items():
         (folder / name).write_bytes(content)
     return folder
 
@@ -100,3 +104,21 @@ def test_inference_is_spread_over_all_cores_even_for_little_text(spark, small_ex
 def test_an_exported_model_must_have_three_classes(spark, odd_export, tmp_path):
     with pytest.raises(Exception, match="three logits per text"):
         sentiment.pretrained_model_sentiment(spark, odd_export, export_model(tmp_path, [("good", 0.0, 1.0)]))
+
+
+def test_special_tokens_count_towards_the_limit_and_token_types_reach_the_network(spark, tmp_path):
+    model = export_model(tmp_path, [*WEIGHTS, ("<s>", 0.25, 0.0, 0.0), ("</s>", 0.0, 0.0, 8.0)], framed=True)
+    cut_short = "meh " * 125 + "good bad bad"
+    export = export_of(tmp_path / "export", cut_short, "good", "?")
+    scores = sentiment.score_texts(spark, export, StudySettings(text_model_dir=str(model)))
+    assert {row.body: row[2:5] for row in scores.collect()} == {
+        cut_short: (-0.25, 125, 17),
+        "good": (-0.25, 0, 17),
+        "?": (0.25, 0, 16),
+    }
+
+
+def test_a_worker_builds_a_model_once_for_all_its_tasks(spark):
+    model, n_tasks = per_worker(spark, uuid.uuid4), 8 * spark.sparkContext.defaultParallelism
+    seen = set(spark.sparkContext.range(n_tasks, numSlices=n_tasks).map(lambda _: (os.getpid(), model())).collect())
+    assert len(seen) == len(dict(seen)) < n_tasks
