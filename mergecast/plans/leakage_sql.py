@@ -65,3 +65,27 @@ FROM (
     GROUP BY p.id, p.decided_at) s""",
     sql.PRS,
 )
+
+POINT_IN_TIME_FEATURES = query(
+    f"""SELECT id, is_merged, known_prev_is_merged AS prev_is_merged, known_roll_merge_rate AS roll_merge_rate,
+    known_agent_rate AS agent_global_rate, known_agent_task_rate AS agent_task_rate,
+    coalesce(previous.tone, 0) AS prev_sentiment,
+    coalesce((SELECT avg(coalesce(tone, 0)) FROM looks WHERE looks.id = prs.id), 0) AS roll_sentiment,
+    coalesce(previous.reviewers, 0) AS prev_reviewer_cnt, coalesce(previous.requests, 0) AS event_review_requested
+FROM prs JOIN ({POINT_IN_TIME_MERGE_HISTORY}) USING (id) JOIN ({POINT_IN_TIME_AGENT_RATES}) USING (id)
+LEFT JOIN (FROM looks WHERE distance = 1) previous USING (id)""",
+    sql.PRS,
+    sql.TEXT_SCORES,
+    (
+        f"numbered AS (SELECT *, row_number() OVER ({sql.REPOSITORY_ORDER}) AS place FROM prs)",
+        """looks AS (
+    SELECT p.id, p.place - e.place AS distance,
+        (SELECT avg(polarity) FROM comments c JOIN text_scores USING (body)
+            WHERE c.pr_id = e.id AND epoch_us(c.created_at) < epoch_us(p.created_at)) AS tone,
+        (SELECT count(DISTINCT r.user_login) FROM pr_reviews r
+            WHERE r.pr_id = e.id AND epoch_us(r.submitted_at) < epoch_us(p.created_at)) AS reviewers,
+        (SELECT count(*) FROM pr_timeline t WHERE t.pr_id = e.id AND t.event = 'review_requested'
+            AND epoch_us(t.created_at) < epoch_us(p.created_at)) AS requests
+    FROM numbered p JOIN numbered e ON e.repo_id = p.repo_id AND p.place - e.place BETWEEN 1 AND 3)""",
+    ),
+)

@@ -88,7 +88,7 @@ def odd_tables(seed: int = 7, n_prs: int = 90) -> dict[str, list]:
         "pr_review_comments_v2": rows(
             150, lambda: (rng.randrange(99), pick([pr(), None]), pick(BODIES), maybe_moment(), pick([None, *range(9)]))
         ),
-        "pr_timeline": rows(150, lambda: (pr(), pick(events))),
+        "pr_timeline": rows(150, lambda: (pr(), pick(events), maybe_moment())),
         "related_issue": rows(60, lambda: (pr(), pick(issues))),
         "sentiment_weights": WEIGHTS,
     }

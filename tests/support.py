@@ -48,7 +48,7 @@ SCHEMAS = {
     "pr_reviews": {"id": _KEY, "pr_id": _KEY, "user_login": _TEXT, "state": _TEXT, "submitted_at": _TIME},
     "pr_comments": _COMMENT,
     "pr_review_comments_v2": {**_COMMENT, "pull_request_review_id": _KEY},
-    "pr_timeline": {"pr_id": _KEY, "event": _TEXT},
+    "pr_timeline": {"pr_id": _KEY, "event": _TEXT, "created_at": _TIME},
     "related_issue": {"pr_id": _KEY, "issue_id": _TEXT},
     "sentiment_weights": {"token": _TEXT, **dict.fromkeys(["w_negative", "w_neutral", "w_positive"], _COUNT)},
 }
