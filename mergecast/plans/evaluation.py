@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +29,7 @@ from mergecast.plans.experiments import (
     without_fold,
 )
 from mergecast.plans.features import Features
+from mergecast.plans.sentiment import configured_text_model
 from mergecast.plans.training import SIZE_AND_HISTORY_FEATURES, SIZE_FEATURES
 from mergecast.settings import DEFAULTS, StudySettings
 from mergecast.sources.keyed_table import KeyedTable
@@ -220,34 +220,14 @@ def boosting_curve(
     return curve.withColumn("is_best", flag(F.col("n_trees").isin(best)))
 
 
-def _run_fingerprint(data: TrainingData, trial: Trial) -> str:
-    """A token that changes with the settings, the trial, or any row's id, label, fold or features."""
-    inputs = F.transform(data.vector(trial.feature_set), nine_decimals)
-    row_hash = F.xxhash64("id", LABEL, fold_column(trial.cv_type), inputs).cast("decimal(38,0)")
-    checksum = tuple(data.rows.agg(F.count("*"), F.sum(row_hash)).first())
-    identity = (asdict(data.settings), trial, data.names(trial.feature_set), checksum)
-    return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
+def _run_fingerprint(features: Features, trial: Trial) -> str:
+    """A token that changes with the settings, the trial, the text model or any raw value behind the features.
 
-
-def resume_cross_validation(
-    data: TrainingData, trial: Trial, folder: str, folds_at_once: int = 3, stop_after: int | None = None
-) -> DataFrame:
-    """Make one attempt at the folds that have no result in ``folder`` yet, and return all stored results.
-
-    Results are stored as soon as a batch of ``folds_at_once`` folds is done, so a stop loses at most one
-    batch. They are filed under a fingerprint of settings and input, and no other run will find them.
-    ``stop_after`` ends the attempt after that many folds.
+    Derived values will not do, since their last bits depend on the order in which they were summed.
     """
-    schema = "fold int, attempt int, n_train bigint, n_test bigint, auc double"
-    path = child(folder, f"folds-{_run_fingerprint(data, trial)}")
-    results = KeyedTable(data.rows.sparkSession, path, ["fold"], schema)
-    attempt_of = dict(results.read().select("fold", "attempt").collect())
-    attempt = max(attempt_of.values(), default=0) + 1
-    missing = [fold for fold in range(data.settings.n_folds) if fold not in attempt_of][:stop_after]
-    for start in range(0, len(missing), folds_at_once):
-        batch = CrossValidation(data, [trial], missing[start : start + folds_at_once])
-        results.upsert(batch.fold_aucs().withColumn("attempt", F.lit(attempt)).coalesce(1))
-    return results.read()
+    settings, tables = features.settings, features.tables
+    text_model = configured_text_model(tables, settings).fingerprint if settings.text_model_dir else None
+    return hashlib.sha256(repr((asdict(settings), trial, text_model, tables.checksums())).encode()).hexdigest()[:32]
 
 
 def cross_validate_resume(
@@ -257,17 +237,23 @@ def cross_validate_resume(
     settings: StudySettings = DEFAULTS,
     feature_set: FeatureSet = SET_D,
     learner: str = "gb",
-    budgets: Sequence[int | None] = (2, None),
+    stop_after: int | None = None,
 ) -> DataFrame:
-    """Cross-validate one model in separate attempts, each of which picks up from the stored results.
+    """Cross-validate one model, fitting only the folds that have no result in ``output_dir`` yet.
 
-    An attempt fits at most as many folds as its entry in ``budgets``; ``None`` finishes the rest.
+    Each fold is stored as soon as it is done, under a fingerprint of settings and input that no other run will
+    find. ``stop_after`` ends this attempt after that many folds. Returns all stored results.
     """
-    data = TrainingData(Features.read(spark, input_dir, settings), [feature_set], [feature_set.cv_type])
-    trial = Trial(feature_set, learner, feature_set.cv_type)
-    folder = output_folder(spark, output_dir, "cross-validation")
-    results = [resume_cross_validation(data, trial, folder, stop_after=budget) for budget in budgets]
-    return results[-1]
+    features, trial = Features.read(spark, input_dir, settings), Trial(feature_set, learner, feature_set.cv_type)
+    data = TrainingData(features, [feature_set], [feature_set.cv_type])
+    path = child(output_folder(spark, output_dir, "cross-validation"), f"folds-{_run_fingerprint(features, trial)}")
+    schema = "fold int, attempt int, n_train bigint, n_test bigint, auc double"
+    results = KeyedTable(spark, path, ["fold"], schema, n_buckets=1)
+    attempt_of = dict(results.read().select("fold", "attempt").collect())
+    attempt = max(attempt_of.values(), default=0) + 1
+    for fold in [fold for fold in range(settings.n_folds) if fold not in attempt_of][:stop_after]:
+        results.upsert(CrossValidation(data, [trial], [fold]).fold_aucs().withColumn("attempt", F.lit(attempt)))
+    return results.read()
 
 
 def plain_scores(*names: str) -> dict[str, Column]:
