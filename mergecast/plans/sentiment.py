@@ -132,21 +132,3 @@ def refresh_text_scores(
     model = text_model or configured_text_model(tables, settings)
     store = sentiment.update_score_store(comments, model, output_folder(spark, output_dir, "text-scores"))
     return store.select("body", "scored_in_run", "polarity")
-
-
-def text_score_cache(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    settings: StudySettings = DEFAULTS,
-    text_model: TextModel | None = None,
-    cutoffs: tuple[str | None, ...] = ("2025-06-01T00:00:00Z", None, None),
-) -> DataFrame:
-    """Fill the score store in one run per cutoff and return it; ``scored_in_run`` shows what each run paid for.
-
-    By default a backfill up to June 2025 is followed by two full runs, the second of which scores nothing.
-    """
-    output_dir = output_folder(spark, output_dir, "text-scores")
-    model = text_model or configured_text_model(Tables(spark, input_dir), settings)
-    stores = [refresh_text_scores(spark, input_dir, output_dir, settings, model, cutoff) for cutoff in cutoffs]
-    return stores[-1]

@@ -27,10 +27,3 @@ FREQUENT_COMMENT_TEXTS = query(
 FROM text_scores QUALIFY n_comments * 1000 >= total_comments""",
     TEXT_SCORES,
 )
-
-TEXT_SCORE_CACHE = query(
-    """SELECT body, min(CASE WHEN created_at < TIMESTAMPTZ '2025-06-01 00:00:00+00' THEN 1 ELSE 2 END)
-    AS scored_in_run, polarity
-FROM comments JOIN text_scores USING (body) GROUP BY body, polarity""",
-    TEXT_SCORES,
-)
