@@ -8,7 +8,7 @@ lengths by one table lookup, with no branch per id.
 A store is a folder of three Parquet tables. Spark's writer commits them, so they work on any file
 system and a repeated task leaves no trace.
 
-- ``blocks``: runs of whole documents in ascending ``doc_id``, one file per shard. A row holds ``shard``,
+- ``blocks``: runs of whole documents in ascending ``doc_id``, in one folder per ``shard``. A row holds
   ``start`` (ids before it in the shard), ``doc_ids``, ``lengths`` and the ``control`` and ``data`` bytes.
 - ``vocabulary``: ``rank``, ``token_id`` and ``frequency``.
 - ``shards``: ``shard`` and ``shard_start`` (ids in all earlier shards). It is written last.
@@ -17,6 +17,7 @@ system and a repeated task leaves no trace.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -28,9 +29,14 @@ from pyspark.sql import functions as F
 from mergecast.llm.batches import offsets_of, pack, small_batches
 from mergecast.llm.corpus import texts_of
 from mergecast.llm.tokenization import ID_TYPE, Encoder, Tokenization
-from mergecast.sources.storage import child, output_folder, small_table
+from mergecast.sources.storage import child, output_folder, scratch_folder, small_table
 
-_BLOCKS = "shard int, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary"
+_BLOCKS = """
+    shard int, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary
+"""
+_DRAFTS = f"{_BLOCKS}, token_ids array<bigint>, frequencies array<bigint>"
+# Rows are megabytes wide, so row groups are kept to a few of them to bound a reader's memory.
+_WIDE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 # For each control byte the lengths of its four values, and for each length the bits that belong to a value.
@@ -60,59 +66,63 @@ def decode_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     return word_at_each_byte.take(offsets[:-1]) & _MASKS.take(lengths)
 
 
-def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder]) -> list[tuple[int, int]]:
-    """Each id that occurs with its count, commonest first. The tokenizer's vocabulary bounds their number."""
+def _rank_table(by_rank: np.ndarray) -> np.ndarray:
+    ranks = np.zeros(by_rank.max(initial=0) + 1, ID_TYPE)
+    ranks[by_rank] = np.arange(len(by_rank))
+    return ranks
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+
+
+def _as_batch(block: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{**block, "shard": np.int32(block["shard"])}])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(0, np.int64)
-        for batch in small_batches(batches):
-            counts = np.bincount(encoder().encode(batch["text"])[0], minlength=len(totals))
-            totals = counts + np.pad(totals, (0, len(counts) - len(totals)))
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"token_id": seen, "n": totals[seen]})
 
-    counts = texts.mapInArrow(count, "token_id bigint, n bigint").groupBy("token_id").sum("n")
-    return sorted(map(tuple, counts.collect()), key=lambda row: (-row[1], row[0]))
+def _draft(batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder]) -> Iterator[pa.RecordBatch]:
+    """Tokenize a shard into blocks that are coded by their own frequency order, and that carry their counts."""
+    start = 0
+    for batch in small_batches(batches):
+        ids, offsets = encoder().encode(batch["text"])
+        counts = np.bincount(ids)
+        by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        block = {"shard": TaskContext.get().partitionId(), "start": start, "n_ids": len(ids)}
+        block.update(doc_ids=batch["doc_id"].to_numpy(), lengths=np.diff(offsets))
+        block["control"], block["data"] = encode_values(_rank_table(by_rank).take(ids))
+        yield _as_batch({**block, "token_ids": by_rank, "frequencies": counts[by_rank]})
+        start += len(ids)
+
+
+def _recode(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Move draft blocks from their own frequency order to the corpus's."""
+    for block in _rows(batches):
+        own_ranks = decode_values(block["control"], block["data"], block["n_ids"])
+        block["control"], block["data"] = encode_values(ranks[block.pop("token_ids")].take(own_ranks))
+        yield _as_batch(block)
 
 
 def write_token_files(docs: DataFrame, tokenization: Tokenization, output_dir: str | None = None) -> str:
-    """Tokenize every whole ``text`` into a new store, and return the store's folder.
+    """Tokenize every whole ``text``, once, into a new store, and return the store's folder.
 
     An empty document holds the end id alone. Equally frequent ids are ranked in ascending order. Rows that
-    share a ``doc_id`` are stored one after another, ordered by text. The texts are tokenized twice, to count
-    and to write, so that no uncompressed copy of the ids is ever stored. An existing store is not replaced.
+    share a ``doc_id`` are stored one after another, ordered by text. An existing store is not replaced.
     """
     spark = docs.sparkSession
     folder = output_folder(spark, output_dir, "token_files")
-    texts, encoder = texts_of(docs), tokenization.encoder(spark)
-
-    frequencies = _frequencies(texts, encoder)
-    by_rank = np.array([token_id for token_id, _ in frequencies], np.int64)
-    rank_of = np.zeros(by_rank.max(initial=0) + 1, ID_TYPE)
-    rank_of[by_rank] = np.arange(len(by_rank))
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = 0
-        for batch in small_batches(batches):
-            ids, offsets = encoder().encode(batch["text"])
-            control, data = encode_values(rank_of.take(ids))
-            yield pa.record_batch(
-                {
-                    "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                    "start": [start],
-                    "n_ids": [len(ids)],
-                    "doc_ids": [batch["doc_id"].to_numpy()],
-                    "lengths": [np.diff(offsets)],
-                    "control": [control],
-                    "data": [data],
-                }
-            )
-            start += len(ids)
-
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    # Rows are megabytes wide, so row groups are kept to a few of them to bound a reader's memory.
-    layout = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-    in_order.mapInArrow(blocks, _BLOCKS).write.options(**layout).parquet(child(folder, "blocks"))
+    in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    with scratch_folder(spark, "token_drafts") as scratch:
+        drafts = in_order.mapInArrow(partial(_draft, encoder=tokenization.encoder(spark)), _DRAFTS)
+        drafts.write.options(**_WIDE_ROWS).parquet(child(scratch, "blocks"), compression="zstd")
+        drafts = spark.read.schema(_DRAFTS).parquet(child(scratch, "blocks"))
+
+        counts = drafts.select(F.inline(F.arrays_zip("token_ids", "frequencies"))).groupBy("token_ids")
+        # The tokenizer's vocabulary bounds the number of these rows.
+        frequencies = sorted(map(tuple, counts.sum("frequencies").collect()), key=lambda row: (-row[1], row[0]))
+        ranks = _rank_table(np.array([token_id for token_id, _ in frequencies], np.int64))
+        blocks = drafts.drop("frequencies").mapInArrow(partial(_recode, ranks=ranks), _BLOCKS)
+        writer = blocks.sortWithinPartitions("shard", "start").write.options(**_WIDE_ROWS).partitionBy("shard")
+        writer.parquet(child(folder, "blocks"), compression="none")
 
     ranked = [(rank, *row) for rank, row in enumerate(frequencies)]
     vocabulary = small_table(spark, ranked, "rank int, token_id bigint, frequency bigint")
@@ -136,21 +146,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     id_of = vocabulary["token_id"].to_numpy().astype(ID_TYPE)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(len(batch)):
-                [block] = batch.slice(index, 1).to_pylist()
-                ids = id_of.take(decode_values(block["control"], block["data"], block["n_ids"]))
-                offsets = offsets_of(block["lengths"])
-                yield pa.record_batch(
-                    {
-                        "doc_id": block["doc_ids"],
-                        "start": block["shard_start"] + block["start"] + offsets[:-1],
-                        "n_tokens": block["lengths"],
-                        "ids": pack(ids, offsets),
-                    }
-                )
-
-    # One row per file of the store.
+        for block in _rows(batches):
+            ids = id_of.take(decode_values(block["control"], block["data"], block["n_ids"]))
+            offsets = offsets_of(block["lengths"])
+            yield pa.record_batch(
+                {
+                    "doc_id": block["doc_ids"],
+                    "start": block["shard_start"] + block["start"] + offsets[:-1],
+                    "n_tokens": block["lengths"],
+                    "ids": pack(ids, offsets),
+                }
+            )
+
+    # One row per task that wrote the store.
     shards = F.broadcast(spark.read.parquet(child(folder, "shards")))
     located = _read_blocks(spark, folder).join(shards, "shard")
     return located.mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
