@@ -21,7 +21,7 @@ from mergecast.workers import per_worker
 
 ID_TYPE = "<u4"
 
-_MEMORY_BYTES = 160 << 20
+_MEMORY_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 130
 
 # The settings by which a tokenizer.json lower-cases text, drops white space and encodes each run of letters alone.
