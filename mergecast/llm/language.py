@@ -137,7 +137,8 @@ def language_of(model: LanguageModel, column: str = "text") -> Column:
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, repeated ones too, as described for ``language_of``."""
-    return identified(docs, "doc_id", "text").select("doc_id", language_of(model).alias("found")).select("doc_id", "found.*")
+    predicted = identified(docs, "doc_id", "text").withColumn("found", language_of(model))
+    return predicted.select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:

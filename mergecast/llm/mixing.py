@@ -136,9 +136,8 @@ def mix_sources(
     demands = [n_slots // period * len(turns) + bisect_left(turns, (n_slots % period,)) for turns in schedule]
 
     # Both tables have at most one row per slot of the period.
-    plan = small_table(
-        spark, zip(range(len(quotas)), quotas, supplies, demands), "stream int, quota bigint, supply bigint, demand bigint"
-    )
+    per_stream = zip(range(len(quotas)), quotas, supplies, demands)
+    plan = small_table(spark, per_stream, "stream int, quota bigint, supply bigint, demand bigint")
     timetable = small_table(
         spark,
         [(stream, turn, *times) for stream, turns in enumerate(schedule) for turn, times in enumerate(turns)],

@@ -14,7 +14,8 @@ from mergecast.llm.corpus import texts_of
 from mergecast.llm.packing_plan import Pattern, plan_sequences
 from mergecast.llm.tokenization import Tokenization
 from mergecast.operators.ordering import with_position
-from mergecast.sources.storage import materialize, small_table
+from mergecast.sources.reports import write_table
+from mergecast.sources.storage import child, materialize, output_folder, scratch_folder, small_table
 
 CAPACITY = 2048
 
@@ -104,3 +105,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
         )
     )
+
+
+def write_sequences(
+    docs: DataFrame, tokenization: Tokenization, output_dir: str | None = None, capacity: int = CAPACITY
+) -> DataFrame:
+    """Cut, pack and assemble documents into ``sequences.parquet``.
+
+    The ids wait in compressed files while the bare pieces are placed, so they take no part in the ranking.
+    """
+    spark = docs.sparkSession
+    with scratch_folder(spark, "pieces") as scratch:
+        pieces = cut_into_pieces(docs, tokenization, capacity).withColumn("key", F.monotonically_increasing_id())
+        pieces.write.parquet(child(scratch, "pieces"), compression="zstd")
+        pieces = spark.read.parquet(child(scratch, "pieces"))
+        packed = pack_pieces(pieces.drop("ids"), capacity).join(pieces.select("key", "ids"), "key")
+        return write_table(assemble_sequences(packed), output_folder(spark, output_dir, "sequences"), "sequences")

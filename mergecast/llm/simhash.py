@@ -62,8 +62,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            values = [fingerprint(text, shingle_words) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.array(values, np.uint64).view(np.int64)})
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            values = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
 
     return texts_of(docs).mapInArrow(compute, "doc_id bigint, fingerprint bigint")
 

@@ -64,7 +64,8 @@ def test_without_labels_nothing_is_toxic_and_every_text_is_kept(spark):
     assert column_by(grade_toxicity(docs, toxicity_model), "doc_id", "expected_severity") == {1: 0, 2: 0}
     assert grade_toxicity(nothing, toxicity_model).count() == 0
 
-    model, site = quality.fit_quality_model(nothing, labels_table(spark, [], "quality")), (F.col("source"), F.col("lang"))
+    model = quality.fit_quality_model(nothing, labels_table(spark, [], "quality"))
+    site = F.col("source"), F.col("lang")
     assert column_by(quality.rate_quality(docs, model, *site), "doc_id", "kept") == {1: True, 2: False}
     assert quality.rate_quality(nothing, model, *site).count() == 0
 
@@ -88,7 +89,8 @@ def test_held_out_junk_is_dropped_and_a_site_sways_equal_texts(spark, like_a_clu
     twins = [(900 + n, "Kaki tota | KAKI", "aa", host) for n, host in enumerate(["h0", "unseen", "h1"])]
     labels = labels_table(spark, [(doc_id, int(good[doc_id])) for doc_id in range(100, 300)] + [(300, None)], "quality")
     docs = odd_documents(spark, *rows, *twins)
-    rated = quality.rate_quality(docs, quality.fit_quality_model(docs, labels), F.col("source"), F.col("lang")).collect()
+    model = quality.fit_quality_model(docs, labels)
+    rated = quality.rate_quality(docs, model, F.col("source"), F.col("lang")).collect()
 
     assert len(rated) == len(odd_rows()) + 403 and all(0 <= row.quality_score <= 1 for row in rated)
     assert {row.doc_id: row.kept for row in rated if row.doc_id in good} == good
@@ -113,7 +115,8 @@ def test_site_priors_are_the_posterior_means_of_the_nested_model(spark):
     shared = spread.hosts * same_host + spread.paths * same_path
     for row in range(0, len(found), 60):
         others = np.arange(len(found)) != row
-        pull = np.linalg.solve(shared[others][:, others] + np.eye(others.sum()), found.text_quality[others] - spread.mean)
+        covariance = shared[others][:, others] + np.eye(others.sum())
+        pull = np.linalg.solve(covariance, found.text_quality[others] - spread.mean)
         assert found.host_quality[row] == pytest.approx(spread.mean + spread.hosts * same_host[row, others] @ pull)
         assert found.path_quality[row] == pytest.approx(spread.mean + shared[row, others] @ pull)
 

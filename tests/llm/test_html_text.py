@@ -15,6 +15,7 @@ BODY = "".join(f"<p>{line}</p>" for line in LINES)
 LINKS = "".join(f'<li><a href="/{number}">Section number {number}</a>' for number in range(12))
 STORY = "\n".join(["The title", *LINES])
 REMARKS = "<p>" + "A reader has a lot to say. " * 200 + "</p>"
+SOUP = "< > </ <p> <div> </div> <a> <li> <td> <![ <!-- --> &# ; <script> <article> <h1> <nav> x".split()
 
 PAGES = {
     "semantic": f"""<html><head><title>Site</title><style>p {{}}</style><script>var end = "</p>";</script></head>
@@ -60,7 +61,7 @@ def test_deep_nesting():
     assert main_text("<div><span>" * 20_000 + "deep" + "</b>" * 20_000) == "deep"
 
 
-@given(st.lists(st.sampled_from("< > </ <p> <div> </div> <a> <li> <td> <![ <!-- --> &# ; <script> <article> x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mergecast.llm import jobs, jobs_sql, quality, toxicity
+from mergecast.llm.__main__ import main
 from mergecast.llm.corpus import keep_documents, read_table
+from mergecast.llm.token_files import read_token_files
 from tests.llm.corpora import SYLLABLES, documents, odd_documents, prose, sorted_rows
 from tests.support import assert_same_table
 
@@ -24,7 +26,8 @@ def test_exact_duplicates_agree_with_sql(spark, medium_export):
 
 
 def test_held_out_languages(spark, medium_export):
-    rows = jobs.language_id(spark, medium_export).join(read_table(spark, medium_export, "documents"), "doc_id").collect()
+    docs = read_table(spark, medium_export, "documents")
+    rows = jobs.language_id(spark, medium_export).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
@@ -35,12 +38,19 @@ def test_held_out_toxicity_and_quality(spark, large_export):
     known, unseen = labels.where(~jobs.held_out()), docs.where(jobs.held_out()).repartition(4)
     graded = toxicity.grade_toxicity(unseen, toxicity.fit_toxicity_model(docs, known))
     rated = quality.rate_quality(unseen, quality.fit_quality_model(docs, known), F.col("source"), F.col("lang"))
-    rows = labels.join(graded.select("doc_id", graded.toxic.alias("flagged")), "doc_id").join(rated, "doc_id").toPandas()
+    rows = labels.join(graded.withColumnRenamed("toxic", "flagged"), "doc_id").join(rated, "doc_id").toPandas()
     false_alarms, recall = rows.groupby("toxic").flagged.mean()
     assert false_alarms <= 0.005 and recall >= 0.93
     assert rows.groupby("quality").kept.mean().tolist() == pytest.approx([0, 1], abs=0.02)
 
 
+def test_the_command_line_stores_a_job_and_its_files(spark, small_export, tmp_path):
+    main(["token_id_files", "--input-dir", small_export, "--output-dir", str(tmp_path)])
+    n_docs = read_table(spark, small_export, "documents").count()
+    assert read_table(spark, tmp_path, "token_id_files").count() == n_docs
+    assert read_token_files(spark, tmp_path / "token_id_files").count() == n_docs
+
+
 def test_of_rows_that_share_an_id_the_longest_is_kept(spark):
     docs = documents(spark, [(1, "short"), (1, "the longest"), (1, None), (2, None), (2, None), (3, "unwanted")])
     assert sorted_rows(keep_documents(docs, docs.where("doc_id < 3")).select("doc_id", "text")) == [
