@@ -256,7 +256,7 @@ def _blocks(table: DataFrame, edges: Sequence[Sequence[np.ndarray]], teams: Sequ
                 rows, parts = batch.slice(start, MAX_BLOCK_ROWS), []
                 for own_edges, trains in zip(edges, as_matrix(rows["trains"]).T):
                     features, _, *others = rows.filter(trains).columns
-                    bins = np.array([np.searchsorted(*pair) for pair in zip(own_edges, as_matrix(features).T)], np.uint8)
+                    bins = np.array(list(map(np.searchsorted, own_edges, as_matrix(features).T)), np.uint8)
                     parts.append([bins.tobytes(), *(part.to_numpy(zero_copy_only=False).tobytes() for part in others)])
                 yield pa.record_batch({"parts": [parts]})
 

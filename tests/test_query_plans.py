@@ -87,7 +87,8 @@ def test_only_bodies_that_passed_the_filter_of_missing_digests_are_shuffled(plan
 def test_rows_are_filtered_before_they_are_shuffled_to_their_orphans(spark, small_export, like_a_cluster):
     link = integrity.Link("pr_comments", "pr_id", "pull_request")
     plan = physical_plan(integrity.audit_links(Tables(spark, small_export), [link]).broken_rows)
-    assert re.search(r"Join condition: .*_bits#", plan).start() < re.search(r"\) Exchange\nInput.*record#", plan).start()
+    filtering, shuffling = re.search(r"Join condition: .*_bits#", plan), re.search(r"\) Exchange\nInput.*record#", plan)
+    assert filtering.start() < shuffling.start()
 
 
 def test_busy_authors_are_found_without_the_repository_join(plans_of):
