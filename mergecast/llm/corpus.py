@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mergecast.sources.storage import child
+from mergecast.sources.storage import child, spread
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table for work that costs far more than reading. One of very few files is dealt out to all cores."""
+    return spread(read_table(spark, folder, name))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is null, with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

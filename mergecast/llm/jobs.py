@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergecast.llm import language, mixing, packing, quality, token_files, toxicity
-from mergecast.llm.corpus import read_table
+from mergecast.llm.corpus import read_spread, read_table
 from mergecast.llm.embedding_dedup import embedding_duplicates
 from mergecast.llm.exact_dedup import exact_duplicates
 from mergecast.llm.html_text import extract_main_text
@@ -45,13 +45,13 @@ def embedding_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles are linked by at most two differing bits."""
-    return simhash_duplicates(read_table(spark, input_dir, "documents"))
+    return simhash_duplicates(read_spread(spark, input_dir, "documents"))
 
 
 def toxicity_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn from the labelled documents, and give every document its expected severity from 0 to 3."""
-    docs = read_table(spark, input_dir, "documents")
-    return toxicity.grade_toxicity(docs, toxicity.fit_toxicity_model(docs, read_table(spark, input_dir, "labels")))
+    model = toxicity.fit_toxicity_model(*(read_table(spark, input_dir, name) for name in ("documents", "labels")))
+    return toxicity.grade_toxicity(read_spread(spark, input_dir, "documents"), model)
 
 
 def token_id_files(
@@ -65,14 +65,14 @@ def token_id_files(
 
 def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict them for all."""
-    docs = read_table(spark, input_dir, "documents")
-    found = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out())))
+    model = language.fit_language_model(read_table(spark, input_dir, "documents").where(~held_out()))
+    found = language.identify_languages(read_spread(spark, input_dir, "documents"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def best_fit_packing(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as can be found, one row per piece."""
-    return packed_pieces(read_table(spark, input_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_spread(spark, input_dir, "documents"), tokenizer_dir)
 
 
 def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_table(spark, input_dir, "pages"))
+    return extract_main_text(read_spread(spark, input_dir, "pages"))
 
 
 def exact_dedup(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -96,6 +96,6 @@ def quality_rating(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The documents have no URL, so the source stands for the host, and the language for the section within it.
     """
-    docs = read_table(spark, input_dir, "documents")
-    model = quality.fit_quality_model(docs, read_table(spark, input_dir, "labels"))
+    model = quality.fit_quality_model(*(read_table(spark, input_dir, name) for name in ("documents", "labels")))
+    docs = read_spread(spark, input_dir, "documents")
     return quality.rate_quality(docs, model, host=F.col("source"), path=F.col("lang"))
