@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mergecast.llm import jobs, language, mixing
-from mergecast.llm.corpus import keep_documents, read_table
+from mergecast.llm.corpus import keep_documents, read_spread, read_table
 from mergecast.llm.exact_dedup import exact_duplicates
 from mergecast.llm.simhash import simhash_duplicates
 from mergecast.sources.storage import child, output_folder, scratch_folder
@@ -58,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take ``documents`` through all stages. Each result is stored as ``<stage>.parquet`` in a new ``output_dir``."""
     folder = output_folder(spark, output_dir, "corpus_pipeline")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(child(folder, f"{name}.parquet"))
         docs = read_table(spark, folder, name)
