@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from mergecast.llm.corpus import identified, whole_text
 from mergecast.llm.html_tree import BREAK, CONTAINERS, HEADINGS, TEXT, Node, parse
 
-# A further part of the content needs this share of the best density sum, which a lone notice does not have.
+# A further box needs this share of the best density sum, which a lone notice does not have.
 _LEAST_SHARE = 0.3
-# An article with less than this share of the page's text is taken for a teaser.
-_LEAST_ARTICLE = 0.05
+# What surrounds a title is a teaser or a masthead unless it has this share of the page's text, and, unless it
+# is marked as an article, this many characters.
+_LEAST_ARTICLE_SHARE = 0.02
+_LEAST_ARTICLE_CHARS = 200
 # A box inside the content with more than this share of its characters in links is a list of links.
 _MOST_LINKS = 0.7
+_PROSE = HEADINGS | {"p"}
 
 
 def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
@@ -62,27 +65,43 @@ class _Page:
                 self.density_sum[nodes[index].parent] += self.density[index]
         self.containers = [index for index in counted if nodes[index].tag in CONTAINERS and self.chars[index]]
 
-    def path_to(self, index: int) -> list[int]:
+    def path_to(self, index: int) -> Iterator[int]:
         """A node and its ancestors, up to the body."""
-        path = [index]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        return path
-
-    def _candidates(self) -> list[int]:
-        """The containers that may be content: those of the article with the page's title, if that is no mere teaser."""
-        titles = (index for index, node in enumerate(self.nodes) if node.tag == "h1" and self.chars[index])
-        for index in self.path_to(next(titles, 0)):
-            if self.nodes[index].tag == "article" and self.chars[index] >= _LEAST_ARTICLE * self.chars[0]:
-                return [inner for inner in self.containers if index <= inner < self.nodes[index].end]
-        return self.containers
+        yield index
+        while index:
+            index = self.nodes[index].parent
+            yield index
+
+    def _titled_articles(self) -> Iterator[int]:
+        """For each main heading, the innermost ancestor below the body with enough other text to be its article."""
+        visited = {0}
+        for title in (index for index, node in enumerate(self.nodes) if node.tag == "h1" and self.chars[index]):
+            for index in takewhile(lambda ancestor: ancestor not in visited, self.path_to(title)):
+                visited.add(index)
+                tag, prose = self.nodes[index].tag, self.chars[index] - self.link_chars[index] - self.chars[title]
+                is_long = tag == "article" or prose >= _LEAST_ARTICLE_CHARS
+                if tag in CONTAINERS and is_long and prose >= _LEAST_ARTICLE_SHARE * self.chars[0]:
+                    yield index
+                    break
+
+    def _continues(self, index: int, best: int, scope: int) -> bool:
+        """Whether a container is another part of the same text as the densest one.
+
+        It must be of the same make, and either be a named part of the same article or a weighty sibling.
+        """
+        ours, theirs = self.nodes[index], self.nodes[best]
+        named = bool(ours.classes) or ours.tag == "section"
+        in_article = 0 < scope < index < self.nodes[scope].end
+        weighty = ours.parent == theirs.parent and self.density_sum[index] >= _LEAST_SHARE * self.density_sum[best]
+        return (ours.tag, ours.classes) == (theirs.tag, theirs.classes) and (named and in_article or weighty)
 
     def content_roots(self) -> list[int]:
-        """The subtrees that make up the content. Where the page marks its article, that sets their bounds."""
-        candidates = self._candidates()
+        """The subtrees that make up the content. They are sought in the article around the title, if there is one."""
+        scope = max(self._titled_articles(), key=self.chars.__getitem__, default=0)
+        candidates = [index for index in self.containers if scope <= index < self.nodes[scope].end]
         # Of equal sums the later wins, which is the inner one if they nest.
         best = max(candidates, key=lambda index: (self.density_sum[index], index))
-        path = self.path_to(best)
+        path = list(self.path_to(best))
         for index in path:
             if self.nodes[index].tag == "article":
                 return [index]
@@ -91,17 +110,21 @@ class _Page:
         reached = [True] * len(self.nodes)
         for index, node in enumerate(self.nodes):
             reached[index] = reached[node.parent] and self.density[index] >= threshold
-        least_sum = _LEAST_SHARE * self.density_sum[best]
-        further = {index for index in candidates if reached[index] and self.density_sum[index] >= least_sum}
+        further = {index for index in self.containers if reached[index] and self._continues(index, best, scope)}
         roots = sorted({best} | further.difference(path))
-        return self._heading_before(roots[0]) + roots
-
-    def _heading_before(self, root: int) -> list[int]:
-        """The heading that stands right before the content, as a title does outside the text's own box."""
-        before = (index for index in range(root - 1, 0, -1) if self.nodes[index].tag == TEXT and self.chars[index])
+        return sorted([*roots, *self._lead_in(roots[0], scope)])
+
+    def _lead_in(self, root: int, scope: int) -> list[int]:
+        """The headings and paragraphs before the content's own box: from the article's title on, or one heading."""
+        before = [index for index in range(scope, root) if self.nodes[index].tag in _PROSE and self.chars[index]]
+        tags = [self.nodes[index].tag for index in before]
+        if scope:
+            return before[tags.index("h1") :] if "h1" in tags else []
         has_title = any(node.tag == "h1" for node in self.nodes[root : self.nodes[root].end])
-        headings = [index for index in self.path_to(next(before, 0)) if self.nodes[index].tag in HEADINGS]
-        return [] if has_title else headings[:1]
+        if has_title or not before or tags[-1] not in HEADINGS:
+            return []
+        between = range(self.nodes[before[-1]].end, root)
+        return [] if any(self.nodes[index].tag == "li" and self.chars[index] for index in between) else before[-1:]
 
     def content(self) -> Iterator[Node]:
         """The content's texts and breaks in page order, without the boxes of links inside it."""

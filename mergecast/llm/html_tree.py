@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterable
+from html import unescape
 
 TEXT, BREAK = "#text", "#break"
 
@@ -37,11 +38,26 @@ _DESCRIPTIONS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a tag or a declaration. As in browsers, one that is left open runs to the end of the page. The standard
+# library's parser is not used because it takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | (?P<closing>/?) (?P<tag>[A-Za-z][^\s/>]*+)
+             (?P<attributes>(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
+           | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements whose insides are no markup, and what ends them.
+_RAW_TEXT = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# Eight digits are beyond the last code point already, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+
 
 class Node:
     """An element, a run of text or a break between blocks. Its descendants follow it in the list, up to ``end``."""
 
-    __slots__ = ("tag", "parent", "text", "end", "in_link", "excluded", "suspect")
+    __slots__ = ("tag", "parent", "text", "end", "in_link", "classes", "excluded", "suspect")
 
     def __init__(self, tag: str, parent: int, end: int, text: str = "", in_link: bool = False):
         self.tag = tag
@@ -49,57 +65,76 @@ class Node:
         self.end = end
         self.text = text
         self.in_link = in_link
+        self.classes = ""
         self.excluded = self.suspect = False
 
 
-class _Builder(HTMLParser):
+class _Builder:
     """Node 0 stands for the body, whether or not the page has one."""
 
     def __init__(self):
-        super().__init__()
         self.nodes = [Node("body", 0, 1)]
         self._open = [0]
-        self._n_open = Counter()
+        self._open_by_tag = defaultdict(list)
+
+    def read(self, html: str) -> list[Node]:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closing"]:
+                self._end(tag)
+            elif tag not in ("", "html", "head", "body"):
+                self._start(tag, markup["attributes"])
+                if markup["attributes"][-2:].lstrip("\"' \t\n") == "/":
+                    self._end(tag)
+                elif tag in _RAW_TEXT:
+                    position = _RAW_TEXT[tag].search(html, position).start()
+        self._text(html[position:])
+        for index in self._open:
+            self.nodes[index].end = len(self.nodes)
+        return self.nodes
 
     def _add(self, tag: str, text: str = "") -> Node:
-        self.nodes.append(Node(tag, self._open[-1], len(self.nodes) + 1, text, self._n_open["a"] > 0))
+        self.nodes.append(Node(tag, self._open[-1], len(self.nodes) + 1, text, bool(self._open_by_tag["a"])))
         return self.nodes[-1]
 
-    def _end_innermost(self) -> str:
-        node = self.nodes[self._open.pop()]
-        node.end = len(self.nodes)
-        self._n_open[node.tag] -= 1
-        if node.tag in _BLOCKS:
-            self._add(BREAK)
-        return node.tag
-
-    def _end_sibling(self, names: set[str]) -> None:
-        for index in reversed(self._open):
-            if self.nodes[index].tag in names:
-                self.handle_endtag(self.nodes[index].tag)
-            if self.nodes[index].tag in names | _SCOPES:
-                return
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+    def _text(self, raw: str) -> None:
+        if raw:
+            self._add(TEXT, unescape(_LONG_NUMBER.sub(r"&#\1", raw)))
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((index for tag in tags for index in self._open_by_tag[tag][-1:]), default=0)
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "a":
-            self.handle_endtag("a" if tag == "a" else "p")
-        if any(self._n_open[name] for name in _ENDED_BY.get(tag, ())):
-            self._end_sibling(_ENDED_BY[tag])
+            self._end("a" if tag == "a" else "p")
+        if tag in _ENDED_BY and (sibling := self._innermost(_ENDED_BY[tag])) > self._innermost(_SCOPES):
+            self._end(self.nodes[sibling].tag)
         if tag in _BLOCKS or tag == "br":
             self._add(BREAK)
         node = self._add(tag)
         if tag not in _VOID:
-            self._judge(node, {name: value or "" for name, value in attrs})
+            self._judge(node, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
             self._open.append(len(self.nodes) - 1)
-            self._n_open[tag] += 1
+            self._open_by_tag[tag].append(len(self.nodes) - 1)
+
+    def _end(self, tag: str) -> None:
+        """End the innermost open element of that name, if there is one, and all that is still open inside it."""
+        for index in self._open_by_tag[tag][-1:]:
+            while self._open[-1] >= index:
+                node = self.nodes[self._open.pop()]
+                node.end = len(self.nodes)
+                self._open_by_tag[node.tag].pop()
+                if node.tag in _BLOCKS:
+                    self._add(BREAK)
 
     def _judge(self, node: Node, attributes: dict[str, str]) -> None:
-        in_content = self._n_open["article"] or self._n_open["main"]
+        in_content = self._open_by_tag["article"] or self._open_by_tag["main"]
         node.excluded = node.tag in _NEVER_CONTENT or node.tag == "header" and not in_content
         node.suspect = node.tag == "form"
         if attributes:
+            node.classes = attributes.get("class", "")
             hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
             node.excluded |= hidden or bool(_INVISIBLE.search(attributes.get("style", "")))
             # A heading's id usually repeats its words.
@@ -107,25 +142,7 @@ class _Builder(HTMLParser):
             names = _DESCRIPTIONS.sub("", " ".join(attributes.get(name, "") for name in naming))
             words = {word.lower() for word in _NAME_PARTS.findall(names)}
             named = words & _SURROUNDINGS or not in_content and words & _PAGE_HEADERS
-            node.suspect |= bool(named) and not self._n_open["pre"]
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._n_open[tag]:
-            while self._end_innermost() != tag:
-                pass
-
-    def handle_data(self, data: str) -> None:
-        self._add(TEXT, data)
-
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. Older Pythons raise an error on unknown kinds."""
-        return self.parse_bogus_comment(start)
-
-    def finish(self) -> list[Node]:
-        self.close()
-        for index in self._open:
-            self.nodes[index].end = len(self.nodes)
-        return self.nodes
+            node.suspect |= bool(named) and not self._open_by_tag["pre"]
 
 
 def parse(html: str) -> list[Node]:
@@ -134,9 +151,7 @@ def parse(html: str) -> list[Node]:
     A form, or an element named like a sidebar, is spared if it wraps the main heading and most of the text.
     Nothing is recursive, so any depth of nesting is fine.
     """
-    builder = _Builder()
-    builder.feed(html.removeprefix("\ufeff"))
-    nodes = builder.finish()
+    nodes = _Builder().read(html.removeprefix("\ufeff"))
 
     n_chars, holds_title = [0] * len(nodes), [node.tag in ("h1", "main") for node in nodes]
     for index in range(len(nodes) - 1, 0, -1):

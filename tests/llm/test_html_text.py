@@ -33,6 +33,10 @@ PAGES = {
     "sections": f"<article><h1>The title</h1><section>{BODY}</section></article><div>{LINES[0]}</div>",
     "long comments": f'<div class="post"><h1>The title</h1>{BODY}</div><div id="userComments">{REMARKS}</div>',
     "long unnamed comments": f"<article><h1>The title</h1>{BODY}</article><div>{REMARKS}</div>",
+    "meaningless names": f"""<div class="k1"><h1><a href="/">Site</a></h1>Our motto<ul>{LINKS}</ul></div>
+        <div class="k2"><div class="k3"><h1>The title</h1>{BODY}</div><div class="k4">{BODY}</div></div>
+        <div class="k5">{f'<div class="k6"><a href="/u">Someone</a>{REMARKS}</div>' * 3}</div>""",
+    "a lesser heading": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div><h2>The title</h2><div>{BODY}</div></div>",
     "clutter inside": f"""<article><h1>The title</h1><div class="ad-slot">Buy now</div><p hidden>Secret</p>{BODY}
         <ul>{LINKS}</ul><form><p>Join our list<input></form><p style="display: none">Secret</article>""",
     "wrapped in a form": f"""<form><div class="has-sidebar"><div><h1>The title</h1>{BODY}</div>
@@ -45,6 +49,12 @@ def test_the_article_is_found(name):
     assert main_text(PAGES[name]) == STORY
 
 
+def test_a_lead_and_a_short_last_part_belong_to_the_article_but_other_boxes_do_not():
+    page = f"""<ul>{LINKS}</ul><div><h1>The title</h1><div>By <a href="/u">Someone</a></div><p>The lead.
+        <div class="k1">{BODY * 3}</div><div class="k2">{LINES[0]}</div><div class="k1"><p>{LINES[3]}</div></div>"""
+    assert main_text(page).split("\n") == ["The title", "The lead.", *LINES * 3, LINES[3]]
+
+
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(300 / 280 * 20 + 0.25 * 300 + math.e)
     assert composite_density(300, 20, 5, 2, 0.25) == pytest.approx(60 * math.log(300 / 20 * 5 / 2) / math.log(base))
@@ -57,8 +67,14 @@ def test_references_white_space_and_unclosed_tags():
     assert main_text(page) == "A &amp; B é🚀\ninline link 1 < 2\nSo."
 
 
-def test_deep_nesting():
-    assert main_text("<div><span>" * 20_000 + "deep" + "</b>" * 20_000) == "deep"
+def test_markup_inside_attributes_comments_and_scripts():
+    page = """<?xml?><P title="a > b" x='<p>'>One<!-- <p>no --><!--><SCRIPT>"</p></scripts>"</Script ><svg/> two"""
+    assert main_text(page) == "One two"
+
+
+@pytest.mark.parametrize("piece", ["<div><span>", "</b>", "<a ", "<!--", "<h1>", "<li><ul><i>", "<script></scr"])
+def test_deep_or_unfinished_markup(piece):
+    assert main_text("<p>Text &#" + "9" * 5000 + piece * 20_000) == "Text \ufffd"
 
 
 @given(st.lists(st.sampled_from(SOUP)))
