@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergecast.llm import gru
-from mergecast.llm.batches import ranges, text_spans, unpack
+from mergecast.llm.batches import ranges, spans, text_spans, unpack
 from mergecast.llm.corpus import identified, lottery, whole_text
 from mergecast.operators.joins import join_lookup
 from mergecast.sources.storage import materialize
@@ -18,7 +18,8 @@ from mergecast.sources.storage import materialize
 UNDETERMINED = "und"
 
 _WINDOW = 128
-_WINDOWS_AT_ONCE = 2048
+# Windows times languages in one batch, which bounds the memory for their probabilities.
+_LABELS_AT_ONCE = 8192
 _TRAINING_WINDOW = 48
 _TRAINING_BATCH = 64
 # Each byte as the network sees it: A to Z are lower-cased.
@@ -58,8 +59,7 @@ class LanguageModel:
         owners = np.repeat(np.arange(len(texts)), n_windows)
         starts = offsets[owners] + _WINDOW * ranges(np.zeros_like(n_windows), n_windows)
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-            block = slice(first, first + _WINDOWS_AT_ONCE)
+        for block in spans(np.full(len(owners), len(self.languages)), _LABELS_AT_ONCE):
             windows = _windows(data, starts[block], offsets[owners[block] + 1], _WINDOW)
             probabilities = gru.label_positions(self.network, windows)
             decidedness = np.einsum("tcw,tcw->tw", probabilities, probabilities) - 0.99 / len(self.languages)
