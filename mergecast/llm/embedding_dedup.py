@@ -6,6 +6,10 @@
    *tiles* of bounded size, so a crowded bucket spreads over many tasks, and only then get their vectors.
 4. A tile compares its vectors by a matrix product. A pair may meet in several buckets and counts only in the
    first. Tiles give out link counts per node and a spanning forest, never the pairs themselves.
+
+A huge group of near copies would still take time by the square of its size. So the nodes within half the
+threshold angle of a crowded bucket's centre form a *clique*: by the triangle inequality all its pairs are
+linked, and its members are compared with outsiders only.
 """
 
 from __future__ import annotations
@@ -13,17 +17,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergecast.functions.numbers import flag, or_zero
 from mergecast.llm.batches import group_offsets, spans, whole_groups
 from mergecast.llm.components import connected_components, stars
 from mergecast.llm.corpus import identified
 from mergecast.llm.cross_polytope import HashFamily, padded_width, tuned_family, unit_vectors
+from mergecast.operators.arrays import sum_over_batches
 from mergecast.operators.joins import join_lookup
 from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import materialize, spread
@@ -33,10 +40,27 @@ THRESHOLD = 0.95
 _BUCKET = ["length", "table", "bucket"]
 _TILE = [*_BUCKET, "tile_row", "tile_column"]
 _PAIRS_AT_ONCE = 1 << 20
+_MAX_CLIQUES = 1024
+_NO_CLIQUE = _MAX_CLIQUES
 
 Families = Mapping[int, HashFamily]
 
 
+class _Centres(NamedTuple):
+    """The centres of the cliques, most crowded first: each one's number of components, and its padded direction."""
+
+    lengths: np.ndarray
+    directions: np.ndarray
+
+    def cliques(self, units: np.ndarray, threshold: float) -> np.ndarray:
+        """For each of some equally long vectors, the first centre within half the threshold angle."""
+        fitting = np.flatnonzero(self.lengths == units.shape[1])
+        if not len(fitting):
+            return np.full(len(units), _NO_CLIQUE)
+        near = units @ self.directions[fitting, : units.shape[1]].T > math.sqrt((1 + threshold) / 2) + 1e-9
+        return np.where(near.any(axis=1), fitting[near.argmax(axis=1)], _NO_CLIQUE)
+
+
 def _units(batch: pa.RecordBatch) -> np.ndarray:
     return unit_vectors(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
 
@@ -48,15 +72,41 @@ def _by_length(batches: Iterator[pa.RecordBatch], families: Families) -> Iterato
             yield batch[start:stop], families[padded_width(batch["length"][start].as_py())]
 
 
-def _hash(batches: Iterator[pa.RecordBatch], families: Families) -> Iterator[pa.RecordBatch]:
+def _crowd_centres(nodes: DataFrame, families: Families, crowd: int) -> _Centres:
+    """The mean directions of the first table's fullest buckets, among those with more than ``crowd`` residents."""
+
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, family in _by_length(batches, families):
+            yield pa.record_batch({"length": batch["length"], "bucket": family.probes(_units(batch), 0)[:, 0].copy()})
+
+    def add_up(rows: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros(shape)
+        for batch, family in _by_length([rows], families):
+            units = _units(batch)
+            row, centre = np.nonzero((family.probes(units, 0)[:, :1] == buckets) & (lengths == units.shape[1]))
+            np.add.at(sums[:, : units.shape[1]], centre, units[row, : shape[1]])
+        return sums
+
+    sizes = nodes.mapInArrow(homes, "length int, bucket bigint").groupBy("length", "bucket").count()
+    fullest = sizes.where(F.col("count") > crowd).orderBy(F.desc("count"), "length", "bucket").limit(_MAX_CLIQUES)
+    lengths, buckets, _ = (column.to_numpy() for column in fullest.toArrow().columns)
+    shape = (len(lengths), lengths.max(initial=0))
+    return _Centres(lengths, unit_vectors(sum_over_batches(nodes, add_up, shape)) if len(lengths) else np.zeros(shape))
+
+
+def _hash(
+    batches: Iterator[pa.RecordBatch], families: Families, centres: _Centres, threshold: float
+) -> Iterator[pa.RecordBatch]:
     for batch, family in _by_length(batches, families):
         units = _units(batch)
+        cliques = centres.cliques(units, threshold).astype(np.int32)
         for table in range(family.n_tables):
             probes = family.probes(units, table)
             row, rank = np.divmod(np.arange(probes.size), probes.shape[1])
             yield pa.record_batch(
                 {
                     "node": batch["node"].take(row),
+                    "clique": cliques[row],
                     "length": batch["length"].take(row),
                     "table": np.full(probes.size, table, np.int32),
                     "bucket": probes.ravel(),
@@ -66,22 +116,36 @@ def _hash(batches: Iterator[pa.RecordBatch], families: Families) -> Iterator[pa.
 
 
 def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Deal the entries of each bucket into blocks, residents first, and pair every block with the earlier residents.
+    """Deal the entries of each bucket into blocks, and pair the blocks that must meet.
 
-    Tile (r, c) holds block r as ``host`` and block c as guest. On the diagonal the hosts are their own guests.
+    A bucket's *bulk* are the members of its first clique. Blocks are of four kinds, in this order: other residents,
+    bulk residents, other visitors, bulk visitors. Visitors need not meet visitors, nor bulk the bulk. Tile (r, c)
+    holds block r as ``host`` and block c as guest. On the diagonal the hosts are their own guests.
     """
-    sizes = entries.groupBy(*_BUCKET).agg(F.count_if("resident").alias("residents"), F.count("*").alias("all"))
-    lively = sizes.where("residents > 0 AND all > 1").select(
-        *_BUCKET,
-        F.ceil(F.col("residents") / tile_size).alias("home_blocks"),
-        F.ceil((F.col("all") - F.col("residents")) / tile_size).alias("visiting_blocks"),
+    sides = {"residents": F.col("resident"), "visitors": ~F.col("resident")}
+    counts = entries.groupBy(*_BUCKET, "clique").agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+    first_clique = F.min(F.when(F.col("clique") != _NO_CLIQUE, F.struct("clique", *sides))).alias("bulk")
+    buckets = counts.groupBy(*_BUCKET).agg(first_clique, *(F.sum(name).alias(name) for name in sides))
+    sizes = [size for name in sides for size in (F.col(name) - or_zero(f"bulk.{name}"), or_zero(f"bulk.{name}"))]
+    lively = buckets.where("residents > 0 AND residents + visitors > 1").where(sizes[0] + sizes[2] > 0)
+    starts = F.array(*accumulate((F.ceil(size / tile_size) for size in sizes), initial=F.lit(0)))
+    lively = materialize(lively.select(*_BUCKET, F.col("bulk.clique").alias("bulk"), starts.alias("starts")))
+
+    # One bit of the kind marks visitors and the other the bulk, so two kinds meet if they share no bit.
+    kind = 2 * flag(~F.col("resident")) + flag(F.col("clique") == F.col("bulk"))
+    first, stop = F.get("starts", kind), F.get("starts", kind + 1)
+    partners = (
+        F.when(
+            (kind.bitwiseAND(other) == 0) & (F.col("starts")[other] < F.col("starts")[other + 1]),
+            F.sequence(F.col("starts")[other], F.col("starts")[other + 1] - 1),
+        ).otherwise(F.array())
+        for other in range(4)
     )
-    home, visiting, ticket = F.col("home_blocks"), F.col("visiting_blocks"), F.xxhash64("node")
-    block = F.when(F.col("resident"), F.pmod(ticket, home)).otherwise(home + F.pmod(ticket, visiting))
-    n_partners = F.when(F.col("resident"), home + visiting).otherwise(home)
-    placed = join_lookup(entries, materialize(lively), _BUCKET, "inner").withColumn("block", block)
-    return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1))).select(
+    placed = join_lookup(entries, lively, _BUCKET, "inner")
+    placed = placed.withColumn("block", first + F.pmod(F.xxhash64("node"), stop - first))
+    return placed.withColumn("partner", F.explode(F.concat(*partners))).select(
         "node",
+        "clique",
         "resident",
         *_BUCKET,
         F.least("block", "partner").alias("tile_row"),
@@ -90,8 +154,16 @@ def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _clique_links(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What ``_verify`` would have found within the cliques."""
+    members = entries.where(f"table = 0 AND resident AND clique != {_NO_CLIQUE}").select("node", "clique")
+    members = members.join(nodes.select("node", "copies"), "node")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return members.join(F.broadcast(cliques), "clique").select("node", F.expr("size - copies AS n_links"), "root")
+
+
 def _close_pairs(tiles: pa.RecordBatch, units: np.ndarray, threshold: float) -> np.ndarray:
-    """The rows of a host and a guest, as two columns, for all pairs within a tile that reach the threshold."""
+    """The rows of a host and a guest for the pairs within a tile that reach the threshold and share no clique."""
     is_host = tiles["host"].to_numpy(zero_copy_only=False)
     on_diagonal = tiles["tile_row"].to_numpy() == tiles["tile_column"].to_numpy()
     found = []
@@ -101,7 +173,8 @@ def _close_pairs(tiles: pa.RecordBatch, units: np.ndarray, threshold: float) ->
         close = units[start:after_hosts] @ units[first_guest:stop].T >= threshold
         found.append(np.argwhere(close) + (start, first_guest))
     pairs = np.concatenate(found)
-    return pairs[pairs[:, 0] < pairs[:, 1]]
+    of_host, of_guest = tiles["clique"].to_numpy()[pairs.T]
+    return pairs[(pairs[:, 0] < pairs[:, 1]) & ((of_host != of_guest) | (of_host == _NO_CLIQUE))]
 
 
 def _first_meetings(pairs: np.ndarray, tiles: pa.RecordBatch, units: np.ndarray, family: HashFamily) -> np.ndarray:
@@ -135,7 +208,8 @@ def _verify(batches: Iterator[pa.RecordBatch], families: Families, threshold: fl
             leaves, centres = stars(*number[pairs.T])
             roots = nodes.copy()
             roots[leaves] = nodes[centres]
-            yield pa.record_batch({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
+            found = pa.record_batch({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots})
+            yield found.filter(n_links > 0)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -159,7 +233,7 @@ def embedding_duplicates(
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and vectors of
     different lengths not with each other. A repeated row counts as a further copy and gets the same answer again.
-    Counting the links among n distinct vectors that are all close takes n * n steps, spread over tiles.
+    A group of n vectors that is too loose for a clique takes n * n steps to count, spread over tiles.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
@@ -177,28 +251,31 @@ def embedding_duplicates(
     families = {width: tuned_family(width, n_nodes, threshold, recall, n_probes, seed) for width in widths}
 
     to_hash = spread(nodes.select("node", "length", "vector")).sortWithinPartitions("length")
+    centres = _crowd_centres(to_hash, families, crowd=tile_size // 8)
     entries = to_hash.mapInArrow(
-        partial(_hash, families=families), "node bigint, length int, table int, bucket bigint, resident boolean"
+        partial(_hash, families=families, centres=centres, threshold=threshold),
+        "node bigint, clique int, length int, table int, bucket bigint, resident boolean",
     )
-    tiles = _tiles(materialize(entries), tile_size).join(nodes.select("node", "copies", "vector"), "node")
+    entries = materialize(entries)
+    tiles = _tiles(entries, tile_size).join(nodes.select("node", "copies", "vector"), "node")
     tiles = tiles.repartition(shuffle_partitions(vectors.sparkSession), *_TILE)
     verified = tiles.sortWithinPartitions(*_TILE, F.desc("host")).mapInArrow(
         partial(_verify, families=families, threshold=threshold), "node bigint, n_links bigint, root bigint"
     )
-    verified = materialize(verified)
+    verified = materialize(verified.union(_clique_links(entries, nodes)))
 
     components = connected_components(verified.select(F.col("node").alias("left"), F.col("root").alias("right")))
     link_counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     answers = nodes.join(link_counts, "node", "left").join(components, "node", "left")
     answers = answers.select(
         *digest,
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
     return join_lookup(rows.drop("embedding"), materialize(answers), list(digest)).select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        or_zero("n_links").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )

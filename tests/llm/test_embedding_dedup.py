@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from mergecast.llm import embedding_dedup
 from mergecast.llm.cross_polytope import hadamard, tuned_family, unit_vectors
 from mergecast.llm.embedding_dedup import embedding_duplicates
 from mergecast.sources.storage import small_table
@@ -61,6 +62,26 @@ def test_links_are_counted_once_in_crowded_buckets(spark, like_a_cluster):
         assert sorted_rows(found) == by_all_pairs(vectors)
 
 
+def test_cliques_and_their_fringes_are_counted_exactly(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=(1, 64))
+    neighbour = 8 * at_cosine(centre, 0.955, rng)
+    crowds = [middle + noise * rng.normal(size=(150, 64)) for middle in (centre, neighbour) for noise in (0.05, 0.17)]
+    vectors = rng.permutation(np.vstack([*crowds, crowds[0][:5], rng.normal(size=(50, 64))]))
+    rows = [*enumerate(vectors.tolist()), (-1, [1.0] * 3), (-2, [1.0] * 70)]
+    found = embedding_duplicates(table(spark, rows), recall=1 - 1e-9, tile_size=64)
+    assert sorted_rows(found) == [(-2, 0, -2, True), (-1, 0, -1, True), *by_all_pairs(vectors)]
+
+
+def test_a_huge_group_of_near_copies_is_never_compared_in_pairs(spark, monkeypatch):
+    tile_rows, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tile_rows.append(tiles(*given)) or tile_rows[0])
+    vectors = 1 + 0.05 * np.random.default_rng(4).normal(size=(20_000, 16))
+    found = embedding_duplicates(table(spark, enumerate(vectors.tolist())))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(19_999, 0, 20_000)]
+    assert tile_rows[0].isEmpty()
+
+
 def test_default_settings_find_nearly_all_links_and_no_false_one(spark):
     rng = np.random.default_rng(2)
     first = rng.normal(size=(1000, 64))
