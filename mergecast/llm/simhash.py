@@ -3,8 +3,8 @@
 Documents with equal fingerprints are merged first. A small tree, shaped on a sample, then deals the
 distinct fingerprints into shards. A fingerprint is *resident* in one shard and *visits* those earlier
 shards whose boundary lies within the allowed distance, so every close pair meets in exactly one task.
-That task builds a tree of its residents and streams the visitors through it. The sample affects only
-how evenly the shards are filled, never the result.
+That task builds a tree of its residents and streams the visitors through it, each with only the reach that
+crossing into the shard has left it. The sample affects only how evenly the shards are filled, never the result.
 """
 
 from __future__ import annotations
@@ -69,11 +69,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return texts_of(docs).mapInArrow(compute, "doc_id bigint, fingerprint bigint")
 
 
-def _unsigned(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return rows["fingerprint"].to_numpy().view(np.uint64)
+def _unsigned(rows: pa.RecordBatch | pa.Table, column: str = "fingerprint") -> np.ndarray:
+    return rows[column].to_numpy().view(np.uint64)
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[Links]:
+def _search_shard(batches: Iterator[pa.RecordBatch], reach: int, levels_above: int) -> Iterator[Links]:
     """The close pairs of one shard, whose residents arrive before its visitors."""
     held, first_visitors = [], []
     for batch in batches:
@@ -85,11 +85,11 @@ def _search_shard(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[Lin
     if not held:
         return
     residents = pa.concat_batches(held)
-    ids, search = residents["node"].to_numpy(), NeighbourSearch(_unsigned(residents), reach)
+    ids, search = residents["node"].to_numpy(), NeighbourSearch(_unsigned(residents), reach, levels_above)
     for query, point in search.own_pairs():
         yield ids[query], ids[point]
     for visitors in chain(first_visitors, batches):
-        for query, point in search.neighbours(_unsigned(visitors)):
+        for query, point in search.neighbours(_unsigned(visitors), _unsigned(visitors, "bounds")):
             yield visitors["node"].to_numpy()[query], ids[point]
 
 
@@ -106,15 +106,16 @@ def _links(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             home = tree.home(_unsigned(batch))
-            index, shard = tree.leaves_near(_unsigned(batch), reach, last=home)
+            index, shard, bounds = tree.leaves_near(_unsigned(batch), reach, last=home)
             routed = batch.take(index).append_column("shard", pa.array(shard, pa.int32()))
+            routed = routed.append_column("bounds", pa.array(bounds.view(np.int64)))
             yield routed.append_column("resident", pa.array(shard == home[index]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right in thin(_search_shard(batches, reach)):
+        for left, right in thin(_search_shard(batches, reach, depth)):
             yield pa.record_batch({"left": np.minimum(left, right), "right": np.maximum(left, right)})
 
-    routed = classes.mapInArrow(route, "fingerprint bigint, node bigint, shard int, resident boolean")
+    routed = classes.mapInArrow(route, "fingerprint bigint, node bigint, shard int, bounds bigint, resident boolean")
     shards = routed.repartitionById(1 << depth, "shard").sortWithinPartitions(F.desc("resident"), "fingerprint")
     return shards.mapInArrow(search, "left bigint, right bigint")
 

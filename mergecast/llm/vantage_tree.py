@@ -1,15 +1,29 @@
-"""Vantage-point trees over 64-bit fingerprints under the Hamming distance (Yianilos, 1993)."""
+"""Vantage-point trees over 64-bit fingerprints under the Hamming distance (Yianilos, 1993).
+
+Over all 64 bits, nearly every point lies close to the median distance from a vantage point, so a search would
+cross a boundary at over a third of the nodes. The Hamming distance, however, is the sum of the distances within
+disjoint *parts* of the bits, and the triangle inequality holds in each. A node therefore measures within one part,
+and a search adds up the lower bounds of all parts on its way down. Every crossing uses up some of its reach.
+
+These *bounds* are kept in one 64-bit word, with as many low bits set in each part as are known to differ there.
+The better of two bounds is then their OR, and the bound on the whole distance is the number of set bits.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 from mergecast.llm.batches import offsets_of, ranges, spans
 
-_DISTANCES = 65
-_LEAF_SIZE = 16
+# Bit masks of the parts. An odd number of bits lets the median halve scattered points exactly.
+_PARTS = np.array([(1 << stop) - (1 << start) for start, stop in pairwise((0, 9, 16, 25, 32, 41, 48, 57, 64))], "u8")
+_DISTANCES = int(np.bitwise_count(_PARTS).max()) + 1
+# A split is good enough if its sides differ by at most this share of the node's points.
+_EVEN_ENOUGH = 0.15
+_LEAF_SIZE = 8
 _QUERIES_AT_ONCE = 1024
 _COMPARISONS_AT_ONCE = 1 << 20
 
@@ -19,15 +33,25 @@ def depth_for(n_leaves: int) -> int:
     return (max(n_leaves, 1) - 1).bit_length()
 
 
+def _medians(distance: np.ndarray, group: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each group, the radius that halves it best, and by what share of its points the halves differ."""
+    counts = np.bincount(group * _DISTANCES + distance, minlength=n_groups * _DISTANCES)
+    within = counts.reshape(n_groups, _DISTANCES).cumsum(axis=1)
+    imbalance = np.abs(2 * within - within[:, -1:]) / np.maximum(within[:, -1:], 1)
+    return imbalance.argmin(axis=1), imbalance.min(axis=1)
+
+
 class VantageTree:
     """A complete binary tree that halves ``points`` at every node, by their distance from one of them.
 
-    Node 1 is the root. Node n sends what lies within its radius to node 2n and the rest to node 2n + 1.
+    Node 1 is the root. Node n sends what lies within its radius to node 2n and the rest to node 2n + 1. The levels
+    take the parts in turn, going on from ``levels_above`` if the points are a leaf of another tree. A node passes
+    over parts that do not divide its points evenly, as happens among near copies.
     """
 
-    def __init__(self, points: np.ndarray, depth: int):
+    def __init__(self, points: np.ndarray, depth: int, levels_above: int = 0):
         self.depth = depth
-        self._vantage = np.zeros(1 << depth, np.uint64)
+        self._vantage, self._part = np.zeros((2, 1 << depth), np.uint64)
         self._radius = np.zeros(1 << depth, np.int16)
         random = np.random.default_rng(0)
         node = np.ones(len(points), np.int64)
@@ -35,14 +59,14 @@ class VantageTree:
             width = 1 << level
             order = random.permutation(len(points))
             self._vantage[node[order]] = points[order]
-            distance = np.bitwise_count(points ^ self._vantage[node])
-            counts = np.bincount((node - width) * _DISTANCES + distance, minlength=width * _DISTANCES)
-            within = counts.reshape(width, _DISTANCES).cumsum(axis=1)
-            self._radius[width : 2 * width] = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
-            node = 2 * node + (distance > self._radius[node])
+            differing, place, parts = points ^ self._vantage[node], node - width, np.roll(_PARTS, -levels_above - level)
+            radii, imbalances = zip(*(_medians(np.bitwise_count(differing & part), place, width) for part in parts))
+            best = np.maximum(imbalances, _EVEN_ENOUGH).argmin(axis=0)
+            self._part[width : 2 * width], self._radius[width : 2 * width] = parts[best], best.choose(radii)
+            node = 2 * node + (self._beyond_radius(points, node) > 0)
 
     def _beyond_radius(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(points ^ self._vantage[node]) - self._radius[node]
+        return np.bitwise_count((points ^ self._vantage[node]) & self._part[node]) - self._radius[node]
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The leaf to which each point belongs, numbered from 0."""
@@ -51,52 +75,62 @@ class VantageTree:
             node = 2 * node + (self._beyond_radius(points, node) > 0)
         return node - (1 << self.depth)
 
-    def leaves_near(self, points: np.ndarray, reach: int, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a leaf, up to that point's ``last``, that may hold something within reach.
+    def leaves_near(
+        self, points: np.ndarray, reach: int, last: np.ndarray, bounds: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A point's index, a leaf up to that point's ``last`` that may hold something within reach, and their bounds.
 
-        By the triangle inequality, a neighbour's distance from a vantage point differs from the point's own
-        by at most ``reach``. A branch outside of that interval is pruned.
+        By the triangle inequality, whatever lies across a boundary differs from the point, within the node's part,
+        by at least the gap to that boundary. A branch is pruned once the parts' bounds add up to more than
+        ``reach``. ``bounds`` are those already known between each point and everything in this tree.
         """
         index, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        bounds = np.zeros_like(points) if bounds is None else bounds
         last_node = last + (1 << self.depth)
         for levels_below in reversed(range(self.depth)):
-            beyond = self._beyond_radius(points[index], node)
-            inner = beyond <= reach
-            outer = (beyond > -reach) & (2 * node < last_node[index] >> levels_below)
-            index = np.concatenate([index[inner], index[outer]])
-            node = np.concatenate([2 * node[inner], 2 * node[outer] + 1])
-        return index, node - (1 << self.depth)
+            beyond, part = self._beyond_radius(points[index], node), self._part[node]
+            gap = np.maximum(beyond, 1 - beyond).astype(np.uint64)
+            crossed = bounds | part & ~(part << gap)
+            own_side, limit = 2 * node + (beyond > 0), last_node[index] >> levels_below
+            stay = np.flatnonzero(own_side <= limit)
+            cross = np.flatnonzero((np.bitwise_count(crossed) <= reach) & (own_side ^ 1 <= limit))
+            index = np.concatenate([index[stay], index[cross]])
+            node = np.concatenate([own_side[stay], own_side[cross] ^ 1])
+            bounds = np.concatenate([bounds[stay], crossed[cross]])
+        return index, node - (1 << self.depth), bounds
 
 
 class NeighbourSearch:
     """Exact search among the fingerprints of one shard, in blocks of bounded size."""
 
-    def __init__(self, points: np.ndarray, reach: int):
+    def __init__(self, points: np.ndarray, reach: int, levels_above: int = 0):
         self._points = points
         self._reach = reach
-        self._tree = VantageTree(points, depth_for(len(points) // _LEAF_SIZE))
+        self._tree = VantageTree(points, depth_for(len(points) // _LEAF_SIZE), levels_above)
         self._home = self._tree.home(points)
         self._by_leaf = np.argsort(self._home, kind="stable")
+        self._points_by_leaf = points[self._by_leaf]
         self._sizes = np.bincount(self._home, minlength=1 << self._tree.depth)
         self._starts = offsets_of(self._sizes)
 
     def own_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The indexes of all pairs of points within reach of each other, each pair once."""
-        for query, point in self._matches(self._points, self._home):
+        for query, point in self._matches(self._points, self._home, np.zeros_like(self._points)):
             once = (self._home[point] < self._home[query]) | (point < query)
             yield query[once], point[once]
 
-    def neighbours(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The indexes of all pairs of a query and a point within its reach."""
-        return self._matches(queries, np.full(len(queries), len(self._sizes) - 1))
+    def neighbours(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indexes of all pairs of a query and a point within its reach, given its ``bounds`` to the shard."""
+        return self._matches(queries, np.full(len(queries), len(self._sizes) - 1), bounds)
 
-    def _matches(self, queries: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _matches(
+        self, queries: np.ndarray, last: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = slice(first, first + _QUERIES_AT_ONCE)
-            index, leaf = self._tree.leaves_near(queries[block], self._reach, last[block])
+            index, leaf, _ = self._tree.leaves_near(queries[block], self._reach, last[block], bounds[block])
             for span in spans(self._sizes[leaf], _COMPARISONS_AT_ONCE):
                 sizes = self._sizes[leaf[span]]
-                query = np.repeat(first + index[span], sizes)
-                point = self._by_leaf[ranges(self._starts[leaf[span]], sizes)]
-                near = np.bitwise_count(queries[query] ^ self._points[point]) <= self._reach
-                yield query[near], point[near]
+                query, place = np.repeat(first + index[span], sizes), ranges(self._starts[leaf[span]], sizes)
+                near = np.flatnonzero(np.bitwise_count(queries[query] ^ self._points_by_leaf[place]) <= self._reach)
+                yield query[near], self._by_leaf[place[near]]

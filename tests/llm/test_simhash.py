@@ -58,6 +58,28 @@ def test_a_tree_is_balanced_and_prunes_most_branches():
     assert len(tree.leaves_near(points, 2, home)[0]) < 10 * len(points)
 
 
+def test_bounds_never_exceed_the_distance_to_any_point_of_the_leaf():
+    points = clustered(600)
+    tree = VantageTree(points, 10)
+    home = tree.home(points)
+    nearest = np.full((1 << 10, len(points)), 64)
+    np.minimum.at(nearest, home, np.bitwise_count(points[:, None] ^ points))
+    index, leaf, bounds = tree.leaves_near(points, 64, np.full(len(points), (1 << 10) - 1))
+    assert len(index) == nearest.size and (np.bitwise_count(bounds) <= nearest[leaf, index]).all()
+
+
+def test_a_visitor_that_has_used_up_its_reach_meets_few_leaves():
+    points = np.random.default_rng(1).integers(2**64, size=50_000, dtype=np.uint64)
+    tree, queries, last = VantageTree(points, 12), points[:500], np.full(500, (1 << 12) - 1)
+    fresh, spent = (tree.leaves_near(queries, 2, last, np.full(500, bounds, np.uint64))[0] for bounds in (0, 0b11))
+    assert len(spent) < 4 * len(queries) < len(fresh) / 5
+
+
+def test_near_copies_that_agree_in_most_parts_are_divided_evenly():
+    points = np.uint64(0x0123456789ABC) | np.arange(4096, dtype=np.uint64) << np.uint64(52)
+    assert np.bincount(VantageTree(points, 4).home(points)).max() < 2 * len(points) / 16
+
+
 def test_pairs_across_shard_boundaries_are_found_once(spark):
     points = clustered(1500)
     prints = small_table(spark, enumerate(points.view(np.int64).tolist()), "doc_id bigint, fingerprint bigint")
