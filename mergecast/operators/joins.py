@@ -31,6 +31,12 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(or_zero(F.sum(size))).first()[0]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows measure at most ``spark.mergecast.broadcastLimitBytes``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return _measured_bytes(rows) <= limit
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The hashes of the keys that a sample shows to be larger than one piece, and their numbers of pieces.
 
@@ -82,8 +88,7 @@ def join_lookup(
     if that is given: a table with the facts' keys that is cheaper to read. Both sides' keys must be of one type.
     """
     keys = list(keys)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _measured_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     shuffled = _possible_matches(facts, lookup, keys) if how in ("inner", "left_semi") else facts
     return _salted_join(shuffled, lookup, keys, how, facts if keys_from is None else keys_from)
