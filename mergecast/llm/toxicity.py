@@ -20,7 +20,7 @@ from mergecast.sources.storage import materialize
 
 N_FEATURES = 1 << 24
 
-_STEM_LENGTH = 5
+_STEM_LENGTHS = (4, 5, 6)
 # A term is evidence only as far as its lean towards toxic examples exceeds this many standard errors.
 _DOUBT = 1.5
 
@@ -47,36 +47,40 @@ class ToxicityModel:
 
 
 def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
-    encoded = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh32_intdigest, encoded, repeat(seed)), np.int64, len(terms)) % N_FEATURES
+    coded = terms.cast(pa.large_binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct, repeat(seed)), np.int64, len(distinct))
+    return (hashes % N_FEATURES)[coded.indices.to_numpy()]
 
 
 def term_features(texts: pa.Array, terms: np.ndarray | None = None) -> Sparse:
     """One row per text, with ln(1 + count) / sqrt(number of words) for each of its terms.
 
-    The terms are words, which are lower-cased runs of letters, marks and digits, and the words' first five
-    characters as stems. A term's column is its hash, or its place among the sorted hashes ``terms`` if only
-    those are wanted. Each distinct spelling is split and hashed once.
+    The terms are words, which are lower-cased runs of letters, marks and digits, and the words' first four, five
+    and six characters as stems. A term's column is its hash, or its place among the hashes ``terms`` if only those
+    are wanted. The wanted terms of a word share its one count, so a known stem weighs as much with a new ending as
+    with a familiar one. Each distinct spelling is split and hashed once.
     """
     chunks = pc.ascii_split_whitespace(texts)
     coded = chunks.flatten().dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+")
     words, spelling = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
-    stems = pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH)
-    hashes = np.column_stack([_hashes(words, seed=0), _hashes(stems, seed=1)])
-    counted = lengths[:, None] >= (1, _STEM_LENGTH)
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS)
+    columns = np.column_stack([_hashes(words, seed=0), *(_hashes(stem, seed=1) for stem in stems)])
+    counted = lengths[:, None] >= (1, *_STEM_LENGTHS)
     if terms is not None:
-        counted &= np.isin(hashes, terms, kind="table")
-    columns = hashes[counted] if terms is None else np.searchsorted(terms, hashes[counted])
-    n_terms = np.bincount(spelling[np.nonzero(counted)[0]], minlength=len(parts))
+        columns = pc.index_in(columns.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(columns.shape)
+        counted &= columns >= 0
+    word = np.nonzero(counted)[0]
+    shares, n_terms = 1 / counted.sum(axis=1)[word], np.bincount(spelling[word], minlength=len(parts))
     n_words = np.bincount(spelling[lengths > 0], minlength=len(parts))
 
     used, owners = coded.indices.to_numpy(), np.arange(len(texts)).repeat(chunks.value_lengths().to_numpy())
-    found = columns[ranges(offsets_of(n_terms)[used], n_terms[used])]
-    cells, counts = np.unique(owners.repeat(n_terms[used]) * N_FEATURES + found, return_counts=True)
+    found = ranges(offsets_of(n_terms)[used], n_terms[used])
+    cells, cell = np.unique(owners.repeat(n_terms[used]) * N_FEATURES + columns[counted][found], return_inverse=True)
     rows, columns = np.divmod(cells, N_FEATURES)
-    values = np.log1p(counts) / np.sqrt(np.bincount(owners, n_words[used]))[rows]
+    values = np.log1p(np.bincount(cell, shares[found])) / np.sqrt(np.bincount(owners, n_words[used]))[rows]
     return Sparse(rows, columns, values, (len(texts), N_FEATURES if terms is None else len(terms)))
 
 

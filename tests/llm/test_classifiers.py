@@ -58,6 +58,20 @@ def test_held_out_severity_rises_with_the_grade(spark, highest_label):
     assert (unseen.groupby("truth").expected_severity.mean().diff().dropna() > 0.7).all()
 
 
+def test_unseen_endings_of_short_and_long_stems_are_recognised(spark):
+    rng = random.Random(4)
+
+    def inflected(endings, stem):
+        return " ".join([prose(rng, 60), *(stem + rng.choice(endings) for _ in range(4) if stem)])
+
+    stems = ["", "", "zarg", "grawlz"]
+    rows = [(number, inflected("abcdefgh" if number < 200 else "xyz", stems[number % 4])) for number in range(240)]
+    labels = labels_table(spark, [(number, int(number % 4 > 1)) for number in range(200)], "toxic")
+    docs = documents(spark, rows)
+    graded = grade_toxicity(docs.where("doc_id >= 200"), fit_toxicity_model(docs, labels))
+    assert column_by(graded, "doc_id", "toxic") == {number: number % 4 > 1 for number in range(200, 240)}
+
+
 def test_without_labels_nothing_is_toxic_and_every_text_is_kept(spark):
     docs, nothing = documents(spark, [(1, "blorg"), (2, None)]), documents(spark, [])
     toxicity_model = fit_toxicity_model(nothing, labels_table(spark, [], "toxic"))
