@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mergecast.sources.storage import child, spread
+from mergecast.operators.joins import fits_broadcast
+from mergecast.sources.storage import child, materialize, spread
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,16 +57,41 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: int,
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add to ``chosen``, which has one row per ``doc_id``, the struct ``document`` with all columns of ``docs``.
+def _id_counts(docs: DataFrame) -> DataFrame:
+    return identified(docs, "doc_id").groupBy("doc_id").count()
+
+
+def _one_per_id(docs: DataFrame, id_counts: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its longest row as the struct ``document``, inside which no name can clash.
 
-    Of rows that share an id, the one with the longest text is taken. Inside the struct no name can clash.
+    Only a table with repeated ids is shuffled for this, and then a task sends just its own best row of each id.
     """
-    rows = identified(docs, "doc_id", F.struct("*").alias("document")).join(chosen, "doc_id")
+    rows = identified(docs, "doc_id", F.struct("*").alias("document"))
+    if id_counts.where("count > 1").isEmpty():
+        return rows
     same_id = Window.partitionBy("doc_id").orderBy(F.length("document.text").desc(), F.xxhash64("document.text"))
     return rows.withColumn("_copy", F.row_number().over(same_id)).where("_copy = 1").drop("_copy")
 
 
+def _join_by_id(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Ids are unique on both sides, so beyond the broadcast limit a plain shuffle is balanced."""
+    return rows.join(F.broadcast(decisions) if fits_broadcast(decisions) else decisions, "doc_id", how)
+
+
+def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add to ``chosen``, which has one row per ``doc_id``, the struct ``document`` with all columns of ``docs``.
+
+    Of rows that share an id, the one with the longest text is taken. Both tables should be stored ones.
+    """
+    return _join_by_id(_one_per_id(docs, _id_counts(docs)), chosen, "inner")
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``."""
-    return chosen_rows(docs, kept.select("doc_id").distinct()).select("document.*")
+    """The longest row of the stored table ``docs``, with all its columns, for each ``doc_id`` in ``kept``.
+
+    What must go is worked out on ids alone. The texts are shuffled at most once, and not at all if their ids are
+    unique and those that go fit into a broadcast.
+    """
+    id_counts = materialize(_id_counts(docs))
+    dropped = materialize(id_counts.select("doc_id").join(kept.select("doc_id").distinct(), "doc_id", "left_anti"))
+    return _join_by_id(_one_per_id(docs, id_counts), dropped, "left_anti").select("document.*")

@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on whole tables."""
 
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -59,6 +60,25 @@ def test_of_rows_that_share_an_id_the_longest_is_kept(spark):
     ]
 
 
+def test_dropping_a_few_documents_shuffles_no_text(spark, small_export, capsys):
+    docs = read_table(spark, small_export, "documents")
+    wanted = docs.where("doc_id % 10 != 0")
+    kept = keep_documents(docs, wanted)
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted_rows(kept) == sorted_rows(wanted)
+
+
+def test_a_very_common_id_is_thinned_before_the_only_shuffle_of_texts(spark, like_a_cluster, capsys):
+    docs = documents(spark, [*[(0, "again")] * 300, *((number, f"text {number}") for number in range(1, 600))])
+    kept = keep_documents(docs, docs.where("doc_id < 500"))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange hashpartitioning") <= 2 and "Broadcast" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(500))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(7)
     languages, sources = list(SYLLABLES), ["hot", "hot", "hot", "small"]
