@@ -1,33 +1,26 @@
-"""Interleaving sources at target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights, so that every prefix of the mix is within one block of each target.
 
-The mix is a row of *slots*, each holding one block of one source. Block k (from 0) of a source with weight
-w is released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot takes the released
-block with the earliest deadline. No block is then late, so after any n slots a source has had less than
-one block more or fewer than w * n.
-
-With rational weights the schedule repeats. One period is therefore worked out in advance, and every
-document computes its slot from its number within its source.
+Each source is a stream of blocks of documents. ``pfair`` gives every block a release time and a deadline from the
+source's weight and orders the blocks by earliest deadline first. Documents find their block by their number within
+the source. Both steps work on ids alone and in ranges, so one source may hold any share of the corpus.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mergecast.llm.corpus import chosen_rows, identified
+from mergecast.llm.pfair import Shares, interleave
 from mergecast.operators.joins import join_lookup
 from mergecast.operators.ordering import with_group_position
 from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import materialize, small_table
 
-MAX_PERIOD = 100_000
+MAX_STREAMS = 100_000
 
 
 def _source() -> Column:
@@ -53,59 +46,34 @@ def levelled_weights(docs: DataFrame) -> DataFrame:
     return sizes.select("source", F.least("n_docs", F.lit(average)).cast("double").alias("weight"))
 
 
-def slot_quotas(shares: Sequence[float], max_period: int) -> list[int]:
-    """Slots per period for each share: exact if a period up to ``max_period`` allows it, else rounded down."""
-    exact = [Fraction(share).limit_denominator(max_period) for share in shares]
-    period = 1
-    for share, fraction in zip(shares, exact):
-        period = math.lcm(period, fraction.denominator)
-        if period > max_period or not math.isclose(share, fraction, rel_tol=1e-12):
-            return [max(int(share * max_period), 1) for share in shares]
-    return [int(fraction * period) for fraction in exact]
-
-
-def schedule_period(quotas: Sequence[int]) -> list[list[tuple[int, int, int]]]:
-    """For each stream, the slot, release and deadline of its blocks in one period, by earliest deadline first."""
-    period = sum(quotas)
-    blocks: list[list[tuple[int, int, int]]] = [[] for _ in quotas]
-    waiting, released = defaultdict(list, {0: range(len(quotas))}), []
-    for slot in range(period):
-        for stream in waiting.pop(slot, ()):
-            deadline = -(-(len(blocks[stream]) + 1) * period // quotas[stream])
-            heapq.heappush(released, (deadline, stream))
-        deadline, stream = heapq.heappop(released)
-        blocks[stream].append((slot, len(blocks[stream]) * period // quotas[stream], deadline))
-        waiting[max(len(blocks[stream]) * period // quotas[stream], slot + 1)].append(stream)
-    return blocks
-
-
-def _streams(docs: DataFrame, weights: DataFrame, max_period: int) -> tuple[DataFrame, list]:
-    """The ``stream`` of each weighted source, and the ``share`` and ``n_docs`` of the at most ``max_period`` streams.
-
-    Sources too light for one slot per period are pooled. If even the pool is too light, it joins the lightest
-    stream.
-    """
+def _streams(docs: DataFrame, weights: DataFrame, max_streams: int) -> tuple[DataFrame, list[Row]]:
+    """The ``stream`` of each weighted source, and the ``weight`` and ``n_docs`` of at most ``max_streams`` streams."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < math.inf)).groupBy(_source()).agg(F.max(weight).alias("weight"))
     sources = materialize(_source_sizes(docs).join(usable, "source"))
-    sources = sources.withColumn("share", F.col("weight") / (sources.agg(F.sum("weight")).first()[0] or 1))
-    heavy = sorted(sources.where(F.col("share") >= 1 / max_period).select("source", "share").collect())
-    pool = len(heavy)
-    if heavy and 1 - math.fsum(row.share for row in heavy) < 1 / max_period:
-        pool = min(range(len(heavy)), key=lambda stream: heavy[stream].share)
-    own = small_table(docs.sparkSession, [(row.source, n) for n, row in enumerate(heavy)], "source string, stream int")
-    members = sources.join(F.broadcast(own), "source", "left").fillna(pool, ["stream"])
-    totals = members.groupBy("stream").agg(F.sum("share").alias("share"), F.sum("n_docs").alias("n_docs"))
+    heaviest = [row.source for row in sources.orderBy(F.desc("weight"), "source").take(max_streams)]
+    numbers = {source: number for number, source in enumerate(sorted(heaviest))}
+    own = small_table(docs.sparkSession, numbers.items(), "source string, stream int")
+    lightest = numbers[heaviest[-1]] if heaviest else 0
+    members = sources.join(F.broadcast(own), "source", "left").fillna(lightest, ["stream"])
+    totals = members.groupBy("stream").agg(F.sum("weight").alias("weight"), F.sum("n_docs").alias("n_docs"))
     return members.select("source", "stream"), sorted(totals.collect())
 
 
+def _in_blocks(docs: DataFrame, members: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """Each document's ``stream``, if its source has one, and the ``place`` of its block in the shuffled stream."""
+    rows = identified(docs, "doc_id", _source(), F.xxhash64(F.lit(seed), "doc_id").alias("ticket"))
+    rows = with_group_position(join_lookup(rows, members, ["source"]), ["stream"], ["ticket", "doc_id"], "number")
+    return rows.select("doc_id", "source", "stream", F.expr(f"(number - 1) div {block_size}").alias("place"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame | Mapping[str | None, float],
     n_slots: int | None = None,
     block_size: int = 1,
     seed: int = 42,
-    max_period: int = MAX_PERIOD,
+    max_streams: int = MAX_STREAMS,
 ) -> DataFrame:
     """Schedule the documents of each ``source``, shuffled and in blocks of ``block_size``, at the target weights.
 
@@ -116,48 +84,42 @@ def mix_sources(
     ``block`` (counted within the source), ``release``, ``deadline`` and ``slot``. A document that is not used has
     one row with ``selected`` false and no schedule.
 
-    ``weights`` need not add up to 1, and those of absent sources are ignored. A source whose weight is missing
-    or not a positive number is not used. The null source is the empty name, equal deadlines go to the name that
-    sorts first, and a repeated row is a further document. Weights are met exactly if they are fractions of at
-    most ``max_period`` slots; otherwise ``target_weight`` shows how they were rounded. Sources below one slot
-    per period are scheduled together as one, and report their joint weight.
+    ``weights`` need not add up to 1, and those of absent sources are ignored. They are never rounded, however
+    small. A source whose weight is missing or not a positive number is not used. The null source is the empty name,
+    equal deadlines go to the name that sorts first, and a repeated row is a further document. If there are more
+    than ``max_streams`` sources, the lightest ones share one stream: they are shuffled together, and their joint
+    weight is what is met and reported.
     """
-    if block_size < 1 or max_period < 1 or (n_slots or 0) < 0:
-        raise ValueError("block_size and max_period must be positive, and n_slots not negative")
+    if block_size < 1 or max_streams < 1 or (n_slots or 0) < 0:
+        raise ValueError("block_size and max_streams must be positive, and n_slots not negative")
     spark = docs.sparkSession
     if isinstance(weights, Mapping):
         weights = small_table(spark, weights.items(), "source string, weight double")
-    members, streams = _streams(docs, weights, max_period)
-    quotas = slot_quotas([stream.share for stream in streams], max_period)
-    period, schedule = sum(quotas), schedule_period(quotas)
+    members, streams = _streams(docs, weights, max_streams)
+    shares = Shares(stream.weight for stream in streams)
     supplies = [-(-stream.n_docs // block_size) for stream in streams]
     if n_slots is None:
-        n_slots = min((supply * period // quota for supply, quota in zip(supplies, quotas)), default=0)
-    demands = [n_slots // period * len(turns) + bisect_left(turns, (n_slots % period,)) for turns in schedule]
-
-    # Both tables have at most one row per slot of the period.
-    per_stream = zip(range(len(quotas)), quotas, supplies, demands)
-    plan = small_table(spark, per_stream, "stream int, quota bigint, supply bigint, demand bigint")
-    timetable = small_table(
-        spark,
-        [(stream, turn, *times) for stream, turns in enumerate(schedule) for turn, times in enumerate(turns)],
-        "stream int, turn bigint, slot bigint, release bigint, deadline bigint",
-    )
-
-    rows = identified(docs, "doc_id", _source(), F.xxhash64(F.lit(seed), "doc_id").alias("ticket"))
-    rows = with_group_position(join_lookup(rows, members, ["source"]), ["stream"], ["ticket", "doc_id"], "number")
-    rows = rows.join(F.broadcast(plan), "stream", "left").withColumn("first", F.expr(f"(number - 1) div {block_size}"))
-    uses = F.when(F.col("first") < F.col("demand"), F.sequence("first", F.col("demand") - 1, "supply"))
-    rows = rows.withColumn("block", F.explode_outer(uses)).withColumn("turn", F.col("block") % F.col("quota"))
-    period_start = F.expr("block div quota") * period
-    return rows.join(F.broadcast(timetable), ["stream", "turn"], "left").select(
+        n_slots = min((supply * shares.total // quota for supply, quota in zip(supplies, shares.quotas)), default=0)
+    blocks = materialize(_in_blocks(docs, members, block_size, seed))
+    slots = materialize(interleave(spark, shares, n_slots))
+
+    # Both broadcast tables have one row per stream.
+    per_stream = zip(range(len(streams)), supplies, (quota / shares.total for quota in shares.quotas))
+    targets = F.broadcast(small_table(spark, per_stream, "stream int, supply bigint, target_weight double"))
+    demands = F.broadcast(slots.groupBy("stream").agg(F.count("*").alias("demand")))
+    wanted = slots.join(targets, "stream").select(*slots.columns, F.expr("block % supply").alias("place"))
+    used = join_lookup(wanted, blocks, ["stream", "place"])
+    unused = blocks.join(demands, "stream", "left").where("demand IS NULL OR place >= demand")
+    return used.unionByName(unused, allowMissingColumns=True).join(targets, "stream", "left").select(
         "doc_id",
         "source",
-        F.coalesce(F.try_divide("quota", F.lit(period)), F.lit(0.0)).alias("target_weight"),
-        F.col("block").isNotNull().alias("selected"),
+        F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"),
+        F.col("slot").isNotNull().alias("selected"),
         F.expr("block div supply").alias("epoch"),
         "block",
-        *((period_start + F.col(name)).alias(name) for name in ("release", "deadline", "slot")),
+        "release",
+        "deadline",
+        "slot",
     )
 
 

@@ -4,11 +4,12 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mergecast.llm import mixing
+from mergecast.llm import mixing, pfair
 from tests.llm.corpora import documents, odd_documents, odd_rows, with_clashing_columns
 
 
@@ -18,7 +19,7 @@ def corpus(spark, sizes):
 
 
 def slot_by_slot(weights, n_slots):
-    """Earliest deadline first, with no use of the period."""
+    """Earliest deadline first, from the first slot to the last."""
     shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
     order, served = [], Counter()
     for slot in range(n_slots):
@@ -28,20 +29,48 @@ def slot_by_slot(weights, n_slots):
     return order
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=9))
-def test_no_stream_is_ever_a_whole_block_ahead_or_behind(quotas):
-    schedule, period = mixing.schedule_period(quotas), sum(quotas)
-    assert sorted(slot for turns in schedule for slot, _, _ in turns) == list(range(period))
-    for quota, turns in zip(quotas, schedule):
-        assert all(release <= slot < deadline for slot, release, deadline in turns)
-        for length in range(period + 1):
-            assert abs(sum(slot < length for slot, _, _ in turns) * period - quota * length) < period
+def segment_by_segment(shares, n_slots, size):
+    """Every segment is filled without a look at what the earlier ones took."""
+    rooms, filled = {}, []
+    for start in range(0, n_slots, size):
+        latest = pfair.latest_blocks(shares, range(max(start - size, 0), start))
+        rooms = {(stream, block): min(room, rooms.get((stream, block), room)) for stream, block, room in latest}
+        filled += pfair.fill_slots(shares, range(start, min(start + size, n_slots)), list(rooms.values()))
+    return filled
 
 
-def test_quotas_are_exact_where_a_short_period_allows():
-    assert mixing.slot_quotas([0.7, 0.2, 0.1], 1000) == [7, 2, 1]
-    assert mixing.slot_quotas([1 / 3, 2 / 3], 1000) == [1, 2]
-    assert mixing.slot_quotas([1 / math.pi, 1 - 1 / math.pi], 1000) == [318, 681]
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.integers(1, 40) | st.integers(1, 4000), min_size=1, max_size=9), st.integers(1, 50))
+def test_no_stream_is_ever_a_whole_block_ahead_or_behind(quotas, segment_slots):
+    filled, total = segment_by_segment(pfair.Shares(quotas), 360, segment_slots), sum(quotas)
+    assert [row[0] for row in filled] == slot_by_slot(dict(enumerate(quotas)), 360)
+    served = [0] * len(quotas)
+    for length, (stream, block, release, deadline, slot) in enumerate(filled, 1):
+        assert release <= slot < deadline and (block, slot) == (served[stream], length - 1)
+        served[stream] += 1
+        assert all(abs(count * total - quota * length) < total for count, quota in zip(served, quotas))
+
+
+def test_quotas_are_in_the_exact_ratio_of_the_weights():
+    assert pfair.Shares([0.7, 0.2, 0.1]).quotas == [7, 2, 1]
+    assert pfair.Shares([1 / 3, 2 / 3]).quotas == [1, 2]
+    assert pfair.Shares([2.5, 1e-30]).quotas == [25 * 10**29, 1]
+
+
+def test_blocks_that_wait_through_many_segments_keep_their_turn(spark):
+    weights = [1, 700, 3, 701, 2, 350, 11, 233, 5]
+    filled = pfair.interleave(spark, pfair.Shares(weights), 2500, segment_slots=10).orderBy("slot").collect()
+    assert [(row.slot, row.stream) for row in filled] == list(enumerate(slot_by_slot(dict(enumerate(weights)), 2500)))
+
+
+def test_irrational_and_tiny_weights_do_not_drift_in_a_long_mix(spark):
+    weights, n_slots = {"a": math.pi, "b": math.sqrt(2), "c": math.e, "d": 3e-5, "e": 2e-5, "f": 1e-300}, 600_000
+    mix = mixing.mix_sources(corpus(spark, dict.fromkeys(weights, 3)), weights, n_slots).where("selected")
+    order = mix.select("slot", "source").toArrow().sort_by("slot")
+    assert np.array_equal(order["slot"], np.arange(n_slots))
+    for source, weight in weights.items():
+        due = weight / sum(weights.values()) * np.arange(1, n_slots + 1)
+        assert np.abs(np.cumsum(order["source"].to_numpy() == source) - due).max() < 1
 
 
 def test_a_long_mix_follows_the_plain_schedule_and_repeats_small_sources(spark, like_a_cluster):
@@ -67,9 +96,9 @@ def test_levelling_thins_only_the_large_source_and_orders_the_documents(spark):
     assert [row.source or "" for row in mixed.collect()] == slot_by_slot({"hot": 30, "mid": 15, "": 5}, 50)
 
 
-def test_more_sources_than_slots_share_a_stream(spark):
+def test_the_lightest_of_too_many_sources_share_a_stream(spark):
     docs = corpus(spark, {"large": 60, **{f"small {number}": 1 for number in range(40)}})
-    rows = mixing.mix_sources(docs, mixing.tempered_weights(docs, 1), max_period=10).collect()
+    rows = mixing.mix_sources(docs, mixing.tempered_weights(docs, 1), max_streams=2).collect()
     assert sorted(row.slot for row in rows) == list(range(100))
     assert {(row.source == "large", row.target_weight) for row in rows} == {(True, 0.6), (False, 0.4)}
 
