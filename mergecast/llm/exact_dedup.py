@@ -3,8 +3,9 @@
 The index (Fagin, Nievergelt, Pippenger and Strong, 1979) holds every distinct text once. The leading bits
 of a text's hash select a slot of the *directory*, which names a *bucket*, a folder of Parquet files. An
 overfull bucket is split on its next bit, and the directory doubles when that bit is one more than it
-has. Each bucket's range of hashes is owned by one task, which chains the texts of equal hash and tells
-them apart by their bytes. A later delivery reads and rewrites only the buckets that it falls into.
+has. A task owns the range of hashes of some adjoining buckets, so the shuffle is no wider than the
+session's however many buckets there are. It chains the texts of equal hash and tells them apart by
+their bytes. A later delivery reads and rewrites only the buckets that it falls into.
 
 Each delivery writes a new ``segment-*`` folder with its buckets and then ``directory-<number>``. Only a
 complete directory counts, so a stopped delivery changes nothing. There may be one writer at a time.
@@ -32,6 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mergecast.llm.batches import small_batches
 from mergecast.llm.corpus import texts_of
 from mergecast.operators.joins import join_lookup
+from mergecast.session import shuffle_partitions
 from mergecast.sources import storage
 
 BUCKET_BYTES = 32 << 20
@@ -88,6 +90,14 @@ class Directory:
         doubling = 2 if depths.max() > self.depth else 1
         return Directory(depths.repeat(doubling), self.segments.repeat(doubling)).split(loads, capacity)
 
+    def routes(self, slots: np.ndarray, max_owners: int) -> pa.Table:
+        """The ``bucket`` and ``owner`` of each marked ``slot``. Owners get equally many adjoining buckets."""
+        buckets = self.buckets[slots]
+        numbers = np.cumsum(np.diff(buckets, prepend=0) != 0)
+        n_buckets = numbers.max(initial=1)
+        owners = (numbers - 1) * min(max_owners, n_buckets) // n_buckets
+        return pa.table({"slot": np.flatnonzero(slots), "bucket": buckets, "owner": owners.astype(np.int32)})
+
 
 def _absorb(entry: dict, other: dict) -> None:
     """Merge two tallies of one text. The copy with the most code points stays, then the smallest id."""
@@ -210,10 +220,10 @@ class TextIndex:
         directory = directory.split(loads, self.bucket_bytes)
 
         filled = directory.bucket_loads(loads) > 0
-        owned, owners = np.unique(directory.buckets[filled], return_inverse=True)
-        routes = pa.table({"slot": np.flatnonzero(filled), "bucket": owned[owners], "owner": owners.astype(np.int32)})
+        routes = directory.routes(filled, shuffle_partitions(self.spark))
+        n_owners = routes["owner"].to_numpy().max(initial=0).item() + 1
         routed = join_lookup(rows.select("*", _slot(directory.depth)), self.spark.createDataFrame(routes), ["slot"])
-        by_owner = routed.repartitionById(max(len(owned), 1), "owner").sortWithinPartitions("hash")
+        by_owner = routed.repartitionById(n_owners, "owner").sortWithinPartitions("hash")
         settled = by_owner.mapInArrow(lambda batches: _batched(_settle(batches), _STORED), from_arrow_schema(_STORED))
         segment = f"segment-{uuid.uuid4().hex}"
         settled.write.partitionBy("bucket").parquet(storage.child(self.folder, segment), compression="zstd")

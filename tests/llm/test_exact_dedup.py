@@ -57,6 +57,13 @@ def test_only_overfull_buckets_split_and_the_directory_doubles_as_needed():
     assert grown.split(np.array([0, 0, 0, 0, 4, 4, 4, 4]), capacity=8).depths.tolist() == [3, 3, 2, 2, 2, 2, 2, 2]
 
 
+def test_owners_take_whole_adjoining_buckets_however_many_there_are():
+    directory, filled = Directory(np.array([3, 3, 2, 2, 2, 2, 3, 3]), np.full(8, "", object)), np.arange(8) != 1
+    assert directory.routes(filled, max_owners=2)["owner"].to_pylist() == [0, 0, 0, 0, 0, 1, 1]
+    assert directory.routes(filled, max_owners=99)["owner"].to_pylist() == [0, 1, 1, 2, 2, 3, 4]
+    assert len(directory.routes(np.zeros(8, bool), max_owners=2)) == 0
+
+
 def test_later_deliveries_split_buckets_survive_a_stop_and_touch_only_their_own(spark, tmp_path, monkeypatch):
     rows, index = with_copies(900), TextIndex(spark, tmp_path, bucket_bytes=10_000)
     index.add(documents(spark, rows[:30]))
