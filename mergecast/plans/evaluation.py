@@ -215,7 +215,8 @@ def boosting_curve(
         F.avg(F.when(is_test, loss)).alias("test_log_loss"),
     )
     aucs = exact_auc(points.where(is_test), "log_odds", ["n_trees"]).select("n_trees", F.col("auc").alias("test_auc"))
-    curve = materialize(losses.join(aucs, "n_trees", "left"))
+    curve = small_table(spark, zip(stages), "n_trees int").join(losses, "n_trees", "left").join(aucs, "n_trees", "left")
+    curve = materialize(curve.fillna(0, ["n_train", "n_test"]))
     best = [row.n_trees for row in curve.orderBy("test_log_loss", "n_trees").take(1)]
     return curve.withColumn("is_best", flag(F.col("n_trees").isin(best)))
 

@@ -21,27 +21,31 @@ GROUP BY history_prs, history_merged""",
     sql.PRS,
 )
 
+_GROUP_COLUMNS = ["repo_id", "user_id", "agent"]
+_WINDOW_SIZES = [1, 3, 5, 10, 50]
 _SWEEP = "\n    UNION ALL\n".join(
     f"""    (SELECT '{column}' AS group_column, {size} AS window_size, is_merged,
         CASE WHEN {column} IS NULL THEN 0 ELSE count(*) OVER recent END AS seen,
         CASE WHEN {column} IS NULL THEN 0 ELSE coalesce(avg(is_merged) OVER recent, 0) END AS value
     FROM prs WINDOW recent AS (
         PARTITION BY {column} ORDER BY created_at NULLS LAST, id ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING))"""
-    for column in ("repo_id", "user_id", "agent")
-    for size in (1, 3, 5, 10, 50)
+    for column in _GROUP_COLUMNS
+    for size in _WINDOW_SIZES
 )
 
 HISTORY_WINDOW_SWEEP = query(
-    """SELECT group_column, window_size, count(*) FILTER (seen > 0) AS n_with_history,
+    f"""SELECT group_column, window_size, count(*) FILTER (seen > 0) AS n_with_history,
     count(*) FILTER (seen = window_size) AS n_full_window, auc
-FROM sweep JOIN aucs USING (group_column, window_size) GROUP BY ALL""",
+FROM (SELECT group_column, unnest({_WINDOW_SIZES}) AS window_size FROM unnest({_GROUP_COLUMNS}) AS t(group_column))
+LEFT JOIN sweep USING (group_column, window_size) LEFT JOIN aucs USING (group_column, window_size) GROUP BY ALL""",
     sql.PRS,
     (f"sweep AS (\n{_SWEEP})",),
     aucs("SELECT * FROM sweep", "group_column, window_size"),
 )
 
 SINGLE_FEATURE_AUC = query(
-    "SELECT feature, n_distinct, auc, greatest(auc, 1 - auc) AS strength FROM aucs",
+    f"""SELECT feature, coalesce(n_distinct, 0) AS n_distinct, auc, greatest(auc, 1 - auc) AS strength
+FROM (SELECT unnest({INPUT_NAMES}) AS feature) LEFT JOIN aucs USING (feature)""",
     _VALUES,
     aucs("SELECT feature, is_merged, round(coalesce(value, 0), 9) AS value FROM feature_values", "feature"),
 )
