@@ -22,6 +22,8 @@ from mergecast.sources.storage import materialize, small_table
 
 MAX_STREAMS = 100_000
 
+_EPOCHS_PER_KEY = 1024
+
 
 def _source() -> Column:
     return F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
@@ -67,6 +69,23 @@ def _in_blocks(docs: DataFrame, members: DataFrame, block_size: int, seed: int)
     return rows.select("doc_id", "source", "stream", F.expr(f"(number - 1) div {block_size}").alias("place"))
 
 
+def _seated(blocks: DataFrame, slots: DataFrame, targets: DataFrame) -> DataFrame:
+    """Give each document every slot that uses its block, or one row without a slot.
+
+    A small source with a large weight uses its few blocks very often, so the join is salted by ranges of epochs.
+    Both broadcast tables have one row per stream.
+    """
+    targets = F.broadcast(targets)
+    demands = F.broadcast(slots.groupBy("stream").agg(F.max("block").alias("last_block")))
+    place, salt = F.expr("block % supply AS place"), F.expr(f"block div supply div {_EPOCHS_PER_KEY} AS salt")
+    wanted = slots.join(targets, "stream").select(*slots.columns, place, salt)
+    last_salt = F.expr(f"greatest((last_block - place) div supply div {_EPOCHS_PER_KEY}, 0)")
+    offered = blocks.join(targets, "stream", "left").join(demands, "stream", "left")
+    offered = offered.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    # Spark judges the slots' size by their few segments, and would broadcast billions of them.
+    return offered.join(wanted.hint("merge"), ["stream", "place", "salt"], "left")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame | Mapping[str | None, float],
@@ -100,17 +119,11 @@ def mix_sources(
     supplies = [-(-stream.n_docs // block_size) for stream in streams]
     if n_slots is None:
         n_slots = min((supply * shares.total // quota for supply, quota in zip(supplies, shares.quotas)), default=0)
-    blocks = materialize(_in_blocks(docs, members, block_size, seed))
     slots = materialize(interleave(spark, shares, n_slots))
 
-    # Both broadcast tables have one row per stream.
     per_stream = zip(range(len(streams)), supplies, (quota / shares.total for quota in shares.quotas))
-    targets = F.broadcast(small_table(spark, per_stream, "stream int, supply bigint, target_weight double"))
-    demands = F.broadcast(slots.groupBy("stream").agg(F.count("*").alias("demand")))
-    wanted = slots.join(targets, "stream").select(*slots.columns, F.expr("block % supply").alias("place"))
-    used = join_lookup(wanted, blocks, ["stream", "place"])
-    unused = blocks.join(demands, "stream", "left").where("demand IS NULL OR place >= demand")
-    return used.unionByName(unused, allowMissingColumns=True).join(targets, "stream", "left").select(
+    targets = small_table(spark, per_stream, "stream int, supply bigint, target_weight double")
+    return _seated(_in_blocks(docs, members, block_size, seed), slots, targets).select(
         "doc_id",
         "source",
         F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"),

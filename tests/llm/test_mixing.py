@@ -1,6 +1,7 @@
 """Every prefix of a mix is within one block of the target weights."""
 
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -65,8 +66,10 @@ def test_blocks_that_wait_through_many_segments_keep_their_turn(spark):
 
 def test_irrational_and_tiny_weights_do_not_drift_in_a_long_mix(spark):
     weights, n_slots = {"a": math.pi, "b": math.sqrt(2), "c": math.e, "d": 3e-5, "e": 2e-5, "f": 1e-300}, 600_000
-    mix = mixing.mix_sources(corpus(spark, dict.fromkeys(weights, 3)), weights, n_slots).where("selected")
-    order = mix.select("slot", "source").toArrow().sort_by("slot")
+    mix = mixing.mix_sources(corpus(spark, dict.fromkeys(weights, 3)), weights, n_slots)
+    rows = mix.select("slot", "source", "doc_id").toArrow().sort_by("slot")
+    order, unused = rows[:n_slots], rows[n_slots:]
+    assert sorted([*order["doc_id"].unique().to_pylist(), *unused["doc_id"].to_pylist()]) == list(range(18))
     assert np.array_equal(order["slot"], np.arange(n_slots))
     for source, weight in weights.items():
         due = weight / sum(weights.values()) * np.arange(1, n_slots + 1)
@@ -89,6 +92,11 @@ def test_a_long_mix_follows_the_plain_schedule_and_repeats_small_sources(spark,
     }
 
 
+def test_the_slots_are_never_broadcast(spark, capsys):
+    mixing.mix_sources(corpus(spark, {"only": 3}), {"only": 1}).explain()
+    assert re.findall(r"(\w+Join) \[stream#\d+, place#", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_levelling_thins_only_the_large_source_and_orders_the_documents(spark):
     docs = corpus(spark, {"hot": 70, "mid": 15, None: 5})
     mixed = mixing.in_mixed_order(docs, mixing.mix_sources(docs, mixing.levelled_weights(docs)))
