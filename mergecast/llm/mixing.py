@@ -2,26 +2,27 @@
 
 Each source is a stream of blocks of documents. ``pfair`` gives every block a release time and a deadline from the
 source's weight and orders the blocks by earliest deadline first. Documents find their block by their number within
-the source. Both steps work on ids alone and in ranges, so one source may hold any share of the corpus.
+the source. Both steps work on ids alone and in ranges, so one source may hold any share of the corpus. The weights
+stay in a table, so there may be any number of sources.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergecast.llm.corpus import chosen_rows, identified
-from mergecast.llm.pfair import Shares, interleave
+from mergecast.llm.pfair import exact, interleave, total_weight
 from mergecast.operators.joins import join_lookup
-from mergecast.operators.ordering import with_group_position
+from mergecast.operators.ordering import with_group_position, with_position
 from mergecast.session import shuffle_partitions
 from mergecast.sources.storage import materialize, small_table
 
-MAX_STREAMS = 100_000
-
 _EPOCHS_PER_KEY = 1024
 
 
@@ -48,18 +49,31 @@ def levelled_weights(docs: DataFrame) -> DataFrame:
     return sizes.select("source", F.least("n_docs", F.lit(average)).cast("double").alias("weight"))
 
 
-def _streams(docs: DataFrame, weights: DataFrame, max_streams: int) -> tuple[DataFrame, list[Row]]:
-    """The ``stream`` of each weighted source, and the ``weight`` and ``n_docs`` of at most ``max_streams`` streams."""
+def _streams(docs: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """Each weighted ``source`` with its ``weight``, its ``supply`` of blocks and, in order of name, its ``stream``."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < math.inf)).groupBy(_source()).agg(F.max(weight).alias("weight"))
-    sources = materialize(_source_sizes(docs).join(usable, "source"))
-    heaviest = [row.source for row in sources.orderBy(F.desc("weight"), "source").take(max_streams)]
-    numbers = {source: number for number, source in enumerate(sorted(heaviest))}
-    own = small_table(docs.sparkSession, numbers.items(), "source string, stream int")
-    lightest = numbers[heaviest[-1]] if heaviest else 0
-    members = sources.join(F.broadcast(own), "source", "left").fillna(lightest, ["stream"])
-    totals = members.groupBy("stream").agg(F.sum("weight").alias("weight"), F.sum("n_docs").alias("n_docs"))
-    return members.select("source", "stream"), sorted(totals.collect())
+    supply = F.expr(f"(n_docs - 1) div {block_size} + 1 AS supply")
+    sources = materialize(_source_sizes(docs).join(usable, "source").select("source", "weight", supply))
+    return with_position(sources, ["source"], "stream")
+
+
+def _longest_without_repeats(streams: DataFrame, total: Fraction) -> int:
+    """The most slots of which no stream's share exceeds its supply."""
+    kinds = streams.select("supply", "weight").distinct()
+    return kinds.rdd.map(lambda row: row.supply * total // exact(row.weight)).min() if total else 0
+
+
+def _targets(streams: DataFrame, total: Fraction, slots: DataFrame) -> DataFrame:
+    """Each ``stream`` with its ``supply``, its ``target_weight`` and the ``last_block`` that the slots ask of it."""
+
+    @F.arrow_udf("double")
+    def share(weights: pa.Array) -> pa.Array:
+        return pa.array([float(exact(weight) / total) for weight in weights.to_pylist()], pa.float64())
+
+    demands = slots.groupBy("stream").agg(F.max("block").alias("last_block"))
+    targets = streams.select("stream", "supply", share("weight").alias("target_weight"))
+    return materialize(targets.join(demands.hint("merge"), "stream", "left"))
 
 
 def _in_blocks(docs: DataFrame, members: DataFrame, block_size: int, seed: int) -> DataFrame:
@@ -73,16 +87,13 @@ def _seated(blocks: DataFrame, slots: DataFrame, targets: DataFrame) -> DataFram
     """Give each document every slot that uses its block, or one row without a slot.
 
     A small source with a large weight uses its few blocks very often, so the join is salted by ranges of epochs.
-    Both broadcast tables have one row per stream.
     """
-    targets = F.broadcast(targets)
-    demands = F.broadcast(slots.groupBy("stream").agg(F.max("block").alias("last_block")))
     place, salt = F.expr("block % supply AS place"), F.expr(f"block div supply div {_EPOCHS_PER_KEY} AS salt")
-    wanted = slots.join(targets, "stream").select(*slots.columns, place, salt)
+    wanted = join_lookup(slots, targets.select("stream", "supply"), ["stream"]).select(*slots.columns, place, salt)
     last_salt = F.expr(f"greatest((last_block - place) div supply div {_EPOCHS_PER_KEY}, 0)")
-    offered = blocks.join(targets, "stream", "left").join(demands, "stream", "left")
+    offered = join_lookup(blocks, targets, ["stream"])
     offered = offered.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    # Spark judges the slots' size by their few segments, and would broadcast billions of them.
+    # Spark judges the slots' size by the few streams they come from, and would broadcast billions of them.
     return offered.join(wanted.hint("merge"), ["stream", "place", "salt"], "left")
 
 
@@ -92,7 +103,6 @@ def mix_sources(
     n_slots: int | None = None,
     block_size: int = 1,
     seed: int = 42,
-    max_streams: int = MAX_STREAMS,
 ) -> DataFrame:
     """Schedule the documents of each ``source``, shuffled and in blocks of ``block_size``, at the target weights.
 
@@ -105,25 +115,20 @@ def mix_sources(
 
     ``weights`` need not add up to 1, and those of absent sources are ignored. They are never rounded, however
     small. A source whose weight is missing or not a positive number is not used. The null source is the empty name,
-    equal deadlines go to the name that sorts first, and a repeated row is a further document. If there are more
-    than ``max_streams`` sources, the lightest ones share one stream: they are shuffled together, and their joint
-    weight is what is met and reported.
+    equal deadlines go to the name that sorts first, and a repeated row is a further document.
     """
-    if block_size < 1 or max_streams < 1 or (n_slots or 0) < 0:
-        raise ValueError("block_size and max_streams must be positive, and n_slots not negative")
-    spark = docs.sparkSession
+    if block_size < 1 or (n_slots or 0) < 0:
+        raise ValueError("block_size must be positive, and n_slots not negative")
     if isinstance(weights, Mapping):
-        weights = small_table(spark, weights.items(), "source string, weight double")
-    members, streams = _streams(docs, weights, max_streams)
-    shares = Shares(stream.weight for stream in streams)
-    supplies = [-(-stream.n_docs // block_size) for stream in streams]
+        weights = small_table(docs.sparkSession, weights.items(), "source string, weight double")
+    streams = _streams(docs, weights, block_size)
+    total = total_weight(streams)
     if n_slots is None:
-        n_slots = min((supply * shares.total // quota for supply, quota in zip(supplies, shares.quotas)), default=0)
-    slots = materialize(interleave(spark, shares, n_slots))
+        n_slots = _longest_without_repeats(streams, total)
+    slots = materialize(interleave(streams, total, n_slots))
 
-    per_stream = zip(range(len(streams)), supplies, (quota / shares.total for quota in shares.quotas))
-    targets = small_table(spark, per_stream, "stream int, supply bigint, target_weight double")
-    return _seated(_in_blocks(docs, members, block_size, seed), slots, targets).select(
+    blocks = _in_blocks(docs, streams.select("source", "stream"), block_size, seed)
+    return _seated(blocks, slots, _targets(streams, total, slots)).select(
         "doc_id",
         "source",
         F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"),

@@ -1,119 +1,173 @@
-"""A proportionate-fair order of several streams of blocks (Baruah et al., 1996), worked out in parallel.
+"""A proportionate-fair order of any number of streams of blocks (Baruah et al., 1996), worked out in parallel.
 
 The order is a row of *slots*, each holding one block. Block k (from 0) of a stream with the share w is released
 at slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot takes the released block with the earliest
 deadline. No block is then late, so after any n slots a stream has had less than one block more or fewer than w * n.
 
-The slots are cut into *segments*, and to fill one a task needs only the blocks that still wait at its start. Those
-can be told without filling the earlier segments. The *backlog* after n slots is the number of blocks released so
-far minus n, whichever were taken. Only each stream's latest block can be waiting, and its *room* is the smallest
-backlog since its release: at most that many blocks as old as it are left, and they are those that are due last.
-The result is exactly that of filling all slots one after another.
+The slots are cut into *segments*, and the blocks, in the order of their deadlines, into *bands*. Blocks never wait
+for those of a later band, so the *backlog* of the bands up to any one depends on their releases alone and can be
+carried over the segments by running sums. From the backlogs at its start, a segment tells which band gets each of
+its slots. Each band then hands its slots to its own blocks. No step holds all streams, and the result is exactly
+that of filling all slots one after another.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mergecast.operators.ordering import with_position
 from mergecast.session import shuffle_partitions
+from mergecast.sources.storage import materialize
 
-SEGMENT_SLOTS = 16_384
+# Stands for any slot beyond the range of a bigint, which no order reaches.
+_NEVER = 2**63 - 1
+_BLOCKS_AT_ONCE = 1024
 
-_LATEST = pa.schema({"segment": pa.int32(), "stream": pa.int32(), "block": pa.int64(), "room": pa.int64()})
-_FILLED = pa.schema({"stream": pa.int32(), **dict.fromkeys(("block", "release", "deadline", "slot"), pa.int64())})
+_BLOCK = ("stream", "block", "release", "deadline")
+_BACKLOGS = pa.schema(dict.fromkeys(("stop", "band", "growth", "left"), pa.int64()))
+_TURNS = pa.schema(dict.fromkeys(("slot", "band"), pa.int64()))
+_FILLED = pa.schema(dict.fromkeys((*_BLOCK, "slot"), pa.int64()))
 
+# A release, a rank, and how many blocks have both.
+Arrival = tuple[int, int, int]
 
-class Shares:
-    """Positive weights as whole ``quotas`` in the ratio of their decimal values, so that no time is ever rounded."""
 
-    def __init__(self, weights: Iterable[float]):
-        exact = [Fraction(str(weight)) for weight in weights]
-        unit = Fraction(math.gcd(*(part.numerator for part in exact)), math.lcm(*(part.denominator for part in exact)))
-        self.quotas = [int(part / unit) for part in exact]
-        self.total = sum(self.quotas)
+def exact(weight: float) -> Fraction:
+    """A weight's decimal value, with which no time is ever rounded."""
+    return Fraction(str(weight))
 
-    def release(self, stream: int, block: int) -> int:
-        """The first slot that a block may take."""
-        return block * self.total // self.quotas[stream]
 
-    def deadline(self, stream: int, block: int) -> int:
-        """The slot before which a block must have been taken."""
-        return -(-(block + 1) * self.total // self.quotas[stream])
+def total_weight(streams: DataFrame) -> Fraction:
+    """The exact sum of the column ``weight``."""
+    return Fraction(streams.groupBy("weight").count().rdd.map(lambda row: exact(row[0]) * row[1]).sum())
 
-    def released_before(self, slot: int) -> list[int]:
-        """How many blocks of each stream are released before a slot."""
-        return [-(-slot * quota // self.total) for quota in self.quotas]
 
+def block_times(period: Fraction, blocks: Iterable[int]) -> Iterator[tuple[int, int, int]]:
+    """Block, release and deadline for some blocks of a stream whose share is one slot in ``period``."""
+    slots, turns = period.as_integer_ratio()
+    return ((block, block * slots // turns, min(-(-(block + 1) * slots // turns), _NEVER)) for block in blocks)
 
-def latest_blocks(shares: Shares, slots: range) -> Iterator[tuple[int, int, int]]:
-    """Each stream, its latest block at the end of some slots, and that block's room as far as these slots tell."""
-    before, after = shares.released_before(slots.start), shares.released_before(slots.stop)
-    releases = (
-        shares.release(stream, block) - slots.start
-        for stream, blocks in enumerate(map(range, before, after))
-        for block in blocks
-    )
-    arrivals = np.bincount(np.fromiter(releases, np.int64), minlength=len(slots))
-    backlog = np.cumsum(np.append(sum(before) - slots.start, arrivals - 1))
-    smallest_from = np.minimum.accumulate(backlog[::-1])[::-1].tolist()
-    for stream, n_released in enumerate(after):
-        yield stream, n_released - 1, smallest_from[max(shares.release(stream, n_released - 1) + 1 - slots.start, 0)]
-
-
-def fill_slots(shares: Shares, slots: range, rooms: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Stream, block, release, deadline and slot for some slots, given the rooms of the latest blocks before them."""
-    upcoming = shares.released_before(slots.start)
-    waiting: list[tuple[int, int, int]] = []
-    # An older block never has more room than a newer one, so this replays the releases.
-    for stream in sorted(range(len(rooms)), key=rooms.__getitem__):
-        block = upcoming[stream] - 1
-        heapq.heappush(waiting, (shares.deadline(stream, block), stream, block))
-        if len(waiting) > rooms[stream]:
-            heapq.heappop(waiting)
-
-    arrivals = defaultdict(list)
-    for stream, block in enumerate(upcoming):
-        arrivals[shares.release(stream, block)].append((stream, block))
+
+def serve(arrivals: Iterable[Arrival], slots: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Each of some ascending slots at which a block waits, and the lowest waiting rank, which takes it."""
+    upcoming, waiting = sorted(arrivals, reverse=True), []
     for slot in slots:
-        for stream, block in arrivals.pop(slot, ()):
-            heapq.heappush(waiting, (shares.deadline(stream, block), stream, block))
-            arrivals[shares.release(stream, block + 1)].append((stream, block + 1))
-        deadline, stream, block = heapq.heappop(waiting)
-        yield stream, block, shares.release(stream, block), deadline, slot
+        while upcoming and upcoming[-1][0] <= slot:
+            _, rank, count = upcoming.pop()
+            if count:
+                heapq.heappush(waiting, [rank, count])
+        if waiting:
+            yield slot, waiting[0][0]
+            waiting[0][1] -= 1
+            if not waiting[0][1]:
+                heapq.heappop(waiting)
+
+
+def backlog_changes(arrivals: list[Arrival], slots: range, n_bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """``growth`` and ``left`` for the bands up to each: these slots turn a backlog b into max(b + growth, left)."""
+    arrived = np.zeros(n_bands, np.int64)
+    np.add.at(arrived, [band for _, band, _ in arrivals], [count for _, _, count in arrivals])
+    served = np.bincount(np.fromiter((band for _, band in serve(arrivals, slots)), np.int64), minlength=n_bands)
+    return np.cumsum(arrived) - len(slots), np.cumsum(arrived - served)
+
+
+def _released_blocks(streams: DataFrame, total: Fraction, n_slots: int) -> DataFrame:
+    """Every block that is released before ``n_slots``. Those of a heavy stream are shared out among the tasks."""
+
+    @F.arrow_udf("bigint")
+    def last_block(weights: pa.Array) -> pa.Array:
+        return pa.array([math.ceil(n_slots * exact(weight) / total) - 1 for weight in weights.to_pylist()], pa.int64())
+
+    def add_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for number, (stream, weight, first, last) in enumerate(zip(*batch.to_pydict().values()), 1):
+                blocks = range(first, min(first + _BLOCKS_AT_ONCE, last + 1))
+                rows += [(stream, *times) for times in block_times(total / exact(weight), blocks)]
+                if len(rows) >= _BLOCKS_AT_ONCE or number == len(batch):
+                    yield pa.record_batch(list(zip(*rows)), names=_BLOCK)
+                    rows = []
+
+    lengths = streams.select("stream", "weight", last_block("weight").alias("last"))
+    first = F.explode(F.sequence(F.lit(0), "last", F.lit(_BLOCKS_AT_ONCE))).alias("first")
+    runs = lengths.select("stream", "weight", first, "last")
+    runs = runs.repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
+    return runs.mapInArrow(add_times, ", ".join(f"{name} bigint" for name in _BLOCK))
+
+
+def _dealt(rows: DataFrame, part: Column, n_parts: int) -> GroupedData:
+    """The rows grouped by a number below ``n_parts``, with equally many groups in each task."""
+    n_tasks = min(n_parts, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("part", part.cast("int")).repartitionById(n_tasks, "part").groupBy("part")
+
+
+def _turns(blocks: DataFrame, n_slots: int, n_bands: int, size: int) -> DataFrame:
+    """The ``band`` that takes each ``slot``."""
+    segment, n_segments = F.expr(f"release div {size}"), -(-n_slots // size)
+
+    def read(rows: pa.Table) -> tuple[list[Arrival], range]:
+        start = rows["part"][0].as_py() * size
+        columns = (rows[name].to_pylist() for name in ("release", "band", "count"))
+        return list(zip(*columns)), range(start, min(start + size, n_slots))
+
+    def summarize(rows: pa.Table) -> pa.Table:
+        arrivals, slots = read(rows)
+        changes = backlog_changes(arrivals, slots, n_bands)
+        return pa.table([np.full(n_bands, slots.stop), np.arange(n_bands), *changes], schema=_BACKLOGS)
+
+    def share_out(rows: pa.Table) -> pa.Table:
+        return pa.table(list(zip(*serve(*read(rows)))), schema=_TURNS)
+
+    # A segment in which nothing is released has slots to fill all the same.
+    starts = blocks.sparkSession.range(0, n_slots, size).selectExpr("id AS release", "0L AS band", "0L AS count")
+    released = materialize(blocks.groupBy("release", "band").count().unionByName(starts))
+    changes = _dealt(released, segment, n_segments).applyInArrow(summarize, from_arrow_schema(_BACKLOGS))
+
+    so_far, by_band = Window.partitionBy("band").orderBy("stop"), Window.partitionBy("stop").orderBy("band")
+    # What still waits at the end of a segment is as good as released at the start of the next.
+    carried = (
+        changes.where(F.col("stop") < n_slots)
+        .withColumn("grown", F.sum("growth").over(so_far))
+        .withColumn("backlog", F.col("grown") + F.max(F.col("left") - F.col("grown")).over(so_far))
+        .withColumn("count", F.col("backlog") - F.lag("backlog", 1, 0).over(by_band))
+        .where("count > 0")
+        .select(F.col("stop").alias("release"), "band", "count")
+    )
+    return _dealt(released.unionByName(carried), segment, n_segments).applyInArrow(share_out, from_arrow_schema(_TURNS))
 
 
-def interleave(spark: SparkSession, shares: Shares, n_slots: int, segment_slots: int = SEGMENT_SLOTS) -> DataFrame:
+def interleave(streams: DataFrame, total: Fraction, n_slots: int, segment_slots: int | None = None) -> DataFrame:
     """``stream``, ``block``, ``release``, ``deadline`` and ``slot`` for each of the first ``n_slots`` slots.
 
-    Equal deadlines go to the lower stream, and without streams there are no rows. A segment has ``segment_slots``
-    slots, or one per stream if that is more; its size changes no result. One row per segment and stream is shuffled.
+    ``streams`` is a stored table with a whole number ``stream`` and a positive ``weight``, and ``total`` is its
+    ``total_weight``. Equal deadlines go to the lower stream, and without streams there are no rows.
+
+    ``segment_slots`` is the size of segments and bands, and changes no result. One row per segment and band is
+    shuffled, so by default it grows with the square root of the number of blocks.
     """
-    size = max(segment_slots, len(shares.quotas), 1)
-    n_segments = -(-n_slots // size) if shares.quotas else 0
-    n_tasks = max(min(n_segments, shuffle_partitions(spark)), 1)
-
-    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in (number for batch in batches for number in batch["id"].to_pylist()):
-            latest = latest_blocks(shares, range(max(segment - 1, 0) * size, segment * size))
-            yield pa.record_batch([[segment] * len(shares.quotas), *zip(*latest)], schema=_LATEST)
-
-    def fill(latest: pa.Table) -> pa.Table:
-        start, rooms = latest["segment"][0].as_py() * size, latest.sort_by("stream")["room"].to_pylist()
-        filled = fill_slots(shares, range(start, min(start + size, n_slots)), rooms)
-        return pa.table(list(zip(*filled)), schema=_FILLED)
-
-    latest = spark.range(n_segments, numPartitions=n_tasks).mapInArrow(look_back, from_arrow_schema(_LATEST))
-    # A light stream's block can stay its latest through many segments.
-    since_release = Window.partitionBy("stream", "block").orderBy("segment")
-    latest = latest.withColumn("room", F.min("room").over(since_release))
-    return latest.repartitionById(n_tasks, "segment").groupBy("segment").applyInArrow(fill, from_arrow_schema(_FILLED))
+    if not total or not n_slots:
+        return streams.sparkSession.range(0).select(*(F.col("id").alias(name) for name in _FILLED.names))
+    blocks = with_position(materialize(_released_blocks(streams, total, n_slots)), ["deadline", "stream"], "rank")
+    n_blocks = blocks.count()
+    size = segment_slots or 4 * math.isqrt(n_blocks)
+    n_bands = -(-n_blocks // size)
+    blocks = blocks.withColumn("band", F.expr(f"(rank - 1) div {size}"))
+
+    def fill(rows: pa.Table) -> pa.Table:
+        own = rows.filter(rows["rank"].is_valid()).sort_by("rank")
+        arrivals = ((release, rank, 1) for rank, release in enumerate(own["release"].to_pylist()))
+        taken = list(serve(arrivals, sorted(rows["slot"].drop_null().to_pylist())))
+        slots, ranks = np.array(taken, np.int64).reshape(-1, 2).T
+        return own.select(_BLOCK).take(ranks).append_column("slot", pa.array(slots))
+
+    both = blocks.unionByName(_turns(blocks, n_slots, n_bands, size), allowMissingColumns=True)
+    return _dealt(both, F.col("band"), n_bands).applyInArrow(fill, from_arrow_schema(_FILLED))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mergecast.llm import mixing, pfair
+from mergecast.sources.storage import small_table
 from tests.llm.corpora import documents, odd_documents, odd_rows, with_clashing_columns
 
 
@@ -30,20 +31,37 @@ def slot_by_slot(weights, n_slots):
     return order
 
 
-def segment_by_segment(shares, n_slots, size):
-    """Every segment is filled without a look at what the earlier ones took."""
-    rooms, filled = {}, []
+def streams(spark, weights):
+    return small_table(spark, enumerate(weights), "stream int, weight double")
+
+
+def segment_by_segment(quotas, n_slots, size):
+    """Every segment and every band is filled without a look at what the earlier ones took."""
+    blocks = sorted(
+        (deadline, stream, block, release)
+        for stream, period in enumerate(Fraction(sum(quotas), quota) for quota in quotas)
+        for block, release, deadline in pfair.block_times(period, range(math.ceil(n_slots / period)))
+    )
+    bands = [blocks[start : start + size] for start in range(0, len(blocks), size)]
+    backlog, turns, filled = np.zeros(len(bands), int), [[] for _ in bands], []
     for start in range(0, n_slots, size):
-        latest = pfair.latest_blocks(shares, range(max(start - size, 0), start))
-        rooms = {(stream, block): min(room, rooms.get((stream, block), room)) for stream, block, room in latest}
-        filled += pfair.fill_slots(shares, range(start, min(start + size, n_slots)), list(rooms.values()))
-    return filled
+        slots = range(start, min(start + size, n_slots))
+        arrivals = [(row[3], rank // size, 1) for rank, row in enumerate(blocks) if row[3] in slots]
+        carried = [(start, band, count) for band, count in enumerate(np.diff(backlog, prepend=0).tolist())]
+        for slot, band in pfair.serve(arrivals + carried, slots):
+            turns[band].append(slot)
+        growth, left = pfair.backlog_changes(arrivals, slots, len(bands))
+        backlog = np.maximum(backlog + growth, left)
+    for band, slots in zip(bands, turns):
+        for slot, rank in pfair.serve([(row[3], rank, 1) for rank, row in enumerate(band)], slots):
+            filled.append((*band[rank][1:], band[rank][0], slot))
+    return sorted(filled, key=lambda row: row[-1])
 
 
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(1, 40) | st.integers(1, 4000), min_size=1, max_size=9), st.integers(1, 50))
 def test_no_stream_is_ever_a_whole_block_ahead_or_behind(quotas, segment_slots):
-    filled, total = segment_by_segment(pfair.Shares(quotas), 360, segment_slots), sum(quotas)
+    filled, total = segment_by_segment(quotas, 360, segment_slots), sum(quotas)
     assert [row[0] for row in filled] == slot_by_slot(dict(enumerate(quotas)), 360)
     served = [0] * len(quotas)
     for length, (stream, block, release, deadline, slot) in enumerate(filled, 1):
@@ -52,15 +70,18 @@ def test_no_stream_is_ever_a_whole_block_ahead_or_behind(quotas, segment_slots):
         assert all(abs(count * total - quota * length) < total for count, quota in zip(served, quotas))
 
 
-def test_quotas_are_in_the_exact_ratio_of_the_weights():
-    assert pfair.Shares([0.7, 0.2, 0.1]).quotas == [7, 2, 1]
-    assert pfair.Shares([1 / 3, 2 / 3]).quotas == [1, 2]
-    assert pfair.Shares([2.5, 1e-30]).quotas == [25 * 10**29, 1]
+@pytest.mark.parametrize(
+    "weights, quotas", [([0.7, 0.2, 0.1], [7, 2, 1]), ([1 / 3, 2 / 3], [1, 2]), ([2.5, 1e-30], [25 * 10**29, 1])]
+)
+def test_shares_are_in_the_exact_ratio_of_the_weights(spark, weights, quotas):
+    total = pfair.total_weight(streams(spark, weights))
+    assert [pfair.exact(weight) / total for weight in weights] == [Fraction(quota, sum(quotas)) for quota in quotas]
 
 
 def test_blocks_that_wait_through_many_segments_keep_their_turn(spark):
     weights = [1, 700, 3, 701, 2, 350, 11, 233, 5]
-    filled = pfair.interleave(spark, pfair.Shares(weights), 2500, segment_slots=10).orderBy("slot").collect()
+    order = pfair.interleave(streams(spark, weights), Fraction(sum(weights)), 2500, segment_slots=10)
+    filled = order.orderBy("slot").collect()
     assert [(row.slot, row.stream) for row in filled] == list(enumerate(slot_by_slot(dict(enumerate(weights)), 2500)))
 
 
@@ -94,7 +115,7 @@ def test_a_long_mix_follows_the_plain_schedule_and_repeats_small_sources(spark,
 
 def test_the_slots_are_never_broadcast(spark, capsys):
     mixing.mix_sources(corpus(spark, {"only": 3}), {"only": 1}).explain()
-    assert re.findall(r"(\w+Join) \[stream#\d+, place#", capsys.readouterr().out) == ["SortMergeJoin"]
+    assert re.findall(r"(\w+Join) \[stream#\d+L, place#", capsys.readouterr().out) == ["SortMergeJoin"]
 
 
 def test_levelling_thins_only_the_large_source_and_orders_the_documents(spark):
@@ -104,11 +125,28 @@ def test_levelling_thins_only_the_large_source_and_orders_the_documents(spark):
     assert [row.source or "" for row in mixed.collect()] == slot_by_slot({"hot": 30, "mid": 15, "": 5}, 50)
 
 
-def test_the_lightest_of_too_many_sources_share_a_stream(spark):
-    docs = corpus(spark, {"large": 60, **{f"small {number}": 1 for number in range(40)}})
-    rows = mixing.mix_sources(docs, mixing.tempered_weights(docs, 1), max_streams=2).collect()
-    assert sorted(row.slot for row in rows) == list(range(100))
-    assert {(row.source == "large", row.target_weight) for row in rows} == {(True, 0.6), (False, 0.4)}
+def test_more_streams_than_a_segment_has_slots_follow_the_plain_schedule(spark):
+    weights = [1, 2, 1, 3] * 30
+    order = pfair.interleave(streams(spark, weights), Fraction(sum(weights)), 500, segment_slots=7)
+    filled = order.orderBy("slot").collect()
+    assert [(row.slot, row.stream) for row in filled] == list(enumerate(slot_by_slot(dict(enumerate(weights)), 500)))
+
+
+def test_each_of_very_many_sources_stays_within_a_block_of_its_own_weight(spark):
+    sizes = np.array([400] * 3 + [2] * 99_996 + [1] * 11)
+    n_docs = int(sizes.sum())
+    hosts = small_table(spark, enumerate(np.repeat(range(len(sizes)), sizes).tolist()), "doc_id bigint, source int")
+    mix = mixing.mix_sources(hosts, mixing.tempered_weights(hosts), n_docs).toPandas().astype({"source": int})
+    shares = np.sqrt(sizes) / np.sqrt(sizes).sum()
+    assert mix.doc_id.nunique() == n_docs
+    assert np.allclose(mix.target_weight, shares[mix.source], rtol=1e-12, atol=0)
+
+    used = mix[mix.selected].sort_values("slot")
+    assert np.array_equal(used.slot, np.arange(n_docs))
+    # A source is furthest behind just before one of its slots or at the end, and furthest ahead just after one.
+    earlier, share = used.groupby("source").cumcount(), shares[used.source]
+    assert (share * used.slot - earlier).max() < 1 and (earlier + 1 - share * (used.slot + 1)).max() < 1
+    assert np.abs(np.bincount(used.source, minlength=len(sizes)) - shares * n_docs).max() < 1
 
 
 def test_odd_rows_and_unusable_weights(spark):
