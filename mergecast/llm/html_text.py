@@ -3,7 +3,7 @@
 Content has many characters per tag and few links. Every element gets a density that rewards the one and
 punishes the other, and a *density sum* over its children, which peaks at the element that gathers the
 paragraphs. That subtree is content. The lowest density on the path from the body down to it is the
-threshold that any further part of the content must reach.
+threshold for further parts of the content. A title or an ``<article>`` only hints at where to look for them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ _LEAST_ARTICLE_SHARE = 0.02
 _LEAST_ARTICLE_CHARS = 200
 # A box inside the content with more than this share of its characters in links is a list of links.
 _MOST_LINKS = 0.7
-_PROSE = HEADINGS | {"p"}
 
 
 def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
@@ -84,62 +83,122 @@ class _Page:
                     yield index
                     break
 
-    def _continues(self, index: int, best: int, scope: int) -> bool:
-        """Whether a container is another part of the same text as the densest one.
-
-        It must be of the same make, and either be a named part of the same article or a weighty sibling.
+    def _densest(self, root: int) -> int:
+        """The container with the greatest density sum in a subtree. Of equal sums the later or inner one wins."""
+        inside = range(root, self.nodes[root].end)
+        boxes = (index for index in inside if self.nodes[index].tag in CONTAINERS and self.chars[index])
+        return max(boxes, key=lambda index: (self.density_sum[index], index))
+
+    def _blocks(self, parent: int, without: int = 0) -> Iterator[list[int]]:
+        """The children that hold text: each block by itself, and loose text together with its inline elements."""
+        children, index = [], parent + 1
+        while index < self.nodes[parent].end:
+            children.append(index)
+            index = self.nodes[index].end
+        for is_gap, run in groupby(children, lambda child: self.nodes[child].tag == BREAK or child == without):
+            if not is_gap and (block := [child for child in run if self.chars[child]]):
+                yield block
+
+    def _span(self, *block: int) -> tuple[int, int]:
+        return block[0], self.nodes[block[-1]].end
+
+    def _weight(self, *block: int) -> float:
+        """The density of a block, or its density sum if that is more, so that a heading never weakens a box."""
+        return sum(max(self.density[index], self.density_sum[index]) for index in block)
+
+    def _same_make(self, index: int, other: int) -> bool:
+        ours, theirs = self.nodes[index], self.nodes[other]
+        return ours.tag == theirs.tag and (ours.tag == "article" or ours.classes == theirs.classes)
+
+    def _is_named(self, index: int) -> bool:
+        return bool(self.nodes[index].classes) or self.nodes[index].tag in ("article", "section")
+
+    def _is_prose(self, *block: int) -> bool:
+        tag = self.nodes[block[0]].tag
+        links, chars = (sum(counts[index] for index in block) for counts in (self.link_chars, self.chars))
+        return tag in HEADINGS or tag == "p" or tag not in CONTAINERS and links <= _MOST_LINKS * chars
+
+    def _parts_within(self, frame: int, best: int, threshold: float) -> list[tuple[int, int]]:
+        """The densest subtree of an article, and what belongs to the same text in the rest of the article.
+
+        The text runs from the title to the last prose, or box of the same make, that reaches the threshold. Prose
+        on the way stays however short it is. In a marked article, so do dense boxes of another make.
         """
-        ours, theirs = self.nodes[index], self.nodes[best]
-        named = bool(ours.classes) or ours.tag == "section"
-        in_article = 0 < scope < index < self.nodes[scope].end
-        weighty = ours.parent == theirs.parent and self.density_sum[index] >= _LEAST_SHARE * self.density_sum[best]
-        return (ours.tag, ours.classes) == (theirs.tag, theirs.classes) and (named and in_article or weighty)
-
-    def content_roots(self) -> list[int]:
-        """The subtrees that make up the content. They are sought in the article around the title, if there is one."""
+        inside, marked = range(frame, self.nodes[frame].end), self.nodes[frame].tag == "article"
+        titles = [index for index in range(frame, best) if self.nodes[index].tag == "h1" and self.chars[index]]
+        sure, passing = [self._span(index) for index in (*titles[:1], best)], []
+        path = set(takewhile(lambda index: index > frame, self.path_to(best)))
+        for level in path:
+            for block in self._blocks(self.nodes[level].parent, without=level):
+                dense, prose = self._weight(*block) >= threshold, self._is_prose(*block)
+                if dense and (prose or self._same_make(block[0], level)):
+                    sure.append(self._span(*block))
+                elif prose or dense and marked:
+                    passing.append(self._span(*block))
+        if self._is_named(best):
+            namesakes = (index for index in inside[1:] if self.chars[index] and self._same_make(index, best))
+            for index in set(namesakes) - path:
+                (sure if marked or self._weight(index) >= threshold else passing).append(self._span(index))
+        return _bridged(sure, passing)
+
+    def _parts_beside(self, frame: int, best: int, before: float, after: float) -> list[tuple[int, int]]:
+        """What continues the text among the siblings of its article, given the thresholds on either side."""
+        sure = []
+        for block in self._blocks(self.nodes[frame].parent, without=frame) if frame else ():
+            index = block[0]
+            if self._weight(*block) < (before if index < frame else after) or not self._same_make(index, frame):
+                continue
+            weighty = frame == best and self.density_sum[index] >= _LEAST_SHARE * self.density_sum[best]
+            if self.nodes[index].tag == "article":
+                sure += self._parts_within(index, self._densest(index), after)
+            elif weighty:
+                sure.append(self._span(index))
+        return sure
+
+    def content_spans(self) -> list[tuple[int, int]]:
+        """The ranges of nodes that make up the content. Its densest part is sought around the title, if any."""
         scope = max(self._titled_articles(), key=self.chars.__getitem__, default=0)
-        candidates = [index for index in self.containers if scope <= index < self.nodes[scope].end]
-        # Of equal sums the later wins, which is the inner one if they nest.
-        best = max(candidates, key=lambda index: (self.density_sum[index], index))
+        best = self._densest(scope)
         path = list(self.path_to(best))
-        for index in path:
-            if self.nodes[index].tag == "article":
-                return [index]
-
-        threshold = min(self.density[index] for index in path)
-        reached = [True] * len(self.nodes)
-        for index, node in enumerate(self.nodes):
-            reached[index] = reached[node.parent] and self.density[index] >= threshold
-        further = {index for index in self.containers if reached[index] and self._continues(index, best, scope)}
-        roots = sorted({best} | further.difference(path))
-        return sorted([*roots, *self._lead_in(roots[0], scope)])
-
-    def _lead_in(self, root: int, scope: int) -> list[int]:
-        """The headings and paragraphs before the content's own box: from the article's title on, or one heading."""
-        before = [index for index in range(scope, root) if self.nodes[index].tag in _PROSE and self.chars[index]]
-        tags = [self.nodes[index].tag for index in before]
-        if scope:
-            return before[tags.index("h1") :] if "h1" in tags else []
-        has_title = any(node.tag == "h1" for node in self.nodes[root : self.nodes[root].end])
-        if has_title or not before or tags[-1] not in HEADINGS:
-            return []
-        between = range(self.nodes[before[-1]].end, root)
-        return [] if any(self.nodes[index].tag == "li" and self.chars[index] for index in between) else before[-1:]
+        # On a page without links density grows with size, so the body can be denser than any of its paragraphs.
+        # Those vary around their mean, and half of it is still ordinary.
+        ordinary = self.density_sum[best] / len(list(self._blocks(best))) / 2
+        threshold = min(ordinary, *(self.density[index] for index in path))
+        frame = min(scope or best, next((index for index in path if self.nodes[index].tag == "article"), best))
+        # What stands above the title is mostly notices, so it has to be as dense as the text's own blocks.
+        beside = self._parts_beside(frame, best, ordinary if scope else threshold, threshold)
+        spans = sorted([*self._parts_within(frame, best, threshold), *beside])
+        return spans if scope else [*self._heading_before(*spans[0]), *spans]
+
+    def _heading_before(self, start: int, end: int) -> list[tuple[int, int]]:
+        """The heading that leads up to content without a title, unless a paragraph or a list comes between."""
+        if self.nodes[start].tag not in HEADINGS and all(node.tag != "h1" for node in self.nodes[start:end]):
+            for index in reversed(range(start)):
+                tag = self.nodes[index].tag
+                if self.chars[index] and (tag in HEADINGS or tag in ("p", "li")):
+                    return [self._span(index)] if tag in HEADINGS else []
+        return []
 
     def content(self) -> Iterator[Node]:
         """The content's texts and breaks in page order, without the boxes of links inside it."""
         index = 0
-        for root in self.content_roots():
-            index = max(index, root + 1)
-            while index < self.nodes[root].end:
+        for start, end in self.content_spans():
+            index = max(index, start)
+            while index < end:
                 node = self.nodes[index]
-                is_box = node.tag in ("div", "section", "ul", "ol")
+                is_box = index > start and node.tag in ("div", "section", "ul", "ol")
                 if node.excluded or is_box and self.link_chars[index] > _MOST_LINKS * self.chars[index]:
                     index = node.end
                 else:
                     yield node
                     index += 1
-            yield Node(BREAK, root, index)
+            yield Node(BREAK, start, index)
+
+
+def _bridged(sure: list[tuple[int, int]], passing: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges that are content in their own right, and those of the others that lie between them."""
+    first, last = min(sure), max(sure)
+    return [*sure, *(span for span in passing if first < span < last)]
 
 
 def main_text(html: str) -> str:

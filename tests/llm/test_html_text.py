@@ -55,6 +55,33 @@ def test_a_lead_and_a_short_last_part_belong_to_the_article_but_other_boxes_do_n
     assert main_text(page).split("\n") == ["The title", "The lead.", *LINES * 3, LINES[3]]
 
 
+@pytest.mark.parametrize("menu", [f"<ul>{LINKS}</ul>", f"<nav><ul>{LINKS}</ul></nav>"], ids=["bare", "marked"])
+@pytest.mark.parametrize("n_first, n_second", [(1, 1), (4, 1), (1, 4)])
+def test_a_story_in_two_sibling_articles_is_whole(menu, n_first, n_second):
+    page = f"{menu}<article><h1>The title</h1>{BODY * n_first}</article><article>{BODY * n_second}</article>"
+    assert main_text(page).split("\n") == ["The title", *LINES * (n_first + n_second)]
+
+
+def test_notices_and_comments_inside_an_article_are_left_out():
+    page = f"""<ul>{LINKS}</ul><article><h1>The title</h1><div class="k1">{BODY}</div><p>Print</p>
+        <div class="k2">We use cookies on this site.</div>
+        <div class="k3"><div><a href="/u">Someone</a><p>I liked this story a lot.</div></div></article>"""
+    assert main_text(page) == STORY
+
+
+def test_the_threshold_decides_between_unnamed_boxes_inside_an_article():
+    page = f"""<article><h1>The title</h1><div>{BODY}</div><div>We use cookies on this site.</div>
+        <div><p>{LINES[0]}</div></article><article><a href="/next">The next story</a></article>"""
+    assert main_text(page) == f"{STORY}\n{LINES[0]}"
+
+
+def test_an_article_keeps_its_text_outside_the_densest_box():
+    page = f"""<article><header><h1>The title</h1></header>A <b>short</b> <i>lead</i>.<div class="k1">{LINES[0]}</div>
+        <section>{BODY * 3}</section><ul><li>One<li>Two</ul><section><h2>Last</h2><p>The end.</section></article>"""
+    lead, close = ["The title", "A short lead.", LINES[0]], ["One", "Two", "Last", "The end."]
+    assert main_text(page).split("\n") == [*lead, *LINES * 3, *close]
+
+
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(300 / 280 * 20 + 0.25 * 300 + math.e)
     assert composite_density(300, 20, 5, 2, 0.25) == pytest.approx(60 * math.log(300 / 20 * 5 / 2) / math.log(base))
