@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from mergecast.llm.corpus import identified, whole_text
 from mergecast.llm.html_tree import BREAK, CONTAINERS, HEADINGS, TEXT, Node, parse
 
-# A further box needs this share of the best density sum, which a lone notice does not have.
-_LEAST_SHARE = 0.3
 # What surrounds a title is a teaser or a masthead unless it has this share of the page's text, and, unless it
 # is marked as an article, this many characters.
 _LEAST_ARTICLE_SHARE = 0.02
@@ -142,18 +140,25 @@ class _Page:
         return _bridged(sure, passing)
 
     def _parts_beside(self, frame: int, best: int, before: float, after: float) -> list[tuple[int, int]]:
-        """What continues the text among the siblings of its article, given the thresholds on either side."""
-        sure = []
-        for block in self._blocks(self.nodes[frame].parent, without=frame) if frame else ():
-            index = block[0]
-            if self._weight(*block) < (before if index < frame else after) or not self._same_make(index, frame):
-                continue
-            weighty = frame == best and self.density_sum[index] >= _LEAST_SHARE * self.density_sum[best]
-            if self.nodes[index].tag == "article":
-                sure += self._parts_within(index, self._densest(index), after)
-            elif weighty:
-                sure.append(self._span(index))
-        return sure
+        """What continues the text among the siblings of its article, given the thresholds on either side.
+
+        Beside the densest subtree itself that is all dense prose and every dense box of its make. Further out it
+        takes a box of the same name. Prose between the parts stays however short it is.
+        """
+        sure, passing = [self._span(best)], []
+        # A wrapper that adds no text has the same neighbours as what it wraps.
+        for level in takewhile(lambda index: index and self.chars[index] == self.chars[frame], self.path_to(frame)):
+            for block in self._blocks(self.nodes[level].parent, without=level):
+                index, prose = block[0], self._is_prose(*block)
+                dense = self._weight(*block) >= (before if index < frame else after)
+                alike = self._same_make(index, level) or self._same_make(index, frame)
+                if dense and alike and self.nodes[index].tag == "article":
+                    sure += self._parts_within(index, self._densest(index), after)
+                elif dense and (prose or alike if frame == best else alike and self._is_named(index)):
+                    sure.append(self._span(*block))
+                elif prose:
+                    passing.append(self._span(*block))
+        return _bridged(sure, passing)
 
     def content_spans(self) -> list[tuple[int, int]]:
         """The ranges of nodes that make up the content. Its densest part is sought around the title, if any."""

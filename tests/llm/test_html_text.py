@@ -82,6 +82,15 @@ def test_an_article_keeps_its_text_outside_the_densest_box():
     assert main_text(page).split("\n") == [*lead, *LINES * 3, *close]
 
 
+@pytest.mark.parametrize("menu", [f"<ul>{LINKS}</ul>", f"<nav><ul>{LINKS}</ul></nav>"], ids=["bare", "marked"])
+@pytest.mark.parametrize("box", ["<div>{}</div>", "<div><div>{}</div></div>"], ids=["plain", "wrapped"])
+def test_uneven_parts_and_the_prose_between_and_after_them_are_kept(menu, box):
+    first, second = box.format(f"<h1>The title</h1>{BODY * 2}"), box.format(f"<p>{LINES[0]}<p>{LINES[1]}")
+    page = f"""{menu}<div>We use cookies on this site.</div>{first}<h2>Part two</h2>{second}
+        <blockquote>{LINES[2]}</blockquote><p>{LINES[3]}</p><ul>{LINKS}</ul><div>Imprint</div>"""
+    assert main_text(page).split("\n") == ["The title", *LINES * 2, "Part two", *LINES]
+
+
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(300 / 280 * 20 + 0.25 * 300 + math.e)
     assert composite_density(300, 20, 5, 2, 0.25) == pytest.approx(60 * math.log(300 / 20 * 5 / 2) / math.log(base))
