@@ -15,7 +15,8 @@ from mergecast.llm.exact_dedup import exact_duplicates
 from mergecast.llm.simhash import simhash_duplicates
 from mergecast.sources.storage import child, output_folder, scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.4
+# The languages' shares add up to 1, so an even mix of two scores about one half.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

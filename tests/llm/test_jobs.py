@@ -79,6 +79,14 @@ def test_a_very_common_id_is_thinned_before_the_only_shuffle_of_texts(spark, lik
     assert sorted(row.doc_id for row in kept.collect()) == list(range(500))
 
 
+def test_the_language_stage_drops_an_even_mix_of_two_languages(spark, tmp_path):
+    rng = random.Random(5)
+    clean = [(number, prose(rng, 60, language), language) for number, language in enumerate(["aa", "bb"] * 20)]
+    mixed = (100, " ".join(prose(rng, 400, language)[:1500] for language in ("aa", "bb")))
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [*clean, mixed]), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(7)
     languages, sources = list(SYLLABLES), ["hot", "hot", "hot", "small"]
