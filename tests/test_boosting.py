@@ -119,6 +119,14 @@ def test_models_do_not_depend_on_layout_or_company(spark, monkeypatch):
     assert same_model(alone, shared)
 
 
+def test_a_mid_sized_table_is_shared_out_and_gives_the_same_model(spark, monkeypatch):
+    rows, brief = as_rows(spark, *make_data(25_001)), Fit(ALL, replace(SHORT, n_trees=2))
+    with configured(spark, {SHARD_ROWS_SETTING: 25_001}):
+        [in_one_task] = fit(rows, brief)
+    monkeypatch.delattr(boosting, "_grow_in_task")
+    assert same_model(in_one_task, fit(rows, brief)[0])
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
