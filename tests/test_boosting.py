@@ -127,6 +127,23 @@ def test_a_mid_sized_table_is_shared_out_and_gives_the_same_model(spark, monkeyp
     assert same_model(in_one_task, fit(rows, brief)[0])
 
 
+def test_a_pass_over_a_few_shards_is_one_stage(spark):
+    rows, context = as_rows(spark, *make_data(600)), spark.sparkContext
+
+    def count_stages(n_trees):
+        context.setLocalProperty("spark.jobGroup.id", group := f"stages of {n_trees} trees")
+        try:
+            fit(rows, Fit(ALL, replace(SHORT, n_trees=n_trees)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    with configured(spark, {SHARD_ROWS_SETTING: 300, "spark.sql.adaptive.enabled": False}):
+        assert count_stages(5) - count_stages(1) == 4 * SHORT.max_depth
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
