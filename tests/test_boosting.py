@@ -144,6 +144,18 @@ def test_a_pass_over_a_few_shards_is_one_stage(spark):
         assert count_stages(5) - count_stages(1) == 4 * SHORT.max_depth
 
 
+def test_many_models_take_fewer_shards_and_come_out_the_same(spark, monkeypatch):
+    rows, brief = as_rows(spark, *make_data(800)), replace(SHORT, n_trees=2)
+    conditions = ("true", "id % 2 = 0", "id % 3 = 0", "id < 0")
+    fits = [Fit(columns, brief, where) for columns in (ALL, (0,), (2, 3), (4, 1)) for where in conditions]
+    in_one_task_each = fit(rows, *fits)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    with configured(spark, {SHARD_ROWS_SETTING: 100}):
+        assert boosting._layout(spark, 800, len(fits)) == (2, 2)
+        assert boosting._layout(spark, 100_000_000, len(fits)) == (50, 1)
+        assert all(map(same_model, in_one_task_each, fit(rows, *fits)))
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
