@@ -1,5 +1,6 @@
 """The shared-pass trainer against textbook boosting, against MLlib, and under changes of layout."""
 
+import pickle
 from dataclasses import fields, replace
 
 import numpy as np
@@ -156,6 +157,15 @@ def test_many_models_take_fewer_shards_and_come_out_the_same(spark, monkeypatch)
         assert all(map(same_model, in_one_task_each, fit(rows, *fits)))
 
 
+def test_cached_blocks_hold_only_used_columns_and_flags_as_bits():
+    rng, n_rows, graded, flags = np.random.default_rng(0), 10_001, [3, 7], list(range(40, 56))
+    bins = np.vstack([rng.integers(width, size=(40, n_rows), dtype=np.uint8) for width in (64, 2)])
+    block = {0: (bins, np.ones(n_rows, bool), np.arange(n_rows, dtype=np.uint64))}
+    compact = boosting._compacted({0: (graded, flags)}, block)
+    assert len(pickle.dumps(compact)) < 14 * n_rows
+    assert np.array_equal(boosting._expanded(compact)[0][0][graded + flags], bins[graded + flags])
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
