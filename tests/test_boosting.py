@@ -166,6 +166,18 @@ def test_cached_blocks_hold_only_used_columns_and_flags_as_bits():
     assert np.array_equal(boosting._expanded(compact)[0][0][graded + flags], bins[graded + flags])
 
 
+def test_large_histograms_are_merged_before_they_are_collected(spark, monkeypatch):
+    rows, brief = as_rows(spark, *make_data(600)), Fit(ALL, replace(SHORT, n_trees=2))
+    [expected] = fit(rows, brief)
+    merges, merge = [], boosting._merge_by_model
+    monkeypatch.setattr(boosting, "_merge_by_model", lambda *arguments: merges.append(1) or merge(*arguments))
+    # Two shards of 43 bins exceed this on a tree's third level, where two nodes are counted.
+    monkeypatch.setattr(boosting, "_MAX_COLLECTED_CELLS", 100)
+    with configured(spark, {SHARD_ROWS_SETTING: 300}):
+        assert same_model(expected, fit(rows, brief)[0])
+    assert len(merges) == 2
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
