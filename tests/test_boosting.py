@@ -178,6 +178,20 @@ def test_large_histograms_are_merged_before_they_are_collected(spark, monkeypatc
     assert len(merges) == 2
 
 
+def test_only_the_smaller_child_of_a_split_is_counted(spark, monkeypatch):
+    n_counted, split = [], boosting._Grower.split
+
+    def watched(grower, step, sums):
+        n_counted.append(sums[2].sum() // len(ALL))
+        split(grower, step, sums)
+
+    monkeypatch.setattr(boosting._Grower, "split", watched)
+    with configured(spark, {SHARD_ROWS_SETTING: 300}):
+        fit(as_rows(spark, *make_data(600)), Fit(ALL, replace(SHORT, n_trees=1, subsample=1.0)))
+    assert n_counted[0] == 600
+    assert 0 < max(n_counted[1:]) <= 300
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
