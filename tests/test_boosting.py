@@ -192,6 +192,16 @@ def test_only_the_smaller_child_of_a_split_is_counted(spark, monkeypatch):
     assert 0 < max(n_counted[1:]) <= 300
 
 
+def test_the_deepest_trees_count_their_leaves_exactly(spark):
+    inputs, labels = make_data(3000)
+    settings = replace(DEFAULTS.xgb, n_trees=2, max_depth=10, subsample=1.0)
+    with configured(spark, {SHARD_ROWS_SETTING: 1500}):
+        [model] = fit(as_rows(spark, inputs, labels), Fit(ALL, settings))
+    for leaf in model.leaves(inputs):
+        assert len(set(leaf)) > 64
+        assert np.array_equal(model.cover[leaf], np.bincount(leaf)[leaf])
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
