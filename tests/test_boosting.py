@@ -202,6 +202,16 @@ def test_the_deepest_trees_count_their_leaves_exactly(spark):
         assert np.array_equal(model.cover[leaf], np.bincount(leaf)[leaf])
 
 
+def test_small_blocks_are_joined_within_their_limits(monkeypatch):
+    draws = np.arange(150_000, dtype=np.uint64)
+    small = [{0: (np.zeros((1, 10_000), np.uint8), part % 2 == 0, part)} for part in np.split(draws, 15)]
+    joined = [block[0] for block in boosting._enlarged(small)]
+    assert [bins.shape[1] for bins, _, _ in joined] == [60_000, 60_000, 30_000]
+    assert np.array_equal(np.concatenate([part for *_, part in joined]), draws)
+    monkeypatch.setattr(boosting, "_MAX_BLOCK_BYTES", 300_000)
+    assert len(list(boosting._enlarged(small))) == 5
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
