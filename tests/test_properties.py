@@ -43,6 +43,18 @@ def test_packed_and_bundled_histograms_equal_plain_sums(rng, widths, n_rows, spr
     assert (np.abs(sums - plain) <= plain[2]).all()
 
 
+@repeatable
+@given(generators, st.lists(st.sampled_from([1, 2, 7, 64, 255]), max_size=8), st.integers(1, 4))
+def test_wider_bundles_for_more_rows_give_the_same_histogram(rng, widths, n_nodes):
+    widths = [64, 64, *widths]
+    bins = np.array([rng.integers(width, size=500) for width in widths], np.uint8)
+    nodes = rng.integers(n_nodes + 1, size=500, dtype=np.uint8)
+    statistics = histograms.row_statistics(rng.normal(size=500), rng.random(500) < 0.5)
+    narrow, wide = (histograms.bundle_columns(range(len(widths)), widths, n_rows) for n_rows in (0, 30_000))
+    assert len(histograms.bundle_columns((0, 1), widths, 30_000)) == 1
+    assert np.array_equal(*(histograms.histogram(bins, own, nodes, statistics, n_nodes) for own in (narrow, wide)))
+
+
 @repeatable
 @given(generators, st.lists(st.integers(1, 8), min_size=5, max_size=5))
 def test_groups_that_can_be_packed_evenly_nearly_are(rng, groups_per_fold):
