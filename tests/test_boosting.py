@@ -5,6 +5,7 @@ from dataclasses import fields, replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -212,6 +213,12 @@ def test_small_blocks_are_joined_within_their_limits(monkeypatch):
     assert len(list(boosting._enlarged(small))) == 5
 
 
+def test_the_code_of_a_pass_does_not_travel_with_every_job(spark):
+    kept = boosting._kept_in_workers(spark, boosting._run_pass)
+    assert len(cloudpickle.dumps(kept)) < len(cloudpickle.dumps(boosting._run_pass)) / 3
+    assert spark.sparkContext.parallelize(range(4), 2).map(lambda _: list(kept({}, []))).collect() == [[]] * 4
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
