@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from mergecast.functions.numbers import sigmoid
-from mergecast.operators import boosting, mllib_boosting, trees
+from mergecast.operators import boosting, histograms, mllib_boosting, trees
 from mergecast.operators.boosting import SHARD_ROWS_SETTING, Fit, fit_ensembles
 from mergecast.operators.feature_sets import SET_D
 from mergecast.settings import DEFAULTS, BoostingSettings
@@ -219,6 +219,22 @@ def test_the_code_of_a_pass_does_not_travel_with_every_job(spark):
     assert spark.sparkContext.parallelize(range(4), 2).map(lambda _: list(kept({}, []))).collect() == [[]] * 4
 
 
+def test_models_with_few_combinations_need_no_passes_and_come_out_the_same(spark, monkeypatch):
+    rows, deep = as_rows(spark, *make_data(10_000)), replace(DEFAULTS.xgb, n_trees=4)
+    fits = [Fit((2, 0), SHORT), Fit((0, 4, 3), deep, "id % 3 = 0"), Fit((1,), SHORT, "id < 0")]
+    from_rows = fit(rows, *fits)
+    monkeypatch.delattr(boosting, "_grow_across_shards")
+    with configured(spark, {SHARD_ROWS_SETTING: 3000}):
+        assert all(map(same_model, from_rows, fit(rows, *fits)))
+
+
+def test_tallies_of_billions_of_rows_stay_exact():
+    bins, bundles, nodes = np.array([[0, 1, 1]], np.uint8), [[(0, 2)]], np.array([1, 2, 0], np.uint8)
+    rows = bins, bundles, nodes, histograms.row_statistics(np.array([0.3, -2, 1]), np.array([True, False, True])), 2
+    often = histograms.weighted_histogram(*rows, np.full(3, 10**10 + 1))
+    assert np.array_equal(often, histograms.histogram(*rows) * (10**10 + 1))
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
