@@ -235,6 +235,29 @@ def test_tallies_of_billions_of_rows_stay_exact():
     assert np.array_equal(often, histograms.histogram(*rows) * (10**10 + 1))
 
 
+def grow_locally(bins, labels, *fits):
+    """The growers of the fits after all passes over one block of binned rows."""
+    edges = [np.arange(column.max()) + 0.5 for column in bins]
+    growers = {model: boosting._Grower(own, edges, 0, 0.0, 42) for model, own in enumerate(fits)}
+    block = {0: (bins, labels, np.random.default_rng(0).integers(2**64, size=len(labels), dtype=np.uint64))}
+    return dict(boosting._grow_in_task(growers, boosting._form_teams(growers, 1), 0, [block]))
+
+
+def test_flags_are_counted_by_the_byte_and_give_their_own_sums(monkeypatch):
+    rng, widths = np.random.default_rng(0), [2, 64, 1, *[2] * 14, 5]
+    bins, labels = np.array([rng.integers(width, size=3000) for width in widths], np.uint8), rng.random(3000) < 0.5
+    chosen, stump = [tuple(range(18)), (16, 1, 2, 0), (17,)], BoostingSettings(n_trees=1, max_depth=1, subsample=1.0)
+    root = np.ones(3000, np.uint8), histograms.row_statistics(np.zeros(3000), labels), 1
+    expected = {own: histograms.histogram(bins, histograms.bundle_columns(own, widths), *root) for own in chosen}
+
+    n_counted, found, histogram = [], {}, histograms.histogram
+    monkeypatch.setattr(histograms, "histogram", lambda *given: n_counted.append(len(given[0])) or histogram(*given))
+    monkeypatch.setattr(boosting._Grower, "split", lambda grower, _, sums: found.update({grower.fit.columns: sums}))
+    grow_locally(bins, labels, *(Fit(own, stump) for own in chosen))
+    assert n_counted == [4, 3, 1]
+    assert all(np.array_equal(found[own], expected[own]) for own in chosen)
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
