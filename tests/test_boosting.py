@@ -258,6 +258,16 @@ def test_flags_are_counted_by_the_byte_and_give_their_own_sums(monkeypatch):
     assert all(np.array_equal(found[own], expected[own]) for own in chosen)
 
 
+def test_a_job_bins_only_the_rows_of_its_own_models(spark):
+    table = spark.range(10).selectExpr(
+        "array(double(id)) AS features", "array(true, id < 4) AS trains", "id > 2 AS merged", "id AS draw"
+    )
+    unusable, own = [None], [np.array([1.5])]
+    [block] = boosting._blocks(table, [unusable, own], [{0: (1, 0.0)}], 1).collect()
+    assert list(block) == [1]
+    assert sorted(block[1][0][0]) == [0, 0, 1, 1]
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
