@@ -268,6 +268,20 @@ def test_a_job_bins_only_the_rows_of_its_own_models(spark):
     assert sorted(block[1][0][0]) == [0, 0, 1, 1]
 
 
+def test_a_pass_reads_subsamples_as_bits_instead_of_draws(monkeypatch):
+    rng, sizes, run_pass = np.random.default_rng(0), [], boosting._run_pass
+
+    def watched(requests, cached):
+        sizes.append(len(pickle.dumps(cached := list(cached))))
+        return run_pass(requests, cached)
+
+    monkeypatch.setattr(boosting, "_run_pass", watched)
+    bins, labels = rng.integers(64, size=(2, 10_000), dtype=np.uint8), rng.random(10_000) < 0.5
+    [grower] = grow_locally(bins, labels, Fit((0, 1), SHORT)).values()
+    assert max(sizes) < 12 * 10_000
+    assert grower.leaf_sums[:, 2].sum(axis=1) == pytest.approx(8000, abs=200)
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
