@@ -1,6 +1,7 @@
 """The shared-pass trainer against textbook boosting, against MLlib, and under changes of layout."""
 
 import pickle
+import socket
 from dataclasses import fields, replace
 
 import numpy as np
@@ -282,6 +283,20 @@ def test_a_pass_reads_subsamples_as_bits_instead_of_draws(monkeypatch):
     assert grower.leaf_sums[:, 2].sum(axis=1) == pytest.approx(8000, abs=200)
 
 
+def test_short_tasks_do_not_wait_for_delayed_acknowledgements(spark):
+    kept = boosting._kept_in_workers(spark, boosting._run_pass)
+
+    def delays_after_a_pass(_):
+        if not hasattr(socket, "TCP_QUICKACK"):
+            return bool(kept({}, []))
+        with socket.socket() as unconnected:
+            unconnected.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 0)
+            kept({}, [])
+            return not unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK)
+
+    assert spark.sparkContext.parallelize(range(2), 2).map(delays_after_a_pass).collect() == [False, False]
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
