@@ -1,5 +1,6 @@
 """The shared-pass trainer against textbook boosting, against MLlib, and under changes of layout."""
 
+import cProfile
 import pickle
 import socket
 from dataclasses import fields, replace
@@ -297,6 +298,16 @@ def test_short_tasks_do_not_wait_for_delayed_acknowledgements(spark):
     assert spark.sparkContext.parallelize(range(2), 2).map(delays_after_a_pass).collect() == [False, False]
 
 
+def test_scoring_looks_up_one_value_per_row_and_tree():
+    uneven = trees.Split("a", 0, yes=-1.0, no=trees.Split("b", 1, yes=trees.Split("a", 2, yes=2.0, no=3.0), no=4.0))
+    model = trees.Ensemble.from_splits([uneven, 0.5] * 100, ("a", "b"))
+    inputs = np.array([[0, 9], [2, 1], [2.5, 1], [1, 1.5], [np.nan, 0]])
+    with cProfile.Profile() as profile:
+        assert model.log_odds(inputs).tolist() == [-50, 250, 350, 450, -50]
+    assert sum(call.callcount for call in profile.getstats() if "'take'" in str(call.code)) == 200
+    assert model.log_odds(np.empty((0, 0))).tolist() == []
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
