@@ -308,6 +308,22 @@ def test_scoring_looks_up_one_value_per_row_and_tree():
     assert model.log_odds(np.empty((0, 0))).tolist() == []
 
 
+def test_settling_finished_trees_takes_no_job_of_its_own(spark):
+    rows, context = as_rows(spark, *make_data(600)), spark.sparkContext
+
+    def count_jobs(n_trees):
+        context.setLocalProperty("spark.jobGroup.id", group := f"jobs of {n_trees} trees")
+        try:
+            fit(rows, Fit(ALL, replace(SHORT, n_trees=n_trees)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    with configured(spark, {SHARD_ROWS_SETTING: 300, "spark.sql.adaptive.enabled": False}):
+        assert count_jobs(15) - count_jobs(1) == 14 * SHORT.max_depth
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
