@@ -324,6 +324,21 @@ def test_settling_finished_trees_takes_no_job_of_its_own(spark):
         assert count_jobs(15) - count_jobs(1) == 14 * SHORT.max_depth
 
 
+def test_routing_spares_the_last_splits_a_sweep_over_the_rows():
+    sweeps = []
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, operation, method, *inputs, out=()):
+            sweeps.append(operation)
+            plain = (value.view(np.ndarray) if isinstance(value, Watched) else value for value in (*inputs, *out))
+            return operation(*plain).view(Watched)
+
+    bins = np.indices((2, 2, 2), np.uint8).reshape(3, -1).view(Watched)
+    leaves = histograms.nodes_reached(bins, np.array([0, 1, 1, 2, 2, 2, 2]), np.zeros(7, np.uint8), 3)
+    assert leaves.tolist() == list(range(8))
+    assert len(sweeps) == 3 * 4 + 4 * 2
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
