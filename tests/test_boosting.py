@@ -339,6 +339,20 @@ def test_routing_spares_the_last_splits_a_sweep_over_the_rows():
     assert len(sweeps) == 3 * 4 + 4 * 2
 
 
+def test_models_that_share_flags_never_unpack_them_in_a_pass(monkeypatch):
+    rng = np.random.default_rng(0)
+    bins = np.array([rng.integers(width, size=2000) for width in [*[2] * 10, 30]], np.uint8)
+    labels = rng.logistic(size=2000) < 2.0 * bins[9] - bins[3] * (bins[10] > 12)
+    narrow, wide = Fit((10, 9, 3), SHORT), Fit(tuple(range(11)), SHORT)
+    alone = grow_locally(bins, labels, narrow)[0].ensemble()
+
+    passes, run_pass = [], boosting._run_pass
+    monkeypatch.delattr(boosting, "_expanded")
+    monkeypatch.setattr(boosting, "_run_pass", lambda *arguments: passes.append(1) or run_pass(*arguments))
+    assert same_model(alone, grow_locally(bins, labels, narrow, wide)[0].ensemble())
+    assert len(passes) == 2 * SHORT.n_trees * SHORT.max_depth
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
