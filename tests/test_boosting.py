@@ -353,6 +353,61 @@ def test_models_that_share_flags_never_unpack_them_in_a_pass(monkeypatch):
     assert len(passes) == 2 * SHORT.n_trees * SHORT.max_depth
 
 
+def passes_over_blocks(n_blocks):
+    """The histograms of one tree's passes over the same rows in this many blocks."""
+    rng = np.random.default_rng(0)
+    bins = np.array([rng.integers(width, size=12_000) for width in (64, 2, 30, 5, 2)], np.uint8)
+    labels, draws = rng.logistic(size=12_000) < bins[0] / 16 - 2, rng.integers(2**64, size=12_000, dtype=np.uint64)
+    grower = boosting._Grower(Fit(ALL, SHORT), [np.arange(column.max()) + 0.5 for column in bins], 0, 0.0, 42)
+    used, cached = boosting._used_columns([grower]), []
+    for *rows, start in zip(*(np.hsplit(part, n_blocks) for part in (bins, labels, draws, rng.normal(size=12_000)))):
+        settled = boosting._settle({0: grower.settlement(0, 0, grower.depth)}, {0: rows}, {0: (start, [])})
+        cached.append((boosting._without_draws(boosting._compacted(used, {0: rows})), settled))
+    for step in range(grower.depth):
+        [(_, sums)] = boosting._run_pass({0: grower.request(0, step)}, cached)
+        yield sums.tolist()
+        grower.split(step, sums)
+
+
+def test_rows_below_the_root_are_counted_together_across_blocks(monkeypatch):
+    expected = list(passes_over_blocks(1))
+    batches, histogram = [], histograms.histogram
+    monkeypatch.setattr(histograms, "histogram", lambda *given: batches.append(1) or histogram(*given))
+    assert list(passes_over_blocks(12)) == expected
+    assert len(batches) == 12 + 1 + 1
+
+
+@pytest.mark.parametrize("n_bytes", [0, 1600, 5000])
+def test_rows_beyond_the_room_for_gathering_are_counted_too(monkeypatch, n_bytes):
+    expected = list(passes_over_blocks(1))
+    monkeypatch.setattr(boosting, "_MAX_WAITING_BYTES", n_bytes)
+    assert list(passes_over_blocks(12)) == expected
+
+
+def test_narrow_columns_are_counted_in_the_sweeps_of_wide_ones(monkeypatch):
+    rng, widths = np.random.default_rng(0), [200, 5, 200, 5, 200, 5]
+    bins, labels = np.array([rng.integers(width, size=1000) for width in widths], np.uint8), rng.random(1000) < 0.5
+    root = np.ones(1000, np.uint8), histograms.row_statistics(rng.normal(size=1000), labels), 1
+    expected = histograms.histogram(bins, histograms.bundle_columns(range(6), widths), *root)
+
+    n_sweeps, histogram, places = [], histograms.histogram, {column: (column, 0) for column in range(6)}
+    monkeypatch.setattr(histograms, "histogram", lambda *given: n_sweeps.append(len(given[1])) or histogram(*given))
+    columns = histograms.PackedColumns(places, range(6), widths)
+    assert np.array_equal(columns.by_column(columns.count(histograms.PackedBins(bins, places), *root)), expected)
+    assert n_sweeps == [3]
+
+
+def test_short_tasks_do_not_hold_back_the_end_of_their_result(spark):
+    kept = boosting._kept_in_workers(spark, boosting._run_pass)
+
+    def sends_at_once(_):
+        with socket.socket() as unconnected:
+            kept({}, [])
+            return bool(unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+
+    assert spark.sparkContext.parallelize([0], 1).map(sends_at_once).collect() == [hasattr(socket, "TCP_QUICKACK")]
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     inputs, labels = make_data(500)
     flipped = np.where(np.arange(500) < 100, 1 - labels, labels)
